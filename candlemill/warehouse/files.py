@@ -1,0 +1,59 @@
+"""Small files and folder listings on any file system that the Spark session can reach."""
+
+import json
+import uuid
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+class Files:
+    """The Hadoop file system that holds `root`. It offers no way to delete."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._jvm = spark.sparkContext._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path
+        self._system = self._path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def absolute(self, path: str) -> str:
+        """The path with its scheme, independent of the working directory."""
+        return self._system.makeQualified(self._path(path)).toString()
+
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
+    def size(self, path: str) -> int:
+        """The bytes in a file or below a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
+    def make_folder(self, path: str) -> None:
+        self._system.mkdirs(self._path(path))
+
+    def names(self, folder: str) -> list[str]:
+        """The sorted entries of a folder, without hidden ones; none if the folder is missing."""
+        if not self.exists(folder):
+            return []
+        names = (status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
+        return sorted(name for name in names if not name.startswith((".", "_")))
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder to a path that must not exist yet."""
+        if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
+            raise FileExistsError(f"cannot create {target}; is another job writing to it?")
+
+    def read_json(self, path: str) -> Any:
+        stream = self._system.open(self._path(path))
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def write_json(self, path: str, content: Any) -> None:
+        """Create a new file that appears complete or not at all."""
+        draft = f"{path.rpartition('/')[0]}/_{uuid.uuid4().hex}"
+        stream = self._system.create(self._path(draft), False)
+        try:
+            stream.write(bytearray(json.dumps(content, indent=1).encode()))
+        finally:
+            stream.close()
+        self.move(draft, path)
