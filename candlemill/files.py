@@ -8,11 +8,10 @@ from pyspark.sql import SparkSession
 
 
 class Files:
-    """The Hadoop file system that holds `root`. It offers no way to delete."""
+    """The Hadoop file system that holds `root`. Nothing that existed before is overwritten or deleted."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._jvm = spark.sparkContext._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path
+        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def absolute(self, path: str) -> str:
@@ -22,13 +21,16 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def size(self, path: str) -> int:
-        """The bytes in a file or below a folder."""
-        return self._system.getContentSummary(self._path(path)).getLength()
-
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
+    def make_temporary_folder(self, path: str) -> None:
+        """Create a folder that did not exist, and have it removed when the application ends."""
+        if self.exists(path):
+            raise FileExistsError(f"{path} exists already")
+        self.make_folder(path)
+        self._system.deleteOnExit(self._path(path))
+
     def names(self, folder: str) -> list[str]:
         """The sorted entries of a folder, without hidden ones; none if the folder is missing."""
         if not self.exists(folder):

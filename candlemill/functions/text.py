@@ -9,14 +9,10 @@ _DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _NUMBER = r"\A[+-]?[0-9]++(\.[0-9]++)?([eE][+-]?[0-9]++)?\z"
 
 
-def split_and_trim(text: Column | str, padding: str) -> Column:
-    """The comma-separated fields of `text`, stripped of the characters in `padding`."""
-    return F.transform(F.split(text, ","), lambda field: F.btrim(field, F.lit(padding)))
-
-
 def symbol_list(text: Column | str) -> Column:
-    """The non-blank entries of a comma-separated list of symbols, in order and with repeats."""
-    return F.array_remove(split_and_trim(text, " \t\r\n"), "")
+    """The trimmed, non-blank entries of a comma-separated list of symbols, in order and with repeats."""
+    entries = F.transform(F.split(text, ","), lambda entry: F.btrim(entry, F.lit(" \t\r\n")))
+    return F.array_remove(entries, "")
 
 
 def parse_day(text: Column | str) -> Column:

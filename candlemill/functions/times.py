@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.numbers import as_column
 
+_MICROS = 1_000_000
+
 
 def moment_sql(value: datetime) -> str:
     """A `timestamp_ntz` literal as SQL text."""
@@ -33,6 +35,28 @@ def midnight(day: Column | str) -> Column:
     return as_column(day).cast("timestamp_ntz")
 
 
+def month_of(day: Column | str) -> Column:
+    """The first day of a date's month."""
+    return F.trunc(day, "month")
+
+
+def as_instant(ts: Column | str) -> Column:
+    """A zone-less timestamp read as UTC, which is the type that watermarks need."""
+    return F.timestamp_micros(to_micros(ts))
+
+
+def to_micros(ts: Column | str) -> Column:
+    """The microseconds from the start of 1970 to a timestamp."""
+    day = day_of(ts)
+    minutes = (F.unix_date(day).cast("long") * 24 + F.hour(ts)) * 60 + F.minute(ts)
+    return minutes * 60 * _MICROS + (F.extract(F.lit("second"), as_column(ts)).cast("double") * _MICROS + 0.5).cast("long")
+
+
+def from_micros(micros: Column | str) -> Column:
+    """The inverse of `to_micros`."""
+    return moment(datetime(1970, 1, 1)) + as_column(micros) * duration(timedelta(microseconds=1))
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """`end - start` in seconds, with fractions."""
     return (as_column(end) - as_column(start)).cast("decimal(18,6)").cast("double")

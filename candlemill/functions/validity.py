@@ -28,6 +28,11 @@ def is_price(name: str) -> Column:
     return (F.col(name) > 0) & (F.col(name) < _INFINITY)
 
 
+def lacks_a_value() -> Column:
+    """True for a bar with a null price or volume."""
+    return F.expr(" OR ".join(f"{name} IS NULL" for name in BAR_VALUES))
+
+
 def passes_staging() -> Column:
     """The staging model's filter; null where one of its operands is."""
     return F.expr(STAGING_RULE)

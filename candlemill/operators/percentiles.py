@@ -1,4 +1,4 @@
-"""Exact percentiles of groups that are too large to gather in one task."""
+"""Exact percentiles of groups that may be too large to gather in one task."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.operators.series import Series
+from candlemill.operators.skew import measure_skew
 from candlemill.scratch import materialize
 
 _BINS_PER_DOUBLING = 64
@@ -18,15 +19,17 @@ def _bin(value: str) -> Column:
     return F.when(F.col(value) > 0, magnitude).when(F.col(value) < 0, -magnitude).otherwise(0)
 
 
-def exact_percentile(rows: DataFrame, keys: Sequence[str], value: str, percent: int) -> DataFrame:
-    """Per group, the two values that enclose a percentile, for `0 < percent < 100`.
+def _ranked_by_sorting(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Every value with its `_rank` and its group's `_size`."""
+    group = Window.partitionBy(*keys).orderBy(value)
+    everything = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.withColumns({"_rank": F.row_number().over(group).cast("long"), "_size": F.count("*").over(everything)})
 
-    `lower` is the smallest value that at least `percent` percent of the group don't exceed, `upper`
-    the smallest that more than `percent` percent don't exceed; the median is their mean at 50. Keys and
-    values must not be null. `rows` is read twice, so materialize it if it is costly.
 
-    Spark's own `percentile` gathers a group's distinct values in one task. Here a histogram first finds
-    the bins that hold the answer, and only the values in those bins are sorted.
+def _ranked_near(rows: DataFrame, keys: Sequence[str], value: str, percent: int) -> DataFrame:
+    """The distinct values around a percentile, each with its highest `_rank` and its group's `_size`.
+
+    A histogram finds the bins that hold the answer, and only the values in those bins are shuffled.
     """
     binned = rows.select(*keys, value, _bin(value).alias("_bin"))
     group = Window.partitionBy(*keys)
@@ -34,22 +37,31 @@ def exact_percentile(rows: DataFrame, keys: Sequence[str], value: str, percent:
     wanted_bins = (
         binned.groupBy(*keys, "_bin")
         .count()
-        .withColumns({"_before": through_bin - F.col("count"), "_goal": F.sum("count").over(group) * percent})
-        .where("_goal BETWEEN 100 * _before AND 100 * (_before + count)")
+        .withColumns({"_before": through_bin - F.col("count"), "_size": F.sum("count").over(group)})
+        .where(f"{percent} * _size BETWEEN 100 * _before AND 100 * (_before + count)")
         .drop("count")
     )
     values = materialize(
-        binned.join(materialize(wanted_bins), [*keys, "_bin"]).groupBy(*keys, "_bin", "_before", "_goal", value).count()
+        binned.join(materialize(wanted_bins), [*keys, "_bin"]).groupBy(*keys, "_bin", "_before", "_size", value).count()
     )
-    series = Series.measure(values, [*keys, "_bin"], [value])
-    reached = 100 * (F.col("_before") + F.col("_within"))
-    return (
-        series.running_totals(values, {"_within": F.col("count")})
-        .groupBy(*keys)
-        .agg(
-            F.min(F.when(reached >= F.col("_goal"), F.col(value))).alias("lower"),
-            F.min(F.when(reached > F.col("_goal"), F.col(value))).alias("upper"),
-        )
+    counted = Series.measure(values, [*keys, "_bin"], [value]).running_totals(values, {"_within": F.col("count")})
+    return counted.withColumn("_rank", F.expr("_before + _within"))
+
+
+def exact_percentile(rows: DataFrame, keys: Sequence[str], value: str, percent: int) -> DataFrame:
+    """Per group, the two values that enclose a percentile, for `0 < percent < 100`.
+
+    `lower` is the smallest value that at least `percent` percent of the group don't exceed, `upper`
+    the smallest that more than `percent` percent don't exceed; the median is their mean at 50. Keys and
+    values must not be null. `rows` is read several times, so materialize it if it is costly.
+
+    Spark's own `percentile` holds all of a group's distinct values in the memory of one task.
+    """
+    has_large_group = measure_skew(rows, keys).is_hot is not None
+    ranked = _ranked_near(rows, keys, value, percent) if has_large_group else _ranked_by_sorting(rows, keys, value)
+    return ranked.groupBy(*keys).agg(
+        F.min(F.when(F.expr(f"100 * _rank >= {percent} * _size"), F.col(value))).alias("lower"),
+        F.min(F.when(F.expr(f"100 * _rank > {percent} * _size"), F.col(value))).alias("upper"),
     )
 
 

@@ -1,13 +1,28 @@
-"""Moving averages over a fixed number of rows."""
+"""Window frames, and moving averages over a fixed number of rows."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 _BLOCK_ROWS = 20
 
 
+def daily_series() -> WindowSpec:
+    """Each symbol's bars by date. With one bar per day, the calendar bounds such a series."""
+    return Window.partitionBy("symbol").orderBy("date")
+
+
+def so_far(window: WindowSpec) -> WindowSpec:
+    """The frame from the first row through the current one."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def across_days(day: str) -> WindowSpec:
+    """The running frame over a summary with one row per day, which the calendar keeps small enough for one task."""
+    return so_far(Window.orderBy(day))
+
+
 def last_rows(window: WindowSpec, length: int) -> WindowSpec:
     """The frame of the current row and the `length - 1` rows before it."""
     return window.rowsBetween(1 - length, 0)

@@ -12,12 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from candlemill.operators.rolling import so_far
+from candlemill.operators.skew import measure_skew
 from candlemill.scratch import materialize
 
-CHUNK_ROWS_SETTING = "spark.candlemill.series.chunkRows"
-DEFAULT_CHUNK_ROWS = 100_000
-
-_BUCKETS = 4096
+_CHUNKS_PER_TASK = 4
 
 
 @dataclass(frozen=True, eq=False)
@@ -31,20 +30,17 @@ class Series:
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Series":
-        """Find the long keys with one pass over the key columns of `rows`.
+        """Find the long series with one pass over the key columns of `rows`.
 
         Any frame with about the same keys will do, so pass the one that is cheapest to read, such as
-        a table before its duplicates are dropped. Keys are counted in a fixed number of hash buckets,
-        which bounds what is collected; the few short keys that share a long key's bucket merely take
-        the same route.
+        a table before its duplicates are dropped.
         """
-        chunk_rows = int(rows.sparkSession.conf.get(CHUNK_ROWS_SETTING, str(DEFAULT_CHUNK_ROWS)))
-        bucket = f"pmod(xxhash64({', '.join(f'`{key}`' for key in keys)}), {_BUCKETS})"
-        sizes = dict(rows.groupBy(F.expr(bucket)).count().collect())
-        smallest = min(sizes.values()) if len(sizes) == _BUCKETS else 0
-        heavy = sorted(number for number, size in sizes.items() if size - smallest > chunk_rows)
-        is_long = F.expr(f"{bucket} IN ({', '.join(map(str, heavy))})") if heavy else None
-        return cls(tuple(keys), tuple(order), is_long, chunk_rows)
+        skew = measure_skew(rows, keys)
+        return cls(keys, order, skew.is_hot, max(skew.task_rows // _CHUNKS_PER_TASK, 1))
+
+    def colocate(self, rows: DataFrame) -> DataFrame:
+        """Where no series is long, do the window's shuffle now, so that a deduplication can share it."""
+        return rows.repartition(*self.keys) if self.is_long is None else rows
 
     def apply(
         self,
@@ -61,23 +57,26 @@ class Series:
         are dropped again afterwards. `position` names a column for each row's 1-based place in its series.
         """
         if self.is_long is None:
-            window = Window.partitionBy(*self.keys).orderBy(*self.order)
-            result = compute(rows, window)
-            return result.withColumn(position, F.row_number().over(window).cast("long")) if position else result
+            result = compute(rows, self._window())
+            place = F.row_number().over(self._window()).cast("long")
+            return result.withColumn(position, place) if position else result
 
         first, last = self._chunk_at(-lookahead), self._chunk_at(lookback)
         chunks = self._numbered(rows).withColumn("_chunk", F.explode(F.sequence(first, last)))
-        result = compute(self._with_short_series(chunks, rows), self._chunk_window)
+        result = compute(self._with_short_series(chunks, rows), self._window("_chunk"))
         if position:
-            result = result.withColumn(position, F.coalesce("_position", F.row_number().over(self._chunk_window)))
+            result = result.withColumn(position, F.coalesce("_position", F.row_number().over(self._window("_chunk"))))
         is_own_row = F.col("_position").isNull() | (F.col("_chunk") == self._chunk_at(0))
         return result.where(is_own_row).drop("_position", "_chunk")
 
+    def number(self, rows: DataFrame, position: str) -> DataFrame:
+        """Add each row's 1-based place in its series."""
+        return self.apply(rows, lambda unchanged, _: unchanged, position=position)
+
     def running_totals(self, rows: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
-        """Add, for each `name: value`, the sum of `value` from the start of the series through each row."""
+        """Add, for each `name: value`, the sum of the non-null `value` from the series' start through each row."""
         if self.is_long is None:
-            so_far = _so_far(Window.partitionBy(*self.keys).orderBy(*self.order))
-            return rows.withColumns({name: F.sum(value).over(so_far) for name, value in totals.items()})
+            return rows.withColumns({name: F.sum(value).over(so_far(self._window())) for name, value in totals.items()})
 
         chunks = self._numbered(rows).withColumn("_chunk", self._chunk_at(0))
         earlier = Window.partitionBy("_key").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
@@ -87,9 +86,9 @@ class Series:
             .select("_key", "_chunk", *(F.sum(name).over(earlier).alias(f"_carried_{name}") for name in totals))
         )
         chunks = chunks.select("*", self._key).join(materialize(carried), ["_key", "_chunk"]).drop("_key")
-        so_far = _so_far(self._chunk_window)
+        within_chunk = so_far(self._window("_chunk"))
         running = [
-            (F.sum(value).over(so_far) + F.coalesce(f"_carried_{name}", F.lit(0))).alias(name)
+            (F.sum(value).over(within_chunk) + F.coalesce(f"_carried_{name}", F.lit(0))).alias(name)
             for name, value in totals.items()
         ]
         return self._with_short_series(chunks, rows).select(*rows.columns, *running)
@@ -99,9 +98,8 @@ class Series:
         """The keys as one struct, which joins equal even where a key is null."""
         return F.struct(*self.keys).alias("_key")
 
-    @property
-    def _chunk_window(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, "_chunk").orderBy(*self.order)
+    def _window(self, *further_keys: str) -> WindowSpec:
+        return Window.partitionBy(*self.keys, *further_keys).orderBy(*self.order)
 
     def _chunk_at(self, offset: int) -> Column:
         """The chunk of the row `offset` places after this one."""
@@ -111,7 +109,7 @@ class Series:
         return chunks.unionByName(rows.where(~self.is_long), allowMissingColumns=True)
 
     def _numbered(self, rows: DataFrame) -> DataFrame:
-        """The rows of the long keys with their 1-based `_position` in the series.
+        """The rows of the long series with their 1-based `_position`.
 
         The sorted blocks are written out before they are counted, so that the numbers stay valid when
         tasks are run again.
@@ -123,7 +121,7 @@ class Series:
             .sortWithinPartitions(*columns)
             .withColumns({"_block": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
         )
-        rows_before = F.sum("rows").over(_so_far(Window.partitionBy("_key").orderBy("_block"))) - F.col("rows")
+        rows_before = F.sum("rows").over(so_far(Window.partitionBy("_key").orderBy("_block"))) - F.col("rows")
         shifts = (
             blocks.groupBy(self._key, "_block")
             .agg(F.count("*").alias("rows"), F.min("_row").alias("first_row"))
@@ -134,7 +132,3 @@ class Series:
             .join(materialize(shifts), ["_key", "_block"])
             .select(*rows.columns, (F.col("_row") + F.col("_shift")).alias("_position"))
         )
-
-
-def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

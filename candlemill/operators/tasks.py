@@ -1,18 +1,11 @@
 """Running NumPy and pandas code inside Spark tasks, for recursions that SQL cannot state."""
 
-import sys
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 
-def ship_with_tasks(module_name: str) -> None:
-    """Send a module's functions along with the tasks that use them, so executors need no installation."""
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])
-
-
 def whole_series(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Regroup batches that are sorted by symbol so that no symbol is divided between two of them."""
     unfinished = None
@@ -39,6 +32,3 @@ def map_daily_series(bars: DataFrame, function: Callable[[pd.DataFrame], pd.Data
         return map(function, whole_series(batches))
 
     return bars.repartition("symbol").sortWithinPartitions("symbol", "date").mapInPandas(run, schema)
-
-
-ship_with_tasks(__name__)

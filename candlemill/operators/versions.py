@@ -32,16 +32,16 @@ class Tracking:
         """The tracked columns as one struct."""
         return F.struct(*self.tracked)
 
-    def same(self, left: Column, right: Column) -> Column:
-        """Whether two states agree. Null equals null and NaN equals NaN."""
+    def agrees_with(self, other: str) -> Column:
+        """Whether the row has the state held in the column `other`. Null equals null and NaN equals NaN."""
 
-        def agree(name: str) -> Column:
-            equal = left[name].eqNullSafe(right[name])
+        def agrees(name: str) -> str:
+            equal = f"`{name}` <=> {other}.`{name}`"
             if name not in self.tolerances:
                 return equal
-            return equal | F.coalesce(F.abs(left[name] - right[name]) < self.tolerances[name], F.lit(False))
+            return f"({equal} OR (abs(`{name}` - {other}.`{name}`) < {self.tolerances[name]}) IS TRUE)"
 
-        return reduce(and_, map(agree, self.tracked))
+        return F.expr(" AND ".join([f"{other} IS NOT NULL", *map(agrees, self.tracked)]))
 
     def has_key(self) -> Column:
         """False for a record with a null in its key, which no later run could match."""
@@ -58,14 +58,25 @@ def is_closed() -> Column:
     return F.col("valid_to").isNotNull()
 
 
+def is_in_force(at: Column) -> Column:
+    """True for a version that was current at the given moment."""
+    return (F.col("valid_from") <= at) & (is_open() | (F.col("valid_to") > at))
+
+
 def status() -> Column:
     """CURRENT for an open version, else HISTORICAL."""
     return F.when(is_open(), "CURRENT").otherwise("HISTORICAL")
 
 
+def following_run(runs: Sequence[datetime]) -> Column:
+    """The one of the ascending `runs` that comes after the row's `run_ts`; null after the last."""
+    times = F.expr(f"array({', '.join(map(moment_sql, runs))})").cast("array<timestamp_ntz>")
+    return F.get(times, F.array_position(times, F.col("run_ts")).cast("int"))
+
+
 def _stamped(records: DataFrame, tracking: Tracking, valid_from: Column, valid_to: Column) -> DataFrame:
-    """Turn records into versions. The id is a digest of key and start, so a rerun produces the same ids."""
-    identity = F.concat_ws("|", F.concat_ws("-", *tracking.keys), valid_from.cast("string"))
+    """Turn records into versions. The id is a digest of key, start and state, so a rerun gives the same ids."""
+    identity = F.concat_ws("|", *tracking.keys, valid_from, F.xxhash64(*tracking.tracked))
     return records.select(
         F.md5(identity).alias("scd_id"),
         "*",
@@ -81,34 +92,30 @@ def first_versions(records: DataFrame, tracking: Tracking, run_ts: datetime) ->
 
 
 def versions_of_runs(records: DataFrame, tracking: Tracking, runs: Sequence[datetime]) -> DataFrame:
-    """The history that the ascending `runs` leave behind, computed with one shuffle for all of them.
+    """The history that the ascending `runs` leave behind, computed with one sort for all of them.
 
     `records` holds each run's full content, with at most one row per key and `run_ts`. So a key has no
     more rows than there are runs. A run without rows closes everything.
     """
-    run_times = F.expr(f"array({', '.join(map(moment_sql, runs))})")
     by_run = Window.partitionBy(*tracking.keys).orderBy("run_ts")
-    neighbours = records.where(tracking.has_key()).withColumns(
-        {
-            "_following_run": F.get(run_times, F.array_position(run_times, F.col("run_ts")).cast("int")),
-            "_next_state": F.lead(tracking.state()).over(by_run),
-            "_next_seen": F.lead("run_ts").over(by_run),
-        }
+    is_seen_again = F.col("_next_seen").eqNullSafe(F.col("_following_run")) & tracking.agrees_with("_next_state")
+    sightings = (
+        records.where(tracking.has_key())
+        .withColumns(
+            {
+                "_following_run": following_run(runs),
+                "_next_state": F.lead(tracking.state()).over(by_run),
+                "_next_seen": F.lead("run_ts").over(by_run),
+            }
+        )
+        .withColumn("_is_last", ~is_seen_again)
+        .withColumn("_is_first", F.lag("_is_last", 1, True).over(by_run))
     )
-    carries_on = F.coalesce(
-        (F.col("_next_seen") == F.col("_following_run")) & tracking.same(tracking.state(), F.col("_next_state")),
-        F.lit(False),
-    )
-    last_sighting = F.when(~F.col("_carries_on"), F.col("_following_run"))
-    latest_first = Window.partitionBy(*tracking.keys).orderBy(F.desc("run_ts"))
-    starts = (
-        neighbours.withColumn("_carries_on", carries_on)
-        .withColumn("_continued", F.lag("_carries_on", 1, False).over(by_run))
-        .withColumn("_ends", F.min(last_sighting).over(latest_first.rowsBetween(Window.unboundedPreceding, 0)))
-        .where(~F.col("_continued"))
-        .select(*records.columns, "_ends")
-    )
-    return _stamped(starts, tracking, F.col("run_ts"), F.col("_ends")).drop("run_ts", "_ends")
+    # With the sightings in between removed, a version's last sighting directly follows its first.
+    ends = F.when(F.col("_is_last"), F.col("_following_run")).otherwise(F.lead("_following_run").over(by_run))
+    starts = sightings.where("_is_first OR _is_last").withColumn("_ends", ends).where("_is_first")
+    versions = _stamped(starts.select(*records.columns, "_ends"), tracking, F.col("run_ts"), F.col("_ends"))
+    return versions.drop("run_ts", "_ends")
 
 
 def continue_history(history: DataFrame, versions: DataFrame, tracking: Tracking, since: datetime) -> DataFrame:
@@ -118,26 +125,22 @@ def continue_history(history: DataFrame, versions: DataFrame, tracking: Tracking
     is closed at `since`. Closed versions and versions without a full key pass through. The result has
     the stored history's columns.
 
-    A damaged history may have any number of open versions per key. They are judged one by one, in joins
-    that Spark can split where a key is large.
+    A damaged history may have any number of open versions per key. They are judged one by one, in two
+    one-sided joins, which Spark can split where a key is large; a full outer join it could not.
     """
-    keys = list(tracking.keys)
     is_judged = is_open() & tracking.has_key()
     current = history.where(is_judged)
+    is_opening = F.col("valid_from") == moment(since)
 
-    opening = versions.where(F.col("valid_from") == moment(since)).select(
-        *keys, tracking.state().alias("_state"), F.col("valid_to").alias("_until")
-    )
-    confirmed = F.col("_state").isNotNull() & tracking.same(tracking.state(), F.col("_state"))
-    judged = current.join(opening, keys, "left").withColumn(
-        "valid_to", F.when(confirmed, F.col("_until")).otherwise(moment(since))
-    )
+    identity = [F.struct(*tracking.keys).alias("_key"), tracking.state().alias("_state")]
+    same_key = reduce(and_, (F.col(key) == F.col("_key")[key] for key in tracking.keys))
+    confirms = same_key & tracking.agrees_with("_state")
 
-    stored_states = current.select(F.struct(*keys).alias("_key"), tracking.state().alias("_state")).distinct()
-    already_stored = reduce(and_, (F.col(key) == F.col("_key")[key] for key in keys)) & (
-        tracking.same(tracking.state(), F.col("_state")) & (F.col("valid_from") == moment(since))
+    opening = versions.where(is_opening).select(*identity, F.col("valid_to").alias("_until"))
+    judged = current.join(opening, confirms, "left").withColumn(
+        "valid_to", F.when(F.col("_key").isNull(), moment(since)).otherwise(F.col("_until"))
     )
-    added = versions.join(stored_states, already_stored, "left_anti")
+    added = versions.join(current.select(*identity).distinct(), confirms & is_opening, "left_anti")
 
     columns = history.columns
-    return history.where(~is_judged).unionAll(judged.select(*columns)).unionAll(added.select(*columns))
+    return history.where(~is_judged).union(judged.select(*columns)).union(added.select(*columns))

@@ -1,29 +1,38 @@
-"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+"""Intermediate results that outlive any executor."""
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlemill.files import Files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="candlemill-")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without the setting."""
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="candlemill-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        return _local_folder()
+    raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/candlemill/{label}-{uuid.uuid4().hex}"
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Make a new folder inside the shared one. That new folder is removed when the application ends."""
+    folder = f"{shared_folder(spark)}/candlemill-{label}-{uuid.uuid4().hex}"
+    Files(spark, folder).make_temporary_folder(folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -33,12 +42,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     `spark.sql.autoBroadcastJoinThreshold` and shuffles otherwise.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
+    path = f"{scratch_folder(spark, 'rows')}/data"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, keeping its partitions and the order within them."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Share `rows` between the writes inside the block. Lost partitions are recomputed from their lineage."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

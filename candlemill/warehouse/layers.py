@@ -2,10 +2,10 @@
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.scratch import scratch_path
-from candlemill.warehouse.files import Files
+from candlemill.files import Files
+from candlemill.scratch import scratch_folder
 from candlemill.warehouse.table import Table
 
 RAW = "raw"
@@ -29,22 +29,28 @@ def resolve_layer(requested: str | None) -> str:
 
 
 class Warehouse:
-    """The layers and tables under `root`, a folder that all executors can reach."""
+    """The layers and tables under `location`, a folder that all executors can reach.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.files = Files(spark, root)
-        self.root = self.files.absolute(root)
+    Without a location the warehouse is a new one in the cluster's shared folder, which lasts as long as
+    the application.
+    """
 
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty warehouse in the cluster's shared folder."""
-        return cls(spark, scratch_path(spark, "warehouse"))
+    def __init__(self, spark: SparkSession, location: str | None = None):
+        location = location or scratch_folder(spark, "warehouse")
+        self.spark = spark
+        self.files = Files(spark, location)
+        self.root = self.files.absolute(location)
 
     def table(self, layer: str | None, name: str) -> Table:
         """The table of that name, whether or not it exists yet."""
         return Table(self.spark, f"{self.root}/{resolve_layer(layer)}/{_checked(name)}", self.files)
 
+    def publish(self, layer: str | None, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a table with `rows`, all or nothing, and return what was stored."""
+        table = self.table(layer, name)
+        table.replace(rows)
+        return table.read()
+
     def create_layer(self, layer: str | None) -> str:
         """Create the layer if it is missing and return its resolved name."""
         layer = resolve_layer(layer)
@@ -55,7 +61,7 @@ class Warehouse:
         return self.files.names(self.root)
 
     def tables(self, layer: str | None) -> list[str]:
-        """The names of a layer's tables, without dropped and unfinished ones."""
+        """The names of a layer's tables and views, without dropped and unfinished ones."""
         names = self.files.names(f"{self.root}/{resolve_layer(layer)}")
         return [name for name in names if self.table(layer, name).exists()]
 
@@ -63,19 +69,9 @@ class Warehouse:
         """Every layer with its tables."""
         return {layer: self.tables(layer) for layer in self.layers()}
 
-    def create_view(self, layer: str | None, name: str, query: str) -> str:
-        """Create or replace the view `layer.name` in the session's catalog and return that name."""
-        layer = self.create_layer(layer)
-        view = f"`{layer}`.`{_checked(name)}`"
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{layer}` LOCATION :folder", {"folder": f"{self.root}/{layer}"})
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
-        return view
-
-    def expose(self, layer: str | None, name: str) -> str:
-        """Let SQL read the table's current content as `layer.name`."""
-        return self.create_view(layer, name, self.table(layer, name).read_sql())
-
-    def expose_all(self) -> None:
+    def register_in_catalog(self) -> None:
+        """Let `spark.sql` read each table's current content as `layer.name`."""
         for layer, names in self.listing().items():
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{layer}` LOCATION :path", {"path": f"{self.root}/{layer}"})
             for name in names:
-                self.expose(layer, name)
+                self.spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{name}` AS {self.table(layer, name).read_sql()}")

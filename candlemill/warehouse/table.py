@@ -1,25 +1,26 @@
 """A table that changes all or nothing.
 
-Spark writes each change to a new Parquet folder. A small numbered commit file then names the folders
-that make up the table, and readers follow the newest commit. A job that stops before its commit leaves
-the table as it was. A commit also carries the job's `marks`, such as the last load applied, so data and
-progress can never disagree. Nothing is overwritten or deleted. A table takes one writer at a time.
+Spark's own overwrite deletes the old files before the new ones exist. Here Spark writes each change to
+a new Parquet folder, and a small manifest then names the folders that make up the table. A job that
+stops before its manifest leaves the table as it was. The manifest also carries the job's `marks`, such
+as the last load applied, so data and progress never disagree. A table takes one writer at a time.
 """
 
-import dataclasses
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Collection, Mapping
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from candlemill.operators.dedupe import greatest_per_key
-from candlemill.warehouse.files import Files
+from candlemill.files import Files
+from candlemill.warehouse.journal import Journal
 
 Marks = Mapping[str, Any]
+Parts = dict[str, list[str]]
+
+UNDIVIDED = "all"
 
 
 class MissingTableError(LookupError):
@@ -27,208 +28,144 @@ class MissingTableError(LookupError):
 
 
 class EmptyBatchError(ValueError):
-    """An empty result was about to replace a table that must have rows."""
+    """A job that needs rows got none."""
 
 
 @dataclass(frozen=True)
-class Commit:
-    """One state of a table. Without a schema, the table does not exist.
-
-    `settled` folders hold rows that stay; `live` ones hold rows that the next `advance` replaces. While
-    `keys` is set, a key may have several rows, of which the one with the greatest `precedence` counts.
-    """
+class Manifest:
+    """One state of a table: its folders by part, or else the definition of a view."""
 
-    version: int = 0
     schema: dict | None = None
-    settled: Sequence[str] = ()
-    live: Sequence[str] = ()
-    keys: Sequence[str] = ()
-    precedence: Sequence[str] = ()
+    parts: Parts = field(default_factory=dict)
+    view: dict[str, str] | None = None
     marks: Marks = field(default_factory=dict)
 
-    @property
-    def folders(self) -> list[str]:
-        return [*self.settled, *self.live]
-
 
 class Table:
-    """The table stored under `path`."""
+    """The table or view stored under `path`.
 
-    def __init__(self, spark: SparkSession, path: str, files: Files | None = None):
+    Writers may divide a table into named parts, such as months, and later rewrite only some of them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, files: Files):
         self.spark = spark
         self.path = path
-        self._files = files or Files(spark, path)
-        self._known = Commit()
-
-    def head(self) -> Commit:
-        """The newest commit, found by doubling steps so that a long log need not be listed."""
-        version, step = self._known.version, 1
-        while step:
-            if self._files.exists(self._commit_path(version + step)):
-                version, step = version + step, step * 2
-            else:
-                step //= 2
-        if version != self._known.version:
-            self._known = Commit(**self._files.read_json(self._commit_path(version)))
-        return self._known
+        self._files = files
+        self._journal = Journal(files, f"{path}/manifests")
 
     def exists(self) -> bool:
-        return self.head().schema is not None
+        _, manifest = self._head()
+        return manifest.schema is not None or manifest.view is not None
 
     def mark(self, name: str, default: Any = None) -> Any:
         """What the table's writers last recorded under `name`."""
-        return self.head().marks.get(name, default)
+        _, manifest = self._head()
+        return manifest.marks.get(name, default)
 
-    def read(self) -> DataFrame:
-        """The table as of now. The frame stays readable and unchanged whatever is committed later."""
-        head = self._existing()
-        rows = self._scan(head, head.folders)
-        return greatest_per_key(rows, head.keys, head.precedence) if head.keys else rows
+    def parts(self) -> set[str]:
+        _, manifest = self._head()
+        return set(manifest.parts)
 
-    def read_live(self) -> DataFrame:
-        """Only the rows that may still change."""
-        head = self._existing()
-        return self._scan(head, head.live)
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The table as of now, or some of its parts. Later changes don't affect the returned frame."""
+        manifest = self._existing()
+        if manifest.view:
+            return self.spark.sql(manifest.view["query"], source=self._source(manifest).read())
+        wanted = {name: folders for name, folders in manifest.parts.items() if parts is None or name in parts}
+        return self._scan(StructType.fromJson(manifest.schema), wanted)
 
     def read_sql(self) -> str:
-        """A query with the rows of `read`, for a view in the catalog."""
-        head = self._existing()
-        fields = StructType.fromJson(head.schema).fields
+        """A query with the rows of `read`, for a view in Spark's catalog."""
+        manifest = self._existing()
+        if manifest.view:
+            return manifest.view["query"].format(source=f"({self._source(manifest).read_sql()})")
+        fields = StructType.fromJson(manifest.schema).fields
+        typed = ", ".join(f"CAST(NULL AS {column.dataType.simpleString()}) `{column.name}`" for column in fields)
         columns = ", ".join(f"`{column.name}`" for column in fields)
-        if not head.folders:
-            nulls = ", ".join(f"CAST(NULL AS {column.dataType.simpleString()}) `{column.name}`" for column in fields)
-            return f"SELECT {nulls} WHERE false"
-        rows = " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{folder}`" for folder in head.folders)
-        if not head.keys:
-            return rows
-        ranking = ", ".join(f"`{name}` DESC" for name in head.precedence)
-        rank = f"row_number() OVER (PARTITION BY {', '.join(f'`{key}`' for key in head.keys)} ORDER BY {ranking})"
-        return f"SELECT {columns} FROM (SELECT *, {rank} AS _rank FROM ({rows})) WHERE _rank = 1"
+        scans = (f"SELECT {columns} FROM parquet.`{folder}`" for folder in _folders(manifest.parts))
+        return " UNION ALL ".join([f"SELECT {typed} WHERE false", *scans])
 
     def replace(
-        self, rows: DataFrame, *, settled: Column | None = None, allow_empty: bool = True, marks: Marks | None = None
+        self, rows: DataFrame, *, part: Column | None = None, allow_empty: bool = True, marks: Marks | None = None
     ) -> None:
-        """Make `rows` the whole table. With `settled`, the other rows are kept apart for `advance`."""
-        base = self.head()
-        staying, live = ([self._write(rows)], []) if settled is None else self._write_split(rows, settled)
-        commit = Commit(schema=rows.schema.jsonValue(), settled=staying, live=live)
-        if not allow_empty and self._scan(commit, commit.folders).isEmpty():
+        """Make `rows` the whole table, divided by the value of `part`."""
+        number, before = self._head()
+        parts = self._write(rows, part)
+        if not allow_empty and self._scan(rows.schema, parts).isEmpty():
             raise EmptyBatchError(f"refusing to replace {self.path} with an empty batch")
-        self._commit(base, commit, marks)
+        self._commit(number, Manifest(rows.schema.jsonValue(), parts, marks={**before.marks, **(marks or {})}))
 
-    def adopt(self, path: str, schema: StructType) -> None:
-        """Make existing Parquet data the table's content, without copying it and without ever changing it."""
-        location = Files(self.spark, path).absolute(path)
-        self._commit(self.head(), Commit(schema=schema.jsonValue(), live=[location]))
-
-    def append(self, rows: DataFrame, *, marks: Marks | None = None) -> None:
-        """Add `rows` to the table."""
-        base = self.head()
-        self._commit(base, _extended(base, rows, [self._write(rows)]), marks)
-
-    def advance(self, rows: DataFrame, *, settled: Column, marks: Marks | None = None) -> None:
-        """Replace the live rows with `rows`, of which those that are `settled` will not be rewritten again."""
-        base = self.head()
-        staying, live = self._write_split(rows, settled)
-        self._commit(base, dataclasses.replace(_extended(base, rows, staying), live=live), marks)
-
-    def upsert(
-        self, rows: DataFrame, keys: Sequence[str], precedence: Sequence[str], *, marks: Marks | None = None
+    def update(
+        self, rows: DataFrame, *, part: Column | None = None, replacing: Collection[str], marks: Marks | None = None
     ) -> None:
-        """Add `rows`, one per key; each displaces a stored row of its key that has a lesser `precedence`.
+        """Take the parts named in `replacing` out of the table and add `rows`, in one step."""
+        number, before = self._head()
+        if before.schema and StructType.fromJson(before.schema).simpleString() != rows.schema.simpleString():
+            raise ValueError(f"rows of {rows.schema.simpleString()} don't fit the table at {self.path}")
+        parts = {name: folders for name, folders in before.parts.items() if name not in replacing}
+        for name, folders in self._write(rows, part).items():
+            parts[name] = parts.get(name, []) + folders
+        self._commit(number, Manifest(rows.schema.jsonValue(), parts, marks={**before.marks, **(marks or {})}))
+
+    def append(self, rows: DataFrame, *, part: Column | None = None, marks: Marks | None = None) -> None:
+        """Add `rows` to the table, which is created if it is missing."""
+        self.update(rows, part=part, replacing=(), marks=marks)
+
+    def record(self, marks: Marks) -> None:
+        """Note progress that changed no rows."""
+        number, before = self._head()
+        self._commit(number, Manifest(before.schema, before.parts, before.view, {**before.marks, **marks}))
 
-        Only `rows` are written. Readers resolve the keys until the table is compacted.
-        """
-        self._commit_upsert(self.head(), rows, [self._write(rows)], keys, precedence, marks)
+    def adopt(self, path: str, schema: StructType) -> None:
+        """Make existing Parquet data the table's content, without copying it and without ever changing it."""
+        number, _ = self._head()
+        self._commit(number, Manifest(schema.jsonValue(), {UNDIVIDED: [Files(self.spark, path).absolute(path)]}))
 
-    def upsert_in_steps(
-        self, rows: DataFrame, keys: Sequence[str], precedence: Sequence[str], step: Column, marks: Sequence[Marks]
-    ) -> None:
-        """Compute several upserts with one Spark job and commit them one after the other.
-
-        `step` gives each row's index into `marks`.
-        """
-        base = self.head()
-        parts = self._write_parts(rows, step)
-        for index, step_marks in enumerate(marks):
-            self._commit_upsert(base, rows, parts.get(str(index), []), keys, precedence, step_marks)
-            base = self._known
-
-    def compact(self) -> None:
-        """Rewrite the settled rows as one folder with one row per key, so that reading is a plain scan."""
-        base = self._existing()
-        rows, live = (self.read(), []) if base.keys else (self._scan(base, base.settled), base.live)
-        self._commit(base, Commit(schema=base.schema, settled=[self._write(rows.hint("rebalance"))], live=live))
+    def define_view(self, query: str, source: "Table") -> None:
+        """Make this a view: every read runs `query`, with `{source}` standing for that table as it is then."""
+        number, _ = self._head()
+        self._commit(number, Manifest(view={"query": query, "source": source.path}))
 
     def drop(self) -> None:
         """End the table and forget its marks. Dropping a missing table does nothing."""
-        base = self.head()
-        if base.schema is not None:
-            self._commit(dataclasses.replace(base, marks={}), Commit())
+        if self.exists():
+            number, _ = self._head()
+            self._commit(number, Manifest())
 
     def unused_folders(self) -> list[str]:
         """Data folders that the table no longer reads, for the storage's own clean-up rules to expire."""
-        used = self.head().folders
+        _, manifest = self._head()
+        used = {folder.partition("/part=")[0] for folder in _folders(manifest.parts)}
         written = (f"{self.path}/data/{name}" for name in self._files.names(f"{self.path}/data"))
-        return [folder for folder in written if not any(part.startswith(folder) for part in used)]
+        return [folder for folder in written if folder not in used]
 
-    def _existing(self) -> Commit:
-        head = self.head()
-        if head.schema is None:
-            raise MissingTableError(f"there is no table at {self.path}")
-        return head
+    def _head(self) -> tuple[int, Manifest]:
+        number, content = self._journal.read()
+        return number, Manifest(**content)
 
-    def _scan(self, commit: Commit, folders: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(commit.schema)
-        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*folders)
+    def _commit(self, after: int, manifest: Manifest) -> None:
+        self._journal.write(after, asdict(manifest))
 
-    def _commit_path(self, version: int) -> str:
-        return f"{self.path}/commits/{version:010d}.json"
+    def _existing(self) -> Manifest:
+        _, manifest = self._head()
+        if manifest.schema is None and manifest.view is None:
+            raise MissingTableError(f"there is no table at {self.path}")
+        return manifest
 
-    def _new_folder(self) -> str:
-        return f"{self.path}/data/{uuid.uuid4().hex}"
+    def _source(self, manifest: Manifest) -> "Table":
+        return Table(self.spark, manifest.view["source"], self._files)
 
-    def _write(self, rows: DataFrame) -> str:
-        folder = self._new_folder()
-        rows.write.parquet(folder)
-        return folder
+    def _scan(self, schema: StructType, parts: Parts) -> DataFrame:
+        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*_folders(parts))
 
-    def _write_parts(self, rows: DataFrame, part: Column) -> dict[str, list[str]]:
-        """Write `rows` once, into one folder per value of `part`."""
-        folder = self._new_folder()
+    def _write(self, rows: DataFrame, part: Column | None) -> Parts:
+        folder = f"{self.path}/data/{uuid.uuid4().hex}"
+        if part is None:
+            rows.write.parquet(folder)
+            return {UNDIVIDED: [folder]}
         rows.withColumn("part", part.cast("string")).write.partitionBy("part").parquet(folder)
         return {name.removeprefix("part="): [f"{folder}/{name}"] for name in self._files.names(folder)}
 
-    def _write_split(self, rows: DataFrame, settled: Column) -> tuple[list[str], list[str]]:
-        parts = self._write_parts(rows, F.when(settled, "settled").otherwise("live"))
-        return parts.get("settled", []), parts.get("live", [])
-
-    def _commit_upsert(
-        self,
-        base: Commit,
-        rows: DataFrame,
-        folders: list[str],
-        keys: Sequence[str],
-        precedence: Sequence[str],
-        marks: Marks | None,
-    ) -> None:
-        commit = _extended(base, rows, folders)
-        if base.folders and folders:
-            commit = dataclasses.replace(commit, keys=list(keys), precedence=list(precedence))
-        self._commit(base, commit, marks)
-
-    def _commit(self, base: Commit, commit: Commit, marks: Marks | None = None) -> None:
-        """Publish `commit` as the successor of `base`; fail if another writer has done so meanwhile."""
-        commit = dataclasses.replace(commit, version=base.version + 1, marks={**base.marks, **(marks or {})})
-        self._files.write_json(self._commit_path(commit.version), dataclasses.asdict(commit))
-        self._known = commit
-
-
-def _extended(base: Commit, rows: DataFrame, folders: Sequence[str]) -> Commit:
-    """`base` with further settled folders that hold `rows`."""
-    schema = rows.schema
-    if base.schema is not None:
-        stored = StructType.fromJson(base.schema)
-        if stored.simpleString() != schema.simpleString():
-            raise ValueError(f"rows of {schema.simpleString()} don't fit a table of {stored.simpleString()}")
-    return dataclasses.replace(base, schema=schema.jsonValue(), settled=[*base.settled, *folders])
+
+def _folders(parts: Parts) -> list[str]:
+    return [folder for folders in parts.values() for folder in folders]
