@@ -1,0 +1,71 @@
+"""Feeding a recorded table to a streaming job in the order it arrived, for backfills and rehearsals."""
+
+import math
+import uuid
+from collections.abc import Callable
+
+from pyspark.ml.feature import QuantileDiscretizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from candlemill.files import Files
+from candlemill.functions.times import as_instant
+from candlemill.session import temporary_settings
+
+MIN_DELIVERIES = 3
+
+# A delivery holds about this many rows per core, which bounds a batch and the state it leaves behind.
+ROWS_PER_CORE = 100_000
+
+
+def _cut_into_deliveries(recorded: DataFrame, arrival: str, folder: str, deliveries: int | None) -> None:
+    """Write one subfolder per stretch of arrival time. Rows that arrived together stay together."""
+    rows = recorded.count()
+    if rows == 0:
+        recorded.write.parquet(f"{folder}/delivery=0")
+        return
+    cores = recorded.sparkSession.sparkContext.defaultParallelism
+    deliveries = deliveries or max(MIN_DELIVERIES, math.ceil(rows / (ROWS_PER_CORE * cores)))
+    timed = recorded.withColumn("_arrival", as_instant(arrival).cast("double"))
+    cutter = QuantileDiscretizer(
+        numBuckets=deliveries, inputCol="_arrival", outputCol="delivery", relativeError=0.1 / deliveries
+    )
+    cut = cutter.fit(timed).transform(timed).select(*recorded.columns, F.col("delivery").cast("int"))
+    cut.write.partitionBy("delivery").parquet(folder)
+
+
+def replay(
+    recorded: DataFrame,
+    arrival: str,
+    job: Callable[[DataFrame], DataStreamWriter],
+    folder: str,
+    deliveries: int | None = None,
+) -> None:
+    """Run `job` over all of `recorded`, in two or more `deliveries` ordered by the column `arrival`.
+
+    The deliveries wait in `folder` and move into the stream's inbox one at a time, each worked off before
+    the next. Called again with the same folder, a stopped replay goes on where it was.
+    """
+    spark = recorded.sparkSession
+    files = Files(spark, folder)
+    waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
+    if not files.exists(waiting):
+        draft = f"{folder}/draft-{uuid.uuid4().hex}"
+        _cut_into_deliveries(recorded, arrival, draft, deliveries)
+        files.make_folder(inbox)
+        files.move(draft, waiting)
+
+    stream = spark.readStream.schema(recorded.schema).option("recursiveFileLookup", "true").parquet(inbox)
+    writer = job(stream).trigger(availableNow=True)
+    # Spark cannot merge a stream's small partitions, so their number is fitted to the size of a delivery.
+    settings = {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
+    with temporary_settings(spark, settings):
+        if files.names(inbox):
+            writer.start().awaitTermination()
+        for name in sorted(files.names(waiting), key=lambda name: int(name.removeprefix("delivery="))):
+            files.move(f"{waiting}/{name}", f"{inbox}/{name}")
+            writer.start().awaitTermination()
