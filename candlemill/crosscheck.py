@@ -1,7 +1,7 @@
 """Plain SQL statements of what the queries return, for checking them with a second engine.
 
 Each package keeps its statements, in DuckDB's dialect, in a `sql` folder beside its code. Within a
-statement, `$name` stands for the statement `name.sql`, as a subquery.
+statement, `$name` stands for the text of `name.sql` in parentheses: a subquery or an expression.
 """
 
 import re
@@ -16,6 +16,10 @@ def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def has_statement(name: str) -> bool:
+    return name in _files()
+
+
 def statement(name: str) -> str:
     """The complete text of a statement, with everything it includes written out."""
     text = _files()[name].read_text(encoding="utf-8")

@@ -59,7 +59,7 @@ def _fit(returns: pd.DataFrame) -> pd.DataFrame:
     fits = series.agg(days="size", mean_square="mean").sort_values("days", ascending=False)
     days, mean_square = fits["days"].to_numpy(), fits["mean_square"].to_numpy()
     squares = np.zeros((len(fits), days.max()))
-    squares[fits.index.get_indexer(returns["symbol"]), series.cumcount()] = returns["square"]
+    squares[fits.index.get_indexer(returns["symbol"]), returns["row_no"] - 1] = returns["square"]
     squares /= mean_square[:, None]
 
     best = _search(squares, days)
@@ -79,7 +79,7 @@ def fit_garch(bars: DataFrame) -> DataFrame:
     squares = (
         with_returns(bars)
         .where("log_return IS NOT NULL")
-        .selectExpr("symbol", "unix_date(date) AS date", "clipped_return * clipped_return AS square")
+        .selectExpr("symbol", "date", "clipped_return * clipped_return AS square")
         .withColumn("takes_part", takes_part)
         .where("takes_part")
     )

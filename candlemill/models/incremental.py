@@ -1,10 +1,14 @@
 """Keeping stored tables current as daily loads come in, instead of rebuilding them.
 
-Both tables are divided by month, and a load rewrites only the months that it reaches. Each load is one
-commit that also records the load, so a stopped job resumes at the first load not yet applied.
+A load repeats mostly what is known, so the pending loads are first reduced to the bars that change
+something. Both tables are divided by month, and only the months that those bars affect are rewritten.
+Each load is one commit that also records the load, so a stopped job resumes at the first load not yet
+applied. For a long backlog, `loads_per_commit` folds several loads into one rewrite.
 """
 
-from datetime import date, datetime
+from collections.abc import Iterator, Sequence
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,74 +16,79 @@ from pyspark.sql import functions as F
 from candlemill.functions.times import moment, month_of
 from candlemill.functions.validity import BAR_VALUES, is_sound_bar
 from candlemill.models.indicators import LOOKBACK_BARS, SMA_COLUMNS, with_indicators
-from candlemill.models.staging import BAR_KEY, BAR_RANKING, sound_bars
+from candlemill.models.staging import BAR_KEY, one_bar_per_key, sound_bars
 from candlemill.operators.dedupe import greatest_per_key
 from candlemill.operators.rolling import daily_series
 from candlemill.scratch import materialize
 from candlemill.warehouse import Table
-from candlemill.warehouse.progress import applied, pending_runs, run_times
+from candlemill.warehouse.progress import applied, in_steps, pending_runs
+from candlemill.warehouse.table import Marks
 
-_INPUTS = (*BAR_KEY, "close", "volume")
-_INDICATORS = (*_INPUTS, *SMA_COLUMNS, "avg_volume_20", "macd", "rsi_14")
+_INPUTS = ("close", "volume")
+_INDICATORS = (*BAR_KEY, *_INPUTS, *SMA_COLUMNS, "avg_volume_20", "macd", "rsi_14")
 
 
-def _store_baseline(table: Table, rows: DataFrame) -> None:
-    """Gather each month's rows, so that a task doesn't write a small file into every month."""
-    by_month = rows.withColumn("month", month_of("date")).hint("rebalance", "month").drop("month")
-    table.replace(by_month, part=month_of("date"))
+class _Step(NamedTuple):
+    """The changed bars of one commit, the months that they lie in, and the marks that record their loads."""
 
+    changes: DataFrame
+    months: set[str]
+    marks: Marks
 
-def _months_by_run(loads: DataFrame) -> dict[datetime, set[str]]:
-    """For each run, the months in which it has sound rows."""
-    months = loads.groupBy("run_ts").agg(F.collect_set(F.when(is_sound_bar(), month_of("date").cast("string"))))
-    return {run_ts: set(names) for run_ts, names in months.collect()}
 
+def _gathered_by_month(rows: DataFrame) -> DataFrame:
+    """Keep each task from writing a small file into every month. Spark splits a month that is too large."""
+    return rows.withColumn("month", month_of("date")).hint("rebalance", "month").drop("month")
 
-def upsert_bars(stored: DataFrame, load: DataFrame, run_ts: datetime) -> DataFrame:
-    """The stored bars with a load's sound rows laid over them, stamped where that changed something.
 
-    One aggregation both settles the load's repeated keys and matches it with the stored bars.
-    """
-    values = F.struct(*BAR_RANKING)
-    matched = (
-        stored.select(*BAR_KEY, values.alias("old"), "changed_at")
-        .unionByName(load.where(is_sound_bar()).select(*BAR_KEY, values.alias("new")), allowMissingColumns=True)
-        .groupBy(*BAR_KEY)
-        .agg(*(F.max(name).alias(name) for name in ("old", "new", "changed_at")))
-    )
-    changed_at = F.when(F.expr("new IS NULL OR new <=> old"), F.col("changed_at")).otherwise(moment(run_ts))
-    return matched.withColumns({"bar": F.coalesce("new", "old"), "changed_at": changed_at}).select(
-        *BAR_KEY, *(f"bar.{name}" for name in BAR_VALUES), "changed_at"
-    )
-
-
-def upsert_loads(table: Table, raw: DataFrame, loads: DataFrame) -> None:
-    """Start `table` from `raw` if it is new, then apply each pending load. Nothing is ever deleted."""
-    if not table.exists():
-        _store_baseline(table, sound_bars(raw).withColumn("changed_at", F.lit(None).cast("timestamp_ntz")))
-    months = _months_by_run(loads)
-    for run_ts in pending_runs(table, list(months)):
-        rows = upsert_bars(table.read(months[run_ts]), loads.where(F.col("run_ts") == moment(run_ts)), run_ts)
-        table.update(rows, part=month_of("date"), replacing=months[run_ts], marks=applied(run_ts))
-
-
-def _indicators(bars: DataFrame) -> DataFrame:
-    return with_indicators(bars, daily_series())
+def _months_by_run(rows: DataFrame) -> dict:
+    months = rows.groupBy("run_ts").agg(F.collect_set(month_of("date")))
+    return {run_ts: {month.isoformat() for month in found} for run_ts, found in months.collect()}
 
 
-def changed_bars(stored: DataFrame, loads: DataFrame) -> DataFrame:
-    """The bars of each load whose close or volume is new, or differs from what was known before that load."""
-    sightings = sound_bars(loads, [*BAR_KEY, "run_ts"]).select(*_INPUTS, "run_ts")
-    values = F.struct("close", "volume")
-    known = F.lag(values).over(Window.partitionBy(*BAR_KEY).orderBy(F.asc_nulls_first("run_ts")))
+def changed_bars(stored: DataFrame, loads: DataFrame, values: Sequence[str]) -> DataFrame:
+    """Each load's sound bars that are new, or whose `values` differ from what was known before that load."""
+    sightings = one_bar_per_key(loads.where(is_sound_bar()), [*BAR_KEY, "run_ts"]).select(*BAR_KEY, *values, "run_ts")
+    state = F.struct(*values)
+    known = F.lag(state).over(Window.partitionBy(*BAR_KEY).orderBy(F.asc_nulls_first("run_ts")))
     return (
-        sightings.unionByName(stored.select(*_INPUTS), allowMissingColumns=True)
-        .withColumn("is_known", values.eqNullSafe(known))
+        sightings.unionByName(stored.select(*BAR_KEY, *values), allowMissingColumns=True)
+        .withColumn("is_known", state.eqNullSafe(known))
         .where("run_ts IS NOT NULL AND NOT is_known")
         .drop("is_known")
     )
 
 
+def _pending_steps(table: Table, loads: DataFrame, values: Sequence[str], loads_per_commit: int) -> Iterator[_Step]:
+    """The commits that `table` lacks, oldest first. Loads that change nothing are only recorded."""
+    reach = _months_by_run(loads)
+    runs = pending_runs(table, list(reach))
+    if not runs:
+        return
+    stored = table.read(set().union(*(reach[run] for run in runs)))
+    changes = materialize(changed_bars(stored, loads.where(F.col("run_ts") >= moment(runs[0])), values))
+    changed_months = _months_by_run(changes)
+    for step, step_changes in in_steps(changes, runs, loads_per_commit):
+        if months := set().union(*(changed_months.get(run, ()) for run in step)):
+            yield _Step(step_changes, months, applied(step[-1]))
+        else:
+            table.record(applied(step[-1]))
+
+
+def upsert_loads(table: Table, raw: DataFrame, loads: DataFrame, loads_per_commit: int = 1) -> None:
+    """Start `table` from `raw` if it is new, then apply each pending load. Nothing is ever deleted.
+
+    `changed_at` is the last load that inserted or altered a bar, and null for one that is still as in `raw`.
+    """
+    if not table.exists():
+        baseline = sound_bars(raw).withColumn("changed_at", F.lit(None).cast("timestamp_ntz"))
+        table.replace(_gathered_by_month(baseline), part=month_of("date"))
+    for changes, months, marks in _pending_steps(table, loads, BAR_VALUES, loads_per_commit):
+        both = table.read(months).unionByName(changes.withColumnRenamed("run_ts", "changed_at"))
+        newest = greatest_per_key(both, BAR_KEY, ["changed_at"])
+        table.update(newest, part=month_of("date"), replacing=months, marks=marks)
+
+
 def refresh_indicators(stored: DataFrame, changes: DataFrame, start: date) -> DataFrame:
     """The indicator rows from `start` on once `changes`, all dated `start` or later, are taken in.
 
@@ -90,33 +99,25 @@ def refresh_indicators(stored: DataFrame, changes: DataFrame, start: date) -> Da
     marked = stored.join(first_changes, "symbol", "left")
     untouched = marked.where((F.col("date") >= start) & F.expr("since IS NULL OR date < since"))
 
-    old = marked.where("since IS NOT NULL").select(*_INPUTS, F.lit(False).alias("is_new"))
-    both = old.union(changes.select(*_INPUTS, F.lit(True))).repartition("symbol")
-    series = Window.partitionBy("symbol")
+    known = marked.where("since IS NOT NULL").select(*BAR_KEY, *_INPUTS)
+    both = changes.unionByName(known, allowMissingColumns=True).repartition("symbol")
+    first_new = F.min(F.when(F.col("run_ts").isNotNull(), F.col("bar_no"))).over(Window.partitionBy("symbol"))
     needed = (
-        greatest_per_key(both, BAR_KEY, ["is_new"])
+        greatest_per_key(both, BAR_KEY, ["run_ts"])
         .withColumn("bar_no", F.row_number().over(daily_series()))
-        .withColumn("first_new", F.min(F.when(F.col("is_new"), F.col("bar_no"))).over(series))
-        .where(F.col("bar_no") >= F.col("first_new") - LOOKBACK_BARS)
+        .withColumn("first_new", first_new)
+        .where(f"bar_no >= first_new - {LOOKBACK_BARS}")
     )
-    recomputed = _indicators(needed).where("bar_no >= first_new")
+    recomputed = with_indicators(needed, daily_series()).where("bar_no >= first_new")
     return untouched.select(*_INDICATORS).union(recomputed.select(*_INDICATORS))
 
 
-def maintain_indicators(table: Table, raw: DataFrame, loads: DataFrame) -> None:
+def maintain_indicators(table: Table, raw: DataFrame, loads: DataFrame, loads_per_commit: int = 1) -> None:
     """Build `table` from `raw` if it is new, then take in each pending load; the result equals a full rebuild."""
     if not table.exists():
-        _store_baseline(table, _indicators(sound_bars(raw)).select(*_INDICATORS))
-    runs = pending_runs(table, run_times(loads))
-    if not runs:
-        return
-    changes = materialize(changed_bars(table.read(), loads.where(F.col("run_ts") >= moment(runs[0]))))
-    first_months = dict(changes.groupBy("run_ts").agg(month_of(F.min("date"))).collect())
-    for run_ts in runs:
-        if run_ts not in first_months:
-            table.record(applied(run_ts))
-            continue
-        start = first_months[run_ts]
-        rows = refresh_indicators(table.read(), changes.where(F.col("run_ts") == moment(run_ts)), start)
-        later_months = {month for month in table.parts() if month >= start.isoformat()}
-        table.update(rows, part=month_of("date"), replacing=later_months, marks=applied(run_ts))
+        baseline = with_indicators(sound_bars(raw), daily_series()).select(*_INDICATORS)
+        table.replace(_gathered_by_month(baseline), part=month_of("date"))
+    for changes, months, marks in _pending_steps(table, loads, _INPUTS, loads_per_commit):
+        rows = refresh_indicators(table.read(), changes, start=date.fromisoformat(min(months)))
+        affected = {month for month in table.parts() if month >= min(months)}
+        table.update(_gathered_by_month(rows), part=month_of("date"), replacing=affected, marks=marks)

@@ -64,10 +64,10 @@ def staged_bars(raw: DataFrame, keys: Sequence[str] = BAR_KEY) -> DataFrame:
 
 def staged_bars_in_order(raw: DataFrame) -> DataFrame:
     """The rows of `staged_bars` in ranges of symbols, so that windows on them leave a fully ordered table."""
-    rows = raw.where(passes_staging())
-    if measure_skew(raw, ["symbol"]).is_hot is None:
-        return one_bar_per_key(rows.repartitionByRange("symbol"))
-    return one_bar_per_key(rows).repartitionByRange("symbol")
+    rows, skew = raw.where(passes_staging()), measure_skew(raw, ["symbol"])
+    if skew.is_even:
+        return one_bar_per_key(rows.repartitionByRange(skew.tasks, "symbol"))
+    return one_bar_per_key(rows).repartitionByRange(skew.tasks, "symbol")
 
 
 def sound_bars(raw: DataFrame, keys: Sequence[str] = BAR_KEY) -> DataFrame:

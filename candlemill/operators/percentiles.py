@@ -57,8 +57,10 @@ def exact_percentile(rows: DataFrame, keys: Sequence[str], value: str, percent:
 
     Spark's own `percentile` holds all of a group's distinct values in the memory of one task.
     """
-    has_large_group = measure_skew(rows, keys).is_hot is not None
-    ranked = _ranked_near(rows, keys, value, percent) if has_large_group else _ranked_by_sorting(rows, keys, value)
+    if measure_skew(rows, keys).is_even:
+        ranked = _ranked_by_sorting(rows, keys, value)
+    else:
+        ranked = _ranked_near(rows, keys, value, percent)
     return ranked.groupBy(*keys).agg(
         F.min(F.when(F.expr(f"100 * _rank >= {percent} * _size"), F.col(value))).alias("lower"),
         F.min(F.when(F.expr(f"100 * _rank > {percent} * _size"), F.col(value))).alias("upper"),

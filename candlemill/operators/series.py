@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candlemill.operators.rolling import so_far
-from candlemill.operators.skew import measure_skew
+from candlemill.operators.skew import Skew, measure_skew
 from candlemill.scratch import materialize
 
 _CHUNKS_PER_TASK = 4
@@ -25,8 +25,7 @@ class Series:
 
     keys: Sequence[str]
     order: Sequence[str]
-    is_long: Column | None
-    chunk_rows: int
+    skew: Skew
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Series":
@@ -35,12 +34,11 @@ class Series:
         Any frame with about the same keys will do, so pass the one that is cheapest to read, such as
         a table before its duplicates are dropped.
         """
-        skew = measure_skew(rows, keys)
-        return cls(keys, order, skew.is_hot, max(skew.task_rows // _CHUNKS_PER_TASK, 1))
+        return cls(keys, order, measure_skew(rows, keys))
 
     def colocate(self, rows: DataFrame) -> DataFrame:
         """Where no series is long, do the window's shuffle now, so that a deduplication can share it."""
-        return rows.repartition(*self.keys) if self.is_long is None else rows
+        return rows.repartition(self.skew.tasks, *self.keys) if self.skew.is_even else rows
 
     def apply(
         self,
@@ -56,7 +54,7 @@ class Series:
         Each chunk gets copies of the `lookback` rows before it and the `lookahead` rows after it, which
         are dropped again afterwards. `position` names a column for each row's 1-based place in its series.
         """
-        if self.is_long is None:
+        if self.skew.is_even:
             result = compute(rows, self._window())
             place = F.row_number().over(self._window()).cast("long")
             return result.withColumn(position, place) if position else result
@@ -75,7 +73,7 @@ class Series:
 
     def running_totals(self, rows: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
         """Add, for each `name: value`, the sum of the non-null `value` from the series' start through each row."""
-        if self.is_long is None:
+        if self.skew.is_even:
             return rows.withColumns({name: F.sum(value).over(so_far(self._window())) for name, value in totals.items()})
 
         chunks = self._numbered(rows).withColumn("_chunk", self._chunk_at(0))
@@ -103,10 +101,11 @@ class Series:
 
     def _chunk_at(self, offset: int) -> Column:
         """The chunk of the row `offset` places after this one."""
-        return F.expr(f"greatest(_position - 1 + {offset}, 0) div {self.chunk_rows}")
+        chunk_rows = max(self.skew.task_rows // _CHUNKS_PER_TASK, 1)
+        return F.expr(f"greatest(_position - 1 + {offset}, 0) div {chunk_rows}")
 
     def _with_short_series(self, chunks: DataFrame, rows: DataFrame) -> DataFrame:
-        return chunks.unionByName(rows.where(~self.is_long), allowMissingColumns=True)
+        return chunks.unionByName(rows.where(~self.skew.is_hot), allowMissingColumns=True)
 
     def _numbered(self, rows: DataFrame) -> DataFrame:
         """The rows of the long series with their 1-based `_position`.
@@ -116,7 +115,7 @@ class Series:
         """
         columns = (*self.keys, *self.order)
         blocks = materialize(
-            rows.where(self.is_long)
+            rows.where(self.skew.is_hot)
             .repartitionByRange(*columns)
             .sortWithinPartitions(*columns)
             .withColumns({"_block": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})

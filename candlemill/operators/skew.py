@@ -15,10 +15,19 @@ _MAX_BUCKETS = 1 << 18
 
 @dataclass(frozen=True, eq=False)
 class Skew:
-    """`is_hot` is true for the rows of every key with more than `task_rows` rows, and None if there is none."""
+    """How rows spread over their keys.
 
-    is_hot: Column | None
+    The rows are enough for `tasks` tasks. `is_hot` is true for those of every key with more than
+    `task_rows` rows, and None if there is no such key.
+    """
+
+    tasks: int
     task_rows: int
+    is_hot: Column | None
+
+    @property
+    def is_even(self) -> bool:
+        return self.is_hot is None
 
 
 def measure_skew(rows: DataFrame, keys: Sequence[str]) -> Skew:
@@ -28,12 +37,19 @@ def measure_skew(rows: DataFrame, keys: Sequence[str]) -> Skew:
     collected. The few small keys that share a hot key's bucket count as hot too.
     """
     settings = rows.sparkSession.conf
-    tasks = int(settings.get("spark.sql.shuffle.partitions"))
-    bucket = f"pmod(xxhash64({', '.join(keys)}), {min(tasks * _BUCKETS_PER_TASK, _MAX_BUCKETS)})"
+    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    min_hot_rows = int(settings.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+
+    bucket = f"pmod(xxhash64({', '.join(keys)}), {min(partitions * _BUCKETS_PER_TASK, _MAX_BUCKETS)})"
     sizes = dict(rows.groupBy(F.expr(bucket)).count().collect())
-    task_rows = max(sum(sizes.values()) // tasks, int(settings.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS))))
+    total = sum(sizes.values())
+    task_rows = max(total // partitions, min_hot_rows)
     hot = ", ".join(str(number) for number, size in sorted(sizes.items()) if size > task_rows)
-    return Skew(F.expr(f"{bucket} IN ({hot})") if hot else None, task_rows)
+    return Skew(
+        tasks=min(2 * total // min_hot_rows + 1, partitions),
+        task_rows=task_rows,
+        is_hot=F.expr(f"{bucket} IN ({hot})") if hot else None,
+    )
 
 
 def colocate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -43,4 +59,5 @@ def colocate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     later filters and projections below it. With a hot key the rows are left where they are, so that
     each aggregation shrinks them within the tasks first and shuffles on its own, finer keys.
     """
-    return rows.repartition(*keys) if measure_skew(rows, keys).is_hot is None else rows
+    skew = measure_skew(rows, keys)
+    return rows.repartition(skew.tasks, *keys) if skew.is_even else rows

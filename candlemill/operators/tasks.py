@@ -4,6 +4,10 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from candlemill.operators.rolling import daily_series
 
 
 def whole_series(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -22,13 +26,15 @@ def whole_series(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def map_daily_series(bars: DataFrame, function: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
-    """Call `function` on frames of complete series, sorted by symbol and date.
+    """Call `function` on frames of complete series, sorted by symbol and date and numbered in `row_no`.
 
     `bars` must have one row per non-null symbol and date, so that the calendar bounds a series. A frame
     holds as many symbols as fit into an Arrow batch, which spreads pandas' fixed cost per call over them.
     """
+    columns = StructType.fromDDL(schema).names
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return map(function, whole_series(batches))
+        return (function(series)[columns] for series in whole_series(batches))
 
-    return bars.repartition("symbol").sortWithinPartitions("symbol", "date").mapInPandas(run, schema)
+    # Unlike `repartition`, a window shuffles and sorts only if the rows are not arranged that way yet.
+    return bars.withColumn("row_no", F.row_number().over(daily_series())).mapInPandas(run, schema)

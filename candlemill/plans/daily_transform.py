@@ -2,27 +2,21 @@
 
 from collections.abc import Collection
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from candlemill.history import snapshots
 from candlemill.history.snapshots import PRICE_HISTORY, PRICE_TRACKING, SIGNAL_HISTORY, SIGNAL_TRACKING
 from candlemill.models.analytics import MODELS, build_models, check_model_names
-from candlemill.models.staging import RAW_PRICES, STAGED_PRICES, define_staging_view
-from candlemill.operators.versions import is_open
+from candlemill.models.indicators import daily_indicators
+from candlemill.models.staging import RAW_PRICES, define_staging_view, staged_bars
 from candlemill.plans.daily_load import run_daily_load
 from candlemill.plans.run_log import RunLog
 from candlemill.quality.checks import failures_by_label
 from candlemill.quality.price_tests import NOT_NULL_CHECKS, record_results, recorded_results
-from candlemill.session import concurrently, small_frame
+from candlemill.session import concurrently
 from candlemill.warehouse import ANALYTICS, QUALITY, SNAPSHOTS, STAGING, EmptyBatchError, Warehouse
 
-TABLES = (RAW_PRICES, STAGED_PRICES, *((ANALYTICS, name) for name in MODELS), PRICE_HISTORY, SIGNAL_HISTORY)
-
-_TESTED_AS = {RAW_PRICES: "raw", STAGED_PRICES: "staged"}
-
 
 def require_rows(raw: DataFrame) -> None:
     """Refuse an empty raw table: merged into the histories, it would close every version."""
@@ -79,35 +73,13 @@ def run_load_and_transform(
     return run_daily_transform(warehouse, run_ts, run_log=run_log)
 
 
-def run_manifest(warehouse: Warehouse, run_ts: datetime) -> DataFrame:
-    """One row per table of the run, read back from storage: its size, span, open versions and failed tests."""
-    published = [(layer, name) for layer, name in TABLES if warehouse.table(layer, name).exists()]
-    failed = [table for table, _, _ in failures_by_label(recorded_results(warehouse, run_ts))]
-    tables = small_frame(
-        warehouse.spark,
-        [(name, layer, failed.count(_TESTED_AS.get((layer, name)))) for layer, name in published],
-        "table_name string, layer string, failed_tests int",
-    )
-
-    def rows_of(layer: str, name: str) -> DataFrame:
-        is_current = is_open() if layer == SNAPSHOTS else F.lit(False)
-        rows = warehouse.table(layer, name).read()
-        return rows.select(F.lit(name).alias("table_name"), "symbol", "date", is_current.alias("is_open"))
-
-    contents = (
-        reduce(DataFrame.union, (rows_of(layer, name) for layer, name in published))
-        .groupBy("table_name")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("symbol").alias("symbol_count"),
-            F.min("date").alias("first_date"),
-            F.max("date").alias("last_date"),
-            F.count_if("is_open").alias("open_versions"),
-        )
-    )
-    return (
-        tables.join(contents, "table_name", "left")
-        .fillna(0)
-        .withColumn("open_versions", F.when(F.col("layer") == SNAPSHOTS, F.col("open_versions")))
-        .select("table_name", "layer", *contents.columns[1:], "failed_tests")
+def reset_histories(warehouse: Warehouse, run_ts: datetime, *, drop_existing: bool) -> None:
+    """Start both histories afresh from the warehouse's raw table."""
+    raw = warehouse.table(*RAW_PRICES).read()
+    require_rows(raw)
+    baselines = (
+        (PRICE_HISTORY, snapshots.price_records(raw, run_ts), PRICE_TRACKING),
+        (SIGNAL_HISTORY, snapshots.signal_records(daily_indicators(staged_bars(raw))), SIGNAL_TRACKING),
     )
+    for name, records, tracking in baselines:
+        snapshots.reset(warehouse.table(*name), records, tracking, run_ts, drop_existing=drop_existing)

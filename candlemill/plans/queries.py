@@ -12,7 +12,8 @@ from candlemill.history.snapshots import adopt_price_history
 from candlemill.models.analytics import MODELS
 from candlemill.models.staging import RAW_PRICES, adopt_raw_prices
 from candlemill.plans.daily_load import newest_run, run_daily_load
-from candlemill.plans.daily_transform import require_rows, run_daily_transform, run_load_and_transform, run_manifest
+from candlemill.plans.daily_transform import require_rows, run_daily_transform, run_load_and_transform
+from candlemill.plans.manifest import run_manifest
 from candlemill.plans.relocation import Copy, copy_tables
 from candlemill.sources.tables import read_table, table_path
 from candlemill.warehouse import ANALYTICS, Warehouse

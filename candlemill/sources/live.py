@@ -114,7 +114,7 @@ def fetch_replies(
                     yield from fetch_batch(batch["order"].slice(start, _ORDERS_PER_BATCH).to_pylist(), pool)
 
     tasks = tasks or requests.sparkSession.sparkContext.defaultParallelism
-    answers = wanted.select("order").distinct().repartition(tasks, "order").mapInArrow(fetch, schema)
+    answers = wanted.select("order").distinct().repartition(tasks).mapInArrow(fetch, schema)
     replies = wanted.join(answers, "order").withColumn("reply_id", F.monotonically_increasing_id())
     return materialize(replies.select(*reply.names))
 

@@ -49,6 +49,8 @@ def _advance(key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> I
     changes = np.diff(closes)
     gains, losses = _trailing_sums(np.maximum(changes, 0)), _trailing_sums(np.maximum(-changes, 0))
     due = np.arange(max(len(known_closes), RSI_BARS), len(closes))
+    if len(due) == 0:
+        return
     yield pd.DataFrame(
         {
             "symbol": key[0],

@@ -1,75 +1,48 @@
 """The streaming jobs run over a data folder's recorded feeds. Each returns its table once the feed has ended."""
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from candlemill.functions.validity import BAR_VALUES
-from candlemill.sources.tables import read_table
-from candlemill.streaming import alerts, landing, minute_bars, quotes, trades
-from candlemill.streaming.replay import replay
+from candlemill.streaming.jobs import JOBS
+from candlemill.streaming.quotes import quote_columns
 from candlemill.warehouse import Warehouse
 
-_ARRIVAL = {"trades": "received_at", "minute_bars": "received_at", "landing_lines": "arrived_at"}
-
 # A replayed batch spans days, so its tables are divided by day rather than by hour.
-_REPLAY_PARTS = "1d"
-
-
-def _replayed(
-    spark: SparkSession,
-    data_dir: str,
-    feed: str,
-    job: Callable[[DataFrame, Warehouse], DataStreamWriter],
-    result: tuple[str, str],
-    location: str | None,
-) -> DataFrame:
-    warehouse = Warehouse(spark, location)
-    layer, name = result
-    folder = f"{warehouse.root}/_replays/{name}"
-    replay(read_table(spark, data_dir, feed), _ARRIVAL[feed], lambda stream: job(stream, warehouse), folder)
-    return warehouse.table(layer, name).read()
+_BY_DAY = "1d"
 
 
 def stream_trade_bars(spark: SparkSession, data_dir: str, *, location: str | None = None) -> DataFrame:
     """One-minute bars from the trade feed, without redeliveries and with late trades set aside."""
-    job = partial(trades.trade_bars, part_interval=_REPLAY_PARTS)
-    bars = _replayed(spark, data_dir, "trades", job, trades.LIVE_BARS, location)
+    bars = JOBS["trade_bars"].replay(Warehouse(spark, location), data_dir, part_interval=_BY_DAY)
     return bars.select("symbol", "bar_start", *BAR_VALUES, "trade_count")
 
 
 def stream_sliding_vwap(spark: SparkSession, data_dir: str, *, location: str | None = None) -> DataFrame:
     """Each symbol's volume-weighted average price over 15 minutes, every 5 minutes."""
-    job = partial(trades.sliding_vwap, part_interval=_REPLAY_PARTS)
-    spans = _replayed(spark, data_dir, "trades", job, trades.SLIDING_VWAP, location)
+    spans = JOBS["sliding_vwap"].replay(Warehouse(spark, location), data_dir, part_interval=_BY_DAY)
     return spans.select("symbol", "span_start", "span_end", "trade_count", "total_qty", "vwap")
 
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str, *, location: str | None = None) -> DataFrame:
     """Each symbol's last trade and its running bar for that day."""
-    stored = _replayed(spark, data_dir, "trades", quotes.latest_quotes, quotes.LATEST_QUOTES, location)
-    return stored.select("symbol", *quotes.quote_columns())
+    return JOBS["latest_quotes"].replay(Warehouse(spark, location), data_dir).select("symbol", *quote_columns())
 
 
 def stream_landing_upsert(spark: SparkSession, data_dir: str, *, location: str | None = None) -> DataFrame:
     """The latest valid bar per symbol and date, from daily bar files as they arrive."""
-    return _replayed(spark, data_dir, "landing_lines", landing.landing_upsert, landing.LIVE_PRICES, location)
+    return JOBS["landing_upsert"].replay(Warehouse(spark, location), data_dir)
 
 
 def stream_bar_history(spark: SparkSession, data_dir: str, *, location: str | None = None) -> DataFrame:
     """A type-2 history of one-minute bars as the source resends and corrects them."""
-    job = partial(minute_bars.bar_history, part_interval=_REPLAY_PARTS)
-    return _replayed(spark, data_dir, "minute_bars", job, minute_bars.MINUTE_BAR_HISTORY, location)
+    return JOBS["bar_history"].replay(Warehouse(spark, location), data_dir, part_interval=_BY_DAY)
 
 
 def stream_rsi_alerts(spark: SparkSession, data_dir: str, *, location: str | None = None) -> DataFrame:
     """An alert whenever a symbol's RSI on one-minute bars enters or leaves the overbought or oversold zone."""
-    return _replayed(spark, data_dir, "minute_bars", alerts.rsi_alerts, alerts.RSI_ALERTS, location)
+    return JOBS["rsi_alerts"].replay(Warehouse(spark, location), data_dir)
 
 
 def stream_feed_gaps(spark: SparkSession, data_dir: str, *, location: str | None = None) -> DataFrame:
     """Each silence in a symbol's one-minute bars during a session."""
-    job = partial(minute_bars.feed_gaps, calendar=read_table(spark, data_dir, "trading_days"))
-    return _replayed(spark, data_dir, "minute_bars", job, minute_bars.FEED_GAPS, location)
+    return JOBS["feed_gaps"].replay(Warehouse(spark, location), data_dir)
