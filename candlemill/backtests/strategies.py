@@ -6,8 +6,9 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.functions.numbers import exceeds, percent_change
+from candlemill.functions.numbers import percent_change
 from candlemill.functions.signals import NEUTRAL, OVERBOUGHT, OVERSOLD, RSI_BARS, is_extreme, trend_signal
+from candlemill.functions.ties import exceeds
 from candlemill.models.indicators import AVERAGES, with_indicators, with_rsi
 from candlemill.operators.percentiles import exact_median
 from candlemill.operators.rolling import daily_series, with_moving_averages
@@ -110,10 +111,8 @@ def parameter_sweep(bars: DataFrame, lengths: Sequence[int] = AVERAGE_LENGTHS) -
     pairs = list(combinations(sorted(set(lengths)), 2))
     if not 0 < len(pairs) < 64:
         raise ValueError("a sweep takes from 2 to 11 different lengths")
-    bullish = sum(
-        F.shiftleft(exceeds(f"sma_{fast}", f"sma_{slow}").cast("long"), number)
-        for number, (fast, slow) in enumerate(pairs)
-    )
+    is_bullish = (exceeds(f"sma_{fast}", f"sma_{slow}") for fast, slow in pairs)
+    bullish = F.expr(" + ".join(f"IF({condition}, {1 << bit}L, 0)" for bit, condition in enumerate(is_bullish)))
     window = daily_series()
     positions = (
         _with_mean_closes(bars, lengths)

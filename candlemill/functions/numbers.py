@@ -1,36 +1,14 @@
-"""Comparisons and ratios of floating-point values.
-
-Two means of the same numbers can differ in their last digits, depending on the order of summation.
-Labels must not hinge on that, so values within a relative gap of `TIE` count as equal.
-"""
+"""Ratios and limits of floating-point values."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TIE = 1e-9
-
 
 def as_column(value: Column | str) -> Column:
     """Accept a column or its name."""
     return F.col(value) if isinstance(value, str) else value
 
 
-def exceeds(left: Column | str, right: Column | str) -> Column:
-    """`left > right` by more than a tie. NaN exceeds every number."""
-    left, right = as_column(left), as_column(right)
-    return (left > right) & ~(left - right < TIE * F.greatest(F.abs(left), F.abs(right)))
-
-
-def at_least(value: Column | str, bound: float) -> Column:
-    """`value >= bound`, ties included."""
-    return as_column(value) >= bound - TIE * abs(bound)
-
-
-def at_most(value: Column | str, bound: float) -> Column:
-    """`value <= bound`, ties included."""
-    return as_column(value) <= bound + TIE * abs(bound)
-
-
 def percent_change(new: Column | str, old: Column | str) -> Column:
     """The change from `old` to `new` in percent of `old`; null where `old` is zero."""
     new, old = as_column(new), as_column(old)

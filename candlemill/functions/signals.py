@@ -1,9 +1,10 @@
-"""The relative strength index and the trading signals derived from the indicators."""
+"""The relative strength index and the trading signals derived from the indicators. Arguments name columns."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from candlemill.functions.numbers import as_column, at_least, at_most, exceeds
+from candlemill.functions.labels import first_label
+from candlemill.functions.ties import at_least, at_most, exceeds
 
 # The RSI's length and its two inclusive thresholds.
 RSI_BARS = 14
@@ -16,31 +17,29 @@ BULLISH, BEARISH = "Bullish", "Bearish"
 HIGH_VOLUME, NORMAL_VOLUME = "High Volume", "Normal Volume"
 
 
-def gain(change: Column | str) -> Column:
+def gain(change: str) -> Column:
     """The size of a rise, else 0. A NaN change is a rise; a missing one is 0."""
-    change = as_column(change)
-    return F.when(change > 0, change).otherwise(0.0)
+    return F.expr(f"IF({change} > 0, {change}, 0)")
 
 
-def loss(change: Column | str) -> Column:
+def loss(change: str) -> Column:
     """The size of a fall, else 0."""
-    change = as_column(change)
-    return F.when(change < 0, -change).otherwise(0.0)
+    return F.expr(f"IF({change} < 0, -{change}, 0)")
 
 
-def rsi(gains: Column | str, losses: Column | str) -> Column:
+def rsi(gains: str, losses: str) -> Column:
     """The index for summed or averaged gains and losses; 100 where nothing was lost."""
-    gains, losses = as_column(gains), as_column(losses)
-    return F.when(losses == 0, 100.0).otherwise(100 - 100 / (1 + F.try_divide(gains, losses)))
+    return F.expr(f"IF({losses} = 0, 100, 100 - 100 / (1 + try_divide({gains}, {losses})))")
 
 
-def rsi_signal(index: Column | str) -> Column:
+def rsi_signal(index: str) -> Column:
     """Overbought, Oversold or Neutral; null where the index is."""
-    index = as_column(index)
-    return (
-        F.when(at_least(index, OVERBOUGHT_LEVEL), OVERBOUGHT)
-        .when(at_most(index, OVERSOLD_LEVEL), OVERSOLD)
-        .when(index.isNotNull(), NEUTRAL)
+    return first_label(
+        {
+            OVERBOUGHT: at_least(index, OVERBOUGHT_LEVEL),
+            OVERSOLD: at_most(index, OVERSOLD_LEVEL),
+            NEUTRAL: f"{index} IS NOT NULL",
+        }
     )
 
 
@@ -49,11 +48,11 @@ def is_extreme(signal: str = "rsi_signal") -> Column:
     return F.col(signal).isin(OVERBOUGHT, OVERSOLD)
 
 
-def trend_signal(fast: Column | str, slow: Column | str) -> Column:
+def trend_signal(fast: str, slow: str) -> Column:
     """Bullish with the short mean above the long one, Bearish with it below, else Neutral."""
-    return F.when(exceeds(fast, slow), BULLISH).when(exceeds(slow, fast), BEARISH).otherwise(NEUTRAL)
+    return first_label({BULLISH: exceeds(fast, slow), BEARISH: exceeds(slow, fast)}, otherwise=NEUTRAL)
 
 
-def volume_signal(volume: Column | str, mean_volume: Column | str) -> Column:
+def volume_signal(volume: str, mean_volume: str) -> Column:
     """High Volume above the mean, else Normal Volume."""
-    return F.when(exceeds(volume, mean_volume), HIGH_VOLUME).otherwise(NORMAL_VOLUME)
+    return first_label({HIGH_VOLUME: exceeds(volume, mean_volume)}, otherwise=NORMAL_VOLUME)

@@ -1,4 +1,7 @@
-"""Dates and zone-less timestamps. Nothing here depends on the session's time zone."""
+"""Dates and zone-less timestamps. Nothing here depends on the session's time zone.
+
+Where an argument is typed `str`, it is a column's name or a SQL expression.
+"""
 
 from datetime import datetime, timedelta
 
@@ -7,7 +10,9 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.numbers import as_column
 
-_MICROS = 1_000_000
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_FIRST_MIDNIGHT = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
 def moment_sql(value: datetime) -> str:
@@ -20,9 +25,9 @@ def moment(value: datetime) -> Column:
     return F.expr(moment_sql(value))
 
 
-def duration(value: timedelta) -> Column:
-    """An interval literal that can be added to a timestamp."""
-    return F.expr(f"INTERVAL '{value.total_seconds():.6f}' SECOND").cast("interval day to second")
+def duration_sql(value: timedelta) -> str:
+    """An interval literal, which can be added to a timestamp, as SQL text."""
+    return f"INTERVAL '{value.total_seconds():.6f}' SECOND"
 
 
 def day_of(ts: Column | str) -> Column:
@@ -40,30 +45,36 @@ def month_of(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
-def as_instant(ts: Column | str) -> Column:
+def to_micros(ts: str) -> Column:
+    """The microseconds from the start of 1970 to a timestamp."""
+    return F.expr(f"(({ts}) - {_EPOCH}) div {_MICROSECOND}")
+
+
+def from_micros(micros: str) -> Column:
+    """The inverse of `to_micros`."""
+    return F.expr(f"{_EPOCH} + ({micros}) * {_MICROSECOND}")
+
+
+def as_instant(ts: str) -> Column:
     """A zone-less timestamp read as UTC, which is the type that watermarks need."""
     return F.timestamp_micros(to_micros(ts))
 
 
-def to_micros(ts: Column | str) -> Column:
-    """The microseconds from the start of 1970 to a timestamp."""
-    day = day_of(ts)
-    minutes = (F.unix_date(day).cast("long") * 24 + F.hour(ts)) * 60 + F.minute(ts)
-    return minutes * 60 * _MICROS + (F.extract(F.lit("second"), as_column(ts)).cast("double") * _MICROS + 0.5).cast("long")
+def seconds_between(start: str, end: str) -> Column:
+    """`end - start` in seconds, with fractions."""
+    return F.expr(f"(({end}) - ({start})) div {_MICROSECOND} / 1e6")
 
 
-def from_micros(micros: Column | str) -> Column:
-    """The inverse of `to_micros`."""
-    return moment(datetime(1970, 1, 1)) + as_column(micros) * duration(timedelta(microseconds=1))
+def slot_number(ts: str, seconds: int) -> Column:
+    """The number of the time slot that holds `ts`. Slots are aligned to midnight and counted from the year 1."""
+    return F.expr(f"(({ts}) - {_FIRST_MIDNIGHT}) div INTERVAL {seconds} SECONDS")
 
 
-def seconds_between(start: Column | str, end: Column | str) -> Column:
-    """`end - start` in seconds, with fractions."""
-    return (as_column(end) - as_column(start)).cast("decimal(18,6)").cast("double")
+def start_of_slot(number: Column | str, seconds: int) -> Column:
+    """The first moment of the slot with that `slot_number`."""
+    return F.expr(_FIRST_MIDNIGHT) + as_column(number) * F.expr(f"INTERVAL {seconds} SECONDS")
 
 
-def slot_start(ts: Column | str, seconds: Column | int) -> Column:
-    """The start of the time slot that holds `ts`, for slots aligned to midnight."""
-    day_start = midnight(day_of(ts))
-    elapsed = (as_column(ts) - day_start).cast("long")
-    return day_start + (elapsed - elapsed % seconds) * duration(timedelta(seconds=1))
+def slot_start(ts: str, seconds: int) -> Column:
+    """The first moment of the slot that holds `ts`."""
+    return start_of_slot(slot_number(ts, seconds), seconds)

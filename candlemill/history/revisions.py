@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.numbers import at_least, at_most, percent_change
+from candlemill.functions.labels import first_label
+from candlemill.functions.numbers import percent_change
+from candlemill.functions.ties import at_least, at_most
 from candlemill.functions.times import day_of
 from candlemill.functions.validity import PRICES, is_finite, is_price
 from candlemill.history.reads import VERSION_ORDER, with_previous
@@ -83,15 +85,11 @@ def _restatements(revisions: DataFrame) -> DataFrame:
 def splits_and_adjustments(versions: DataFrame) -> DataFrame:
     """The restatements of whole symbols, each with the median factor from old to new close and its kind."""
     ratios = materialize(close_revisions(versions).selectExpr(*_RUN_OF_SYMBOL, "date", "close / previous_close AS ratio"))
-    kind = (
-        F.when(at_most("factor", SPLIT_FACTOR), "split")
-        .when(at_least("factor", REVERSE_SPLIT_FACTOR), "reverse_split")
-        .otherwise("adjustment")
-    )
+    kinds = {"split": at_most("factor", SPLIT_FACTOR), "reverse_split": at_least("factor", REVERSE_SPLIT_FACTOR)}
     return (
         _restatements(ratios)
         .join(exact_median(ratios, _RUN_OF_SYMBOL, "ratio", "factor"), _RUN_OF_SYMBOL)
-        .withColumn("kind", kind)
+        .withColumn("kind", first_label(kinds, otherwise="adjustment"))
         .withColumnRenamed("valid_from", "restated_at")
     )
 
@@ -101,7 +99,7 @@ def unexpected_revisions(versions: DataFrame, alert_pct: float = ALERT_PCT) -> D
     revisions = materialize(close_revisions(versions))
     alerts = (
         revisions.withColumn("change_pct", percent_change("close", "previous_close"))
-        .where(~at_most(F.abs("change_pct"), alert_pct))
+        .where(f"NOT {at_most('abs(change_pct)', alert_pct)}")
         .join(_restatements(revisions), _RUN_OF_SYMBOL, "left_anti")
     )
     place = F.struct(*VERSION_ORDER)

@@ -11,8 +11,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.functions.numbers import TIE
 from candlemill.functions.signals import is_extreme
+from candlemill.functions.ties import TIE
 from candlemill.functions.times import moment
 from candlemill.functions.validity import passes_staging
 from candlemill.models.indicators import with_rsi
@@ -20,7 +20,7 @@ from candlemill.models.staging import BAR_KEY, one_bar_per_key, staged_bars, wit
 from candlemill.operators.versions import Tracking, continue_history, first_versions, is_open, versions_of_runs
 from candlemill.sources.tables import schema_of, table_path
 from candlemill.warehouse import SNAPSHOTS, Table, Warehouse
-from candlemill.warehouse.progress import applied, in_steps, last_applied, pending_runs, run_times
+from candlemill.warehouse.progress import LOADS_PER_PASS, applied, in_steps, last_applied, pending_runs, run_times
 
 log = logging.getLogger(__name__)
 
@@ -35,9 +35,6 @@ SIGNAL_COLUMNS = (*BAR_KEY, "close", "price_change", "rsi_14", "rsi_signal")
 
 OPEN, CLOSED = "open", "closed"
 
-# A backlog of loads is worked off this many at a time, with one pass and one commit for all of them.
-LOADS_PER_COMMIT = 32
-
 
 def history_part() -> Column:
     """The part of a stored history that a version belongs to."""
@@ -98,7 +95,7 @@ def replay(
     loads: DataFrame,
     records_by_load: Callable[[DataFrame], DataFrame],
     tracking: Tracking,
-    loads_per_commit: int = LOADS_PER_COMMIT,
+    loads_per_commit: int = LOADS_PER_PASS,
 ) -> None:
     """Bring a history up to date with the loads it lacks; the result equals a `snapshot` of each in turn."""
     for runs, rows in in_steps(loads, pending_runs(table, run_times(loads)), loads_per_commit):

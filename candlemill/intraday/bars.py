@@ -1,51 +1,57 @@
 """Building bars of several intervals from trades or from one-minute bars."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.times import day_of, slot_start
+from candlemill.functions.times import day_of, slot_number, start_of_slot
+from candlemill.functions.validity import BAR_VALUES
 from candlemill.intraday.cleaning import latest_minute_bars, sound_trades
 from candlemill.operators import candles
-from candlemill.operators.candles import INTERVAL_SECONDS
-from candlemill.operators.skew import colocate
+from candlemill.operators.candles import INTERVAL_SECONDS, MINUTE
+from candlemill.operators.skew import aggregate_within
 
-_SLOT = ("symbol", "bar_interval", "bar_start")
+# No bar reaches beyond a symbol's day.
+_SYMBOL_DAY = ("symbol", "day")
 
 
-def _in_each_interval(rows: DataFrame, time: str, intervals: Sequence[str]) -> DataFrame:
-    """Repeat each row once per interval, with the start of the slot that holds it."""
+def _rolled_up(bars: DataFrame, order: str, intervals: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
+    """Combine bars, each within the numbered `minute`, into one per interval and slot, with further `totals`."""
     slots = (
-        F.struct(F.lit(name).alias("bar_interval"), slot_start(time, INTERVAL_SECONDS[name]).alias("bar_start"))
+        F.expr(f"struct('{name}' AS bar_interval, minute - minute % {INTERVAL_SECONDS[name] // MINUTE} AS first_minute)")
         for name in intervals
     )
-    return rows.select("*", F.inline(F.array(*slots)))
+    return (
+        bars.select("*", F.inline(F.array(*slots)))
+        .groupBy(*_SYMBOL_DAY, "bar_interval", "first_minute")
+        .agg(*candles.bar_aggregates(order), *(total.alias(name) for name, total in totals.items()))
+        .select("symbol", "bar_interval", start_of_slot("first_minute", MINUTE).alias("bar_start"), *BAR_VALUES, *totals)
+    )
 
 
 def bars_from_trades(trades: DataFrame, intervals: Sequence[str] = tuple(INTERVAL_SECONDS)) -> DataFrame:
     """One bar per symbol, interval and slot with trades.
 
-    The trades are aggregated once, into bars of the shortest interval, and longer bars are rolled up from
-    those. Grouping by slot spreads a busy symbol over all tasks.
+    The trades are sorted once, into one-minute bars. No two of those start together, so the longer bars
+    need no tie-break and are rolled up in a hash aggregation.
     """
-    shortest = min(INTERVAL_SECONDS[name] for name in intervals)
-    slotted = colocate(trades.withColumn("slot", slot_start("ts", shortest)), ["slot", "symbol"])
-    shortest_bars = sound_trades(slotted).groupBy("slot", "symbol").agg(*candles.trade_aggregates())
-    return (
-        _in_each_interval(shortest_bars, "slot", intervals)
-        .groupBy("bar_start", "symbol", "bar_interval")
-        .agg(*candles.combined_aggregates())
-        .select(*_SLOT, *candles.bar_values(), "trade_count", F.expr("turnover / qty").alias("vwap"))
-    )
+    totals = {name: F.sum(name) for name in ("trade_count", "turnover")}
+
+    def build(deliveries: DataFrame) -> DataFrame:
+        by_minute = sound_trades(deliveries).groupBy(slot_number("ts", MINUTE).alias("minute"), *_SYMBOL_DAY)
+        bars = by_minute.agg(*candles.trade_aggregates()).select(*_SYMBOL_DAY, "minute", *candles.bar_values(), *totals)
+        return _rolled_up(bars, "minute", intervals, totals)
+
+    built = aggregate_within(trades.withColumn("day", day_of("ts")), _SYMBOL_DAY, build)
+    return built.withColumn("vwap", F.expr("turnover / volume")).drop("turnover")
 
 
 def resample(minute_bars: DataFrame, intervals: Sequence[str] = ("5m", "1h", "1d")) -> DataFrame:
     """Longer bars from the latest correction of each minute. Missing minutes are not filled."""
-    by_day = colocate(minute_bars.withColumn("day", day_of("ts")), ["symbol", "day"])
-    return (
-        _in_each_interval(latest_minute_bars(by_day, "day"), "ts", intervals)
-        .groupBy(*_SLOT, "day")
-        .agg(*candles.bar_aggregates("ts"), F.count("*").alias("minutes"))
-        .drop("day")
-    )
+
+    def build(sendings: DataFrame) -> DataFrame:
+        bars = latest_minute_bars(sendings, "day").withColumn("minute", slot_number("ts", MINUTE))
+        return _rolled_up(bars, "ts", intervals, {"minutes": F.count("*")})
+
+    return aggregate_within(minute_bars.withColumn("day", day_of("ts")), _SYMBOL_DAY, build)

@@ -9,9 +9,14 @@ from candlemill.operators.dedupe import greatest_per_key
 TRADE_ORDER = ("ts", "trade_id")
 
 
+def each_once(deliveries: DataFrame) -> DataFrame:
+    """Drop redelivered trades. They are exact copies, so they collapse within a task before any shuffle."""
+    return deliveries.drop("received_at").distinct()
+
+
 def sound_trades(trades: DataFrame) -> DataFrame:
-    """Each sound trade once. A redelivery is an exact copy, so copies collapse within a task before any shuffle."""
-    return trades.where(is_sound_trade()).drop("received_at").distinct()
+    """Each sound trade once."""
+    return each_once(trades.where(is_sound_trade()))
 
 
 def latest_minute_bars(minute_bars: DataFrame, *slots: str) -> DataFrame:

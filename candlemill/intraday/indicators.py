@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from candlemill.functions.times import day_of
-from candlemill.intraday.cleaning import TRADE_ORDER, latest_minute_bars, sound_trades
+from candlemill.functions.validity import is_sound_trade
+from candlemill.intraday.cleaning import TRADE_ORDER, each_once, latest_minute_bars, sound_trades
 from candlemill.models.indicators import LOOKBACK_BARS, SIGNAL_COLUMNS, SMA_COLUMNS, with_indicators
 from candlemill.operators.rolling import with_moving_averages
 from candlemill.operators.series import Series
@@ -17,8 +18,7 @@ _TRADE = ("trade_id", "symbol", "ts", "price")
 def minute_indicators(minute_bars: DataFrame) -> DataFrame:
     """The daily model's averages, RSI and signals on one-minute bars, running across nights and outages."""
     series = Series.measure(minute_bars, ["symbol"], ["ts"])
-    bars = latest_minute_bars(series.colocate(minute_bars)).select("symbol", "ts", "close", "volume")
-    return series.apply(bars, with_indicators, lookback=LOOKBACK_BARS).select(
+    return series.apply(minute_bars, with_indicators, clean=latest_minute_bars, lookback=LOOKBACK_BARS).select(
         "symbol", "ts", "close", *SMA_COLUMNS, "macd", "avg_volume_20", "rsi_14", *SIGNAL_COLUMNS
     )
 
@@ -32,8 +32,8 @@ def trade_averages(trades: DataFrame) -> DataFrame:
     """Each trade with its number in the symbol's series, its price change and the moving means of price."""
     series = Series.measure(trades, ["symbol"], TRADE_ORDER)
     lookback = max(length for _, length in TRADE_AVERAGES.values()) - 1
-    prices = sound_trades(series.colocate(trades)).select(*_TRADE)
-    averaged = series.apply(prices, _with_trade_averages, lookback=lookback, position="trade_no")
+    prices = trades.where(is_sound_trade()).select(*_TRADE)
+    averaged = series.apply(prices, _with_trade_averages, clean=each_once, lookback=lookback, position="trade_no")
     return averaged.select(*_TRADE, "trade_no", "price_change", *TRADE_AVERAGES)
 
 
@@ -53,5 +53,5 @@ def session_vwap(trades: DataFrame, calendar: DataFrame) -> DataFrame:
     in_session = within_sessions(trades, calendar)
     series = Series.measure(in_session, ["symbol", "date"], TRADE_ORDER)
     totals = {"running_qty": F.col("qty"), "turnover": F.expr("price * qty")}
-    running = series.running_totals(sound_trades(series.colocate(in_session)), totals)
+    running = series.running_totals(in_session, totals, clean=sound_trades)
     return running.selectExpr(*_TRADE, "running_qty", "turnover / running_qty AS vwap")

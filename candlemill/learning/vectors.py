@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from candlemill.models.returns import MIN_RETURNS, with_returns
 from candlemill.scratch import materialize
 
-_ROWS_PER_MATRIX = 1_024
+_MAX_MATRIX_ROWS, _MAX_MATRIX_CELLS = 1_024, 1 << 22
 
 
 @dataclass(frozen=True, eq=False)
@@ -51,7 +51,8 @@ def dense(rows: pa.RecordBatch, axis: np.ndarray) -> np.ndarray:
 
 def in_matrices(batches: Iterator[pa.RecordBatch], axis: np.ndarray) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Go through a task's vectors in slices of bounded size, each with its matrix."""
+    size = min(max(_MAX_MATRIX_CELLS // len(axis), 1), _MAX_MATRIX_ROWS)
     for batch in batches:
-        for start in range(0, len(batch), _ROWS_PER_MATRIX):
-            rows = batch.slice(start, _ROWS_PER_MATRIX)
+        for start in range(0, len(batch), size):
+            rows = batch.slice(start, size)
             yield rows, dense(rows, axis)

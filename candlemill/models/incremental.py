@@ -1,14 +1,13 @@
 """Keeping stored tables current as daily loads come in, instead of rebuilding them.
 
-A load repeats mostly what is known, so the pending loads are first reduced to the bars that change
-something. Both tables are divided by month, and only the months that those bars affect are rewritten.
-Each load is one commit that also records the load, so a stopped job resumes at the first load not yet
-applied. For a long backlog, `loads_per_commit` folds several loads into one rewrite.
+A load repeats mostly what is known, so it is first reduced to the bars that change something, and those
+to the table rows that they affect. For a backlog, one pass works these out for every load. Each load is
+then one commit, which rewrites only the months that hold its rows and also records the load, so a
+stopped job resumes at the first load not yet applied.
 """
 
-from collections.abc import Iterator, Sequence
-from datetime import date
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,33 +16,30 @@ from candlemill.functions.times import moment, month_of
 from candlemill.functions.validity import BAR_VALUES, is_sound_bar
 from candlemill.models.indicators import LOOKBACK_BARS, SMA_COLUMNS, with_indicators
 from candlemill.models.staging import BAR_KEY, one_bar_per_key, sound_bars
-from candlemill.operators.dedupe import greatest_per_key
-from candlemill.operators.rolling import daily_series
+from candlemill.operators.rolling import daily_series, so_far
 from candlemill.scratch import materialize
 from candlemill.warehouse import Table
 from candlemill.warehouse.progress import applied, in_steps, pending_runs
-from candlemill.warehouse.table import Marks
 
 _INPUTS = ("close", "volume")
 _INDICATORS = (*BAR_KEY, *_INPUTS, *SMA_COLUMNS, "avg_volume_20", "macd", "rsi_14")
 
 
-class _Step(NamedTuple):
-    """The changed bars of one commit, the months that they lie in, and the marks that record their loads."""
-
-    changes: DataFrame
-    months: set[str]
-    marks: Marks
-
-
 def _gathered_by_month(rows: DataFrame) -> DataFrame:
     """Keep each task from writing a small file into every month. Spark splits a month that is too large."""
     return rows.withColumn("month", month_of("date")).hint("rebalance", "month").drop("month")
 
 
-def _months_by_run(rows: DataFrame) -> dict:
-    months = rows.groupBy("run_ts").agg(F.collect_set(month_of("date")))
-    return {run_ts: {month.isoformat() for month in found} for run_ts, found in months.collect()}
+def _create(table: Table, rows: DataFrame) -> None:
+    table.replace(_gathered_by_month(rows), part=month_of("date"))
+
+
+def _months_by_run(rows: DataFrame) -> dict[datetime, set[str]]:
+    months = rows.select("run_ts", month_of("date").alias("month")).distinct()
+    found: dict[datetime, set[str]] = {}
+    for run_ts, month in months.collect():
+        found.setdefault(run_ts, set()).update([month.isoformat()] if month else [])
+    return found
 
 
 def changed_bars(stored: DataFrame, loads: DataFrame, values: Sequence[str]) -> DataFrame:
@@ -59,65 +55,75 @@ def changed_bars(stored: DataFrame, loads: DataFrame, values: Sequence[str]) ->
     )
 
 
-def _pending_steps(table: Table, loads: DataFrame, values: Sequence[str], loads_per_commit: int) -> Iterator[_Step]:
-    """The commits that `table` lacks, oldest first. Loads that change nothing are only recorded."""
+def _commit_load(table: Table, rows: DataFrame, months: set[str], run_ts: datetime) -> None:
+    stored = table.read(months)
+    upserted = stored.join(rows, list(BAR_KEY), "left_anti").union(rows.select(*stored.columns))
+    table.update(upserted, part=month_of("date"), replacing=months, marks=applied(run_ts))
+
+
+def _take_in(table: Table, loads: DataFrame, values: Sequence[str], affected: Callable[[DataFrame], DataFrame]) -> None:
+    """Apply the pending loads. `affected` turns their `changed_bars` into the rows that each `run_ts` upserts."""
     reach = _months_by_run(loads)
-    runs = pending_runs(table, list(reach))
-    if not runs:
-        return
-    stored = table.read(set().union(*(reach[run] for run in runs)))
-    changes = materialize(changed_bars(stored, loads.where(F.col("run_ts") >= moment(runs[0])), values))
-    changed_months = _months_by_run(changes)
-    for step, step_changes in in_steps(changes, runs, loads_per_commit):
-        if months := set().union(*(changed_months.get(run, ()) for run in step)):
-            yield _Step(step_changes, months, applied(step[-1]))
-        else:
-            table.record(applied(step[-1]))
-
-
-def upsert_loads(table: Table, raw: DataFrame, loads: DataFrame, loads_per_commit: int = 1) -> None:
+    for runs, pending in in_steps(loads, pending_runs(table, list(reach))):
+        stored = table.read(set().union(*(reach[run_ts] for run_ts in runs)))
+        updates = materialize(_gathered_by_month(affected(changed_bars(stored, pending, values))))
+        months = _months_by_run(updates)
+        for run_ts in runs:
+            if run_ts in months:
+                _commit_load(table, updates.where(F.col("run_ts") == moment(run_ts)), months[run_ts], run_ts)
+            else:
+                table.record(applied(run_ts))
+
+
+def upsert_loads(table: Table, raw: DataFrame, loads: DataFrame) -> None:
     """Start `table` from `raw` if it is new, then apply each pending load. Nothing is ever deleted.
 
     `changed_at` is the last load that inserted or altered a bar, and null for one that is still as in `raw`.
     """
     if not table.exists():
-        baseline = sound_bars(raw).withColumn("changed_at", F.lit(None).cast("timestamp_ntz"))
-        table.replace(_gathered_by_month(baseline), part=month_of("date"))
-    for changes, months, marks in _pending_steps(table, loads, BAR_VALUES, loads_per_commit):
-        both = table.read(months).unionByName(changes.withColumnRenamed("run_ts", "changed_at"))
-        newest = greatest_per_key(both, BAR_KEY, ["changed_at"])
-        table.update(newest, part=month_of("date"), replacing=months, marks=marks)
+        _create(table, sound_bars(raw).withColumn("changed_at", F.lit(None).cast("timestamp_ntz")))
+    _take_in(table, loads, BAR_VALUES, lambda changes: changes.withColumn("changed_at", F.col("run_ts")))
 
 
-def refresh_indicators(stored: DataFrame, changes: DataFrame, start: date) -> DataFrame:
-    """The indicator rows from `start` on once `changes`, all dated `start` or later, are taken in.
+def _series_by_load(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """For each `load` and symbol that it changes, the symbol's bars as they stand after that load.
 
-    Only a changed symbol's rows from its first change on are computed again, with as many earlier bars
-    as the longest window needs. All other rows are carried over as they are.
+    A series starts as far before the symbol's earliest change as the longest window reaches.
     """
-    first_changes = changes.groupBy("symbol").agg(F.min("date").alias("since"))
-    marked = stored.join(first_changes, "symbol", "left")
-    untouched = marked.where((F.col("date") >= start) & F.expr("since IS NULL OR date < since"))
-
-    known = marked.where("since IS NOT NULL").select(*BAR_KEY, *_INPUTS)
-    both = changes.unionByName(known, allowMissingColumns=True).repartition("symbol")
-    first_new = F.min(F.when(F.col("run_ts").isNotNull(), F.col("bar_no"))).over(Window.partitionBy("symbol"))
-    needed = (
-        greatest_per_key(both, BAR_KEY, ["run_ts"])
-        .withColumn("bar_no", F.row_number().over(daily_series()))
-        .withColumn("first_new", first_new)
-        .where(f"bar_no >= first_new - {LOOKBACK_BARS}")
+    known = stored.select(*BAR_KEY, *_INPUTS).join(changes.select("symbol").distinct(), "symbol", "left_semi")
+    in_order = Window.partitionBy("symbol").orderBy("date", F.asc_nulls_first("run_ts"))
+    whole_series = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sightings = changes.unionByName(known, allowMissingColumns=True).withColumns(
+        {
+            "place": F.row_number().over(in_order),
+            "replaced_at": F.when(F.lead("date").over(in_order) == F.col("date"), F.lead("run_ts").over(in_order)),
+            "loads": F.collect_set("run_ts").over(whole_series),
+        }
+    )
+    return (
+        sightings.withColumn("first_change", F.min(F.expr("IF(run_ts IS NULL, NULL, place)")).over(whole_series))
+        # One place more, for the stored bar that the first change may replace.
+        .where(f"place >= first_change - {LOOKBACK_BARS + 1}")
+        .withColumn("load", F.explode("loads"))
+        .where("(run_ts IS NULL OR run_ts <= load) AND (replaced_at IS NULL OR replaced_at > load)")
+        .selectExpr(*BAR_KEY, *_INPUTS, "load", "run_ts <=> load AS is_changed")
+    )
+
+
+def affected_indicators(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """For each `run_ts` of `changes`, the new values of the indicator rows that have one of its bars in a window."""
+    window = Window.partitionBy("symbol", "load").orderBy("date")
+    bars = (
+        _series_by_load(stored, changes)
+        .withColumn("bar_no", F.row_number().over(window))
+        .withColumn("last_change", F.max(F.expr("IF(is_changed, bar_no, NULL)")).over(so_far(window)))
     )
-    recomputed = with_indicators(needed, daily_series()).where("bar_no >= first_new")
-    return untouched.select(*_INDICATORS).union(recomputed.select(*_INDICATORS))
+    affected = with_indicators(bars, window).where(f"bar_no - last_change <= {LOOKBACK_BARS}")
+    return affected.selectExpr(*_INDICATORS, "load AS run_ts")
 
 
-def maintain_indicators(table: Table, raw: DataFrame, loads: DataFrame, loads_per_commit: int = 1) -> None:
+def maintain_indicators(table: Table, raw: DataFrame, loads: DataFrame) -> None:
     """Build `table` from `raw` if it is new, then take in each pending load; the result equals a full rebuild."""
     if not table.exists():
-        baseline = with_indicators(sound_bars(raw), daily_series()).select(*_INDICATORS)
-        table.replace(_gathered_by_month(baseline), part=month_of("date"))
-    for changes, months, marks in _pending_steps(table, loads, _INPUTS, loads_per_commit):
-        rows = refresh_indicators(table.read(), changes, start=date.fromisoformat(min(months)))
-        affected = {month for month in table.parts() if month >= min(months)}
-        table.update(_gathered_by_month(rows), part=month_of("date"), replacing=affected, marks=marks)
+        _create(table, with_indicators(sound_bars(raw), daily_series()).select(*_INDICATORS))
+    _take_in(table, loads, _INPUTS, lambda changes: affected_indicators(table.read(), materialize(changes)))

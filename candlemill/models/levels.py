@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from candlemill.functions.numbers import exceeds
+from candlemill.functions.labels import first_label
+from candlemill.functions.ties import exceeds
 from candlemill.models.staging import BAR_KEY
 from candlemill.operators.rolling import daily_series, last_rows, so_far
 
@@ -12,10 +13,8 @@ def bollinger_bands(bars: DataFrame, length: int = 20, deviations: float = 2.0)
     """The mean close with a band on either side, and where the close lies. A first bar has no bands."""
     frame = last_rows(daily_series(), length)
     mean = f"sma_{length}"
-    position = (
-        F.when(exceeds("close", "upper_band"), "Above")
-        .when(exceeds("lower_band", "close"), "Below")
-        .when(F.col("width").isNotNull(), "Inside")
+    position = first_label(
+        {"Above": exceeds("close", "upper_band"), "Below": exceeds("lower_band", "close"), "Inside": "width IS NOT NULL"}
     )
     return (
         bars.withColumns({mean: F.avg("close").over(frame), "width": deviations * F.stddev_samp("close").over(frame)})
@@ -46,7 +45,7 @@ def support_and_resistance(bars: DataFrame, length: int = 20) -> DataFrame:
         "floor": F.max(F.struct((-F.col("low")).alias("depth"), "date")).over(earlier),
         "ceiling": F.max(F.struct("high", "date")).over(earlier),
     }
-    breakout = F.when(F.expr("close > resistance"), "Up").when(F.expr("close < support"), "Down").otherwise("Inside")
+    breakout = first_label({"Up": "close > resistance", "Down": "close < support"}, otherwise="Inside")
     return (
         bars.withColumns(extremes)
         .selectExpr(

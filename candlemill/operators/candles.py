@@ -3,39 +3,37 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MINUTE, HOUR, DAY = 60, 3_600, 86_400
+
 # The bar intervals that the loader offers, in seconds.
-INTERVAL_SECONDS = {"1m": 60, "5m": 300, "1h": 3_600, "1d": 86_400}
+INTERVAL_SECONDS = {"1m": MINUTE, "5m": 5 * MINUTE, "1h": HOUR, "1d": DAY}
+
+# What a bar keeps of its trades: each column's value for a single trade, and the function that combines
+# several. `first` and `last` are whole trades, so two bars of one slot can still be combined later.
+_TRADE_TOTALS = {
+    "first": ("struct(ts, trade_id, price)", F.min),
+    "last": ("struct(ts, trade_id, price)", F.max),
+    "high": ("price", F.max),
+    "low": ("price", F.min),
+    "qty": ("qty", F.sum),
+    "trade_count": ("1L", F.sum),
+    "turnover": ("price * qty", F.sum),
+}
 
 
 def trade_aggregates() -> list[Column]:
-    """Aggregates that turn trades into a bar. Trades with the same `ts` are ordered by id.
+    """Aggregates that turn trades into the totals of a bar. Trades with the same `ts` are ordered by id."""
+    return [combine(F.expr(value)).alias(name) for name, (value, combine) in _TRADE_TOTALS.items()]
 
-    `first` and `last` record which trades opened and closed it, so that two bars of the same slot,
-    built from different trades, can be combined later.
-    """
-    trade = F.struct("ts", "trade_id", "price")
-    return [
-        F.min(trade).alias("first"),
-        F.max(trade).alias("last"),
-        F.max("price").alias("high"),
-        F.min("price").alias("low"),
-        F.sum("qty").alias("qty"),
-        F.count("*").alias("trade_count"),
-        F.sum(F.col("price") * F.col("qty")).alias("turnover"),
-    ]
+
+def single_trade_totals() -> list[Column]:
+    """What `trade_aggregates` gives for each trade alone."""
+    return [F.expr(value).alias(name) for name, (value, _) in _TRADE_TOTALS.items()]
 
 
 def combined_aggregates() -> list[Column]:
     """Aggregates that combine the results of `trade_aggregates` into the same columns."""
-    return [
-        F.min("first").alias("first"),
-        F.max("last").alias("last"),
-        F.max("high").alias("high"),
-        F.min("low").alias("low"),
-        F.sum("qty").alias("qty"),
-        F.sum("trade_count").alias("trade_count"),
-        F.sum("turnover").alias("turnover"),
-    ]
+    return [combine(name).alias(name) for name, (_, combine) in _TRADE_TOTALS.items()]
 
 
 def bar_values() -> list[Column]:

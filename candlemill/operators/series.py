@@ -16,7 +16,11 @@ from candlemill.operators.rolling import so_far
 from candlemill.operators.skew import Skew, measure_skew
 from candlemill.scratch import materialize
 
-_CHUNKS_PER_TASK = 4
+# A step before the windows, such as dropping duplicates. For short series it shares the windows' shuffle.
+Cleaning = Callable[[DataFrame], DataFrame]
+
+# The smallest hot key is cut into this many chunks, so that chunks which meet in a task still fit it.
+_CHUNKS_PER_HOT_KEY = 4
 
 
 @dataclass(frozen=True, eq=False)
@@ -36,15 +40,12 @@ class Series:
         """
         return cls(keys, order, measure_skew(rows, keys))
 
-    def colocate(self, rows: DataFrame) -> DataFrame:
-        """Where no series is long, do the window's shuffle now, so that a deduplication can share it."""
-        return rows.repartition(self.skew.tasks, *self.keys) if self.skew.is_even else rows
-
     def apply(
         self,
         rows: DataFrame,
         compute: Callable[[DataFrame, WindowSpec], DataFrame],
         *,
+        clean: Cleaning | None = None,
         lookback: int = 0,
         lookahead: int = 0,
         position: str | None = None,
@@ -54,42 +55,45 @@ class Series:
         Each chunk gets copies of the `lookback` rows before it and the `lookahead` rows after it, which
         are dropped again afterwards. `position` names a column for each row's 1-based place in its series.
         """
-        if self.skew.is_even:
-            result = compute(rows, self._window())
-            place = F.row_number().over(self._window()).cast("long")
-            return result.withColumn(position, place) if position else result
+        short_series, long_series = self._split(rows, clean)
+        result = compute(short_series, self._window())
+        if position:
+            result = result.withColumn(position, F.row_number().over(self._window()).cast("long"))
+        if long_series is None:
+            return result
 
         first, last = self._chunk_at(-lookahead), self._chunk_at(lookback)
-        chunks = self._numbered(rows).withColumn("_chunk", F.explode(F.sequence(first, last)))
-        result = compute(self._with_short_series(chunks, rows), self._window("_chunk"))
-        if position:
-            result = result.withColumn(position, F.coalesce("_position", F.row_number().over(self._window("_chunk"))))
-        is_own_row = F.col("_position").isNull() | (F.col("_chunk") == self._chunk_at(0))
-        return result.where(is_own_row).drop("_position", "_chunk")
+        chunks = compute(long_series.withColumn("_chunk", F.explode(F.sequence(first, last))), self._window("_chunk"))
+        own_rows = chunks.where(F.col("_chunk") == self._chunk_at(0))
+        return result.union(own_rows.select(*("_position" if name == position else name for name in result.columns)))
 
     def number(self, rows: DataFrame, position: str) -> DataFrame:
         """Add each row's 1-based place in its series."""
         return self.apply(rows, lambda unchanged, _: unchanged, position=position)
 
-    def running_totals(self, rows: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
+    def running_totals(self, rows: DataFrame, totals: Mapping[str, Column], clean: Cleaning | None = None) -> DataFrame:
         """Add, for each `name: value`, the sum of the non-null `value` from the series' start through each row."""
-        if self.skew.is_even:
-            return rows.withColumns({name: F.sum(value).over(so_far(self._window())) for name, value in totals.items()})
+        short_series, long_series = self._split(rows, clean)
+        result = short_series.withColumns(
+            {name: F.sum(value).over(so_far(self._window())) for name, value in totals.items()}
+        )
+        if long_series is None:
+            return result
 
-        chunks = self._numbered(rows).withColumn("_chunk", self._chunk_at(0))
+        chunks = long_series.withColumns({"_chunk": self._chunk_at(0), "_key": self._key})
         earlier = Window.partitionBy("_key").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
         carried = (
-            chunks.groupBy(self._key, "_chunk")
+            chunks.groupBy("_key", "_chunk")
             .agg(*(F.sum(value).alias(name) for name, value in totals.items()))
             .select("_key", "_chunk", *(F.sum(name).over(earlier).alias(f"_carried_{name}") for name in totals))
         )
-        chunks = chunks.select("*", self._key).join(materialize(carried), ["_key", "_chunk"]).drop("_key")
         within_chunk = so_far(self._window("_chunk"))
-        running = [
-            (F.sum(value).over(within_chunk) + F.coalesce(f"_carried_{name}", F.lit(0))).alias(name)
+        running = {
+            name: F.sum(value).over(within_chunk) + F.coalesce(f"_carried_{name}", F.lit(0))
             for name, value in totals.items()
-        ]
-        return self._with_short_series(chunks, rows).select(*rows.columns, *running)
+        }
+        summed = chunks.join(materialize(carried), ["_key", "_chunk"]).withColumns(running)
+        return result.union(summed.select(*result.columns))
 
     @property
     def _key(self) -> Column:
@@ -101,22 +105,28 @@ class Series:
 
     def _chunk_at(self, offset: int) -> Column:
         """The chunk of the row `offset` places after this one."""
-        chunk_rows = max(self.skew.task_rows // _CHUNKS_PER_TASK, 1)
+        chunk_rows = max(self.skew.hot_rows // _CHUNKS_PER_HOT_KEY, 1)
         return F.expr(f"greatest(_position - 1 + {offset}, 0) div {chunk_rows}")
 
-    def _with_short_series(self, chunks: DataFrame, rows: DataFrame) -> DataFrame:
-        return chunks.unionByName(rows.where(~self.skew.is_hot), allowMissingColumns=True)
+    def _split(self, rows: DataFrame, clean: Cleaning | None) -> tuple[DataFrame, DataFrame | None]:
+        """The cleaned rows of the short series, and those of the long series, if any, with their `_position`."""
+        short_series = rows if self.skew.is_even else rows.where(~self.skew.is_hot)
+        if clean:
+            short_series = clean(short_series.repartition(self.skew.tasks, *self.keys))
+        if self.skew.is_even:
+            return short_series, None
+        long_series = rows.where(self.skew.is_hot)
+        return short_series, self._numbered(clean(long_series) if clean else long_series)
 
     def _numbered(self, rows: DataFrame) -> DataFrame:
-        """The rows of the long series with their 1-based `_position`.
+        """Add each row's 1-based `_position` in its series.
 
         The sorted blocks are written out before they are counted, so that the numbers stay valid when
         tasks are run again.
         """
         columns = (*self.keys, *self.order)
         blocks = materialize(
-            rows.where(self.skew.is_hot)
-            .repartitionByRange(*columns)
+            rows.repartitionByRange(*columns)
             .sortWithinPartitions(*columns)
             .withColumns({"_block": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
         )

@@ -1,16 +1,18 @@
-"""Finding keys that hold more rows than one task should take."""
+"""Finding keys that hold more rows than one task should take, and shuffling around them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Up to this many rows, splitting a key costs more than it saves.
 HOT_ROWS_SETTING = "spark.candlemill.minHotKeyRows"
-DEFAULT_HOT_ROWS = 20_000
+DEFAULT_HOT_ROWS = 50_000
 
+_MIN_TASK_ROWS = 10_000
 _BUCKETS_PER_TASK = 32
-_MAX_BUCKETS = 1 << 18
+_MAX_BUCKETS = 1 << 20
 
 
 @dataclass(frozen=True, eq=False)
@@ -18,11 +20,11 @@ class Skew:
     """How rows spread over their keys.
 
     The rows are enough for `tasks` tasks. `is_hot` is true for those of every key with more than
-    `task_rows` rows, and None if there is no such key.
+    `hot_rows` rows, and None if there is no such key.
     """
 
     tasks: int
-    task_rows: int
+    hot_rows: int
     is_hot: Column | None
 
     @property
@@ -31,7 +33,7 @@ class Skew:
 
 
 def measure_skew(rows: DataFrame, keys: Sequence[str]) -> Skew:
-    """Find the keys that exceed one shuffle task's fair share, with a pass over the key columns only.
+    """Find the keys that exceed half of a shuffle task's fair share, with a pass over the key columns only.
 
     Keys are counted in a fixed number of hash buckets, which bounds both the shuffle and what is
     collected. The few small keys that share a hot key's bucket count as hot too.
@@ -43,11 +45,11 @@ def measure_skew(rows: DataFrame, keys: Sequence[str]) -> Skew:
     bucket = f"pmod(xxhash64({', '.join(keys)}), {min(partitions * _BUCKETS_PER_TASK, _MAX_BUCKETS)})"
     sizes = dict(rows.groupBy(F.expr(bucket)).count().collect())
     total = sum(sizes.values())
-    task_rows = max(total // partitions, min_hot_rows)
-    hot = ", ".join(str(number) for number, size in sorted(sizes.items()) if size > task_rows)
+    hot_rows = max(total // (2 * partitions), min_hot_rows)
+    hot = ", ".join(str(number) for number, size in sorted(sizes.items()) if size > hot_rows)
     return Skew(
-        tasks=min(2 * total // min_hot_rows + 1, partitions),
-        task_rows=task_rows,
+        tasks=min(total // min(_MIN_TASK_ROWS, min_hot_rows) + 1, partitions),
+        hot_rows=hot_rows,
         is_hot=F.expr(f"{bucket} IN ({hot})") if hot else None,
     )
 
@@ -61,3 +63,16 @@ def colocate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     skew = measure_skew(rows, keys)
     return rows.repartition(skew.tasks, *keys) if skew.is_even else rows
+
+
+def aggregate_within(rows: DataFrame, keys: Sequence[str], aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run `aggregate`, a chain of aggregations that never combines rows of different `keys`.
+
+    This is `colocate` for data in which hot keys are the rule, such as trades: the ordinary keys still
+    pass the whole chain with one shuffle, and only the hot ones are spread over the tasks at each step.
+    """
+    skew = measure_skew(rows, keys)
+    if skew.is_even:
+        return aggregate(rows.repartition(skew.tasks, *keys))
+    ordinary = rows.where(~skew.is_hot).repartition(skew.tasks, *keys)
+    return aggregate(ordinary).union(aggregate(rows.where(skew.is_hot)))

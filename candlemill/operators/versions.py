@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.times import moment, moment_sql
+from candlemill.operators.skew import measure_skew
 
 
 @dataclass(frozen=True)
@@ -74,11 +75,14 @@ def following_run(runs: Sequence[datetime]) -> Column:
     return F.get(times, F.array_position(times, F.col("run_ts")).cast("int"))
 
 
+def _version_id(tracking: Tracking, valid_from: Column) -> Column:
+    """A digest of key, start and state, so that a rerun gives the same ids."""
+    return F.md5(F.concat_ws("|", *tracking.keys, valid_from, F.xxhash64(*tracking.tracked)))
+
+
 def _stamped(records: DataFrame, tracking: Tracking, valid_from: Column, valid_to: Column) -> DataFrame:
-    """Turn records into versions. The id is a digest of key, start and state, so a rerun gives the same ids."""
-    identity = F.concat_ws("|", *tracking.keys, valid_from, F.xxhash64(*tracking.tracked))
     return records.select(
-        F.md5(identity).alias("scd_id"),
+        _version_id(tracking, valid_from).alias("scd_id"),
         "*",
         valid_from.alias("updated_at"),
         valid_from.alias("valid_from"),
@@ -118,29 +122,36 @@ def versions_of_runs(records: DataFrame, tracking: Tracking, runs: Sequence[date
     return versions.drop("run_ts", "_ends")
 
 
+def _paired(current: DataFrame, versions: DataFrame, tracking: Tracking, since: datetime) -> DataFrame:
+    """Each new version beside the `_stored` open versions that it confirms, and the unmatched ones of both.
+
+    A damaged history may have any number of open versions per key. Spark cannot split a full outer join
+    at a large key, so such a history takes two one-sided joins instead.
+    """
+    stored = current.select(F.struct("*").alias("_stored"))
+    same_key = reduce(and_, (F.col(key) == F.col("_stored")[key] for key in tracking.keys))
+    is_opening, same_state = F.col("valid_from") == moment(since), tracking.agrees_with("_stored")
+    if measure_skew(current, tracking.keys).is_even:
+        # `least` is an AND that Spark takes no join keys from, so versions partitioned by key need no shuffle.
+        return versions.join(stored, same_key & F.least(is_opening, same_state), "full")
+    confirms = same_key & is_opening & same_state
+    states = current.select(F.struct(*tracking.keys, *tracking.tracked).alias("_stored")).distinct()
+    unmatched = versions.join(states, confirms, "left_anti")
+    return stored.join(versions, confirms, "left").unionByName(unmatched, allowMissingColumns=True)
+
+
 def continue_history(history: DataFrame, versions: DataFrame, tracking: Tracking, since: datetime) -> DataFrame:
     """Join `versions`, the history of the runs from `since` on, to the stored `history`.
 
     A stored open version that the run at `since` confirms lives on in place of the new one; every other
     is closed at `since`. Closed versions and versions without a full key pass through. The result has
     the stored history's columns.
-
-    A damaged history may have any number of open versions per key. They are judged one by one, in two
-    one-sided joins, which Spark can split where a key is large; a full outer join it could not.
     """
     is_judged = is_open() & tracking.has_key()
-    current = history.where(is_judged)
-    is_opening = F.col("valid_from") == moment(since)
-
-    identity = [F.struct(*tracking.keys).alias("_key"), tracking.state().alias("_state")]
-    same_key = reduce(and_, (F.col(key) == F.col("_key")[key] for key in tracking.keys))
-    confirms = same_key & tracking.agrees_with("_state")
-
-    opening = versions.where(is_opening).select(*identity, F.col("valid_to").alias("_until"))
-    judged = current.join(opening, confirms, "left").withColumn(
-        "valid_to", F.when(F.col("_key").isNull(), moment(since)).otherwise(F.col("_until"))
-    )
-    added = versions.join(current.select(*identity).distinct(), confirms & is_opening, "left_anti")
-
-    columns = history.columns
-    return history.where(~is_judged).union(judged.select(*columns)).union(added.select(*columns))
+    # Most versions only confirm a stored one, so ids are computed after the join, for those that remain.
+    pairs = _paired(history.where(is_judged), versions.select(*history.columns).drop("scd_id"), tracking, since)
+    new = {name: F.col(name) for name in history.columns} | {"scd_id": _version_id(tracking, F.col("valid_from"))}
+    is_new, is_gone = F.col("_stored").isNull(), F.col("valid_from").isNull()
+    merged = {name: F.when(is_new, value).otherwise(F.col("_stored")[name]) for name, value in new.items()}
+    merged["valid_to"] = F.when(is_gone, moment(since)).otherwise(F.col("valid_to"))
+    return history.where(~is_judged).union(pairs.select(*merged.values()))

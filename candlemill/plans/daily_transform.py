@@ -12,7 +12,7 @@ from candlemill.models.indicators import daily_indicators
 from candlemill.models.staging import RAW_PRICES, define_staging_view, staged_bars
 from candlemill.plans.daily_load import run_daily_load
 from candlemill.plans.run_log import RunLog
-from candlemill.quality.checks import failures_by_label
+from candlemill.quality.checks import examine, failures_by_label
 from candlemill.quality.price_tests import NOT_NULL_CHECKS, record_results, recorded_results
 from candlemill.session import concurrently
 from candlemill.warehouse import ANALYTICS, QUALITY, SNAPSHOTS, STAGING, EmptyBatchError, Warehouse
@@ -58,7 +58,7 @@ def run_daily_transform(
     run_log.run("staging", lambda: _prepare_layers(warehouse, run_ts))
     run_log.run("models", lambda: build_models(warehouse, raw, run_ts, models))
     run_log.run("histories", lambda: _update_histories(warehouse, raw, run_ts, "rsi_signals" in models))
-    run_log.run("tests", lambda: record_results(warehouse, raw, run_ts, NOT_NULL_CHECKS))
+    run_log.run("tests", lambda: record_results(warehouse, examine(raw, NOT_NULL_CHECKS).report, run_ts))
     succeeded = not failures_by_label(recorded_results(warehouse, run_ts))
     run_log.conclude(succeeded)
     return succeeded

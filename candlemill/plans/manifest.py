@@ -11,13 +11,13 @@ from candlemill.models.analytics import MODELS
 from candlemill.models.staging import RAW_PRICES, STAGED_PRICES
 from candlemill.operators.versions import is_open
 from candlemill.quality.checks import failures_by_label
-from candlemill.quality.price_tests import recorded_results
+from candlemill.quality.price_tests import RAW_ROWS, STAGED_ROWS, recorded_results
 from candlemill.session import small_frame
 from candlemill.warehouse import ANALYTICS, SNAPSHOTS, Warehouse
 
 TABLES = (RAW_PRICES, STAGED_PRICES, *((ANALYTICS, name) for name in MODELS), PRICE_HISTORY, SIGNAL_HISTORY)
 
-_TESTED_AS = {RAW_PRICES: "raw", STAGED_PRICES: "staged"}
+_TESTED_AS = {RAW_PRICES: RAW_ROWS.name, STAGED_PRICES: STAGED_ROWS.name}
 
 
 def run_manifest(warehouse: Warehouse, run_ts: datetime) -> DataFrame:

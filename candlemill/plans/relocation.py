@@ -1,15 +1,19 @@
-"""Copying tables into the layers where they belong, and proving that the copies are exact."""
+"""Copying tables into the layers where they belong, and verifying the copies."""
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from candlemill.session import concurrently
+from candlemill.session import concurrently, small_frame
 from candlemill.warehouse import Warehouse
 
+_REPORT = (
+    "table_name string, layer string, row_count bigint, column_count int, symbol_count bigint, rows_differing bigint"
+)
+
 
 class Copy(NamedTuple):
     """Store `source`, a table with a `symbol` column, as `name` in `layer`; None is the default layer."""
@@ -19,28 +23,33 @@ class Copy(NamedTuple):
     layer: str | None
 
 
-def compare_tables(source: DataFrame, copy: DataFrame) -> DataFrame:
-    """One row with the copy's size and the number of rows, repeats counted, that only one of the two has."""
-    both = source.withColumn("_in_copy", F.lit(False)).unionByName(copy.withColumn("_in_copy", F.lit(True)))
-    tallies = both.groupBy(*source.columns).agg(
-        F.count_if(~F.col("_in_copy")).alias("_source_rows"), F.count_if("_in_copy").alias("_copy_rows")
-    )
-    return tallies.selectExpr(
-        "coalesce(sum(_copy_rows), 0) AS row_count",
-        f"{len(copy.columns)} AS column_count",
-        "count(DISTINCT IF(_copy_rows > 0, symbol, NULL)) AS symbol_count",
-        "coalesce(sum(abs(_source_rows - _copy_rows)), 0) AS rows_differing",
-    )
+def _summary(table: DataFrame) -> Row:
+    """A table's rows, its symbols and a checksum that ignores row order. Only one row per symbol is shuffled."""
+    # The hash passes over nulls, so their places are hashed too.
+    digest = F.xxhash64(*table.columns, *map(F.isnull, table.columns)).cast("decimal(20,0)")
+    by_symbol = table.groupBy("symbol").agg(F.count("*").alias("rows"), F.sum(digest).alias("checksum"))
+    return by_symbol.selectExpr("coalesce(sum(rows), 0) AS rows", "count(symbol) AS symbols", "sum(checksum)").first()
+
 
+def count_differing_rows(source: DataFrame, copy: DataFrame) -> int:
+    """The number of rows, repeats counted, that only one of the two tables has."""
+    both = source.withColumn("_side", F.lit(1)).unionByName(copy.withColumn("_side", F.lit(-1)))
+    balances = both.groupBy(*source.columns).agg(F.sum("_side").alias("_balance"))
+    return balances.selectExpr("coalesce(sum(abs(_balance)), 0)").first()[0]
 
-def _copy_table(warehouse: Warehouse, copy: Copy) -> DataFrame:
+
+def _copy_table(warehouse: Warehouse, copy: Copy) -> tuple:
     layer = warehouse.create_layer(copy.layer)
     stored = warehouse.publish(layer, copy.name, copy.source)
-    labels = (F.lit(copy.name).alias("table_name"), F.lit(layer).alias("layer"))
-    return compare_tables(copy.source, stored).select(*labels, "*")
+    summary = _summary(stored)
+    differing = 0 if summary == _summary(copy.source) else count_differing_rows(copy.source, stored)
+    return copy.name, layer, summary.rows, len(stored.columns), summary.symbols, differing
 
 
 def copy_tables(warehouse: Warehouse, copies: Sequence[Copy]) -> DataFrame:
-    """Write each copy, replacing an older one, and return its comparison with the untouched source."""
+    """Write each copy, replacing an older one, read it back and report how it compares with the untouched source.
+
+    The tables are shuffled for a comparison row by row only if their checksums differ.
+    """
     reports = concurrently(warehouse.spark, *(partial(_copy_table, warehouse, copy) for copy in copies))
-    return reduce(DataFrame.union, reports)
+    return small_frame(warehouse.spark, reports, _REPORT)

@@ -1,16 +1,20 @@
-"""Declared tests on tables, evaluated together so that a table is scanned once rather than once per test."""
+"""Declared tests on a table and its filtered views, which share their scans and shuffles."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_UNIQUE, _NON_EMPTY = "unique", "non_empty"
+from candlemill.scratch import materialize
+from candlemill.session import small_frame
 
 LABEL_COLUMNS = ("table_name", "test_name", "column_name")
 
+_UNIQUE, _NON_EMPTY = "unique", "non_empty"
+_REPORT = "table_name string, test_name string, column_name string, rows_checked bigint, failures bigint"
+
 
 class FailedChecksError(RuntimeError):
     """At least one data test failed."""
@@ -18,81 +22,95 @@ class FailedChecksError(RuntimeError):
 
 @dataclass(frozen=True)
 class Check:
-    """A test on some columns of a table. `violation` is the SQL condition of a bad row, if the test has one."""
+    """A test on some columns of a subject. `violation` is the SQL condition of a row that is bad by itself."""
 
-    table: str
+    subject: "Subject"
     test: str
     columns: tuple[str, ...]
-    violation: str | None = None
+    violation: str = "false"
 
     @property
     def label(self) -> tuple[str, str, str]:
-        return self.table, self.test, ",".join(self.columns)
+        return self.subject.name, self.test, ",".join(self.columns)
+
+    @property
+    def bad_row(self) -> str:
+        return f"({self.subject.scope}) AND ({self.violation})"
 
 
-def not_null(table: str, column: str) -> Check:
-    """Fails once per null in the column. NaN and empty text are not null."""
-    return Check(table, "not_null", (column,), f"`{column}` IS NULL")
+@dataclass(frozen=True)
+class Subject:
+    """What is tested under `name`: a whole table, or the view of it that the SQL condition `scope` selects."""
 
+    name: str
+    scope: str = "true"
 
-def unique(table: str, *columns: str) -> Check:
-    """Fails once per combination of values that occurs twice or more. Combinations with a null don't count."""
-    return Check(table, _UNIQUE, columns)
+    def not_null(self, column: str) -> Check:
+        """Fails once per null in the column. NaN and empty text are not null."""
+        return Check(self, "not_null", (column,), f"`{column}` IS NULL")
 
+    def unique(self, *columns: str) -> Check:
+        """Fails once per combination of values that occurs twice or more. Combinations with a null don't count."""
+        return Check(self, _UNIQUE, columns)
 
-def non_empty(table: str) -> Check:
-    """Fails if the table has no rows."""
-    return Check(table, _NON_EMPTY, ("*",))
+    def non_empty(self) -> Check:
+        """Fails if there are no rows."""
+        return Check(self, _NON_EMPTY, ("*",))
 
+    def holds(self, name: str, condition: str, *columns: str) -> Check:
+        """A custom test, which fails once per row for which the SQL `condition` is false."""
+        return Check(self, name, columns, f"NOT ({condition})")
 
-def holds(table: str, name: str, condition: str, *columns: str) -> Check:
-    """A custom test, which fails once per row for which the SQL `condition` is false."""
-    return Check(table, name, columns, f"NOT ({condition})")
 
+class Findings(NamedTuple):
+    """`report` has a row per check; `failing_rows` has each bad row once per check, behind that check's labels."""
 
-def _labels(check: Check) -> list[Column]:
-    return [F.lit(text).alias(name) for name, text in zip(LABEL_COLUMNS, check.label, strict=True)]
+    report: DataFrame
+    failing_rows: DataFrame
 
 
-def _is_repeated(key: Sequence[str]) -> Column:
-    return F.expr(" AND ".join(["_rows > 1", *(f"`{name}` IS NOT NULL" for name in key)]))
+def _repeated_keys(rows: DataFrame, key: Sequence[str], checks: Mapping[str, Check]) -> DataFrame:
+    """The values of `key` that fail one of the tests on that key, with a flag per test."""
+    scopes = {flag: check.subject.scope for flag, check in checks.items() if (check.test, check.columns) == (_UNIQUE, key)}
+    return materialize(
+        rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in key))
+        .groupBy(*key)
+        .agg(*(F.expr(f"count_if({scope}) > 1").alias(flag) for flag, scope in scopes.items()))
+        .where(" OR ".join(scopes))
+    )
 
 
-def _evaluate(rows: DataFrame, checks: Sequence[Check], key: Sequence[str]) -> DataFrame:
-    """One pass for a table's row tests and its test on `key`: count per key first, then over all keys."""
-    counters, results = [F.count("*").alias("_rows")], []
-    total = F.coalesce(F.sum("_rows"), F.lit(0))
-    for number, check in enumerate(checks):
-        if check.violation is not None:
-            counters.append(F.count_if(F.expr(check.violation)).alias(f"_bad_{number}"))
-            failures = F.coalesce(F.sum(f"_bad_{number}"), F.lit(0))
-        elif check.test == _UNIQUE:
-            failures = F.count_if(_is_repeated(key))
-        else:
-            failures = (total == 0).cast("long")
-        results.append(F.struct(*_labels(check), total.alias("rows_checked"), failures.alias("failures")))
-    return rows.groupBy(*key).agg(*counters).agg(F.array(*results).alias("results")).select(F.inline("results"))
+def _report(rows: DataFrame, repeated: Mapping[tuple, DataFrame], checks: Mapping[str, Check]) -> DataFrame:
+    counters = (f"array(count_if({check.subject.scope}), count_if({check.bad_row}))" for check in checks.values())
+    counts = rows.selectExpr(*counters).first()
+    repeats = {}
+    for key, keys in repeated.items():
+        repeats |= keys.select(*(F.count_if(flag).alias(flag) for flag in keys.columns[len(key) :])).first().asDict()
+    results = [
+        (*check.label, checked, int(checked == 0) if check.test == _NON_EMPTY else repeats.get(flag, bad))
+        for (flag, check), (checked, bad) in zip(checks.items(), counts, strict=True)
+    ]
+    return small_frame(rows.sparkSession, results, _REPORT).withColumn("passed", F.col("failures") == 0)
 
 
-def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """One row per check with `rows_checked`, `failures` and `passed`. Only a second key costs a second pass."""
-    shared_key = {check.table: check.columns for check in checks if check.test == _UNIQUE}
-    passes: dict[tuple[str, tuple[str, ...]], list[Check]] = {}
-    for check in checks:
-        key = check.columns if check.test == _UNIQUE else shared_key.get(check.table, ())
-        passes.setdefault((check.table, key), []).append(check)
-    reports = (_evaluate(tables[table], together, key) for (table, key), together in passes.items())
-    return reduce(DataFrame.union, reports).withColumn("passed", F.col("failures") == 0)
+def _failing_rows(rows: DataFrame, repeated: Mapping[tuple, DataFrame], checks: Mapping[str, Check]) -> DataFrame:
+    flagged = rows.withColumns({flag: F.expr(check.bad_row) for flag, check in checks.items() if check.test != _UNIQUE})
+    for key, keys in repeated.items():
+        flagged = flagged.join(keys, list(key), "left")
+    labels = F.array(*(F.when(F.col(flag), F.lit(list(check.label))) for flag, check in checks.items()))
+    return (
+        flagged.where(" OR ".join(checks))
+        .withColumn("_label", F.explode(F.array_compact(labels)))
+        .selectExpr(*(f"_label[{place}] AS {name}" for place, name in enumerate(LABEL_COLUMNS)), *rows.columns)
+    )
 
 
-def failing_rows(rows: DataFrame, check: Check) -> DataFrame:
-    """The rows of a table that make `check` fail, each behind the check's labels."""
-    if check.test == _UNIQUE:
-        repeated = rows.groupBy(*check.columns).agg(F.count("*").alias("_rows")).where(_is_repeated(check.columns))
-        failing = rows.join(repeated, list(check.columns), "left_semi")
-    else:
-        failing = rows.where(check.violation or "false")
-    return failing.select(*_labels(check), *rows.columns)
+def examine(rows: DataFrame, checks: Sequence[Check]) -> Findings:
+    """Run the checks: all tests on single rows in one scan, and all tests on the same key in one shuffle."""
+    by_flag = {f"_fails_{number}": check for number, check in enumerate(checks)}
+    keys = {check.columns for check in checks if check.test == _UNIQUE}
+    repeated = {key: _repeated_keys(rows, key, by_flag) for key in keys}
+    return Findings(_report(rows, repeated, by_flag), _failing_rows(rows, repeated, by_flag))
 
 
 def failures_by_label(report: DataFrame) -> dict[tuple[str, str, str], int]:
@@ -102,6 +120,7 @@ def failures_by_label(report: DataFrame) -> dict[tuple[str, str, str], int]:
 
 def enforce(report: DataFrame) -> None:
     """Raise `FailedChecksError` if any check of the report failed."""
-    failed = [f"{test}({table}.{column}): {count}" for (table, test, column), count in failures_by_label(report).items()]
-    if failed:
-        raise FailedChecksError(f"failed data tests: {'; '.join(sorted(failed))}")
+    failures = sorted(failures_by_label(report).items())
+    if failures:
+        listed = "; ".join(f"{test}({table}.{column}): {count}" for (table, test, column), count in failures)
+        raise FailedChecksError(f"failed data tests: {listed}")

@@ -7,7 +7,7 @@ from candlemill.functions.times import day_of, seconds_between, slot_start
 from candlemill.functions.validity import is_sound_bar
 from candlemill.intraday.cleaning import sound_trades
 from candlemill.models.staging import BAR_KEY, one_bar_per_key
-from candlemill.operators.candles import INTERVAL_SECONDS
+from candlemill.operators.candles import HOUR
 from candlemill.operators.percentiles import exact_percentile
 from candlemill.scratch import materialize
 
@@ -55,7 +55,7 @@ def lateness_by_hour(trades: DataFrame) -> DataFrame:
         .groupBy("trade_id", "ts", "received_at")
         .agg(F.count("*").alias("copies"))
         .select(
-            slot_start("ts", INTERVAL_SECONDS["1h"]).alias("hour_start"),
+            slot_start("ts", HOUR).alias("hour_start"),
             seconds_between("ts", "received_at").alias("delay"),
             "copies",
         )

@@ -2,39 +2,37 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.times import moment
-from candlemill.models.staging import BAR_KEY, stage
-from candlemill.quality.checks import Check, failing_rows, failures_by_label, non_empty, not_null, run_checks, unique
+from candlemill.functions.validity import STAGING_RULE
+from candlemill.models.staging import BAR_KEY
+from candlemill.quality.checks import Check, Subject, examine
 from candlemill.warehouse import QUALITY, Warehouse
 from candlemill.warehouse.progress import run_label
 
 TEST_RESULTS = (QUALITY, "test_results")
 TEST_FAILURES = (QUALITY, "test_failures")
 
+RAW_ROWS, STAGED_ROWS = Subject("raw"), Subject("staged", STAGING_RULE)
+
 # The tests that decide whether a daily run has failed.
 NOT_NULL_CHECKS = (
-    not_null("raw", "symbol"),
-    not_null("raw", "date"),
-    not_null("staged", "symbol"),
-    not_null("staged", "date"),
-    not_null("staged", "close"),
+    RAW_ROWS.not_null("symbol"),
+    RAW_ROWS.not_null("date"),
+    STAGED_ROWS.not_null("symbol"),
+    STAGED_ROWS.not_null("date"),
+    STAGED_ROWS.not_null("close"),
 )
-ALL_CHECKS = (*NOT_NULL_CHECKS, unique("raw", *BAR_KEY), unique("staged", *BAR_KEY), non_empty("raw"))
-
-
-def _tested_tables(raw: DataFrame, run_ts: datetime) -> dict[str, DataFrame]:
-    return {"raw": raw, "staged": stage(raw, run_ts)}
+ALL_CHECKS = (*NOT_NULL_CHECKS, RAW_ROWS.unique(*BAR_KEY), STAGED_ROWS.unique(*BAR_KEY), RAW_ROWS.non_empty())
 
 
-def record_results(warehouse: Warehouse, raw: DataFrame, run_ts: datetime, checks: Sequence[Check]) -> None:
-    """Run the tests and store their report. A rerun replaces its own report and keeps those of other runs."""
-    report = run_checks(_tested_tables(raw, run_ts), checks).withColumn("run_ts", moment(run_ts))
-    warehouse.table(*TEST_RESULTS).update(report, part=F.lit(run_label(run_ts)), replacing=[run_label(run_ts)])
+def record_results(warehouse: Warehouse, report: DataFrame, run_ts: datetime) -> None:
+    """Store a run's report. A rerun replaces its own report and keeps those of other runs."""
+    stamped, label = report.withColumn("run_ts", moment(run_ts)).coalesce(1), run_label(run_ts)
+    warehouse.table(*TEST_RESULTS).update(stamped, part=F.lit(label), replacing=[label])
 
 
 def recorded_results(warehouse: Warehouse, run_ts: datetime) -> DataFrame:
@@ -42,12 +40,11 @@ def recorded_results(warehouse: Warehouse, run_ts: datetime) -> DataFrame:
     return warehouse.table(*TEST_RESULTS).read([run_label(run_ts)]).drop("run_ts")
 
 
-def audit_prices(warehouse: Warehouse, raw: DataFrame, run_ts: datetime, checks: Sequence[Check] = ALL_CHECKS) -> DataFrame:
+def audit_prices(
+    warehouse: Warehouse, raw: DataFrame, run_ts: datetime, checks: Sequence[Check] = ALL_CHECKS
+) -> DataFrame:
     """Run and record the tests, store the rows behind each failure, and return the report."""
-    record_results(warehouse, raw, run_ts, checks)
-    report = recorded_results(warehouse, run_ts)
-    failed = failures_by_label(report)
-    tables = {name: rows.select(*raw.columns) for name, rows in _tested_tables(raw, run_ts).items()}
-    failures = (failing_rows(tables[check.table], check).where(F.lit(check.label in failed)) for check in checks)
-    warehouse.table(*TEST_FAILURES).replace(reduce(DataFrame.union, failures))
-    return report
+    report, failing_rows = examine(raw, checks)
+    warehouse.table(*TEST_FAILURES).replace(failing_rows)
+    record_results(warehouse, report, run_ts)
+    return recorded_results(warehouse, run_ts)

@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill import defaults
-from candlemill.functions.numbers import percent_change
-from candlemill.functions.validity import is_sound_bar, passes_staging
-from candlemill.intraday.cleaning import sound_trades
+from candlemill.functions.validity import passes_staging
 from candlemill.models.indicators import SIGNAL_COLUMNS, SMA_COLUMNS
 from candlemill.models.staging import BAR_KEY, one_bar_per_key, read_named_bars, read_sound_bars, staged_bars
 from candlemill.reports import dashboards, sketches, summaries
@@ -70,15 +68,12 @@ def symbol_statistics(spark: SparkSession, data_dir: str, *, location: str | Non
 
 def approx_trade_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate percentiles of each symbol's trade prices and sizes."""
-    trades = sound_trades(read_table(spark, data_dir, "trades"))
-    return sketches.approximate_percentiles(trades, "symbol", ["price", "qty"], (5, 50, 95, 99), "trade_count")
+    return sketches.trade_percentiles(read_table(spark, data_dir, "trades"))
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each day's returns are spread across the symbols, by approximate percentiles."""
-    bars = one_bar_per_key(read_table(spark, data_dir, "raw_prices").where(is_sound_bar()))
-    returns = bars.withColumn("return_pct", percent_change("close", "open"))
-    return sketches.approximate_percentiles(returns, "date", ["return_pct"], (1, 5, 50, 95, 99), "symbols")
+    return sketches.return_percentiles(read_table(spark, data_dir, "raw_prices"))
 
 
 def approx_active_symbols(spark: SparkSession, data_dir: str, *, location: str | None = None) -> DataFrame:

@@ -5,9 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.times import day_of, midnight, slot_start
-from candlemill.functions.validity import is_sound_trade
-from candlemill.operators.candles import INTERVAL_SECONDS
+from candlemill.functions.numbers import percent_change
+from candlemill.functions.times import day_of, midnight, slot_number, start_of_slot
+from candlemill.functions.validity import is_sound_bar, is_sound_trade
+from candlemill.intraday.cleaning import sound_trades
+from candlemill.models.staging import one_bar_per_key
+from candlemill.operators.candles import HOUR
+from candlemill.operators.skew import aggregate_within
 
 # An estimated percentile is off by at most one part in this many of the group's rows.
 RANK_ACCURACY = 1_000
@@ -31,17 +35,33 @@ def approximate_percentiles(
     )
 
 
+def trade_percentiles(trades: DataFrame, percentiles: Sequence[int] = (5, 50, 95, 99)) -> DataFrame:
+    """Percentiles of price and of size for each symbol's trades."""
+
+    def estimate(deliveries: DataFrame) -> DataFrame:
+        return approximate_percentiles(sound_trades(deliveries), "symbol", ["price", "qty"], percentiles, "trade_count")
+
+    return aggregate_within(trades, ["symbol"], estimate)
+
+
+def return_percentiles(raw: DataFrame, percentiles: Sequence[int] = (1, 5, 50, 95, 99)) -> DataFrame:
+    """Percentiles of the symbols' returns from open to close, for each date."""
+    returns = one_bar_per_key(raw.where(is_sound_bar())).withColumn("return_pct", percent_change("close", "open"))
+    return approximate_percentiles(returns, "date", ["return_pct"], percentiles, "symbols")
+
+
 def hourly_symbol_sketches(trades: DataFrame) -> DataFrame:
     """Per hour, a sketch of the symbols traded. Repeats don't change a sketch, so nothing is deduplicated."""
     # Symbols are hashed because the sketch ignores an empty text.
     return (
         trades.where(is_sound_trade())
-        .groupBy(slot_start("ts", INTERVAL_SECONDS["1h"]).alias("hour_start"))
+        .groupBy(slot_number("ts", HOUR).alias("hour"))
         .agg(
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
             F.hll_sketch_agg(F.xxhash64("symbol"), REGISTER_BITS).alias("symbols"),
         )
+        .select(start_of_slot("hour", HOUR).alias("hour_start"), "first_ts", "last_ts", "symbols")
     )
 
 

@@ -34,6 +34,13 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int) -> DataFrame:
+    """An input table as a stream of its files, those there now and those still to come, oldest first."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_batch_bytes)
+    # A file stream refuses the plain path of a single file, but takes it as a pattern.
+    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema, which also saves Spark the job that infers one."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))

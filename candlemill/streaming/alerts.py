@@ -78,13 +78,14 @@ def zone_changes(minute_bars: DataFrame) -> DataFrame:
     )
     return (
         sums.withColumn("rsi_14", signals.rsi("gains", "losses"))
+        .withColumn("rsi_before", signals.rsi("gains_before", "losses_before"))
         .select(
             "symbol",
             from_micros("ts").alias("ts"),
             "close",
             "rsi_14",
             signals.rsi_signal("rsi_14").alias("rsi_signal"),
-            signals.rsi_signal(signals.rsi("gains_before", "losses_before")).alias("previous_signal"),
+            signals.rsi_signal("rsi_before").alias("previous_signal"),
         )
         .where(F.col("rsi_signal") != F.col("previous_signal"))
     )

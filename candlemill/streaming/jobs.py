@@ -6,13 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from candlemill.sources.tables import SCHEMAS, read_table, table_path
+from candlemill.sources.tables import read_table, stream_table
 from candlemill.streaming import alerts, landing, minute_bars, quotes, trades
 from candlemill.streaming.replay import replay
 from candlemill.warehouse import Warehouse
 
-# A live job takes in at most this much per batch, so that a backlog cannot swell its state.
-MAX_BATCH_BYTES = 1 << 30
+# A live job takes in at most this much per batch and core, so that a backlog cannot swell its state.
+BATCH_BYTES_PER_CORE = 16 << 20
 
 _ARRIVAL = {"trades": "received_at", "minute_bars": "received_at", "landing_lines": "arrived_at"}
 
@@ -28,10 +28,16 @@ class StreamingJob:
 
     def start(self, warehouse: Warehouse, data_dir: str, every: str | None = None) -> StreamingQuery:
         """Follow the Parquet files that arrive in the feed's folder. Without `every`, stop once caught up."""
-        reader = warehouse.spark.readStream.schema(SCHEMAS[self.feed]).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-        writer = self._writer_for(reader.parquet(table_path(data_dir, self.feed)), warehouse, data_dir)
+        spark = warehouse.spark
+        stream = stream_table(spark, data_dir, self.feed, BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+        writer = self._writer_for(stream, warehouse, data_dir)
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
+    def catch_up(self, warehouse: Warehouse, data_dir: str) -> DataFrame:
+        """Take in the feed's files that are there now, and return the result."""
+        self.start(warehouse, data_dir).awaitTermination()
+        return warehouse.table(*self.result).read()
+
     def replay(self, warehouse: Warehouse, data_dir: str, deliveries: int | None = None, **options: str) -> DataFrame:
         """Run over the whole recorded feed in the order it arrived, and return the result."""
         layer, name = self.result

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from candlemill.functions.times import duration, seconds_between, slot_start
+from candlemill.functions.times import duration_sql, seconds_between, slot_start
 from candlemill.functions.validity import BAR_VALUES, is_sound_bar
 from candlemill.history.snapshots import PRICE_TRACKING
 from candlemill.intraday.indicators import within_sessions
@@ -26,6 +26,10 @@ LONGEST_PAUSE = timedelta(minutes=2)
 _GAPS_QUERY = "SELECT symbol, last_ts, next_ts, silent_minutes FROM {source} WHERE next_ts IS NOT NULL"
 
 
+def _one_per_arrival(sendings: DataFrame) -> DataFrame:
+    return greatest_per_key(sendings, ["symbol", "ts", "valid_from"], BAR_RANKING)
+
+
 def _with_state_before(sendings: DataFrame, window: WindowSpec) -> DataFrame:
     return sendings.withColumn("state_before", F.lag(PRICE_TRACKING.state()).over(window))
 
@@ -37,14 +41,13 @@ def _with_valid_to(versions: DataFrame, window: WindowSpec) -> DataFrame:
 def _versions(sendings: DataFrame) -> DataFrame:
     """Keep the sendings that changed their bar, each valid until the next such one."""
     series = Series.measure(sendings, ["symbol", "ts"], ["valid_from"])
-    distinct = greatest_per_key(series.colocate(sendings), ["symbol", "ts", "valid_from"], BAR_RANKING)
-    compared = series.apply(distinct, _with_state_before, lookback=1)
+    compared = series.apply(sendings, _with_state_before, clean=_one_per_arrival, lookback=1)
     changes = compared.where(~PRICE_TRACKING.agrees_with("state_before")).drop("state_before")
     return series.apply(changes, _with_valid_to, lookahead=1)
 
 
 def bar_history(minute_bars: DataFrame, warehouse: Warehouse, part_interval: str = "1h") -> DataStreamWriter:
-    """Keep a type-2 history of the bars as the source corrects them. The table is the only state, so none is too late."""
+    """Keep a type-2 history of the source's corrections. The table is the only state, so none is too late."""
     part = time_part("ts", part_interval)
 
     def write(batch: Batch) -> None:
@@ -62,7 +65,7 @@ def _joined_stretches(stretches: DataFrame) -> DataFrame:
         "heard_until": F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
         "last_heard": F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
     }
-    ends_silence = F.col("heard_until").isNull() | (F.col("first_ts") > F.col("heard_until") + duration(LONGEST_PAUSE))
+    ends_silence = f"heard_until IS NULL OR first_ts > heard_until + {duration_sql(LONGEST_PAUSE)}"
     return (
         stretches.withColumns(ends)
         .where(ends_silence)

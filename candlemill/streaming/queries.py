@@ -1,4 +1,7 @@
-"""The streaming jobs run over a data folder's recorded feeds. Each returns its table once the feed has ended."""
+"""The streaming jobs run over a data folder's recorded feeds. Each returns its table once the feed has ended.
+
+Jobs that rely on the order of arrival get the feed replayed in that order. The others read its files as they lie.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,12 +28,12 @@ def stream_sliding_vwap(spark: SparkSession, data_dir: str, *, location: str | N
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str, *, location: str | None = None) -> DataFrame:
     """Each symbol's last trade and its running bar for that day."""
-    return JOBS["latest_quotes"].replay(Warehouse(spark, location), data_dir).select("symbol", *quote_columns())
+    return JOBS["latest_quotes"].catch_up(Warehouse(spark, location), data_dir).select("symbol", *quote_columns())
 
 
 def stream_landing_upsert(spark: SparkSession, data_dir: str, *, location: str | None = None) -> DataFrame:
     """The latest valid bar per symbol and date, from daily bar files as they arrive."""
-    return JOBS["landing_upsert"].replay(Warehouse(spark, location), data_dir)
+    return JOBS["landing_upsert"].catch_up(Warehouse(spark, location), data_dir)
 
 
 def stream_bar_history(spark: SparkSession, data_dir: str, *, location: str | None = None) -> DataFrame:

@@ -16,7 +16,9 @@ from candlemill.session import temporary_settings
 MIN_DELIVERIES = 3
 
 # A delivery holds about this many rows per core, which bounds a batch and the state it leaves behind.
-ROWS_PER_CORE = 100_000
+ROWS_PER_CORE = 200_000
+
+_SAMPLED_PER_DELIVERY = 2_000
 
 
 def _cut_into_deliveries(recorded: DataFrame, arrival: str, folder: str, deliveries: int | None) -> None:
@@ -31,7 +33,9 @@ def _cut_into_deliveries(recorded: DataFrame, arrival: str, folder: str, deliver
     cutter = QuantileDiscretizer(
         numBuckets=deliveries, inputCol="_arrival", outputCol="delivery", relativeError=0.1 / deliveries
     )
-    cut = cutter.fit(timed).transform(timed).select(*recorded.columns, F.col("delivery").cast("int"))
+    # A sample only places the cuts; every row is delivered.
+    cuts = cutter.fit(timed.sample(min(deliveries * _SAMPLED_PER_DELIVERY / rows, 1.0), seed=0))
+    cut = cuts.transform(timed).select(*recorded.columns, F.col("delivery").cast("int"))
     cut.write.partitionBy("delivery").parquet(folder)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from candlemill.functions.times import as_instant
+from candlemill.functions.times import slot_number
 from candlemill.operators.candles import INTERVAL_SECONDS
 from candlemill.scratch import cached
 from candlemill.warehouse import Table, Warehouse
@@ -53,9 +53,9 @@ class Batch:
         table.update(combine(rows), part=part, replacing=touched, marks=self.marks)
 
 
-def time_part(ts: Column | str, interval: str) -> Column:
+def time_part(ts: str, interval: str) -> Column:
     """The part for a table divided by `interval`, such as `1h`: the number of the slot that holds `ts`."""
-    return F.floor(F.unix_seconds(as_instant(ts)) / INTERVAL_SECONDS[interval])
+    return slot_number(ts, INTERVAL_SECONDS[interval])
 
 
 def parts_in(rows: DataFrame, *parts: Column) -> set[str]:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from candlemill.functions.times import as_instant, duration, slot_start
+from candlemill.functions.times import as_instant, duration_sql, slot_start
 from candlemill.functions.validity import is_sound_trade
 from candlemill.operators import candles
 from candlemill.session import concurrently
@@ -30,7 +30,7 @@ ARRIVAL_DISORDER = "10 minutes"
 
 
 def is_on_time() -> Column:
-    return F.col("received_at") <= F.col("ts") + duration(ALLOWED_DELAY)
+    return F.expr(f"received_at <= ts + {duration_sql(ALLOWED_DELAY)}")
 
 
 def first_deliveries(trades: DataFrame) -> DataFrame:
@@ -51,13 +51,12 @@ def _combined_bars(partial_bars: DataFrame) -> DataFrame:
 
 def trade_bars(trades: DataFrame, warehouse: Warehouse, part_interval: str = "1h") -> DataStreamWriter:
     """Keep one-minute bars current, open minutes included, and set late trades aside."""
+    as_bar = ("symbol", slot_start("ts", candles.MINUTE).alias("bar_start"), *candles.single_trade_totals())
+    part = time_part("bar_start", part_interval)
 
     def write(batch: Batch) -> None:
         on_time = batch.rows.where(is_on_time())
-        touched = parts_in(on_time, time_part("ts", part_interval))
-        minute = slot_start("ts", candles.INTERVAL_SECONDS["1m"]).alias("bar_start")
-        bars = on_time.groupBy(minute, "symbol").agg(*candles.trade_aggregates())
-        part = time_part("bar_start", part_interval)
+        bars, touched = on_time.select(*as_bar), parts_in(on_time, time_part("ts", part_interval))
         concurrently(
             warehouse.spark,
             lambda: batch.merge(warehouse.table(*LIVE_BARS), bars, _combined_bars, part, touched),
@@ -70,9 +69,7 @@ def trade_bars(trades: DataFrame, warehouse: Warehouse, part_interval: str = "1h
 def _combined_spans(partial_spans: DataFrame) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ("trade_count", "total_qty", "turnover"))
     spans = partial_spans.groupBy("symbol", "span_start").agg(*sums)
-    return spans.withColumns(
-        {"span_end": F.col("span_start") + duration(VWAP_SPAN), "vwap": F.expr("turnover / total_qty")}
-    )
+    return spans.selectExpr("*", f"span_start + {duration_sql(VWAP_SPAN)} AS span_end", "turnover / total_qty AS vwap")
 
 
 def sliding_vwap(trades: DataFrame, warehouse: Warehouse, part_interval: str = "1h") -> DataStreamWriter:
@@ -80,7 +77,7 @@ def sliding_vwap(trades: DataFrame, warehouse: Warehouse, part_interval: str = "
 
     Trades are summed once per step, and only those sums are copied to the spans that contain the step.
     """
-    span_starts = [F.col("step") - duration(back * VWAP_STEP) for back in range(VWAP_SPAN // VWAP_STEP)]
+    span_starts = [f"step - {duration_sql(back * VWAP_STEP)}" for back in range(VWAP_SPAN // VWAP_STEP)]
 
     def write(batch: Batch) -> None:
         stepped = batch.rows.withColumn("step", slot_start("ts", VWAP_STEP.seconds))
@@ -92,7 +89,7 @@ def sliding_vwap(trades: DataFrame, warehouse: Warehouse, part_interval: str = "
                 F.sum("qty").alias("total_qty"),
                 F.sum(F.expr("price * qty")).alias("turnover"),
             )
-            .withColumn("span_start", F.explode(F.array(*span_starts)))
+            .withColumn("span_start", F.explode(F.array(*map(F.expr, span_starts))))
             .drop("step")
         )
         part = time_part("span_start", part_interval)

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from candlemill.functions.times import moment
 from candlemill.warehouse.table import Marks, Table
 
+# A backlog of loads is worked off this many at a time, with one pass over the data for all of them.
+LOADS_PER_PASS = 32
+
 _APPLIED = "applied_through"
 
 
@@ -39,7 +42,9 @@ def run_times(loads: DataFrame) -> list[datetime]:
     return sorted(row.run_ts for row in loads.select("run_ts").distinct().collect())
 
 
-def in_steps(loads: DataFrame, runs: Sequence[datetime], size: int) -> Iterator[tuple[Sequence[datetime], DataFrame]]:
+def in_steps(
+    loads: DataFrame, runs: Sequence[datetime], size: int = LOADS_PER_PASS
+) -> Iterator[tuple[Sequence[datetime], DataFrame]]:
     """Cut the ascending `runs` into steps of at most `size`, each with its rows of `loads`."""
     for start in range(0, len(runs), size):
         step = runs[start : start + size]

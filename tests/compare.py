@@ -15,7 +15,7 @@ def duck(data_dir: str, sql: str) -> pa.Table:
         for name in SCHEMAS:
             if name in sql:
                 connection.execute(f"CREATE TABLE {name} AS FROM '{table_path(data_dir, name)}'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def _ordered(rows: DataFrame | pa.Table) -> pa.Table:
