@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.ml.feature import QuantileDiscretizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -39,6 +39,17 @@ def _cut_into_deliveries(recorded: DataFrame, arrival: str, folder: str, deliver
     cut.write.partitionBy("delivery").parquet(folder)
 
 
+def _work_off(spark: SparkSession, writer: DataStreamWriter) -> None:
+    # Spark cannot merge a stream's small partitions, so their number is fitted to the size of a delivery.
+    settings = {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
+    with temporary_settings(spark, settings):
+        query = writer.start()
+    query.awaitTermination()
+
+
 def replay(
     recorded: DataFrame,
     arrival: str,
@@ -62,14 +73,8 @@ def replay(
 
     stream = spark.readStream.schema(recorded.schema).option("recursiveFileLookup", "true").parquet(inbox)
     writer = job(stream).trigger(availableNow=True)
-    # Spark cannot merge a stream's small partitions, so their number is fitted to the size of a delivery.
-    settings = {
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
-    with temporary_settings(spark, settings):
-        if files.names(inbox):
-            writer.start().awaitTermination()
-        for name in sorted(files.names(waiting), key=lambda name: int(name.removeprefix("delivery="))):
-            files.move(f"{waiting}/{name}", f"{inbox}/{name}")
-            writer.start().awaitTermination()
+    if files.names(inbox):
+        _work_off(spark, writer)
+    for name in sorted(files.names(waiting), key=lambda name: int(name.removeprefix("delivery="))):
+        files.move(f"{waiting}/{name}", f"{inbox}/{name}")
+        _work_off(spark, writer)

@@ -58,13 +58,16 @@ def frame(spark: SparkSession, table: str, rows: Iterable[tuple]) -> DataFrame:
     return small_frame(spark, rows, SCHEMAS[table])
 
 
+def arrow_table(table: str, rows: Iterable[tuple]) -> pa.Table:
+    schema = to_arrow_schema(schema_of(table))
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
 def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
     """Write a data folder with the given rows; the tables that are not named are empty."""
     folder.mkdir(exist_ok=True)
     for name in SCHEMAS:
-        schema = to_arrow_schema(schema_of(name))
-        records = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, ())]
-        pq.write_table(pa.Table.from_pylist(records, schema), table_path(str(folder), name))
+        pq.write_table(arrow_table(name, tables.get(name, ())), table_path(str(folder), name))
     return str(folder)
 
 

@@ -3,14 +3,16 @@ import os
 import pytest
 
 from candlemill.operators.skew import HOT_ROWS_SETTING
-from candlemill.session import build_session, temporary_settings
+from candlemill.session import build_session
 from candlemill.warehouse import Warehouse
 from tests.awkward import write_awkward_tables
+from tests.builders import write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.codegen.cache.maxEntries": "2000",
@@ -24,6 +26,17 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def large_spark(spark):
+    """A session in which small data takes the routes of large data, and whose time zone is not UTC."""
+    session = spark.newSession()
+    session.conf.set(HOT_ROWS_SETTING, "8")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
+    session.conf.set("spark.sql.session.timeZone", "America/St_Johns")
+    return session
+
+
 @pytest.fixture(scope="session")
 def small_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
@@ -39,19 +52,17 @@ def awkward_data(spark, tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
-@pytest.fixture
-def warehouse(spark, tmp_path):
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+@pytest.fixture(scope="session")
+def empty_data(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=[("spark", "medium_data"), ("large_spark", "awkward_data")], ids=["ordinary", "awkward"])
+def setting(request):
+    """A session and a data folder, which are a query's two arguments."""
+    return tuple(map(request.getfixturevalue, request.param))
 
 
 @pytest.fixture
-def as_if_large(spark):
-    """Make small data take the routes of large data, in a session whose time zone is not UTC."""
-    settings = {
-        HOT_ROWS_SETTING: "8",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
-        "spark.sql.session.timeZone": "America/St_Johns",
-    }
-    with temporary_settings(spark, settings):
-        yield
+def warehouse(spark, tmp_path):
+    return Warehouse(spark, str(tmp_path / "warehouse"))
