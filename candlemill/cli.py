@@ -124,6 +124,12 @@ def tables(spark: SparkSession, options: Options) -> None:
         print(f"{layer}: {', '.join(names)}")
 
 
+def unused(spark: SparkSession, options: Options) -> None:
+    """List the data folders that no table reads any more. Nothing is deleted."""
+    for folder in Warehouse(spark, options.warehouse).unused_folders():
+        print(folder)
+
+
 def sql(spark: SparkSession, options: Options) -> None:
     """Run a SQL statement on the tables, which it names as layer.table."""
     Warehouse(spark, options.warehouse).register_in_catalog()
@@ -161,6 +167,7 @@ def _parser() -> argparse.ArgumentParser:
     add(archive, ["warehouse"], ["run-ts"])
     add(reset, ["warehouse"], ["run-ts", "drop-existing"])
     add(tables, ["warehouse"])
+    add(unused, ["warehouse"])
     add(sql, ["warehouse"], ["output"]).add_argument("statement")
     add(query, ["data"], ["warehouse", "output"]).add_argument("name", choices=list(all_queries()), metavar="NAME")
     add(stream, ["data", "warehouse"], ["every"]).add_argument("name", choices=list(JOBS))

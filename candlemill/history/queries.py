@@ -11,6 +11,7 @@ from candlemill import defaults
 from candlemill.functions.validity import BAR_VALUES
 from candlemill.history import monitoring, reads, revisions, snapshots
 from candlemill.history.known_close import with_known_close
+from candlemill.history.repair import repaired_history
 from candlemill.history.retention import PRICE_ARCHIVE, archive_versions
 from candlemill.history.snapshots import PRICE_HISTORY, PRICE_TRACKING, SIGNAL_HISTORY, SIGNAL_TRACKING
 from candlemill.models.staging import BAR_KEY
@@ -128,6 +129,11 @@ def history_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.integrity_violations(_versions(spark, data_dir))
 
 
+def repair_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price history with overlaps cut and stray open versions closed, so that it passes the integrity test."""
+    return repaired_history(_versions(spark, data_dir))
+
+
 def history_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versions written and closed per day, with running totals."""
     return monitoring.growth_by_day(_versions(spark, data_dir))

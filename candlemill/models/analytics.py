@@ -7,8 +7,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from candlemill.models.indicators import daily_indicators, indicator_model, moving_average_model, rsi_model
-from candlemill.models.staging import BAR_KEY, staged_bars_in_order
+from candlemill.functions.validity import passes_staging
+from candlemill.models.indicators import (
+    daily_indicators,
+    indicator_model,
+    indicator_model_from_tables,
+    moving_average_model,
+    rsi_model,
+)
+from candlemill.models.staging import BAR_KEY, one_bar_per_key, staged_bars_in_order
 from candlemill.scratch import cached
 from candlemill.session import concurrently
 from candlemill.warehouse import ANALYTICS, Warehouse
@@ -38,3 +45,12 @@ def build_models(warehouse: Warehouse, raw: DataFrame, run_ts: datetime, models:
 
     with cached(indicators) if len(models) > 1 else nullcontext():
         concurrently(warehouse.spark, *(partial(build, name) for name in set(models)))
+
+
+def join_models(warehouse: Warehouse, raw: DataFrame, run_ts: datetime) -> DataFrame:
+    """The wide table's rows from the stored moving-average and RSI tables, which are built first if missing."""
+    tables = {name: warehouse.table(ANALYTICS, name) for name in ("moving_averages", "rsi_signals")}
+    if missing := [name for name, table in tables.items() if not table.exists()]:
+        build_models(warehouse, raw, run_ts, missing)
+    averages, rsi = (table.read() for table in tables.values())
+    return indicator_model_from_tables(one_bar_per_key(raw.where(passes_staging())), averages, rsi, run_ts)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill import defaults
 from candlemill.models import levels, smoothing
-from candlemill.models.analytics import build_models
+from candlemill.models.analytics import build_models, join_models
 from candlemill.models.incremental import maintain_indicators, upsert_loads
 from candlemill.models.returns import market_betas
 from candlemill.models.staging import adopt_raw_prices, define_staging_view, read_sound_bars
@@ -50,6 +50,13 @@ def technical_indicators(
     return _built_model(spark, data_dir, "technical_indicators", run_ts, location)
 
 
+def joined_indicators(
+    spark: SparkSession, data_dir: str, *, run_ts: datetime = defaults.RUN_TS, location: str | None = None
+) -> DataFrame:
+    """The wide indicator rows joined from the stored narrow tables, without computing their windows again."""
+    return join_models(Warehouse(spark, location), read_table(spark, data_dir, "raw_prices"), run_ts)
+
+
 def bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20-bar mean close with bands two standard deviations away."""
     return levels.bollinger_bands(read_sound_bars(spark, data_dir))

@@ -71,12 +71,26 @@ class Series:
         """Add each row's 1-based place in its series."""
         return self.apply(rows, lambda unchanged, _: unchanged, position=position)
 
-    def running_totals(self, rows: DataFrame, totals: Mapping[str, Column], clean: Cleaning | None = None) -> DataFrame:
+    def running_totals(self, rows: DataFrame, values: Mapping[str, Column], clean: Cleaning | None = None) -> DataFrame:
         """Add, for each `name: value`, the sum of the non-null `value` from the series' start through each row."""
+        return self._running(rows, values, clean, F.sum, lambda own, carried: own + F.zeroifnull(carried))
+
+    def running_maxima(self, rows: DataFrame, values: Mapping[str, Column], clean: Cleaning | None = None) -> DataFrame:
+        """Add, for each `name: value`, the greatest `value` from the series' start through each row."""
+        return self._running(rows, values, clean, F.max, F.greatest)
+
+    def _running(
+        self,
+        rows: DataFrame,
+        values: Mapping[str, Column],
+        clean: Cleaning | None,
+        aggregate: Callable[[Column | str], Column],
+        combine: Callable[[Column, Column], Column],
+    ) -> DataFrame:
+        """Aggregate within each chunk, and `combine` that with what the chunks before it carry in."""
         short_series, long_series = self._split(rows, clean)
-        result = short_series.withColumns(
-            {name: F.sum(value).over(so_far(self._window())) for name, value in totals.items()}
-        )
+        within_series, within_chunk = so_far(self._window()), so_far(self._window("_chunk"))
+        result = short_series.withColumns({name: aggregate(values[name]).over(within_series) for name in values})
         if long_series is None:
             return result
 
@@ -84,16 +98,15 @@ class Series:
         earlier = Window.partitionBy("_key").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
         carried = (
             chunks.groupBy("_key", "_chunk")
-            .agg(*(F.sum(value).alias(name) for name, value in totals.items()))
-            .select("_key", "_chunk", *(F.sum(name).over(earlier).alias(f"_carried_{name}") for name in totals))
+            .agg(*(aggregate(value).alias(name) for name, value in values.items()))
+            .select("_key", "_chunk", *(aggregate(name).over(earlier).alias(f"_carried_{name}") for name in values))
         )
-        within_chunk = so_far(self._window("_chunk"))
         running = {
-            name: F.sum(value).over(within_chunk) + F.coalesce(f"_carried_{name}", F.lit(0))
-            for name, value in totals.items()
+            name: combine(aggregate(value).over(within_chunk), F.col(f"_carried_{name}"))
+            for name, value in values.items()
         }
-        summed = chunks.join(materialize(carried), ["_key", "_chunk"]).withColumns(running)
-        return result.union(summed.select(*result.columns))
+        continued = chunks.join(materialize(carried), ["_key", "_chunk"]).withColumns(running)
+        return result.union(continued.select(*result.columns))
 
     @property
     def _key(self) -> Column:

@@ -26,6 +26,12 @@ def newest_run(requests: DataFrame) -> datetime:
     return run_ts
 
 
+def _in_reach(replies: DataFrame, requests: DataFrame) -> DataFrame:
+    """The replies within the range of the requests' ids, so that the scan skips the files of other runs."""
+    first, last = requests.agg(F.min("request_id"), F.max("request_id")).first()
+    return replies.where(F.col("request_id").between(F.lit(first), F.lit(last)))
+
+
 def _summary(outcomes: DataFrame, bars: DataFrame) -> DataFrame:
     """Every requested symbol with its outcome and the rows that were loaded and quarantined."""
     counts = bars.groupBy("request_id", "symbol").agg(
@@ -41,8 +47,9 @@ def run_daily_load(warehouse: Warehouse, requests: DataFrame, replies: DataFrame
     symbol's other rows load. If no row is left, the old table stays and `EmptyBatchError` is raised;
     the quarantine and the summary are still written, to show why.
     """
-    requested = split_requests(requests.where(F.col("run_ts") == moment(run_ts)))
-    outcomes = materialize(request_outcomes(requested, replies))
+    requests = requests.where(F.col("run_ts") == moment(run_ts))
+    replies = _in_reach(replies, requests)
+    outcomes = materialize(request_outcomes(split_requests(requests), replies))
     with cached(typed_bars(replies.join(outcomes.select("reply_id"), "reply_id", "left_semi"))) as bars:
         loaded = bars.where("reason IS NULL").select(*BAR_KEY, *BAR_VALUES)
         concurrently(

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlemill.functions.labels import first_label
+from candlemill.functions.numbers import percent_change
 from candlemill.functions.signals import OVERBOUGHT_LEVEL, OVERSOLD_LEVEL, is_extreme
 from candlemill.models.indicators import LOOKBACK_BARS, SMA_COLUMNS, daily_indicators, with_averages, with_rsi
 from candlemill.models.staging import BAR_KEY
@@ -45,6 +47,19 @@ def chart_series(bars: DataFrame) -> DataFrame:
     )
 
 
+def daily_candles(bars: DataFrame) -> DataFrame:
+    """Each bar as a candle: its direction, body and wicks, and the gap from the previous close to its open."""
+    return bars.withColumns(
+        {
+            "direction": first_label({"Up": "close > open", "Down": "close < open"}, otherwise="Flat"),
+            "body": F.expr("abs(close - open)"),
+            "upper_wick": F.expr("greatest(high - greatest(open, close), 0)"),
+            "lower_wick": F.expr("greatest(least(open, close) - low, 0)"),
+            "gap_pct": percent_change("open", F.lag("close").over(daily_series())),
+        }
+    )
+
+
 def volume_heatmap(bars: DataFrame) -> DataFrame:
     """The mean volume per symbol and day of the week, Monday being 1, and relative to the symbol's mean."""
     symbol = Window.partitionBy("symbol")

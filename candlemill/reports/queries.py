@@ -43,6 +43,11 @@ def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboards.chart_series(read_named_bars(spark, data_dir))
 
 
+def daily_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily candlestick chart's data: each bar with its direction, body, wicks and opening gap."""
+    return dashboards.daily_candles(read_sound_bars(spark, data_dir))
+
+
 def volume_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean trading volume by symbol and day of the week."""
     return dashboards.volume_heatmap(read_sound_bars(spark, data_dir))

@@ -3,7 +3,6 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from threading import RLock
 from typing import TypeVar
 
 import pyarrow as pa
@@ -25,8 +24,6 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-_SETTINGS_LOCK = RLock()
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's settings; `master` defaults to what spark-submit chose."""
@@ -38,19 +35,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings inside the block and restore the earlier ones afterwards, one thread at a time."""
-    with _SETTINGS_LOCK:
-        before = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
+    """Apply session settings inside the block and restore the earlier ones afterwards."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
                 spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -5,11 +5,12 @@ in the shape of the `vendor_replies` table, ready for the daily load.
 """
 
 import time
-from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Executor, ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
+from itertools import batched
 from typing import Any
 from urllib.parse import quote
 from urllib.request import urlopen
@@ -74,6 +75,20 @@ def _ask(source: PriceSource, attempt: int, order: dict[str, str]) -> dict[str,
     return {"order": order, "attempt": attempt, "fetched_at": datetime.now(timezone.utc).replace(tzinfo=None), **answer}
 
 
+def _answers(source: PriceSource, orders: Iterable[dict], pool: Executor, attempts: int, wait: float) -> Iterator[list]:
+    """Ask for all orders, in batches, then wait and go through those that failed, until no attempt is left."""
+    for attempt in range(1, attempts + 1):
+        failed = []
+        for batch in batched(orders, _ORDERS_PER_BATCH):
+            answers = list(pool.map(partial(_ask, source, attempt), batch))
+            failed += [answer["order"] for answer in answers if "error_text" in answer]
+            yield answers
+        if not failed or attempt == attempts:
+            return
+        time.sleep(wait * 2 ** (attempt - 1))
+        orders = failed
+
+
 def fetch_replies(
     requests: DataFrame,
     source: PriceSource,
@@ -86,7 +101,7 @@ def fetch_replies(
     """Ask `source` for every requested symbol and return one row per request, symbol and attempt.
 
     A symbol that several requests want for the same period is fetched once. A failed call is repeated
-    after a wait, which all failures of a batch share; an empty answer is final. At most
+    after a wait, which all failures of a task share; an empty answer is final. At most
     `tasks * connections_per_task` calls are open at a time. The answers are stored before they are
     returned, so that reading them again never calls the source again.
     """
@@ -98,20 +113,11 @@ def fetch_replies(
     schema = StructType([wanted.schema["order"], *(reply[name] for name in answer_columns)])
     arrow_schema = to_arrow_schema(schema)
 
-    def fetch_batch(orders: list[dict[str, str]], pool: ThreadPoolExecutor) -> Iterator[pa.RecordBatch]:
-        for attempt in range(1, attempts + 1):
-            answers = list(pool.map(partial(_ask, source, attempt), orders))
-            yield pa.RecordBatch.from_pylist(answers, arrow_schema)
-            orders = [answer["order"] for answer in answers if "error_text" in answer]
-            if not orders or attempt == attempts:
-                return
-            time.sleep(first_wait * 2 ** (attempt - 1))
-
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        orders = (order for batch in batches for order in batch["order"].to_pylist())
         with ThreadPoolExecutor(connections_per_task) as pool:
-            for batch in batches:
-                for start in range(0, len(batch), _ORDERS_PER_BATCH):
-                    yield from fetch_batch(batch["order"].slice(start, _ORDERS_PER_BATCH).to_pylist(), pool)
+            for answers in _answers(source, orders, pool, attempts, first_wait):
+                yield pa.RecordBatch.from_pylist(answers, arrow_schema)
 
     tasks = tasks or requests.sparkSession.sparkContext.defaultParallelism
     answers = wanted.select("order").distinct().repartition(tasks).mapInArrow(fetch, schema)

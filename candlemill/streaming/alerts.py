@@ -1,100 +1,70 @@
-"""Live alerts when a symbol's RSI on one-minute bars changes its zone."""
+"""Live alerts when a symbol's RSI on one-minute bars changes its zone.
 
-from collections.abc import Iterable, Iterator
+The state is a table of each symbol's last 15 bars. A batch continues them with ordinary windows, so a
+symbol that floods the feed is split over tasks, which a per-key state function could not do.
+"""
 
-import numpy as np
-import pandas as pd
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from candlemill.functions import signals
 from candlemill.functions.signals import RSI_BARS
-from candlemill.functions.times import from_micros, to_micros
+from candlemill.functions.times import day_of
 from candlemill.functions.validity import is_sound_bar
+from candlemill.models.indicators import with_rsi
+from candlemill.operators.series import Series
+from candlemill.scratch import cached
 from candlemill.streaming.sinks import Batch, batch_writer
-from candlemill.warehouse import ANALYTICS, Warehouse
+from candlemill.warehouse import ANALYTICS, STAGING, Warehouse
 
 RSI_ALERTS = (ANALYTICS, "rsi_alerts")
+RECENT_BARS = (STAGING, "recent_minute_bars")
 
-_STATE = "last_ts bigint, closes array<double>"
-_SUMS = "symbol string, ts bigint, close double, gains double, losses double, gains_before double, losses_before double"
+# The closes behind the latest bar's 14 moves.
+KEPT_BARS = RSI_BARS + 1
 
+_BAR = ("symbol", "ts", "close")
 
-def _first_sendings(chunks: Iterable[pd.DataFrame]) -> pd.DataFrame:
-    """Each minute's first row, in order of arrival. Resends are dropped chunk by chunk and never pile up."""
-    first = None
-    for chunk in chunks:
-        first = pd.concat([first, chunk]).sort_values(["received_at", "ts", "close"]).drop_duplicates("ts")
-    return first
 
+def _first_sendings(sendings: DataFrame) -> DataFrame:
+    first = F.min(F.struct("received_at", "close")).alias("first")
+    return sendings.groupBy("symbol", "ts").agg(first).select("symbol", "ts", "first.*")
 
-def _trailing_sums(moves: np.ndarray) -> np.ndarray:
-    """For each close, the sum of the moves into the last 14 bars; there is one move fewer than closes."""
-    return sliding_window_view(np.concatenate([np.zeros(RSI_BARS), moves]), RSI_BARS).sum(axis=1)
 
-
-def _advance(key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Extend one symbol's series, and give each new bar after the warm-up its own sums and those before it."""
-    last_ts, known_closes = state.get if state.exists else (np.iinfo(np.int64).min, [])
-    rows = _first_sendings(chunks)
-    newest_so_far = np.maximum.accumulate(np.concatenate([[last_ts], rows["ts"]]))
-    bars = rows[rows["ts"].to_numpy() > newest_so_far[:-1]]
-
-    closes = np.concatenate([known_closes, bars["close"]])
-    state.update((int(newest_so_far[-1]), closes[-(RSI_BARS + 1) :].tolist()))
-
-    changes = np.diff(closes)
-    gains, losses = _trailing_sums(np.maximum(changes, 0)), _trailing_sums(np.maximum(-changes, 0))
-    due = np.arange(max(len(known_closes), RSI_BARS), len(closes))
-    if len(due) == 0:
-        return
-    yield pd.DataFrame(
+def _with_zones(bars: DataFrame, window: WindowSpec) -> DataFrame:
+    return with_rsi(bars, window).withColumns(
         {
-            "symbol": key[0],
-            "ts": bars["ts"].to_numpy()[due - len(known_closes)],
-            "close": closes[due],
-            "gains": gains[due],
-            "losses": losses[due],
-            "gains_before": gains[due - 1],
-            "losses_before": losses[due - 1],
+            "previous_signal": F.lag("rsi_signal").over(window),
+            "is_warmed_up": F.lag("ts", RSI_BARS).over(window).isNotNull(),
+            "is_recent": F.lead("ts", KEPT_BARS).over(window).isNull(),
         }
     )
 
 
-def zone_changes(minute_bars: DataFrame) -> DataFrame:
-    """The stream of bars whose RSI signal differs from that of the bar before.
+def _continued_series(sendings: DataFrame) -> DataFrame:
+    """The sendings that extend their symbol's series, with their zones. Known bars have no `received_at`.
 
-    An alert is never withdrawn, so a row counts only if it is newer than all of its symbol's bars so far.
-    The state per symbol is one timestamp and 15 closes.
+    An alert is never withdrawn, so a row counts only if it is newer than all that arrived before it.
     """
-    sums = (
-        minute_bars.where(is_sound_bar("ts"))
-        .select("symbol", to_micros("ts").alias("ts"), "close", to_micros("received_at").alias("received_at"))
-        .groupBy("symbol")
-        .applyInPandasWithState(_advance, _SUMS, _STATE, "append", GroupStateTimeout.NoTimeout)
-    )
-    return (
-        sums.withColumn("rsi_14", signals.rsi("gains", "losses"))
-        .withColumn("rsi_before", signals.rsi("gains_before", "losses_before"))
-        .select(
-            "symbol",
-            from_micros("ts").alias("ts"),
-            "close",
-            "rsi_14",
-            signals.rsi_signal("rsi_14").alias("rsi_signal"),
-            signals.rsi_signal("rsi_before").alias("previous_signal"),
-        )
-        .where(F.col("rsi_signal") != F.col("previous_signal"))
-    )
+    series = Series.measure(sendings, ["symbol"], ["received_at", "ts"])
+    in_order_of_arrival = series.running_maxima(sendings, {"newest_ts": F.col("ts")}, clean=_first_sendings)
+    bars = in_order_of_arrival.where("ts = newest_ts")
+    return series.apply(bars, _with_zones, lookback=KEPT_BARS, lookahead=KEPT_BARS)
 
 
 def rsi_alerts(minute_bars: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Append every change of zone to the alert table."""
+    """Append each bar, from a symbol's 15th on, whose RSI signal differs from that of the bar before."""
+    alerts, recent = warehouse.table(*RSI_ALERTS), warehouse.table(*RECENT_BARS)
 
     def write(batch: Batch) -> None:
-        batch.append(warehouse.table(*RSI_ALERTS), batch.rows)
-
-    return batch_writer(zone_changes(minute_bars), warehouse, "rsi_alerts", write)
+        if not batch.is_new_to(recent):
+            return
+        sendings = batch.rows.unionByName(recent.read(), allowMissingColumns=True) if recent.exists() else batch.rows
+        with cached(_continued_series(sendings)) as bars:
+            changes = bars.where("received_at IS NOT NULL AND is_warmed_up AND rsi_signal <> previous_signal")
+            # The state is written second: a repeated batch must start from the same bars.
+            batch.append(alerts, changes.select(*_BAR, "rsi_14", "rsi_signal", "previous_signal"), day_of("ts"))
+            recent.replace(bars.where("is_recent").select(*_BAR), marks=batch.marks)
+
+    sound = minute_bars.where(is_sound_bar("ts")).select(*_BAR, "received_at")
+    return batch_writer(sound, warehouse, "rsi_alerts", write)

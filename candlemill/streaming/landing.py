@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from candlemill.functions.times import month_of
+from candlemill.functions.times import day_of, month_of
 from candlemill.functions.validity import has_sound_values
 from candlemill.models.staging import BAR_KEY
 from candlemill.operators.dedupe import greatest_per_key
@@ -32,7 +32,7 @@ def landing_upsert(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         concurrently(
             warehouse.spark,
             lambda: batch.merge(warehouse.table(*LIVE_PRICES), bars, _latest_lines, month, parts_in(bars, month)),
-            lambda: batch.append(warehouse.table(*LIVE_REJECTED_LINES), bad_lines(batch.rows)),
+            lambda: batch.append(warehouse.table(*LIVE_REJECTED_LINES), bad_lines(batch.rows), day_of("arrived_at")),
         )
 
     checked = parse_lines(lines).withColumn("reason", F.coalesce("reason", F.when(~has_sound_values(), "implausible")))

@@ -11,7 +11,6 @@ from candlemill.functions.times import day_of, moment
 from candlemill.functions.validity import is_sound_trade
 from candlemill.operators import candles
 from candlemill.operators.dedupe import greatest_per_key
-from candlemill.scratch import materialize
 from candlemill.streaming.sinks import Batch, batch_writer
 from candlemill.warehouse import ANALYTICS, STAGING, Table, Warehouse
 
@@ -40,7 +39,7 @@ def _newest_days(day_bars: DataFrame) -> DataFrame:
 
 
 def _unquoted(trades: DataFrame, quoted: Table) -> DataFrame:
-    """Each trade once, unless an earlier batch had it. A copy repeats the first arrival time, which narrows the search."""
+    """Each trade once, unless an earlier batch had it. Copies share their arrival time, which narrows the search."""
     if not quoted.exists():
         return trades.distinct()
     earliest, latest = trades.agg(F.min("received_at"), F.max("received_at")).first()
@@ -48,7 +47,7 @@ def _unquoted(trades: DataFrame, quoted: Table) -> DataFrame:
         return trades
     days = {day for day in quoted.parts() if earliest.date() <= date.fromisoformat(day) <= latest.date()}
     known = quoted.read(days).where(F.col("received_at").between(moment(earliest), moment(latest)))
-    return trades.distinct().join(materialize(known.select("trade_id").distinct()), "trade_id", "left_anti")
+    return trades.distinct().join(known.select("trade_id").distinct(), "trade_id", "left_anti")
 
 
 def latest_quotes(trades: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

@@ -3,6 +3,7 @@
 import math
 import uuid
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ MIN_DELIVERIES = 3
 ROWS_PER_CORE = 200_000
 
 _SAMPLED_PER_DELIVERY = 2_000
+_STARTING = Lock()
 
 
 def _cut_into_deliveries(recorded: DataFrame, arrival: str, folder: str, deliveries: int | None) -> None:
@@ -45,7 +47,8 @@ def _work_off(spark: SparkSession, writer: DataStreamWriter) -> None:
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     }
-    with temporary_settings(spark, settings):
+    # A stream copies the settings as it starts. Two replays must not restore each other's.
+    with _STARTING, temporary_settings(spark, settings):
         query = writer.start()
     query.awaitTermination()
 

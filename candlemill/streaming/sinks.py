@@ -17,6 +17,8 @@ from candlemill.scratch import cached
 from candlemill.warehouse import Table, Warehouse
 from candlemill.warehouse.table import Marks
 
+MAX_FOLDERS_PER_PART = 64
+
 _LAST_BATCH = "last_batch"
 
 
@@ -34,10 +36,11 @@ class Batch:
     def is_new_to(self, table: Table) -> bool:
         return table.mark(_LAST_BATCH, -1) < self.number
 
-    def append(self, table: Table, rows: DataFrame, part: Column | None = None) -> None:
-        """Add `rows`, derived from this batch, to a table."""
+    def append(self, table: Table, rows: DataFrame, part: Column) -> None:
+        """Add `rows`, derived from this batch, to a table divided by time, and keep its small files from piling up."""
         if self.is_new_to(table):
             table.append(rows, part=part, marks=self.marks)
+            table.compact(MAX_FOLDERS_PER_PART)
 
     def merge(
         self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], part: Column, touched: set[str]

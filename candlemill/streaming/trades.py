@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from candlemill.functions.times import as_instant, duration_sql, slot_start
+from candlemill.functions.times import as_instant, day_of, duration_sql, slot_start
 from candlemill.functions.validity import is_sound_trade
 from candlemill.operators import candles
 from candlemill.session import concurrently
@@ -55,12 +55,12 @@ def trade_bars(trades: DataFrame, warehouse: Warehouse, part_interval: str = "1h
     part = time_part("bar_start", part_interval)
 
     def write(batch: Batch) -> None:
-        on_time = batch.rows.where(is_on_time())
+        on_time, late = batch.rows.where(is_on_time()), batch.rows.where(~is_on_time())
         bars, touched = on_time.select(*as_bar), parts_in(on_time, time_part("ts", part_interval))
         concurrently(
             warehouse.spark,
             lambda: batch.merge(warehouse.table(*LIVE_BARS), bars, _combined_bars, part, touched),
-            lambda: batch.append(warehouse.table(*LATE_TRADES), batch.rows.where(~is_on_time())),
+            lambda: batch.append(warehouse.table(*LATE_TRADES), late, day_of("received_at")),
         )
 
     return batch_writer(first_deliveries(trades), warehouse, "trade_bars", write)

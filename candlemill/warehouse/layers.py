@@ -62,16 +62,23 @@ class Warehouse:
 
     def tables(self, layer: str | None) -> list[str]:
         """The names of a layer's tables and views, without dropped and unfinished ones."""
-        names = self.files.names(f"{self.root}/{resolve_layer(layer)}")
-        return [name for name in names if self.table(layer, name).exists()]
+        return [name for name in self._folders(layer) if self.table(layer, name).exists()]
 
     def listing(self) -> dict[str, list[str]]:
         """Every layer with its tables."""
         return {layer: self.tables(layer) for layer in self.layers()}
 
+    def unused_folders(self) -> list[str]:
+        """The data folders of replaced, dropped and unfinished table states."""
+        tables = (self.table(layer, name) for layer in self.layers() for name in self._folders(layer))
+        return [folder for table in tables for folder in table.unused_folders()]
+
     def register_in_catalog(self) -> None:
         """Let `spark.sql` read each table's current content as `layer.name`."""
         for layer, names in self.listing().items():
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{layer}` LOCATION :path", {"path": f"{self.root}/{layer}"})
             for name in names:
                 self.spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{name}` AS {self.table(layer, name).read_sql()}")
+
+    def _folders(self, layer: str | None) -> list[str]:
+        return self.files.names(f"{self.root}/{resolve_layer(layer)}")

@@ -12,6 +12,7 @@ from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candlemill.files import Files
@@ -111,6 +112,13 @@ class Table:
         """Add `rows` to the table, which is created if it is missing."""
         self.update(rows, part=part, replacing=(), marks=marks)
 
+    def compact(self, max_folders: int) -> None:
+        """Rewrite each part that appends have spread over more than `max_folders` folders."""
+        _, manifest = self._head()
+        for name, folders in manifest.parts.items():
+            if len(folders) > max_folders:
+                self.update(self.read([name]), part=F.lit(name), replacing=[name])
+
     def record(self, marks: Marks) -> None:
         """Note progress that changed no rows."""
         number, before = self._head()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.times import moment
 from candlemill.history import reads, snapshots
 from candlemill.history.monitoring import integrity_violations
+from candlemill.history.repair import repaired_history
 from candlemill.history.retention import PRICE_ARCHIVE, archive_versions
 from candlemill.history.snapshots import CLOSED, PRICE_HISTORY, PRICE_TRACKING, SIGNAL_TRACKING
 from candlemill.sources.tables import read_table
@@ -118,6 +119,11 @@ def test_a_history_is_reset_only_on_request(spark, warehouse):
     assert tuples(table.read(), "symbol", "valid_from", "valid_to") == [("NEW", at(2), None)]
 
 
+def test_a_repair_mends_a_damaged_history_and_leaves_a_sound_one(spark, awkward_data, history):
+    assert integrity_violations(repaired_history(read_table(spark, awkward_data, "price_versions"))).isEmpty()
+    assert_same_rows(repaired_history(history.read()), history.read())
+
+
 def test_days_valid_counts_midnights(spark):
     versions = frame(spark, "price_versions", [version("v", bar("A", 0, 1.0), at(1, 23, 59), at(2, 0, 1))])
     assert reads.expired_versions(versions).first().days_valid == 1

@@ -5,7 +5,7 @@ import pytest
 
 from candlemill.crosscheck import statement
 from candlemill.sources.tables import table_path
-from candlemill.streaming import landing, trades
+from candlemill.streaming import alerts, landing, trades
 from candlemill.streaming.jobs import JOBS
 from tests.builders import arrow_table, at, bar, day, tuples
 from tests.compare import assert_same_rows, duck
@@ -18,7 +18,7 @@ LAST_TABLES = {
     "latest_quotes": "quoted_trades",
     "landing_upsert": "live_rejected_lines",
     "bar_history": "minute_bar_history",
-    "rsi_alerts": "rsi_alerts",
+    "rsi_alerts": "recent_minute_bars",
     "feed_gaps": "feed_stretches",
 }
 
@@ -85,6 +85,17 @@ def test_a_bar_that_comes_out_of_order_but_in_time_splits_a_gap(warehouse, deliv
     assert tuples(gaps.read(), "last_ts", "silent_minutes") == [(at(0, 10, 2), 7.0)]
 
 
+def test_an_alert_draws_on_earlier_batches_through_a_bounded_state(warehouse, deliver):
+    def sent(minute, close, received):
+        return "A", at(0, 10, minute), *bar("A", 0, close)[2:], at(0, 10, received)
+
+    deliver("rsi_alerts", [sent(minute, 50.0, minute + 1) for minute in range(40)])
+    deliver("rsi_alerts", [sent(39, 1.0, 41), sent(41, 49.0, 42), sent(40, 99.0, 43)])
+    raised = warehouse.table(*alerts.RSI_ALERTS).read()
+    assert tuples(raised, "ts", "previous_signal", "rsi_signal") == [(at(0, 10, 41), "Overbought", "Oversold")]
+    assert warehouse.table(*alerts.RECENT_BARS).read().count() == alerts.KEPT_BARS
+
+
 def test_a_bad_or_older_line_never_replaces_a_good_one(warehouse, deliver):
     # The broken lines are made up for the test.
     broken = ["A,2025-01-06,1,1,1,-1,1", "A,2025-01-06,1,1,1,n/a,1"]

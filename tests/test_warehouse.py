@@ -58,6 +58,15 @@ def test_an_update_leaves_the_files_of_other_parts(spark, table):
     assert table.read(["0"]).inputFiles() == even_files
 
 
+def test_compaction_rewrites_only_scattered_parts(spark, warehouse, table):
+    table.append(spark.range(5, 6), part=F.col("id") % 2)
+    even_files = table.read(["0"]).inputFiles()
+    table.compact(max_folders=1)
+    assert (ids(table.read(["1"])), table.mark("load")) == ([1, 3, 5], 1)
+    assert table.read(["0"]).inputFiles() == even_files
+    assert len(warehouse.unused_folders()) == 1
+
+
 def test_rows_of_another_shape_are_refused(spark, table):
     with pytest.raises(ValueError, match="don't fit"):
         table.append(spark.range(1).selectExpr("'text' AS id"))
