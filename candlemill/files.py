@@ -21,6 +21,9 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        return self._system.isFile(self._path(path))
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 

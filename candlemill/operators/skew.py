@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Up to this many rows, splitting a key costs more than it saves.
@@ -11,8 +11,7 @@ HOT_ROWS_SETTING = "spark.candlemill.minHotKeyRows"
 DEFAULT_HOT_ROWS = 50_000
 
 _MIN_TASK_ROWS = 10_000
-_BUCKETS_PER_TASK = 32
-_MAX_BUCKETS = 1 << 20
+_MAX_SHARES, _BUCKETS_PER_SHARE = 16_384, 16
 
 
 @dataclass(frozen=True, eq=False)
@@ -32,20 +31,25 @@ class Skew:
         return self.is_hot is None
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def measure_skew(rows: DataFrame, keys: Sequence[str]) -> Skew:
     """Find the keys that exceed half of a shuffle task's fair share, with a pass over the key columns only.
 
     Keys are counted in a fixed number of hash buckets, which bounds both the shuffle and what is
     collected. The few small keys that share a hot key's bucket count as hot too.
     """
-    settings = rows.sparkSession.conf
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    min_hot_rows = int(settings.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    partitions = _shuffle_partitions(rows.sparkSession)
+    min_hot_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    shares = min(2 * partitions, _MAX_SHARES)
 
-    bucket = f"pmod(xxhash64({', '.join(keys)}), {min(partitions * _BUCKETS_PER_TASK, _MAX_BUCKETS)})"
+    bucket = f"pmod(xxhash64({', '.join(keys)}), {shares * _BUCKETS_PER_SHARE})"
     sizes = dict(rows.groupBy(F.expr(bucket)).count().collect())
     total = sum(sizes.values())
-    hot_rows = max(total // (2 * partitions), min_hot_rows)
+    hot_rows = max(total // shares, min_hot_rows)
     hot = ", ".join(str(number) for number, size in sorted(sizes.items()) if size > hot_rows)
     return Skew(
         tasks=min(total // min(_MIN_TASK_ROWS, min_hot_rows) + 1, partitions),

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from candlemill.files import Files
+
 _VALUES = "open double, high double, low double, close double, volume double"
 
 SCHEMAS = {
@@ -37,8 +39,9 @@ def table_path(data_dir: str, name: str) -> str:
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int) -> DataFrame:
     """An input table as a stream of its files, those there now and those still to come, oldest first."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_batch_bytes)
+    path = table_path(data_dir, name)
     # A file stream refuses the plain path of a single file, but takes it as a pattern.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    return reader.parquet(table_path(data_dir, f"{{{name}}}") if Files(spark, path).is_file(path) else path)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -164,7 +164,7 @@ class Table:
         return Table(self.spark, manifest.view["source"], self._files)
 
     def _scan(self, schema: StructType, parts: Parts) -> DataFrame:
-        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*_folders(parts))
+        return self.spark.read.schema(schema).parquet(*_folders(parts))
 
     def _write(self, rows: DataFrame, part: Column | None) -> Parts:
         folder = f"{self.path}/data/{uuid.uuid4().hex}"

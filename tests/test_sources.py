@@ -6,12 +6,15 @@ from datetime import date
 import pandas as pd
 import pytest
 
+from candlemill.models.queries import stage_prices
 from candlemill.sources import landing
 from candlemill.sources.live import CsvEndpoint, fetch_bars, fetch_replies
 from candlemill.sources.periods import period_start
 from candlemill.sources.replies import typed_bars
+from candlemill.sources.tables import table_path
+from candlemill.streaming.queries import stream_latest_quotes
 from candlemill.warehouse import Warehouse
-from tests.builders import FIELDS, at, day, frame, tuples
+from tests.builders import FIELDS, at, bar, day, frame, tuples
 from tests.faults import stopped_at
 
 HEADER = "symbol,date,open,high,low,close,volume"
@@ -82,6 +85,15 @@ def test_no_file_is_loaded_twice_even_after_a_stop(spark, tmp_path):
     assert tuples(warehouse.table(*landing.REJECTED_LINES).read(), "line", "reason") == [("A,n/a,1,1,1,1,1\r", "date")]
 
 
+@pytest.mark.parametrize(
+    ("query", "table", "key"), [(stage_prices, "raw_prices", "date"), (stream_latest_quotes, "trades", "symbol")]
+)
+def test_an_input_table_may_be_partitioned(spark, tmp_path, query, table, key):
+    rows = {"raw_prices": [bar("A", 0, 1.0)], "trades": [(1, "A", at(0), 1.0, 1, at(0))]}
+    frame(spark, table, rows[table]).write.partitionBy(key).parquet(table_path(str(tmp_path), table))
+    assert tuples(query(spark, str(tmp_path)), "symbol") == [("A",)]
+
+
 @pytest.mark.parametrize(
     ("period", "start"),
     [
