@@ -66,8 +66,8 @@ def crossovers(bars: DataFrame, pairs: Sequence[tuple[int, int]] = CROSSOVER_PAI
         .where(F.col("trend_signal") != NEUTRAL)
         .withColumn("earlier_signal", F.lag("trend_signal").over(by_date))
         .where("trend_signal <> earlier_signal")
+        .select("symbol", "fast", "date", "slow", "trend_signal", "close", "fast_sma", "slow_sma")
         .withColumn("previous_cross_date", F.lag("date").over(by_date))
-        .select("symbol", "fast", "date", "slow", "trend_signal", "close", "fast_sma", "slow_sma", "previous_cross_date")
     )
 
 

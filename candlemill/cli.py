@@ -42,7 +42,8 @@ _OPTIONS = {
     "folder": {"help": "folder of delivered text files"},
     "drop-existing": {"action": "store_true", "help": "confirm that the stored histories are to be dropped"},
     "every": {"help": "keep running with a batch at this interval, such as '1 minute'; default: catch up and stop"},
-    "output": {"help": "new folder for the result as Parquet; default: show the first rows"},
+    "output": {"help": "new folder for the result; default: show the first rows"},
+    "format": {"choices": ["parquet", "csv", "json"], "default": "parquet", "help": "file format of --output"},
 }
 
 
@@ -52,7 +53,7 @@ def _run_time(options: Options) -> datetime:
 
 def _deliver(rows: DataFrame, options: Options) -> None:
     if options.output:
-        rows.write.parquet(options.output)
+        rows.write.save(options.output, format=options.format, header=True)
     else:
         rows.show(truncate=False)
 
@@ -168,13 +169,15 @@ def _parser() -> argparse.ArgumentParser:
     add(reset, ["warehouse"], ["run-ts", "drop-existing"])
     add(tables, ["warehouse"])
     add(unused, ["warehouse"])
-    add(sql, ["warehouse"], ["output"]).add_argument("statement")
-    add(query, ["data"], ["warehouse", "output"]).add_argument("name", choices=list(all_queries()), metavar="NAME")
+    add(sql, ["warehouse"], ["output", "format"]).add_argument("statement")
+    by_name = add(query, ["data"], ["warehouse", "output", "format"])
+    by_name.add_argument("name", choices=list(all_queries()), metavar="NAME")
     add(stream, ["data", "warehouse"], ["every"]).add_argument("name", choices=list(JOBS))
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("candlemill").setLevel(logging.INFO)

@@ -3,7 +3,8 @@
 Where an argument is typed `str`, it is a column's name or a SQL expression.
 """
 
-from datetime import datetime, timedelta
+from calendar import monthrange
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,6 +31,13 @@ def duration_sql(value: timedelta) -> str:
     return f"INTERVAL '{value.total_seconds():.6f}' SECOND"
 
 
+def months_before[Day: date](value: Day, months: int) -> Day:
+    """The same day of an earlier month, or that month's last day if it is shorter."""
+    year, month_index = divmod(value.year * 12 + value.month - 1 - months, 12)
+    _, last_day = monthrange(year, month_index + 1)
+    return value.replace(year=year, month=month_index + 1, day=min(value.day, last_day))
+
+
 def day_of(ts: Column | str) -> Column:
     """The calendar day of a timestamp."""
     return as_column(ts).cast("date")
@@ -45,19 +53,9 @@ def month_of(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
-def to_micros(ts: str) -> Column:
-    """The microseconds from the start of 1970 to a timestamp."""
-    return F.expr(f"(({ts}) - {_EPOCH}) div {_MICROSECOND}")
-
-
-def from_micros(micros: str) -> Column:
-    """The inverse of `to_micros`."""
-    return F.expr(f"{_EPOCH} + ({micros}) * {_MICROSECOND}")
-
-
 def as_instant(ts: str) -> Column:
     """A zone-less timestamp read as UTC, which is the type that watermarks need."""
-    return F.timestamp_micros(to_micros(ts))
+    return F.expr(f"timestamp_micros((({ts}) - {_EPOCH}) div {_MICROSECOND})")
 
 
 def seconds_between(start: str, end: str) -> Column:

@@ -4,7 +4,7 @@ A version is usable from the later of its `valid_from` and the midnight after it
 `valid_to`. At any moment hundreds of a symbol's versions are usable, and the newest date wins. Joining
 every trade to all of them would multiply the largest table, so the versions are first reduced to a few
 candidates per symbol and day: one winner among those usable all day, and those that start or end
-within the day and beat it.
+within the day and beat it. Versions start and end with runs, so a day's runs bound their number.
 """
 
 from pyspark.sql import Column, DataFrame, Window

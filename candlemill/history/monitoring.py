@@ -1,8 +1,5 @@
 """Watching over a history: whether it is sound, how it grows, and what each load changes."""
 
-from collections.abc import Sequence
-from datetime import datetime
-
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -56,16 +53,17 @@ def growth_by_day(versions: DataFrame) -> DataFrame:
     )
 
 
-def _neighbouring_runs(loads: DataFrame, runs: Sequence[datetime]) -> DataFrame:
-    rows = zip(runs, [None, *runs], [*runs[1:], None], strict=False)
-    return small_frame(loads.sparkSession, rows, "run_ts timestamp_ntz, run_before timestamp_ntz, run_after timestamp_ntz")
+def _neighbouring_runs(loads: DataFrame) -> DataFrame:
+    runs = run_times(loads)
+    schema = "run_ts timestamp_ntz, run_before timestamp_ntz, run_after timestamp_ntz"
+    return small_frame(loads.sparkSession, zip(runs, [None, *runs], [*runs[1:], None], strict=False), schema)
 
 
 def changes_between_loads(loads: DataFrame) -> DataFrame:
     """Per load and symbol, how many bars were added, removed, changed or left alone since the load before."""
     by_run = Window.partitionBy(*BAR_KEY).orderBy("run_ts")
     # The broadcast side has one row per run of the loader.
-    bars = sound_bars(loads, [*BAR_KEY, "run_ts"]).join(F.broadcast(_neighbouring_runs(loads, run_times(loads))), "run_ts")
+    bars = sound_bars(loads, [*BAR_KEY, "run_ts"]).join(F.broadcast(_neighbouring_runs(loads)), "run_ts")
     neighbours = {
         "seen_before": F.lag("run_ts").over(by_run) == F.col("run_before"),
         "seen_after": F.lead("run_ts").over(by_run).eqNullSafe(F.col("run_after")),

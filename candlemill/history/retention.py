@@ -4,10 +4,11 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from candlemill.functions.times import moment
-from candlemill.history.snapshots import OPEN, history_part
+from candlemill.functions.times import moment, months_before
+from candlemill.history.snapshots import OPEN, closed_part, history_part
 from candlemill.operators.versions import is_open
 from candlemill.warehouse import SNAPSHOTS, Table
+from candlemill.warehouse.table import UNDIVIDED
 
 PRICE_ARCHIVE = (SNAPSHOTS, "price_history_archive")
 
@@ -15,17 +16,18 @@ RETENTION_MONTHS = 12
 
 
 def archive_versions(history: Table, archive: Table, run_ts: datetime, months: int = RETENTION_MONTHS) -> None:
-    """Move the versions that were closed more than `months` before `run_ts`.
+    """Move the versions that were closed more than `months` before `run_ts`. Newer parts stay unread.
 
     The archive is committed first and takes no id twice. A job that stops between the two commits has
     therefore lost nothing, and the next one finishes the move.
     """
-    is_expired = F.col("valid_to") < moment(run_ts) - F.make_ym_interval(months=F.lit(months))
-    parts = history.parts() - {OPEN}
+    cutoff = months_before(run_ts, months)
+    is_expired = F.col("valid_to") < moment(cutoff)
+    parts = {name for name in history.parts() - {OPEN} if name == UNDIVIDED or name <= closed_part(cutoff)}
     versions = history.read(parts)
 
     expired = versions.where(is_expired)
     if archive.exists():
         expired = expired.join(archive.read().select("scd_id"), "scd_id", "left_anti").select(*versions.columns)
     archive.append(expired)
-    history.update(versions.where(is_open() | ~is_expired), part=history_part(), replacing=parts)
+    history.update(versions.where(is_open() | ~is_expired), part=history_part(closed_since=cutoff), replacing=parts)

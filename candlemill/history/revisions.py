@@ -84,7 +84,8 @@ def _restatements(revisions: DataFrame) -> DataFrame:
 
 def splits_and_adjustments(versions: DataFrame) -> DataFrame:
     """The restatements of whole symbols, each with the median factor from old to new close and its kind."""
-    ratios = materialize(close_revisions(versions).selectExpr(*_RUN_OF_SYMBOL, "date", "close / previous_close AS ratio"))
+    revisions = close_revisions(versions)
+    ratios = materialize(revisions.selectExpr(*_RUN_OF_SYMBOL, "date", "close / previous_close AS ratio"))
     kinds = {"split": at_most("factor", SPLIT_FACTOR), "reverse_split": at_least("factor", REVERSE_SPLIT_FACTOR)}
     return (
         _restatements(ratios)

@@ -1,7 +1,7 @@
 """Writing the price history and the signal history.
 
-A history is stored in two parts. Closed versions never change again, so a run only adds to that part,
-and it reads and rewrites nothing but the open one.
+A history keeps its open versions in one part and its closed ones in parts by month. Closed versions
+never change again, so a run only adds to those, and it reads and rewrites nothing but the open part.
 """
 
 import logging
@@ -21,6 +21,7 @@ from candlemill.operators.versions import Tracking, continue_history, first_vers
 from candlemill.sources.tables import schema_of, table_path
 from candlemill.warehouse import SNAPSHOTS, Table, Warehouse
 from candlemill.warehouse.progress import LOADS_PER_PASS, applied, in_steps, last_applied, pending_runs, run_times
+from candlemill.warehouse.table import UNDIVIDED
 
 log = logging.getLogger(__name__)
 
@@ -33,12 +34,20 @@ SIGNAL_TRACKING = Tracking(BAR_KEY, ("rsi_14", "rsi_signal"), tolerances={"rsi_1
 
 SIGNAL_COLUMNS = (*BAR_KEY, "close", "price_change", "rsi_14", "rsi_signal")
 
-OPEN, CLOSED = "open", "closed"
+OPEN = "open"
 
+# The parts that can hold open versions. A history that was adopted as it lay is not divided yet.
+_CHANGEABLE = {OPEN, UNDIVIDED}
 
-def history_part() -> Column:
-    """The part of a stored history that a version belongs to."""
-    return F.when(is_open(), OPEN).otherwise(CLOSED)
+
+def closed_part(since: datetime) -> str:
+    """The part for versions that were closed in the month of `since` or later. These names sort by time."""
+    return f"closed-since-{since.year:04}-{since.month:02}"
+
+
+def history_part(closed_since: datetime = datetime.min) -> Column:
+    """The part that a version belongs to, among versions of which none was closed before `closed_since`."""
+    return F.when(is_open(), OPEN).otherwise(closed_part(closed_since))
 
 
 def adopt_price_history(warehouse: Warehouse, data_dir: str) -> Table:
@@ -76,10 +85,10 @@ def signal_records_by_load(loads: DataFrame) -> DataFrame:
 
 
 def _extend(table: Table, versions: DataFrame, tracking: Tracking, first_run: datetime, last_run: datetime) -> None:
-    changeable = table.parts() - {CLOSED}
     if table.exists():
-        versions = continue_history(table.read(changeable), versions, tracking, since=first_run)
-    table.update(versions, part=history_part(), replacing=changeable, marks=applied(last_run))
+        versions = continue_history(table.read(_CHANGEABLE), versions, tracking, since=first_run)
+    part = history_part() if UNDIVIDED in table.parts() else history_part(closed_since=first_run)
+    table.update(versions, part=part, replacing=_CHANGEABLE, marks=applied(last_run))
 
 
 def snapshot(table: Table, records: DataFrame, tracking: Tracking, run_ts: datetime) -> None:

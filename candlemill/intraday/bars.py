@@ -18,15 +18,14 @@ _SYMBOL_DAY = ("symbol", "day")
 
 def _rolled_up(bars: DataFrame, order: str, intervals: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
     """Combine bars, each within the numbered `minute`, into one per interval and slot, with further `totals`."""
-    slots = (
-        F.expr(f"struct('{name}' AS bar_interval, minute - minute % {INTERVAL_SECONDS[name] // MINUTE} AS first_minute)")
-        for name in intervals
-    )
+    minutes = {name: INTERVAL_SECONDS[name] // MINUTE for name in intervals}
+    slots = ", ".join(f"'{name}', minute - minute % {length}" for name, length in minutes.items())
+    bar_start = start_of_slot("first_minute", MINUTE).alias("bar_start")
     return (
-        bars.select("*", F.inline(F.array(*slots)))
+        bars.selectExpr("*", f"stack({len(minutes)}, {slots}) AS (bar_interval, first_minute)")
         .groupBy(*_SYMBOL_DAY, "bar_interval", "first_minute")
         .agg(*candles.bar_aggregates(order), *(total.alias(name) for name, total in totals.items()))
-        .select("symbol", "bar_interval", start_of_slot("first_minute", MINUTE).alias("bar_start"), *BAR_VALUES, *totals)
+        .select("symbol", "bar_interval", bar_start, *BAR_VALUES, *totals)
     )
 
 

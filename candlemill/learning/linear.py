@@ -32,17 +32,21 @@ class LinearModel:
     weights: Mapping[str, float] = field(default_factory=dict)
 
     def score(self) -> Column:
+        """The weighted sum of a row's features."""
         return sum((weight * F.col(name) for name, weight in sorted(self.weights.items())), F.lit(self.intercept))
 
     def probability(self) -> Column:
+        """The score read as log-odds."""
         return 1 / (1 + F.exp(-clip(self.score(), _MAX_LOG_ODDS)))
 
     def save(self, table: Table) -> None:
+        """Replace a table with one row per term."""
         terms = {_INTERCEPT: self.intercept, **self.weights}
         table.replace(small_frame(table.spark, terms.items(), "term string, weight double").coalesce(1))
 
     @classmethod
     def load(cls, table: Table) -> "LinearModel":
+        """The model that `save` stored."""
         terms = dict(table.read().collect())
         return cls(terms.pop(_INTERCEPT), terms)
 

@@ -108,7 +108,7 @@ def _search(members: DataFrame, visitors: DataFrame, axis: np.ndarray, count: in
     def search_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held_block = None
         for rows, matrix in in_matrices(batches, axis):
-            symbols, blocks, visits = (rows[name].to_numpy(zero_copy_only=False) for name in ("symbol", "block", "visits"))
+            symbols, blocks, visits = (np.asarray(rows[name]) for name in ("symbol", "block", "visits"))
             for block in np.unique(blocks):
                 if block != held_block:
                     held_block, peers, held = block, symbols[:0], matrix[:0]

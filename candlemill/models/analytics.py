@@ -28,6 +28,7 @@ MODELS = {
 
 
 def check_model_names(models: Collection[str]) -> None:
+    """Raise `ValueError` for a name that is not one of `MODELS`."""
     if unknown := sorted(set(models) - set(MODELS)):
         raise ValueError(f"unknown models {unknown}; choose from {list(MODELS)}")
 

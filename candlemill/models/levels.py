@@ -13,13 +13,15 @@ def bollinger_bands(bars: DataFrame, length: int = 20, deviations: float = 2.0)
     """The mean close with a band on either side, and where the close lies. A first bar has no bands."""
     frame = last_rows(daily_series(), length)
     mean = f"sma_{length}"
-    position = first_label(
-        {"Above": exceeds("close", "upper_band"), "Below": exceeds("lower_band", "close"), "Inside": "width IS NOT NULL"}
-    )
+    positions = {
+        "Above": exceeds("close", "upper_band"),
+        "Below": exceeds("lower_band", "close"),
+        "Inside": "width IS NOT NULL",
+    }
     return (
         bars.withColumns({mean: F.avg("close").over(frame), "width": deviations * F.stddev_samp("close").over(frame)})
         .withColumns({"upper_band": F.col(mean) + F.col("width"), "lower_band": F.col(mean) - F.col("width")})
-        .select(*BAR_KEY, "close", mean, "upper_band", "lower_band", position.alias("band_position"))
+        .select(*BAR_KEY, "close", mean, "upper_band", "lower_band", first_label(positions).alias("band_position"))
     )
 
 

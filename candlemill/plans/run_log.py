@@ -34,6 +34,7 @@ class RunLog:
         return record.get("status")
 
     def run(self, stage: str, action: Callable[[], object]) -> None:
+        """Do `action` as the named stage. An empty input is no passing fault, so it is not retried."""
         if self._resume and stage in self.finished_stages():
             log.info("stage %s is finished already", stage)
             return
@@ -49,6 +50,7 @@ class RunLog:
         log.info("stage %s finished", stage)
 
     def conclude(self, succeeded: bool) -> None:
+        """Note how the run ended."""
         self._note(status="succeeded" if succeeded else "failed")
 
     def _note(self, **entries: object) -> None:

@@ -31,10 +31,12 @@ class Check:
 
     @property
     def label(self) -> tuple[str, str, str]:
+        """The values of `LABEL_COLUMNS` that name this check in a report."""
         return self.subject.name, self.test, ",".join(self.columns)
 
     @property
     def bad_row(self) -> str:
+        """The SQL condition of a row that belongs to the subject and is bad by itself."""
         return f"({self.subject.scope}) AND ({self.violation})"
 
 
@@ -71,7 +73,7 @@ class Findings(NamedTuple):
 
 def _repeated_keys(rows: DataFrame, key: Sequence[str], checks: Mapping[str, Check]) -> DataFrame:
     """The values of `key` that fail one of the tests on that key, with a flag per test."""
-    scopes = {flag: check.subject.scope for flag, check in checks.items() if (check.test, check.columns) == (_UNIQUE, key)}
+    scopes = {flag: check.subject.scope for flag, check in checks.items() if check == check.subject.unique(*key)}
     return materialize(
         rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in key))
         .groupBy(*key)

@@ -46,8 +46,9 @@ def missing_days(raw: DataFrame, calendar: DataFrame) -> DataFrame:
         F.lag("date").over(by_date).alias("day_before"),
         F.lead("date").over(by_date).alias("day_after"),
     )
+    rows = raw.where("symbol IS NOT NULL").select("symbol", "date", has_sound_values().alias("is_sound"))
     delivered = (
-        colocate(raw.where("symbol IS NOT NULL").select("symbol", "date", has_sound_values().alias("is_sound")), ["symbol"])
+        colocate(rows, ["symbol"])
         .groupBy("symbol", "date")
         .agg(F.bool_or("is_sound").alias("is_sound"))
         .join(F.broadcast(days), "date")

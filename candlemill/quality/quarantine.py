@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.validity import BAR_VALUES, PRICES, is_finite, is_too_long, lacks_a_value, passes_staging
+from candlemill.functions.labels import all_labels
+from candlemill.functions.validity import BAR_VALUES, MAX_SYMBOL_LENGTH, PRICES, passes_staging
 from candlemill.models.staging import BAR_KEY, BAR_RANKING
 from candlemill.session import concurrently
 from candlemill.warehouse import QUALITY, STAGING, Warehouse
@@ -12,35 +13,35 @@ QUARANTINED_BARS = (QUALITY, "quarantined_bars")
 ACCEPTED_BARS = (STAGING, "accepted_bars")
 
 
-def broken_rules() -> Column:
-    """The names of all rules that a bar breaks, joined by commas; empty for a sound bar.
-
-    A missing or non-finite value is reported as such and takes no part in the comparisons.
-    """
-    finite = {name: F.when(is_finite(name), F.col(name)) for name in BAR_VALUES}
-    ends = (finite["open"], finite["close"])
-    rules = {
-        "symbol": F.col("symbol").isNull() | (F.col("symbol") == "") | is_too_long(),
-        "date": F.col("date").isNull(),
-        "missing": lacks_a_value(),
-        "not_finite": ~F.least(*map(is_finite, BAR_VALUES)),
-        "price": F.least(*(finite[name] for name in PRICES)) <= 0,
-        "volume": finite["volume"] < 0,
-        "high_below_low": finite["high"] < finite["low"],
-        "outside_range": (F.greatest(*ends) > finite["high"]) | (F.least(*ends) < finite["low"]),
+def _rules() -> dict[str, str]:
+    """Each fault with its condition. A missing or non-finite value takes no part in the comparisons."""
+    finite = {name: f"IF(abs({name}) < double('Infinity'), {name}, NULL)" for name in BAR_VALUES}
+    ends = f"{finite['open']}, {finite['close']}"
+    return {
+        "symbol": f"symbol IS NULL OR length(symbol) NOT BETWEEN 1 AND {MAX_SYMBOL_LENGTH}",
+        "date": "date IS NULL",
+        "missing": " OR ".join(f"{name} IS NULL" for name in BAR_VALUES),
+        "not_finite": " OR ".join(f"abs({name}) >= double('Infinity')" for name in BAR_VALUES),
+        "price": " OR ".join(f"{finite[name]} <= 0" for name in PRICES),
+        "volume": f"{finite['volume']} < 0",
+        "high_below_low": f"{finite['high']} < {finite['low']}",
+        "outside_range": f"greatest({ends}) > {finite['high']} OR least({ends}) < {finite['low']}",
     }
-    return F.concat_ws(",", *(F.when(is_broken, name) for name, is_broken in rules.items()))
+
+
+def _is_suspect() -> Column:
+    return F.expr(f"({' OR '.join(_rules().values())}) IS TRUE")
 
 
 def suspect_bars(raw: DataFrame) -> DataFrame:
     """The rows that break a rule, with their `reasons` and whether the looser staging rule lets them through."""
-    verdict = {"reasons": broken_rules(), "passes_staging": F.coalesce(passes_staging(), F.lit(False))}
-    return raw.withColumns(verdict).where(F.col("reasons") != "")
+    verdict = {"reasons": all_labels(_rules()), "passes_staging": F.coalesce(passes_staging(), F.lit(False))}
+    return raw.where(_is_suspect()).withColumns(verdict)
 
 
 def accepted_bars(raw: DataFrame) -> DataFrame:
     """The rows that break no rule."""
-    return raw.where(broken_rules() == "")
+    return raw.where(~_is_suspect())
 
 
 def sort_out(warehouse: Warehouse, raw: DataFrame) -> None:

@@ -3,12 +3,13 @@
 import re
 from datetime import date, timedelta
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.functions.times import months_before
+
 _PERIOD = re.compile(r"([1-9][0-9]*)(d|wk|mo|y)")
-_CALENDAR_UNITS = {"wk": "weeks", "mo": "months", "y": "years"}
+_MONTHS = {"mo": 1, "y": 12}
 
 
 def period_start(period: str, as_of: date, calendar: DataFrame) -> date | None:
@@ -25,8 +26,9 @@ def period_start(period: str, as_of: date, calendar: DataFrame) -> date | None:
     if match is None:
         raise ValueError(f"{period!r} is not a period; use a number with d, wk, mo or y, or ytd or max")
     count, unit = int(match[1]), match[2]
-    if unit in _CALENDAR_UNITS:
-        return (as_of - pd.DateOffset(**{_CALENDAR_UNITS[unit]: count})).date() + timedelta(days=1)
+    if unit != "d":
+        day_before = as_of - timedelta(weeks=count) if unit == "wk" else months_before(as_of, count * _MONTHS[unit])
+        return day_before + timedelta(days=1)
     days = calendar.where(F.col("date") <= as_of).orderBy(F.desc("date")).limit(count)
     return days.agg(F.min("date")).first()[0]
 

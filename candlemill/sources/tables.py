@@ -28,6 +28,7 @@ SCHEMAS = {
 
 
 def schema_of(name: str) -> StructType:
+    """The declared schema of an input table."""
     return StructType.fromDDL(SCHEMAS[name])
 
 

@@ -31,9 +31,11 @@ class Batch:
 
     @property
     def marks(self) -> Marks:
+        """The marks to commit together with this batch's rows."""
         return {_LAST_BATCH: self.number}
 
     def is_new_to(self, table: Table) -> bool:
+        """False if the table took this batch in before the stream was stopped."""
         return table.mark(_LAST_BATCH, -1) < self.number
 
     def append(self, table: Table, rows: DataFrame, part: Column) -> None:

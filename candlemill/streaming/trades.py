@@ -30,6 +30,7 @@ ARRIVAL_DISORDER = "10 minutes"
 
 
 def is_on_time() -> Column:
+    """True for a row that arrived within the allowed delay after its own time."""
     return F.expr(f"received_at <= ts + {duration_sql(ALLOWED_DELAY)}")
 
 

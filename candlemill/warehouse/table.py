@@ -55,6 +55,7 @@ class Table:
         self._journal = Journal(files, f"{path}/manifests")
 
     def exists(self) -> bool:
+        """Whether the table was published and has not been dropped since."""
         _, manifest = self._head()
         return manifest.schema is not None or manifest.view is not None
 
@@ -64,6 +65,7 @@ class Table:
         return manifest.marks.get(name, default)
 
     def parts(self) -> set[str]:
+        """The names of the parts that the table has now."""
         _, manifest = self._head()
         return set(manifest.parts)
 

@@ -135,7 +135,8 @@ def _frame(random: Random, symbol: str) -> tuple[list | None, list | None]:
     tickers = random.choice(([None], [symbol], [symbol], ["OTHER", symbol], [None, symbol], ["OTHER"]))
     fields = random.sample((*FIELDS, "Adj Close"), random.choice((5, 6, 6, 6)))
     header = [(ticker, field) for ticker in tickers for field in fields] + random.choice(([], [None]))
-    texts = [f"{day(n)}{random.choice(('', ' 00:00:00-04:00'))}" for n in (*range(18), 17)] + [None, "NaT", "2025-13-01"]
+    texts = [f"{day(n)}{random.choice(('', ' 00:00:00-04:00'))}" for n in (*range(18), 17)]
+    texts += [None, "NaT", "2025-13-01"]
     rows = []
     for text, close in zip(texts, _walk(random, len(texts)), strict=True):
         cells = _spoiled(random, [close] * (len(header) + random.choice((0, 0, 0, 0, 0, 1, -3))), 0.01)
@@ -145,7 +146,8 @@ def _frame(random: Random, symbol: str) -> tuple[list | None, list | None]:
 
 def _vendor_replies(random: Random) -> list[tuple]:
     rows = []
-    asked = {2: (SYMBOL, "AB", "ab", "ELEVENCHARS", "UNASKED"), 3: ("AB",), 4: [f"S{n}" for n in range(30)], 99: ("AB",)}
+    many = [f"S{n}" for n in range(30)]
+    asked = {2: (SYMBOL, "AB", "ab", "ELEVENCHARS", "UNASKED"), 3: ("AB",), 4: many, 99: ("AB",)}
     for request_id, symbols in asked.items():
         for run_request in (request_id, request_id + 10):
             for symbol in symbols:

@@ -1,6 +1,8 @@
 import os
+from typing import NamedTuple
 
 import pytest
+from pyspark.sql import SparkSession
 
 from candlemill.operators.skew import HOT_ROWS_SETTING
 from candlemill.session import build_session
@@ -9,6 +11,13 @@ from tests.awkward import write_awkward_tables
 from tests.builders import write_tables
 
 
+class Setting(NamedTuple):
+    """A query's two arguments."""
+
+    spark: SparkSession
+    data_dir: str
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -59,8 +68,7 @@ def empty_data(spark, tmp_path_factory):
 
 @pytest.fixture(params=[("spark", "medium_data"), ("large_spark", "awkward_data")], ids=["ordinary", "awkward"])
 def setting(request):
-    """A session and a data folder, which are a query's two arguments."""
-    return tuple(map(request.getfixturevalue, request.param))
+    return Setting(*map(request.getfixturevalue, request.param))
 
 
 @pytest.fixture

@@ -10,7 +10,7 @@ from candlemill.history import reads, snapshots
 from candlemill.history.monitoring import integrity_violations
 from candlemill.history.repair import repaired_history
 from candlemill.history.retention import PRICE_ARCHIVE, archive_versions
-from candlemill.history.snapshots import CLOSED, PRICE_HISTORY, PRICE_TRACKING, SIGNAL_TRACKING
+from candlemill.history.snapshots import OPEN, PRICE_HISTORY, PRICE_TRACKING, SIGNAL_TRACKING, closed_part
 from candlemill.sources.tables import read_table
 from candlemill.warehouse import SNAPSHOTS, Warehouse
 from candlemill.warehouse.progress import last_applied, run_times
@@ -64,12 +64,12 @@ def test_an_old_run_is_not_applied_again(history):
 
 def test_replaying_all_loads_at_once_equals_one_snapshot_each(spark, warehouse, history):
     loads = frame(spark, "price_loads", [(run_ts, *row) for run_ts, rows in RUNS.items() for row in rows])
-    table = warehouse.table(*PRICE_HISTORY)
-    snapshots.replay(table, loads.where(F.col("run_ts") <= moment(at(2))), snapshots.price_records_by_load, PRICE_TRACKING)
-    closed_files = set(table.read([CLOSED]).inputFiles())
+    table, first_loads = warehouse.table(*PRICE_HISTORY), loads.where(F.col("run_ts") <= moment(at(2)))
+    snapshots.replay(table, first_loads, snapshots.price_records_by_load, PRICE_TRACKING)
+    closed_files = set(table.read(table.parts() - {OPEN}).inputFiles())
     snapshots.replay(table, loads, snapshots.price_records_by_load, PRICE_TRACKING)
     assert_same_rows(table.read(), history.read())
-    assert closed_files < set(table.read([CLOSED]).inputFiles())
+    assert set() < closed_files < set(table.read(table.parts() - {OPEN}).inputFiles())
 
 
 @pytest.mark.parametrize(
@@ -94,7 +94,8 @@ def test_a_stopped_archive_run_neither_loses_nor_doubles_versions(spark, warehou
     cutoff, start = datetime(2023, 2, 28, 12), datetime(2020, 1, 1)
     ends = {"old": datetime(2023, 2, 28, 11, 59), "at cutoff": cutoff, "open": None}
     history, archive = warehouse.table(*PRICE_HISTORY), warehouse.table(*PRICE_ARCHIVE)
-    history.replace(frame(spark, "price_versions", [version(name, bar("A", 0, 1.0), start, ends[name]) for name in ends]))
+    versions = [version(name, bar("A", 0, 1.0), start, end) for name, end in ends.items()]
+    history.replace(frame(spark, "price_versions", versions))
 
     leap_day = datetime(2024, 2, 29, 12)
     with stopped_at(stop[1]):
@@ -105,6 +106,16 @@ def test_a_stopped_archive_run_neither_loses_nor_doubles_versions(spark, warehou
     assert tuples(history.read(), "scd_id") == [("at cutoff",), ("open",)]
 
 
+def test_archiving_leaves_the_files_of_open_and_recently_closed_versions(warehouse):
+    history, archive = warehouse.table(*PRICE_HISTORY), warehouse.table(*PRICE_ARCHIVE)
+    for number in (1, 2, 100):
+        take_snapshot(history, [bar("A", 0, float(number))], at(number))
+    recent_files = set(history.read([OPEN, closed_part(at(100))]).inputFiles())
+    archive_versions(history, archive, at(400))
+    assert (tuples(archive.read(), "close"), tuples(history.read(), "close")) == ([(1.0,)], [(2.0,), (100.0,)])
+    assert set(history.read().inputFiles()) == recent_files
+
+
 def test_a_history_is_reset_only_on_request(spark, warehouse):
     table = warehouse.table(*PRICE_HISTORY)
 

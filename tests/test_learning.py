@@ -13,7 +13,6 @@ from candlemill.learning import clusters, direction, factor, peers, queries, sus
 from candlemill.learning.linear import LinearModel
 from candlemill.models.staging import read_sound_bars, sound_bars
 from candlemill.sources.tables import read_table
-from candlemill.warehouse import Warehouse
 from tests.builders import day, frame, series, tuples
 from tests.compare import assert_same_rows, duck
 
@@ -58,7 +57,7 @@ def assert_best_peers(found, cosines, tolerance):
 
 
 def test_peers_are_nearly_the_best(setting):
-    assert_best_peers(queries.correlated_peers(*setting), cosines_of(setting[1]), peers.TOLERANCE)
+    assert_best_peers(queries.correlated_peers(*setting), cosines_of(setting.data_dir), peers.TOLERANCE)
 
 
 @pytest.mark.parametrize("tolerance", [0, peers.TOLERANCE])
@@ -73,7 +72,8 @@ def test_peers_are_found_across_blocks_although_a_third_of_the_symbols_are_alike
 
 @pytest.mark.parametrize("max_cells", [factor.MAX_CELLS, 3_000], ids=["one pass", "iterated"])
 def test_the_factor_is_the_leading_eigenvector(setting, max_cells):
-    found, cosines = in_order(factor.market_factor(read_sound_bars(*setting), max_cells), "symbol"), cosines_of(setting[1])
+    found = in_order(factor.market_factor(read_sound_bars(*setting), max_cells), "symbol")
+    cosines = cosines_of(setting.data_dir)
     values, vectors = np.linalg.eigh(cosines)
     assert list(found["symbol"]) == list(cosines.index)
     assert list(found["loading"]) == pytest.approx(vectors[:, -1] * np.sign(vectors[:, -1].sum()), abs=1e-6)
@@ -90,7 +90,7 @@ def garch(moves, alpha, beta):
 
 
 def test_volatility_fits_are_true_to_their_parameters_and_beat_a_grid(setting):
-    moves = {symbol: rows.dropna().to_numpy() for symbol, rows in bars_of(setting[1]).groupby("symbol")["move"]}
+    moves = {symbol: rows.dropna().to_numpy() for symbol, rows in bars_of(setting.data_dir).groupby("symbol")["move"]}
     fits = queries.fit_volatility_model(*setting).collect()
     assert sorted(fit.symbol for fit in fits) == [name for name, own in moves.items() if len(own) >= 100 and own.any()]
     grid = np.array([pair for pair in product(range(20), repeat=2) if sum(pair) < 20]).T / 20
@@ -118,7 +118,7 @@ def least_spread(points, starts=200):
 
 
 def test_clusters_are_tight_and_ignore_the_layout_of_the_rows(setting):
-    found, bars = in_order(queries.cluster_symbols(*setting), "symbol"), bars_of(setting[1])
+    found, bars = in_order(queries.cluster_symbols(*setting), "symbol"), bars_of(setting.data_dir)
     by_symbol = bars.assign(volume=np.log1p(bars["volume"]), close=np.log(bars["close"])).groupby("symbol")
     traits = by_symbol.agg({"move": "std", "volume": "mean", "close": "mean"})[by_symbol.size() > 20].to_numpy()
     assert found[list(clusters.TRAITS)].to_numpy() == pytest.approx(traits)
@@ -135,18 +135,23 @@ def test_identical_symbols_share_one_cluster(spark):
     assert tuples(found, "cluster_id") == [(0,)] * 5
 
 
+def log_loss(labels, probability):
+    return -np.log(np.where(labels, probability, 1 - probability)).mean()
+
+
 def test_direction_beats_the_base_rate_on_held_out_days(spark, medium_data, warehouse):
     scored = in_order(queries.predict_next_direction(spark, medium_data, location=warehouse.root), "symbol", "date")
     bars = bars_of(medium_data)
-    assert scored[["symbol", "date"]].equals(bars.loc[bars["date"] >= FIRST_DAY, ["symbol", "date"]].reset_index(drop=True))
+    bars["went_up"] = (bars["next_close"] > bars["close"]).astype("boolean").mask(bars["next_close"].isna())
+    given = ["symbol", "date", "went_up"]
+    held_out = bars.loc[bars["date"] >= FIRST_DAY, given].reset_index(drop=True)
+    assert scored[given].astype(held_out.dtypes).equals(held_out)
 
-    labelled, scored = bars.dropna(subset="next_close"), scored.dropna()
-    went_up = labelled["next_close"] > labelled["close"]
-    truth, base_rate = went_up[labelled["date"] >= FIRST_DAY].to_numpy(), went_up[labelled["next_date"] < FIRST_DAY].mean()
-    loss, baseline = (-np.log(np.where(truth, p, 1 - p)).mean() for p in (scored["up_probability"], base_rate))
-    assert list(scored["went_up"]) == list(truth)
+    labelled, base_rate = scored.dropna(), bars.loc[bars["next_date"] < FIRST_DAY, "went_up"].mean()
+    loss, baseline = (log_loss(labelled["went_up"], odds) for odds in (labelled["up_probability"], base_rate))
     assert loss < baseline
-    assert warehouse.table(*direction.DIRECTION_EVALUATION).read().first() == pytest.approx((len(truth), loss, baseline))
+    evaluation = warehouse.table(*direction.DIRECTION_EVALUATION).read().first()
+    assert evaluation == pytest.approx((len(labelled), loss, baseline))
 
 
 def test_without_training_bars_both_directions_are_equally_likely(spark, warehouse):
@@ -196,7 +201,7 @@ def test_predictions_see_no_later_bar_and_the_stored_model_repeats_them(
 
 def test_every_sound_bar_gets_one_place_in_the_review_queue(setting):
     queue = in_order(queries.score_suspect_bars(*setting), "review_rank")
-    assert list(queue["review_rank"]) == list(range(1, len(bars_of(setting[1])) + 1))
+    assert list(queue["review_rank"]) == list(range(1, len(bars_of(setting.data_dir)) + 1))
     assert queue["revision_probability"].is_monotonic_decreasing
     assert queue["revision_probability"].between(0, 1, inclusive="neither").all()
 

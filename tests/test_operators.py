@@ -59,7 +59,8 @@ def test_numbers_hold_when_every_task_fails_once(rows):
         if TaskContext.get().attemptNumber() == 0:
             raise OSError("executor lost")
 
-    numbered = Series.measure(rows, ["key"], ["step"]).number(rows.coalesce(2).mapInArrow(unreliable, rows.schema), "place")
+    failing_rows = rows.coalesce(2).mapInArrow(unreliable, rows.schema)
+    numbered = Series.measure(rows, ["key"], ["step"]).number(failing_rows, "place")
     assert by_key(numbered, "place") == {key: list(range(1, size + 1)) for key, size in SIZES.items()}
 
 
@@ -77,7 +78,7 @@ def test_each_point_gets_the_greatest_span_that_covers_it(spark):
     random = Random(2)
     points = [(key, point) for key in "ab" for point in random.sample(range(-40, 60), 30)]
     starts = [random.randrange(-60, 70) for _ in range(40)]
-    spans = [(random.choice("ac"), first, first + random.randrange(-2, 12), value) for value, first in enumerate(starts)]
+    spans = [(random.choice("ac"), first, first + random.randrange(-2, 12), n) for n, first in enumerate(starts)]
     spans.append(("b", 20, None, 7))
 
     found = greatest_covering(

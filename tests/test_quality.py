@@ -60,7 +60,8 @@ def test_an_audit_keeps_one_report_per_run_and_the_latest_failing_rows(spark, wa
 def test_every_row_is_either_quarantined_or_accepted(spark, warehouse, awkward_data):
     raw = read_table(spark, awkward_data, "raw_prices")
     quarantine.sort_out(warehouse, raw)
-    suspect, accepted = (warehouse.table(*name).read() for name in (quarantine.QUARANTINED_BARS, quarantine.ACCEPTED_BARS))
+    suspect = warehouse.table(*quarantine.QUARANTINED_BARS).read()
+    accepted = warehouse.table(*quarantine.ACCEPTED_BARS).read()
     assert_same_rows(suspect.select(*raw.columns).union(accepted), raw)
 
 
@@ -77,8 +78,8 @@ def clip_one_by_one(closes):
 
 
 def test_outliers_equal_those_of_clipping_each_symbol_alone(large_spark):
-    random = Random(1)
-    closes = {f"S{n}": [random.uniform(99, 101) for _ in range(length)] for n, length in enumerate((200, 90, 21, 20, 1))}
+    random, lengths = Random(1), (200, 90, 21, 20, 1)
+    closes = {f"S{n}": [random.uniform(99, 101) for _ in range(length)] for n, length in enumerate(lengths)}
     closes["S0"][30], closes["S0"][90], closes["S0"][150] = 10_000.0, 200.0, 112.0
     closes["S2"][-1] = closes["S3"][-1] = 10_000.0
     closes["STEP"] = [0.1] * 30 + [0.2] * 30

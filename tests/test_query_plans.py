@@ -66,7 +66,8 @@ def test_the_indicator_table_needs_one_shuffle_one_sort_and_no_join(session, med
 def test_a_merge_shuffles_each_side_once(session, medium_data, plan_of):
     records = price_records(read_table(session, medium_data, "raw_prices"), defaults.RUN_TS)
     versions = first_versions(records, PRICE_TRACKING, defaults.RUN_TS)
-    merged = continue_history(read_table(session, medium_data, "price_versions"), versions, PRICE_TRACKING, defaults.RUN_TS)
+    history = read_table(session, medium_data, "price_versions")
+    merged = continue_history(history, versions, PRICE_TRACKING, defaults.RUN_TS)
     assert operators(plan_of(merged), "Exchange") == 2
 
 

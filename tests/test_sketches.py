@@ -1,6 +1,7 @@
 """Approximate and unordered results, held against the exact rows."""
 
 from collections import defaultdict
+from itertools import product
 
 import pytest
 
@@ -16,7 +17,7 @@ def assert_percentiles(estimates, exact, key, name, count, percentiles, error):
     groups = defaultdict(list)
     for row in exact.to_pylist():
         groups[row[key]].append(row[name])
-    assert sorted((row[key], row.percentile) for row in estimates) == [(k, p) for k in sorted(groups) for p in percentiles]
+    assert sorted((row[key], row.percentile) for row in estimates) == sorted(product(groups, percentiles))
     for row in estimates:
         values, share = groups[row[key]], row.percentile / 100
         assert row[count] == len(values)
@@ -26,14 +27,15 @@ def assert_percentiles(estimates, exact, key, name, count, percentiles, error):
 
 
 def test_trade_percentiles_are_within_a_hundredth_of_their_rank(setting):
-    estimates, trades = queries.approx_trade_quantiles(*setting).collect(), duck(setting[1], statement("sound_trades"))
+    estimates = queries.approx_trade_quantiles(*setting).collect()
+    trades = duck(setting.data_dir, statement("sound_trades"))
     for name in ("price", "qty"):
         assert_percentiles(estimates, trades, "symbol", name, "trade_count", (5, 50, 95, 99), 0.01)
 
 
 def test_return_percentiles_are_within_half_a_hundredth_of_their_rank(setting):
-    returns = duck(setting[1], f"SELECT date, (close - open) / open * 100 AS return_pct FROM ({statement('sound_bars')})")
-    estimates = queries.approx_return_quantiles(*setting).collect()
+    exact = f"SELECT date, (close - open) / open * 100 AS return_pct FROM ({statement('sound_bars')})"
+    estimates, returns = queries.approx_return_quantiles(*setting).collect(), duck(setting.data_dir, exact)
     assert_percentiles(estimates, returns, "date", "return_pct", "symbols", (1, 5, 50, 95, 99), 0.005)
 
 
@@ -43,7 +45,7 @@ def test_active_symbols_are_close_to_the_exact_counts(setting):
         f"FROM ({statement('sound_trades')}) GROUP BY ALL"
         for grain in ("hour", "day", "week")
     )
-    exact = sorted(tuple(row.values()) for row in duck(setting[1], " UNION ALL ".join(per_grain)).to_pylist())
+    exact = sorted(tuple(row.values()) for row in duck(setting.data_dir, " UNION ALL ".join(per_grain)).to_pylist())
     expected = [(*period, pytest.approx(symbols, rel=0.05, abs=2)) for *period, symbols in exact]
     assert sorted(map(tuple, queries.approx_active_symbols(*setting).collect())) == expected
 
@@ -58,7 +60,7 @@ def test_a_symbol_of_several_hours_counts_once_among_many(spark):
 def test_the_preview_shows_ten_stored_open_versions(setting):
     preview = preview_symbol_history(*setting).toArrow()
     condition = f"symbol = '{defaults.SYMBOL}' AND valid_to IS NULL"
-    stored = duck(setting[1], f"SELECT {', '.join(preview.column_names)} FROM price_versions WHERE {condition}")
+    stored = duck(setting.data_dir, f"SELECT {', '.join(preview.column_names)} FROM price_versions WHERE {condition}")
     shown = set(map(repr, preview.to_pylist()))
     assert len(shown) == 10
     assert shown <= set(map(repr, stored.to_pylist()))

@@ -21,8 +21,6 @@ HEADER = "symbol,date,open,high,low,close,volume"
 
 
 def test_failed_calls_are_repeated_after_a_doubling_wait_and_empty_answers_are_not(spark, tmp_path):
-    fields = FIELDS
-
     def source(symbol, period, interval):
         log = tmp_path / symbol
         with log.open("a") as calls:
@@ -30,9 +28,10 @@ def test_failed_calls_are_repeated_after_a_doubling_wait_and_empty_answers_are_n
         if symbol == "DOWN" or (symbol == "FLAKY" and len(log.read_text().split()) == 1):
             raise ConnectionError("no answer")
         days = [] if symbol == "EMPTY" else [pd.Timestamp("2025-01-06", tz="America/New_York")]
-        return pd.DataFrame(1.5, days, pd.MultiIndex.from_product([[symbol], fields]))
+        return pd.DataFrame(1.5, days, pd.MultiIndex.from_product([[symbol], FIELDS]))
 
-    requests = frame(spark, "load_requests", [(1, at(0), "OK,FLAKY,DOWN,EMPTY", "5d", "1d"), (2, at(0), "OK", "5d", "1d")])
+    lists = {1: "OK,FLAKY,DOWN,EMPTY", 2: "OK"}
+    requests = frame(spark, "load_requests", [(number, at(0), text, "5d", "1d") for number, text in lists.items()])
     replies = fetch_replies(requests, source, attempts=3, first_wait=0.2, tasks=2)
     assert tuples(typed_bars(replies), "request_id", "symbol", "date", "close") == [
         (1, "FLAKY", day(0), 1.5),
