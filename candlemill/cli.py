@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,11 +44,23 @@ _OPTIONS = {
     "every": {"help": "keep running with a batch at this interval, such as '1 minute'; default: catch up and stop"},
     "output": {"help": "new folder for the result; default: show the first rows"},
     "format": {"choices": ["parquet", "csv", "json"], "default": "parquet", "help": "file format of --output"},
+    "hours": {"type": float, "default": 24.0, "help": "longer than any job or reader runs; default: %(default)s"},
+}
+
+# How an option is read, by the type of the keyword argument that it sets.
+_READINGS = {
+    str: {"type": str},
+    int: {"type": int},
+    bool: {"action": argparse.BooleanOptionalAction},
+    date: {"type": date.fromisoformat},
+    datetime: {"type": datetime.fromisoformat},
+    datetime | None: {"type": datetime.fromisoformat},
+    Sequence[datetime]: {"type": datetime.fromisoformat, "nargs": "+"},
 }
 
 
 def _run_time(options: Options) -> datetime:
-    return options.run_ts or datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
+    return options.run_ts or datetime.now(UTC).replace(tzinfo=None, microsecond=0)
 
 
 def _deliver(rows: DataFrame, options: Options) -> None:
@@ -126,8 +138,8 @@ def tables(spark: SparkSession, options: Options) -> None:
 
 
 def unused(spark: SparkSession, options: Options) -> None:
-    """List the data folders that no table reads any more. Nothing is deleted."""
-    for folder in Warehouse(spark, options.warehouse).unused_folders():
+    """List the data folders that no table has needed for --hours. Nothing is deleted."""
+    for folder in Warehouse(spark, options.warehouse).unused_folders(timedelta(hours=options.hours)):
         print(folder)
 
 
@@ -139,9 +151,9 @@ def sql(spark: SparkSession, options: Options) -> None:
 
 def query(spark: SparkSession, options: Options) -> None:
     """Run a ready-made query. One that publishes tables keeps them if --warehouse is given."""
-    function = all_queries()[options.name]
-    publishes = "location" in inspect.signature(function).parameters
-    _deliver(function(spark, options.data, **({"location": options.warehouse} if publishes else {})), options)
+    parameters = inspect.signature(options.function).parameters
+    arguments = {name: value for name, value in vars(options).items() if name in parameters}
+    _deliver(options.function(spark, options.data, **arguments), options)
 
 
 def stream(spark: SparkSession, options: Options) -> None:
@@ -149,15 +161,34 @@ def stream(spark: SparkSession, options: Options) -> None:
     JOBS[options.name].start(Warehouse(spark, options.warehouse), options.data, options.every).awaitTermination()
 
 
+def _add_options(parser: argparse.ArgumentParser, required: Sequence[str], optional: Sequence[str]) -> None:
+    for name in (*required, *optional):
+        parser.add_argument(f"--{name}", required=name in required, **_OPTIONS[name])
+
+
+def _add_queries(command: argparse.ArgumentParser) -> None:
+    """Give each query a subcommand, with an option for each of its simple keyword arguments."""
+    subcommands = command.add_subparsers(required=True, metavar="NAME")
+    for name, function in all_queries().items():
+        parser = subcommands.add_parser(name, help=function.__doc__, description=function.__doc__)
+        parser.set_defaults(function=function)
+        _add_options(parser, ["data"], ["output", "format"])
+        for keyword, default in (function.__kwdefaults__ or {}).items():
+            if keyword == "location":
+                parser.add_argument("--warehouse", dest=keyword, **_OPTIONS["warehouse"])
+            elif reading := _READINGS.get(function.__annotations__[keyword]):
+                flag = f"--{keyword.replace('_', '-')}"
+                parser.add_argument(flag, default=default, help="default: %(default)s", **reading)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="candlemill", description=__doc__)
-    commands = parser.add_subparsers(required=True)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(action: Callable, required: Sequence[str], optional: Sequence[str] = ()) -> argparse.ArgumentParser:
+    def add(action: Callable, required: Sequence[str] = (), optional: Sequence[str] = ()) -> argparse.ArgumentParser:
         command = commands.add_parser(action.__name__, help=action.__doc__, description=action.__doc__)
         command.set_defaults(action=action)
-        for name in (*required, *optional):
-            command.add_argument(f"--{name}", required=name in required, **_OPTIONS[name])
+        _add_options(command, required, optional)
         return command
 
     add(load, ["data", "warehouse"], ["run-ts", "source-url"])
@@ -168,10 +199,9 @@ def _parser() -> argparse.ArgumentParser:
     add(archive, ["warehouse"], ["run-ts"])
     add(reset, ["warehouse"], ["run-ts", "drop-existing"])
     add(tables, ["warehouse"])
-    add(unused, ["warehouse"])
+    add(unused, ["warehouse"], ["hours"])
     add(sql, ["warehouse"], ["output", "format"]).add_argument("statement")
-    by_name = add(query, ["data"], ["warehouse", "output", "format"])
-    by_name.add_argument("name", choices=list(all_queries()), metavar="NAME")
+    _add_queries(add(query))
     add(stream, ["data", "warehouse"], ["every"]).add_argument("name", choices=list(JOBS))
     return parser
 

@@ -1,7 +1,10 @@
 """Small files and folder listings on any file system that the Spark session can reach."""
 
 import json
+import time
 import uuid
+from collections.abc import Callable
+from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -24,15 +27,22 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
+    def age(self, path: str) -> timedelta:
+        """How long ago a file or folder was last changed."""
+        changed_at = self._system.getFileStatus(self._path(path)).getModificationTime() / 1_000
+        return timedelta(seconds=time.time() - changed_at)
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
-    def make_temporary_folder(self, path: str) -> None:
-        """Create a folder that did not exist, and have it removed when the application ends."""
+    def make_temporary_folder(self, path: str) -> Callable[[], object]:
+        """Create a folder that did not exist. The returned function removes it, or else the application's end does."""
         if self.exists(path):
             raise FileExistsError(f"{path} exists already")
         self.make_folder(path)
-        self._system.deleteOnExit(self._path(path))
+        folder = self._path(path)
+        self._system.deleteOnExit(folder)
+        return lambda: self._system.delete(folder, True) and self._system.cancelDeleteOnExit(folder)
 
     def names(self, folder: str) -> list[str]:
         """The sorted entries of a folder, without hidden ones; none if the folder is missing."""

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.learning.linear import LinearModel, fit_base_rate, fit_logistic, log_loss
+from candlemill.learning.linear import LinearModel, fit_classifier
 from candlemill.models.indicators import with_indicators
 from candlemill.models.returns import with_returns
 from candlemill.models.staging import BAR_KEY
@@ -50,23 +50,20 @@ def direction_features(bars: DataFrame) -> DataFrame:
     return with_indicators(moves, window).withColumns(context).selectExpr(*BAR_KEY, "went_up", "next_date", *features)
 
 
-def score_direction(features: DataFrame, model: LinearModel) -> DataFrame:
-    """The probability of a higher next close for each row of `direction_features`."""
-    return features.select(*BAR_KEY, "went_up", model.probability().alias("up_probability"))
-
-
-def train_and_score(warehouse: Warehouse, bars: DataFrame, first_scored_day: date) -> DataFrame:
-    """Fit on what was known before `first_scored_day`, store the model and its evaluation, and score the rest."""
-    features = materialize(direction_features(bars))
-    training = features.where(F.col("next_date") < first_scored_day)
-    model = fit_logistic(training, list(FEATURES), "went_up")
+def train(warehouse: Warehouse, features: DataFrame, first_held_out_day: date) -> None:
+    """Fit on what was known before the given day, and store the model and its evaluation on the days from then on."""
+    training = features.where(F.col("next_date") < first_held_out_day)
+    held_out = features.where(F.col("date") >= first_held_out_day)
+    model, evaluation = fit_classifier(training, held_out, list(FEATURES), "went_up")
     model.save(warehouse.table(*DIRECTION_MODEL))
-
-    scored = score_direction(features.where(F.col("date") >= first_scored_day), model)
-    evaluation = scored.where("went_up IS NOT NULL").agg(
-        F.count("*").alias("held_out_bars"),
-        log_loss("went_up", F.col("up_probability")).alias("log_loss"),
-        log_loss("went_up", fit_base_rate(training, "went_up").probability()).alias("baseline_log_loss"),
-    )
     log.info("direction model: %s", warehouse.publish(*DIRECTION_EVALUATION, evaluation).first())
-    return scored
+
+
+def predict(warehouse: Warehouse, bars: DataFrame, first_day: date, retrain: bool = True) -> DataFrame:
+    """The stored model's probability of a higher next close, for each bar from `first_day` on."""
+    features = direction_features(bars)
+    if retrain:
+        features = materialize(features)
+        train(warehouse, features, first_day)
+    probability = LinearModel.load(warehouse.table(*DIRECTION_MODEL)).probability()
+    return features.where(F.col("date") >= first_day).select(*BAR_KEY, "went_up", probability.alias("up_probability"))

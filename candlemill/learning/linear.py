@@ -33,7 +33,8 @@ class LinearModel:
 
     def score(self) -> Column:
         """The weighted sum of a row's features."""
-        return sum((weight * F.col(name) for name, weight in sorted(self.weights.items())), F.lit(self.intercept))
+        terms = (f"{weight!r}D * `{name}`" for name, weight in sorted(self.weights.items()))
+        return F.expr(" + ".join([f"{self.intercept!r}D", *terms]))
 
     def probability(self) -> Column:
         """The score read as log-odds."""
@@ -53,28 +54,10 @@ class LinearModel:
 
 def _fit(estimator: LogisticRegression | LinearRegression, rows: DataFrame, features: Sequence[str]) -> LinearModel:
     fitted = estimator.fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(rows))
-    weights = {name: round(float(weight), _DIGITS) for name, weight in zip(features, fitted.coefficients.toArray())}
+    weights = dict(zip(features, fitted.coefficients.toArray().round(_DIGITS).tolist(), strict=True))
     return LinearModel(round(fitted.intercept, _DIGITS), weights)
 
 
-def fit_base_rate(rows: DataFrame, label: str) -> LinearModel:
-    """The model that always predicts the share of true labels, which any learned model has to beat."""
-    share = rows.agg(F.avg(F.col(label).cast("double"))).first()[0]
-    if share is None:
-        return LinearModel()
-    if share in (0, 1):
-        return LinearModel(math.copysign(_MAX_LOG_ODDS, share - 0.5))
-    return LinearModel(math.log(share / (1 - share)))
-
-
-def fit_logistic(rows: DataFrame, features: Sequence[str], label: str) -> LinearModel:
-    """A logistic regression of the boolean `label`, or the base rate unless both its values occur."""
-    if not rows.agg(F.min(label) < F.max(label)).first()[0]:
-        return fit_base_rate(rows, label)
-    examples = rows.withColumn("label", F.col(label).cast("double"))
-    return _fit(LogisticRegression(regParam=_RIDGE_PENALTY, tol=1e-4), examples, features)
-
-
 def fit_least_squares(rows: DataFrame, features: Sequence[str], label: str) -> LinearModel:
     """A linear regression of `label`, solved from the sums of a single pass."""
     if rows.isEmpty():
@@ -83,6 +66,35 @@ def fit_least_squares(rows: DataFrame, features: Sequence[str], label: str) -> L
     return _fit(LinearRegression(regParam=_RIDGE_PENALTY, solver="normal"), examples, features)
 
 
-def log_loss(label: str, probability: Column) -> Column:
-    """The mean log loss, as an aggregate over rows with a label."""
+def _base_rate(share: float | None) -> LinearModel:
+    """The model that always predicts `share`, or 0.5 without one."""
+    if share is None:
+        return LinearModel()
+    if share in (0, 1):
+        return LinearModel(math.copysign(_MAX_LOG_ODDS, share - 0.5))
+    return LinearModel(math.log(share / (1 - share)))
+
+
+def _log_loss(label: str, model: LinearModel) -> Column:
+    probability = model.probability()
     return F.avg(-F.log(F.when(F.col(label), probability).otherwise(1 - probability)))
+
+
+def fit_classifier(
+    training: DataFrame, held_out: DataFrame, features: Sequence[str], label: str
+) -> tuple[LinearModel, DataFrame]:
+    """A logistic regression of the boolean `label`, and one row that evaluates it on the labelled held-out rows.
+
+    The baseline always predicts the training share of true labels. It is also the model unless both labels occur.
+    """
+    examples = training.withColumn("label", F.col(label).cast("double"))
+    share = examples.agg(F.avg("label")).first()[0]
+    model = baseline = _base_rate(share)
+    if share not in (None, 0, 1):
+        model = _fit(LogisticRegression(regParam=_RIDGE_PENALTY, tol=1e-4), examples, features)
+    evaluation = held_out.where(F.col(label).isNotNull()).agg(
+        F.count("*").alias("held_out_rows"),
+        _log_loss(label, model).alias("log_loss"),
+        _log_loss(label, baseline).alias("baseline_log_loss"),
+    )
+    return model, evaluation

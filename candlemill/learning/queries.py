@@ -15,30 +15,39 @@ def predict_next_direction(
     spark: SparkSession,
     data_dir: str,
     *,
-    first_scored_day: date = defaults.FIRST_SCORED_DAY,
+    first_day: date = defaults.FIRST_SCORED_DAY,
+    retrain: bool = True,
     location: str | None = None,
 ) -> DataFrame:
     """Learn from the indicators whether a symbol's next close will be higher, and score the later days."""
-    return direction.train_and_score(Warehouse(spark, location), read_sound_bars(spark, data_dir), first_scored_day)
+    return direction.predict(Warehouse(spark, location), read_sound_bars(spark, data_dir), first_day, retrain)
 
 
 def forecast_volume(
     spark: SparkSession,
     data_dir: str,
     *,
-    first_scored_day: date = defaults.FIRST_SCORED_DAY,
+    first_day: date = defaults.FIRST_SCORED_DAY,
+    retrain: bool = True,
     location: str | None = None,
 ) -> DataFrame:
     """Learn to forecast each symbol's next volume better than the 20-bar mean does, and forecast the later days."""
-    return volume.train_and_forecast(Warehouse(spark, location), read_sound_bars(spark, data_dir), first_scored_day)
+    return volume.predict(Warehouse(spark, location), read_sound_bars(spark, data_dir), first_day, retrain)
 
 
 def score_suspect_bars(
-    spark: SparkSession, data_dir: str, *, run_date: date = defaults.RUN_DATE, location: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = defaults.RUN_DATE,
+    retrain: bool = True,
+    location: str | None = None,
 ) -> DataFrame:
     """Learn from past corrections which of today's bars the source is likely to revise, and rank them for review."""
-    model = suspects.train(Warehouse(spark, location), read_table(spark, data_dir, "price_versions"), run_date)
-    return suspects.rank_for_review(read_sound_bars(spark, data_dir), model, run_date)
+    warehouse = Warehouse(spark, location)
+    if retrain:
+        suspects.train(warehouse, read_table(spark, data_dir, "price_versions"), run_date)
+    return suspects.rank_for_review(warehouse, read_sound_bars(spark, data_dir), run_date)
 
 
 def fit_volatility_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from candlemill.functions.validity import is_sound_bar
 from candlemill.history.reads import VERSION_ORDER
 from candlemill.history.revisions import RESTATEMENT_DATES
 from candlemill.history.snapshots import PRICE_TRACKING
-from candlemill.learning.linear import LinearModel, fit_base_rate, fit_logistic, log_loss
+from candlemill.learning.linear import LinearModel, fit_classifier
 from candlemill.models.staging import BAR_KEY
 from candlemill.operators.rolling import daily_series
 from candlemill.operators.series import Series
@@ -103,21 +103,14 @@ def train(warehouse: Warehouse, versions: DataFrame, run_date: date) -> LinearMo
     last_known = run_date - HORIZON
     examples = materialize(revision_examples(versions).where(F.col("observed_on") < last_known))
     is_held_out = F.col("observed_on") >= last_known - HELD_OUT
-    training = examples.where(~is_held_out)
-    model = fit_logistic(training, FEATURES, "corrected")
+    model, evaluation = fit_classifier(examples.where(~is_held_out), examples.where(is_held_out), FEATURES, "corrected")
     model.save(warehouse.table(*REVISION_MODEL))
-
-    evaluation = examples.where(is_held_out).agg(
-        F.count("*").alias("held_out_examples"),
-        log_loss("corrected", model.probability()).alias("log_loss"),
-        log_loss("corrected", fit_base_rate(training, "corrected").probability()).alias("baseline_log_loss"),
-    )
     log.info("revision model: %s", warehouse.publish(*REVISION_EVALUATION, evaluation).first())
-    return model
 
 
-def rank_for_review(bars: DataFrame, model: LinearModel, run_date: date) -> DataFrame:
-    """Every bar with the probability that it will be corrected, ranked from 1 for the most suspect."""
+def rank_for_review(warehouse: Warehouse, bars: DataFrame, run_date: date) -> DataFrame:
+    """Every bar with the stored model's probability that it will be corrected, ranked from 1 for the most suspect."""
+    model = LinearModel.load(warehouse.table(*REVISION_MODEL))
     aged = _with_shape(bars).withColumn("age", F.greatest(F.datediff(F.lit(run_date), "date"), F.lit(0)))
     scored = _with_features(aged, _AGE).select(
         *BAR_KEY, "close", "volume", F.col("age").alias("age_days"), model.probability().alias("revision_probability")

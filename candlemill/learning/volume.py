@@ -56,7 +56,7 @@ def volume_features(bars: DataFrame) -> DataFrame:
     return traded.withColumns(context).selectExpr(*kept, *features)
 
 
-def forecast(features: DataFrame, model: LinearModel) -> DataFrame:
+def _forecasts(features: DataFrame, model: LinearModel) -> DataFrame:
     """The next volume for each row of `volume_features`; 0 for a symbol that has never traded."""
     log_volume = F.least(F.greatest(F.col("level") + model.score(), F.lit(0.0)), F.lit(_MAX_LOG_VOLUME))
     return features.select(*BAR_KEY, "avg_volume_20", "next_volume", F.expm1(log_volume).alias("forecast"))
@@ -66,18 +66,25 @@ def _mean_error(prediction: str) -> Column:
     return F.avg(F.abs(F.log1p(prediction) - F.log1p("next_volume")))
 
 
-def train_and_forecast(warehouse: Warehouse, bars: DataFrame, first_scored_day: date) -> DataFrame:
-    """Fit on what was known before `first_scored_day`, store the model and its evaluation, and forecast the rest."""
-    features = materialize(volume_features(bars))
-    training = features.where((F.col("next_date") < first_scored_day) & F.expr("next_volume > 0 AND level IS NOT NULL"))
-    model = fit_least_squares(training.withColumn("step", F.expr("log1p(next_volume) - level")), list(FEATURES), "step")
+def train(warehouse: Warehouse, features: DataFrame, first_held_out_day: date) -> None:
+    """Fit on what was known before the given day, and store the model and its evaluation on the days from then on."""
+    traded = features.where("next_volume > 0").withColumn("step", F.expr("log1p(next_volume) - level"))
+    training = traded.where((F.col("next_date") < first_held_out_day) & F.col("step").isNotNull())
+    model = fit_least_squares(training, list(FEATURES), "step")
     model.save(warehouse.table(*VOLUME_MODEL))
 
-    forecasts = forecast(features.where(F.col("date") >= first_scored_day), model)
-    evaluation = forecasts.where("next_volume > 0").agg(
-        F.count("*").alias("held_out_bars"),
+    evaluation = _forecasts(traded.where(F.col("date") >= first_held_out_day), model).agg(
+        F.count("*").alias("held_out_rows"),
         _mean_error("forecast").alias("log_error"),
         _mean_error("avg_volume_20").alias("baseline_log_error"),
     )
     log.info("volume model: %s", warehouse.publish(*VOLUME_EVALUATION, evaluation).first())
-    return forecasts
+
+
+def predict(warehouse: Warehouse, bars: DataFrame, first_day: date, retrain: bool = True) -> DataFrame:
+    """The stored model's forecast of the next volume, for each bar from `first_day` on."""
+    features = volume_features(bars)
+    if retrain:
+        features = materialize(features)
+        train(warehouse, features, first_day)
+    return _forecasts(features.where(F.col("date") >= first_day), LinearModel.load(warehouse.table(*VOLUME_MODEL)))

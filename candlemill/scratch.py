@@ -3,7 +3,8 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from candlemill.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_BLOCK: ContextVar[ExitStack | None] = ContextVar("scratch_block", default=None)
+
 
 @cache
 def _local_folder() -> str:
@@ -31,10 +34,20 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder inside the shared one. That new folder is removed when the application ends."""
     folder = f"{shared_folder(spark)}/candlemill-{label}-{uuid.uuid4().hex}"
-    Files(spark, folder).make_temporary_folder(folder)
+    remove = Files(spark, folder).make_temporary_folder(folder)
+    if block := _BLOCK.get():
+        block.callback(remove)
     return folder
 
 
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders made inside the block at its end, so that a job without end doesn't pile them up."""
+    with ExitStack() as block:
+        block.callback(_BLOCK.reset, _BLOCK.set(block))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, as a Parquet table in the shared folder, and return that table.
 
@@ -52,6 +65,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Share `rows` between the writes inside the block. Lost partitions are recomputed from their lineage."""
     rows.persist()
     try:
+        # Filled now, or writes that start side by side would each compute the rows.
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -8,7 +8,7 @@ import time
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Executor, ThreadPoolExecutor
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 from functools import partial
 from itertools import batched
 from typing import Any
@@ -72,7 +72,7 @@ def _ask(source: PriceSource, attempt: int, order: dict[str, str]) -> dict[str,
         answer = _as_reply(source(order["symbol"], order["time_period"], order["bar_interval"]))
     except Exception as error:
         answer = {"error_text": f"{type(error).__name__}: {error}"}
-    return {"order": order, "attempt": attempt, "fetched_at": datetime.now(timezone.utc).replace(tzinfo=None), **answer}
+    return {"order": order, "attempt": attempt, "fetched_at": datetime.now(UTC).replace(tzinfo=None), **answer}
 
 
 def _answers(source: PriceSource, orders: Iterable[dict], pool: Executor, attempts: int, wait: float) -> Iterator[list]:

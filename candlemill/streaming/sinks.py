@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from candlemill.functions.times import slot_number
 from candlemill.operators.candles import INTERVAL_SECONDS
-from candlemill.scratch import cached
+from candlemill.scratch import cached, short_lived_scratch
 from candlemill.warehouse import Table, Warehouse
 from candlemill.warehouse.table import Marks
 
@@ -75,7 +75,7 @@ def batch_writer(
     """A writer that hands each batch to `write`. Its checkpoint lies in the warehouse, with the tables it describes."""
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        with cached(rows):
+        with short_lived_scratch(), cached(rows):
             write(Batch(rows, number))
 
     checkpoint = f"{warehouse.root}/_streams/{name}"

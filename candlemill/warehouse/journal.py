@@ -1,5 +1,7 @@
 """A small JSON document that changes atomically."""
 
+from collections.abc import Iterator
+from datetime import timedelta
 from typing import Any
 
 from candlemill.files import Files
@@ -26,6 +28,14 @@ class Journal:
             self._number, self._content = number, self._files.read_json(self._path(number))
         return self._number, self._content
 
+    def recent(self, span: timedelta) -> Iterator[dict[str, Any]]:
+        """Every content that the document has had within the last `span`, newest first."""
+        newest, _ = self.read()
+        for number in range(newest, 0, -1):
+            yield self._files.read_json(self._path(number))
+            if self._files.age(self._path(number)) >= span:
+                return
+
     def write(self, after: int, content: dict[str, Any]) -> None:
         """Store the successor of state number `after`; fail if another writer has done so meanwhile."""
         self._files.write_json(self._path(after + 1), content)

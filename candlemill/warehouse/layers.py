@@ -1,6 +1,7 @@
 """The warehouse: tables grouped into layers, each layer a folder and, on request, a catalog schema."""
 
 import re
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,10 +69,10 @@ class Warehouse:
         """Every layer with its tables."""
         return {layer: self.tables(layer) for layer in self.layers()}
 
-    def unused_folders(self) -> list[str]:
-        """The data folders of replaced, dropped and unfinished table states."""
+    def unused_folders(self, idle: timedelta) -> list[str]:
+        """The data folders of table states that were replaced, dropped or abandoned at least `idle` ago."""
         tables = (self.table(layer, name) for layer in self.layers() for name in self._folders(layer))
-        return [folder for table in tables for folder in table.unused_folders()]
+        return [folder for table in tables for folder in table.unused_folders(idle)]
 
     def register_in_catalog(self) -> None:
         """Let `spark.sql` read each table's current content as `layer.name`."""

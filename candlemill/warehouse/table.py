@@ -9,6 +9,7 @@ as the last load applied, so data and progress never disagree. A table takes one
 import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
+from datetime import UTC, datetime, timedelta
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -142,12 +143,15 @@ class Table:
             number, _ = self._head()
             self._commit(number, Manifest())
 
-    def unused_folders(self) -> list[str]:
-        """Data folders that the table no longer reads, for the storage's own clean-up rules to expire."""
-        _, manifest = self._head()
-        used = {folder.partition("/part=")[0] for folder in _folders(manifest.parts)}
-        written = (f"{self.path}/data/{name}" for name in self._files.names(f"{self.path}/data"))
-        return [folder for folder in written if folder not in used]
+    def unused_folders(self, idle: timedelta) -> list[str]:
+        """The data folders that the table has not needed for `idle`, for the storage's own clean-up to expire.
+
+        If no job or reader runs longer than that, these are safe to delete even while jobs are running.
+        """
+        recent = (folder for content in self._journal.recent(idle) for folder in _folders(content["parts"]))
+        used = {folder.partition("/part=")[0] for folder in recent}
+        names = (name for name in self._files.names(f"{self.path}/data") if name < _time_prefix(ago=idle))
+        return [folder for name in names if (folder := f"{self.path}/data/{name}") not in used]
 
     def _head(self) -> tuple[int, Manifest]:
         number, content = self._journal.read()
@@ -169,7 +173,7 @@ class Table:
         return self.spark.read.schema(schema).parquet(*_folders(parts))
 
     def _write(self, rows: DataFrame, part: Column | None) -> Parts:
-        folder = f"{self.path}/data/{uuid.uuid4().hex}"
+        folder = f"{self.path}/data/{_time_prefix()}-{uuid.uuid4().hex}"
         if part is None:
             rows.write.parquet(folder)
             return {UNDIVIDED: [folder]}
@@ -177,5 +181,10 @@ class Table:
         return {name.removeprefix("part="): [f"{folder}/{name}"] for name in self._files.names(folder)}
 
 
+def _time_prefix(ago: timedelta = timedelta(0)) -> str:
+    """A data folder's name starts with the time of its write, since object stores keep no time for a folder."""
+    return f"{datetime.now(UTC) - ago:%Y%m%dT%H%M%S%f}"
+
+
 def _folders(parts: Parts) -> list[str]:
     return [folder for folders in parts.values() for folder in folders]

@@ -3,7 +3,7 @@
 import pytest
 
 from candlemill.cli import main
-from tests.builders import at, bar, reply, tuples, write_tables
+from tests.builders import at, bar, reply, series, tuples, write_tables
 
 
 def test_a_daily_run_can_be_queried_with_sql_archived_and_reset(spark, tmp_path, capsys):
@@ -37,7 +37,9 @@ def test_a_transform_without_a_raw_table_fails(spark, tmp_path):
     assert main(["transform", "--warehouse", str(tmp_path)]) == 1
 
 
-def test_a_query_is_run_by_name(spark, tmp_path, capsys):
-    data = write_tables(tmp_path, load_requests=[(1, at(0), " FIRST,,SECOND", "5d", "1d")])
-    assert main(["query", "requested_symbols", "--data", data]) == 0
-    assert "|FIRST " in capsys.readouterr().out
+def test_a_query_takes_its_keyword_arguments_as_options(spark, tmp_path):
+    data = write_tables(tmp_path, raw_prices=[*series("A", [1, 2, 3]), *series("B", [9])])
+    result = str(tmp_path / "result")
+    options = ["--symbol", "A", "--count", "2", "--output", result, "--format", "csv"]
+    assert main(["query", "newest_moving_averages", "--data", data, *options]) == 0
+    assert tuples(spark.read.csv(result, header=True), "close", "sma_7") == [("2.0", "1.5"), ("3.0", "2.0")]

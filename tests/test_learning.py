@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from candlemill import defaults
 from candlemill.crosscheck import statement
 from candlemill.learning import clusters, direction, factor, peers, queries, suspects, volume
-from candlemill.learning.linear import LinearModel
 from candlemill.models.staging import read_sound_bars, sound_bars
 from candlemill.sources.tables import read_table
 from tests.builders import day, frame, series, tuples
@@ -155,7 +154,7 @@ def test_direction_beats_the_base_rate_on_held_out_days(spark, medium_data, ware
 
 
 def test_without_training_bars_both_directions_are_equally_likely(spark, warehouse):
-    scored = direction.train_and_score(warehouse, bars_with_moves(spark, np.ones((1, 3))), day(0))
+    scored = direction.predict(warehouse, bars_with_moves(spark, np.ones((1, 3))), day(0))
     assert tuples(scored, "up_probability") == [(0.5,)] * 4
 
 
@@ -173,30 +172,14 @@ def test_the_volume_forecast_beats_the_mean_on_held_out_days(spark, medium_data,
     assert warehouse.table(*volume.VOLUME_EVALUATION).read().first() == pytest.approx((len(logs), error, baseline))
 
 
-@pytest.mark.parametrize(
-    ("train", "stored_as", "features", "score", "prediction"),
-    [
-        (
-            direction.train_and_score,
-            direction.DIRECTION_MODEL,
-            direction.direction_features,
-            direction.score_direction,
-            "up_probability",
-        ),
-        (volume.train_and_forecast, volume.VOLUME_MODEL, volume.volume_features, volume.forecast, "forecast"),
-    ],
-    ids=["direction", "volume"],
-)
-def test_predictions_see_no_later_bar_and_the_stored_model_repeats_them(
-    spark, warehouse, awkward_data, train, stored_as, features, score, prediction
-):
+@pytest.mark.parametrize(("model", "prediction"), [(direction, "up_probability"), (volume, "forecast")])
+def test_predictions_see_no_later_bar_and_need_no_new_training(spark, warehouse, awkward_data, model, prediction):
     bars, is_known = read_sound_bars(spark, awkward_data), F.col("date") <= day(70)
-    at_the_time = train(warehouse, bars.where(is_known), FIRST_DAY).select("symbol", "date", prediction)
-    in_hindsight = train(warehouse, bars, FIRST_DAY)
-    assert_same_rows(in_hindsight.where(is_known).select(*at_the_time.columns), at_the_time)
-
-    rescored = score(features(bars), LinearModel.load(warehouse.table(*stored_as)))
-    assert_same_rows(rescored.where(F.col("date") >= FIRST_DAY), in_hindsight)
+    at_the_time = model.predict(warehouse, bars.where(is_known), FIRST_DAY).select("symbol", "date", prediction)
+    without_training = model.predict(warehouse, bars, FIRST_DAY, retrain=False)
+    in_hindsight = model.predict(warehouse, bars, FIRST_DAY)
+    assert_same_rows(at_the_time, in_hindsight.where(is_known).select(*at_the_time.columns))
+    assert_same_rows(without_training, in_hindsight)
 
 
 def test_every_sound_bar_gets_one_place_in_the_review_queue(setting):

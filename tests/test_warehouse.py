@@ -1,5 +1,7 @@
 """Publishing tables, and the shared folder for intermediate results."""
 
+import time
+from datetime import timedelta
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 
 from candlemill.files import Files
 from candlemill.plans.relocation import Copy, copy_tables, count_differing_rows
-from candlemill.scratch import materialize, shared_folder
+from candlemill.scratch import materialize, shared_folder, short_lived_scratch
 from candlemill.warehouse import RAW, STAGING, EmptyBatchError, MissingTableError, Warehouse, resolve_layer
 from candlemill.warehouse.journal import Journal
 from tests.builders import NAN, bar, frame
@@ -36,7 +38,8 @@ def test_rows_and_marks_change_together(spark, table):
     with stopped_at("numbers"):
         table.append(spark.range(4, 6), marks={"load": 2})
     assert (ids(table.read()), table.mark("load")) == ([0, 1, 2, 3], 1)
-    assert len(table.unused_folders()) == 1
+    assert len(table.unused_folders(timedelta(0))) == 1
+    assert not table.unused_folders(timedelta(hours=1))
 
 
 def test_an_empty_batch_can_be_refused(spark, table):
@@ -58,13 +61,19 @@ def test_an_update_leaves_the_files_of_other_parts(spark, table):
     assert table.read(["0"]).inputFiles() == even_files
 
 
-def test_compaction_rewrites_only_scattered_parts(spark, warehouse, table):
+def test_compaction_rewrites_only_scattered_parts(spark, table):
     table.append(spark.range(5, 6), part=F.col("id") % 2)
     even_files = table.read(["0"]).inputFiles()
     table.compact(max_folders=1)
     assert (ids(table.read(["1"])), table.mark("load")) == ([1, 3, 5], 1)
     assert table.read(["0"]).inputFiles() == even_files
-    assert len(warehouse.unused_folders()) == 1
+
+
+def test_an_old_folder_is_not_unused_while_its_replacement_is_recent(spark, warehouse, table):
+    start = time.time()
+    table.replace(spark.range(1))
+    assert not warehouse.unused_folders(timedelta(seconds=time.time() - start))
+    assert len(warehouse.unused_folders(timedelta(0))) == 1
 
 
 def test_rows_of_another_shape_are_refused(spark, table):
@@ -120,6 +129,14 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(uri.startswith(shared) for uri in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_block_removes_its_own_intermediate_results_and_no_others(spark):
+    earlier = materialize(spark.range(3))
+    folders_before = set(Path(shared_folder(spark)).iterdir())
+    with short_lived_scratch():
+        assert ids(materialize(earlier)) == [0, 1, 2]
+    assert set(Path(shared_folder(spark)).iterdir()) == folders_before
+
+
 def test_a_cluster_must_name_a_shared_folder():
     session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     session.sparkContext.master = "yarn"
