@@ -26,6 +26,7 @@ from candlemill.sources import landing
 from candlemill.sources.live import CsvEndpoint, fetch_replies
 from candlemill.sources.tables import read_table
 from candlemill.streaming.jobs import JOBS
+from candlemill.streaming.progress import ProgressLog
 from candlemill.warehouse import EmptyBatchError, MissingTableError, Warehouse
 
 log = logging.getLogger(__name__)
@@ -158,6 +159,7 @@ def query(spark: SparkSession, options: Options) -> None:
 
 def stream(spark: SparkSession, options: Options) -> None:
     """Run a streaming job on the Parquet files that arrive in its input table's folder."""
+    spark.streams.addListener(ProgressLog())
     JOBS[options.name].start(Warehouse(spark, options.warehouse), options.data, options.every).awaitTermination()
 
 

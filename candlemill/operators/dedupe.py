@@ -1,7 +1,9 @@
 """Keeping one row per key."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,3 +17,18 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], ranking: Sequence[str
     carried = [name for name in rows.columns if name not in (*keys, *ranking)]
     best = F.max(F.struct(*ranking, *carried)).alias("_best")
     return rows.groupBy(*keys).agg(best).select(*keys, "_best.*").select(*rows.columns)
+
+
+def thin_out_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Drop the rows that repeat a non-null integer `key` within one Arrow batch, without a shuffle or state.
+
+    A stream's `dropDuplicates` does nothing before its shuffle, so alone it would send a flood of copies
+    to a single task.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_places = np.unique(batch[key].to_numpy(), return_index=True)
+            yield batch.take(first_places)
+
+    return rows.mapInArrow(thinned, rows.schema)

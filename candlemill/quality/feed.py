@@ -14,17 +14,21 @@ from candlemill.scratch import materialize
 # The delays, in seconds, beyond which the lateness report counts trades.
 DELAY_LIMITS = {"over_1m": 60, "over_10m": 600, "over_1h": 3_600}
 
+# Spark won't split a skewed join whose partitioning the next aggregation reuses, so the join has its own key.
+_MATCH = "struct(symbol, date) AS match"
+
 
 def reconcile(trades: DataFrame, raw: DataFrame) -> DataFrame:
     """Per symbol and day with trades: their range and quantity beside the daily bar's, and how many lie outside it."""
     first_day, last_day = trades.agg(day_of(F.min("ts")), day_of(F.max("ts"))).first()
     in_reach = raw.where(is_sound_bar() & F.col("date").between(F.lit(first_day), F.lit(last_day)))
-    bars = one_bar_per_key(in_reach).selectExpr(*BAR_KEY, "low AS bar_low", "high AS bar_high", "volume")
+    bars = one_bar_per_key(in_reach).selectExpr(_MATCH, "low AS bar_low", "high AS bar_high", "volume")
     has_bar = F.col("volume").isNotNull()
     return (
         sound_trades(trades)
         .withColumn("date", day_of("ts"))
-        .join(materialize(bars), list(BAR_KEY), "left")
+        .selectExpr("*", _MATCH)
+        .join(materialize(bars), "match", "left")
         .groupBy(*BAR_KEY, "bar_low", "bar_high", "volume")
         .agg(
             F.count("*").alias("trade_count"),

@@ -26,11 +26,18 @@ SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session with the library's settings; `master` defaults to what spark-submit chose."""
+    """Return a session with the library's settings; `master` defaults to what spark-submit chose.
+
+    On a single machine, shuffles get one partition per core unless a number was set.
+    """
     builder = SparkSession.builder.appName("candlemill").config(map={**SETTINGS, **(settings or {})})
     if master is not None:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and not context.getConf().contains("spark.sql.shuffle.partitions"):
+        spark.conf.set("spark.sql.shuffle.partitions", context.defaultParallelism)
+    return spark
 
 
 @contextmanager

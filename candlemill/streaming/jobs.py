@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -38,7 +39,7 @@ class StreamingJob:
         self.start(warehouse, data_dir).awaitTermination()
         return warehouse.table(*self.result).read()
 
-    def replay(self, warehouse: Warehouse, data_dir: str, deliveries: int | None = None, **options: str) -> DataFrame:
+    def replay(self, warehouse: Warehouse, data_dir: str, deliveries: int | None = None, **options: Any) -> DataFrame:
         """Run over the whole recorded feed in the order it arrived, and return the result."""
         layer, name = self.result
         replay(
@@ -50,7 +51,7 @@ class StreamingJob:
         )
         return warehouse.table(layer, name).read()
 
-    def _writer_for(self, stream: DataFrame, warehouse: Warehouse, data_dir: str, **options: str) -> DataStreamWriter:
+    def _writer_for(self, stream: DataFrame, warehouse: Warehouse, data_dir: str, **options: Any) -> DataStreamWriter:
         calendar = [read_table(warehouse.spark, data_dir, "trading_days")] if self.needs_calendar else []
         return self.writer(stream, warehouse, *calendar, **options)
 

@@ -6,6 +6,8 @@ Jobs that rely on the order of arrival get the feed replayed in that order. The
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.functions.validity import BAR_VALUES
+from candlemill.operators.skew import measure_skew
+from candlemill.sources.tables import read_table
 from candlemill.streaming.jobs import JOBS
 from candlemill.streaming.quotes import quote_columns
 from candlemill.warehouse import Warehouse
@@ -14,15 +16,20 @@ from candlemill.warehouse import Warehouse
 _BY_DAY = "1d"
 
 
+def _replayed_trades(job: str, warehouse: Warehouse, data_dir: str) -> DataFrame:
+    copies = measure_skew(read_table(warehouse.spark, data_dir, "trades"), ["trade_id"])
+    return JOBS[job].replay(warehouse, data_dir, part_interval=_BY_DAY, may_flood=not copies.is_even)
+
+
 def stream_trade_bars(spark: SparkSession, data_dir: str, *, location: str | None = None) -> DataFrame:
     """One-minute bars from the trade feed, without redeliveries and with late trades set aside."""
-    bars = JOBS["trade_bars"].replay(Warehouse(spark, location), data_dir, part_interval=_BY_DAY)
+    bars = _replayed_trades("trade_bars", Warehouse(spark, location), data_dir)
     return bars.select("symbol", "bar_start", *BAR_VALUES, "trade_count")
 
 
 def stream_sliding_vwap(spark: SparkSession, data_dir: str, *, location: str | None = None) -> DataFrame:
     """Each symbol's volume-weighted average price over 15 minutes, every 5 minutes."""
-    spans = JOBS["sliding_vwap"].replay(Warehouse(spark, location), data_dir, part_interval=_BY_DAY)
+    spans = _replayed_trades("sliding_vwap", Warehouse(spark, location), data_dir)
     return spans.select("symbol", "span_start", "span_end", "trade_count", "total_qty", "vwap")
 
 

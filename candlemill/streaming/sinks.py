@@ -19,6 +19,7 @@ from candlemill.warehouse.table import Marks
 
 MAX_FOLDERS_PER_PART = 64
 
+_MAX_PARTS_PER_TASK = 8
 _LAST_BATCH = "last_batch"
 
 
@@ -55,7 +56,11 @@ class Batch:
             return
         if table.parts() & touched:
             rows = table.read(touched).select(*rows.columns).union(rows)
-        table.update(combine(rows), part=part, replacing=touched, marks=self.marks)
+        merged = combine(rows)
+        if len(touched) > _MAX_PARTS_PER_TASK:
+            # A backlog spans many parts, and each task would write a small file into every one of them.
+            merged = merged.repartitionByRange(part, F.xxhash64(*merged.columns))
+        table.update(merged, part=part, replacing=touched, marks=self.marks)
 
 
 def time_part(ts: str, interval: str) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from candlemill.functions.times import as_instant, day_of, duration_sql, slot_start
 from candlemill.functions.validity import is_sound_trade
 from candlemill.operators import candles
+from candlemill.operators.dedupe import thin_out_copies
 from candlemill.session import concurrently
 from candlemill.streaming.sinks import Batch, batch_writer, parts_in, time_part
 from candlemill.warehouse import ANALYTICS, QUALITY, RAW, Warehouse
@@ -34,10 +35,14 @@ def is_on_time() -> Column:
     return F.expr(f"received_at <= ts + {duration_sql(ALLOWED_DELAY)}")
 
 
-def first_deliveries(trades: DataFrame) -> DataFrame:
-    """Each sound trade of a stream once. A redelivery repeats the first arrival time, so ids can expire."""
+def first_deliveries(trades: DataFrame, may_flood: bool = True) -> DataFrame:
+    """Each sound trade of a stream once. A redelivery repeats the first arrival time, so ids can expire.
+
+    Turning off `may_flood` saves a step where no trade comes in more copies than one task can take.
+    """
+    sound = trades.where(is_sound_trade())
     return (
-        trades.where(is_sound_trade())
+        (thin_out_copies(sound, "trade_id") if may_flood else sound)
         .withColumn("arrival", as_instant("received_at"))
         .withWatermark("arrival", ARRIVAL_DISORDER)
         .dropDuplicates(["trade_id", "arrival"])
@@ -50,7 +55,9 @@ def _combined_bars(partial_bars: DataFrame) -> DataFrame:
     return bars.select("symbol", "bar_start", *candles.bar_values(), "trade_count", "qty", "turnover", "first", "last")
 
 
-def trade_bars(trades: DataFrame, warehouse: Warehouse, part_interval: str = "1h") -> DataStreamWriter:
+def trade_bars(
+    trades: DataFrame, warehouse: Warehouse, part_interval: str = "1h", may_flood: bool = True
+) -> DataStreamWriter:
     """Keep one-minute bars current, open minutes included, and set late trades aside."""
     as_bar = ("symbol", slot_start("ts", candles.MINUTE).alias("bar_start"), *candles.single_trade_totals())
     part = time_part("bar_start", part_interval)
@@ -64,7 +71,7 @@ def trade_bars(trades: DataFrame, warehouse: Warehouse, part_interval: str = "1h
             lambda: batch.append(warehouse.table(*LATE_TRADES), late, day_of("received_at")),
         )
 
-    return batch_writer(first_deliveries(trades), warehouse, "trade_bars", write)
+    return batch_writer(first_deliveries(trades, may_flood), warehouse, "trade_bars", write)
 
 
 def _combined_spans(partial_spans: DataFrame) -> DataFrame:
@@ -73,7 +80,9 @@ def _combined_spans(partial_spans: DataFrame) -> DataFrame:
     return spans.selectExpr("*", f"span_start + {duration_sql(VWAP_SPAN)} AS span_end", "turnover / total_qty AS vwap")
 
 
-def sliding_vwap(trades: DataFrame, warehouse: Warehouse, part_interval: str = "1h") -> DataStreamWriter:
+def sliding_vwap(
+    trades: DataFrame, warehouse: Warehouse, part_interval: str = "1h", may_flood: bool = True
+) -> DataStreamWriter:
     """Keep the volume-weighted price of overlapping spans current.
 
     Trades are summed once per step, and only those sums are copied to the spans that contain the step.
@@ -96,4 +105,4 @@ def sliding_vwap(trades: DataFrame, warehouse: Warehouse, part_interval: str = "
         part = time_part("span_start", part_interval)
         batch.merge(warehouse.table(*SLIDING_VWAP), spans, _combined_spans, part, touched)
 
-    return batch_writer(first_deliveries(trades.where(is_on_time())), warehouse, "sliding_vwap", write)
+    return batch_writer(first_deliveries(trades.where(is_on_time()), may_flood), warehouse, "sliding_vwap", write)

@@ -8,6 +8,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from candlemill.operators.dedupe import thin_out_copies
 from candlemill.operators.percentiles import exact_percentile
 from candlemill.operators.series import Series
 from candlemill.operators.skew import measure_skew
@@ -64,6 +65,11 @@ def test_numbers_hold_when_every_task_fails_once(rows):
     assert by_key(numbered, "place") == {key: list(range(1, size + 1)) for key, size in SIZES.items()}
 
 
+def test_a_flood_of_copies_is_thinned_out_and_no_key_is_lost(spark):
+    thinned = thin_out_copies(spark.range(3_000, numPartitions=2).selectExpr("IF(id % 3 = 0, 0, id) AS id"), "id")
+    assert (thinned.count(), thinned.distinct().count()) == (2_002, 2_001)
+
+
 @pytest.mark.parametrize("percent", [1, 50, 99])
 def test_percentiles_are_exact(rows, percent):
     found = exact_percentile(rows.fillna("none"), ["key"], "value", percent)

@@ -62,6 +62,14 @@ def test_a_bar_takes_a_delayed_trade_but_no_copy_and_no_late_one(warehouse, deli
     assert tuples(warehouse.table(*trades.LATE_TRADES).read(), "trade_id") == [(3,)]
 
 
+def test_a_backlog_of_many_hours_is_not_scattered_into_tiny_files(warehouse, deliver):
+    hours = 20
+    deliver("trade_bars", [trade(minute, minute, 5.0) for minute in range(60 * hours)])
+    bars = warehouse.table(*trades.LIVE_BARS).read()
+    assert bars.count() == 60 * hours
+    assert len(bars.inputFiles()) < 2 * hours
+
+
 def test_ids_leave_the_state_as_the_feed_moves_on(deliver):
     query = deliver("sliding_vwap", [trade(minute, minute, 5.0) for minute in range(100)])
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 11
