@@ -98,29 +98,25 @@ def _best_pairs(
     similarity = seekers @ members.T
     kept = min(count + 1, len(members))
     seeker = np.repeat(np.arange(len(seekers)), kept)
-    member = np.argpartition(-similarity, kept - 1, axis=1)[:, :kept].ravel()
+    member = np.argpartition(similarity, -kept, axis=1)[:, -kept:].ravel()
     return pa.record_batch({"symbol": symbols[seeker], "peer": peers[member], "similarity": similarity[seeker, member]})
 
 
-def _search(members: DataFrame, visitors: DataFrame, axis: np.ndarray, count: int) -> DataFrame:
+def _search(members: DataFrame, visitors: DataFrame, cells: _Cells, axis: np.ndarray, count: int) -> DataFrame:
     """Each visitor's best peers in the block it visits. A task holds one block's members while visitors stream by."""
 
-    def search_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held_block = None
+    def search_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        peers, held = np.empty(0, dtype=object), np.empty((0, len(axis)))
         for rows, matrix in in_matrices(batches, axis):
-            symbols, blocks, visits = (np.asarray(rows[name]) for name in ("symbol", "block", "visits"))
-            for block in np.unique(blocks):
-                if block != held_block:
-                    held_block, peers, held = block, symbols[:0], matrix[:0]
-                joining, seeking = (blocks == block) & ~visits, (blocks == block) & visits
-                if joining.any():
-                    peers, held = np.concatenate([peers, symbols[joining]]), np.vstack([held, matrix[joining]])
-                if seeking.any() and len(held):
-                    yield _best_pairs(symbols[seeking], matrix[seeking], peers, held, count)
+            symbols, visits = np.asarray(rows["symbol"]), np.asarray(rows["visits"])
+            if not visits.all():
+                peers, held = np.concatenate([peers, symbols[~visits]]), np.vstack([held, matrix[~visits]])
+            if visits.any() and len(held):
+                yield _best_pairs(symbols[visits], matrix[visits], peers, held, count)
 
     both = members.withColumn("visits", F.lit(False)).unionByName(visitors.withColumn("visits", F.lit(True)))
-    pairs = both.repartition("block").sortWithinPartitions("block", "visits").mapInArrow(search_blocks, _PAIR)
-    return pairs.where("symbol <> peer")
+    by_block = both.repartitionById(int(cells.blocks.sum()), F.col("block").cast("int"))
+    return by_block.sortWithinPartitions("visits").mapInArrow(search_block, _PAIR).where("symbol <> peer")
 
 
 def _ranked(pairs: DataFrame, count: int) -> DataFrame:
@@ -139,8 +135,8 @@ def correlated_peers(
     per_core = vectors.count // spark.sparkContext.defaultParallelism
     members, cells = _place(vectors, block_rows or min(max(per_core, _MIN_BLOCK_ROWS), _MAX_BLOCK_ROWS))
 
-    at_home = materialize(_ranked(_search(members, members, vectors.axis, count), count))
+    at_home = materialize(_ranked(_search(members, members, cells, vectors.axis, count), count))
     goals = at_home.where(F.col("peer_rank") == count).select("symbol", (F.col("similarity") + tolerance).alias("goal"))
     seekers = members.join(goals, "symbol", "left").fillna(-math.inf, ["goal"])
-    abroad = _search(members, _visits(seekers, cells, vectors.axis), vectors.axis, count)
+    abroad = _search(members, _visits(seekers, cells, vectors.axis), cells, vectors.axis, count)
     return _ranked(at_home.drop("peer_rank").union(abroad), count)

@@ -73,7 +73,7 @@ def _trading_signals() -> dict[str, Column]:
 
 
 def with_indicators(bars: DataFrame, window: WindowSpec) -> DataFrame:
-    """Add the averages, the RSI and the trend and volume signals, in two passes over the sorted rows."""
+    """Add the averages, the RSI and the trend and volume signals."""
     return _with_index(with_averages(_with_moves(bars, window), window), window).withColumns(_trading_signals())
 
 

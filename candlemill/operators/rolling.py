@@ -1,11 +1,13 @@
 """Window frames, and moving averages over a fixed number of rows."""
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import add
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-_BLOCK_ROWS = 20
+_BLOCK_ROWS = (5, 20)
 
 
 def daily_series() -> WindowSpec:
@@ -28,9 +30,14 @@ def last_rows(window: WindowSpec, length: int) -> WindowSpec:
     return window.rowsBetween(1 - length, 0)
 
 
-def _blocks(length: int) -> list[tuple[int, int]]:
-    """Tile a frame with blocks, each given as (its rows, the rows between it and the current one)."""
-    return [(min(_BLOCK_ROWS, length - back), back) for back in range(0, length, _BLOCK_ROWS)]
+def _trailing_sum(block_sums: Mapping[int, str], length: int, window: WindowSpec) -> Column:
+    """The sum of the last `length` values, from columns that hold the sums of shorter blocks, by their rows."""
+    pieces, covered = [], 0
+    while covered < length:
+        rows = max(rows for rows in block_sums if rows <= length - covered)
+        pieces.append(F.lag(block_sums[rows], covered, 0.0).over(window) if covered else F.col(block_sums[rows]))
+        covered += rows
+    return reduce(add, pieces)
 
 
 def with_moving_averages(rows: DataFrame, window: WindowSpec, averages: Mapping[str, tuple[str, int]]) -> DataFrame:
@@ -38,25 +45,22 @@ def with_moving_averages(rows: DataFrame, window: WindowSpec, averages: Mapping[
 
     The averaged columns must hold no nulls.
 
-    Spark sums a sliding frame afresh for each row, which makes a 200-row mean cost 200 additions.
-    Here only short blocks are summed that way, and a long frame adds up the block sums found at
-    earlier rows. Unlike a difference of running totals, this touches only values inside the frame:
-    a NaN or a huge value has no effect once it has left.
+    Spark sums a sliding frame afresh for each row, which makes a 200-row mean cost 200 additions. Here
+    it costs 16: blocks of 5 rows add up to blocks of 20, and those to the frame. Unlike a difference of
+    running totals, this touches only values inside the frame, so a NaN or a huge value has no effect
+    once it has left.
     """
-    blocks = sorted({(column, *block) for column, length in averages.values() for block in _blocks(length)})
-    sums = {f"_{column}_{size}_0": F.sum(column).over(last_rows(window, size)) for column, size, _ in blocks}
-    earlier_sums = {
-        f"_{column}_{size}_{back}": F.lag(f"_{column}_{size}_0", back, 0.0).over(window)
-        for column, size, back in blocks
-        if back
-    }
-    means = {}
-    for name, (column, length) in averages.items():
-        total = " + ".join(f"`_{column}_{size}_{back}`" for size, back in _blocks(length))
-        means[name] = F.expr(f"({total}) / least(_rows_so_far, {length})")
-    return (
-        rows.withColumns({**sums, "_rows_so_far": F.row_number().over(window)})
-        .withColumns(earlier_sums)
-        .withColumns(means)
-        .drop("_rows_so_far", *sums, *earlier_sums)
+    block_sums = {column: {1: column} for column, _ in averages.values()}
+    summed = rows
+    for size in _BLOCK_ROWS:
+        summed = summed.withColumns(
+            {f"_{column}_{size}": _trailing_sum(blocks, size, window) for column, blocks in block_sums.items()}
+        )
+        for column, blocks in block_sums.items():
+            blocks[size] = f"_{column}_{size}"
+    rows_so_far = F.row_number().over(window)
+    means = (
+        (_trailing_sum(block_sums[column], length, window) / F.least(rows_so_far, F.lit(length))).alias(name)
+        for name, (column, length) in averages.items()
     )
+    return summed.select(*rows.columns, *means)

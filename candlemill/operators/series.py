@@ -22,6 +22,8 @@ Cleaning = Callable[[DataFrame], DataFrame]
 # The smallest hot key is cut into this many chunks, so that chunks which meet in a task still fit it.
 _CHUNKS_PER_HOT_KEY = 4
 
+_BLOCK = ("_key", "_block")
+
 
 @dataclass(frozen=True, eq=False)
 class Series:
@@ -55,15 +57,15 @@ class Series:
         Each chunk gets copies of the `lookback` rows before it and the `lookahead` rows after it, which
         are dropped again afterwards. `position` names a column for each row's 1-based place in its series.
         """
-        short_series, long_series = self._split(rows, clean)
+        short_series, blocks = self._split(rows, clean)
         result = compute(short_series, self._window())
         if position:
             result = result.withColumn(position, F.row_number().over(self._window()).cast("long"))
-        if long_series is None:
+        if blocks is None:
             return result
 
-        first, last = self._chunk_at(-lookahead), self._chunk_at(lookback)
-        chunks = compute(long_series.withColumn("_chunk", F.explode(F.sequence(first, last))), self._window("_chunk"))
+        needed_by = F.sequence(self._chunk_at(-lookahead), self._chunk_at(lookback))
+        chunks = compute(_numbered(blocks).withColumn("_chunk", F.explode(needed_by)), self._window("_chunk"))
         own_rows = chunks.where(F.col("_chunk") == self._chunk_at(0))
         return result.union(own_rows.select(*("_position" if name == position else name for name in result.columns)))
 
@@ -87,31 +89,17 @@ class Series:
         aggregate: Callable[[Column | str], Column],
         combine: Callable[[Column, Column], Column],
     ) -> DataFrame:
-        """Aggregate within each chunk, and `combine` that with what the chunks before it carry in."""
-        short_series, long_series = self._split(rows, clean)
-        within_series, within_chunk = so_far(self._window()), so_far(self._window("_chunk"))
+        """Aggregate within each block, and `combine` that with what the blocks before it carry in."""
+        short_series, blocks = self._split(rows, clean)
+        within_series, within_block = so_far(self._window()), so_far(self._window("_block"))
         result = short_series.withColumns({name: aggregate(values[name]).over(within_series) for name in values})
-        if long_series is None:
+        if blocks is None:
             return result
 
-        chunks = long_series.withColumns({"_chunk": self._chunk_at(0), "_key": self._key})
-        earlier = Window.partitionBy("_key").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-        carried = (
-            chunks.groupBy("_key", "_chunk")
-            .agg(*(aggregate(value).alias(name) for name, value in values.items()))
-            .select("_key", "_chunk", *(aggregate(name).over(earlier).alias(f"_carried_{name}") for name in values))
-        )
-        running = {
-            name: combine(aggregate(value).over(within_chunk), F.col(f"_carried_{name}"))
-            for name, value in values.items()
-        }
-        continued = chunks.join(materialize(carried), ["_key", "_chunk"]).withColumns(running)
-        return result.union(continued.select(*result.columns))
-
-    @property
-    def _key(self) -> Column:
-        """The keys as one struct, which joins equal even where a key is null."""
-        return F.struct(*self.keys).alias("_key")
+        summaries = {name: aggregate(value) for name, value in values.items()}
+        carried = {f"_carried_{name}": aggregate(name).over(_earlier_blocks()) for name in values}
+        running = {name: combine(summaries[name].over(within_block), F.col(f"_carried_{name}")) for name in values}
+        return result.union(_with_carried(blocks, summaries, carried).withColumns(running).select(*result.columns))
 
     def _window(self, *further_keys: str) -> WindowSpec:
         return Window.partitionBy(*self.keys, *further_keys).orderBy(*self.order)
@@ -122,35 +110,42 @@ class Series:
         return F.expr(f"greatest(_position - 1 + {offset}, 0) div {chunk_rows}")
 
     def _split(self, rows: DataFrame, clean: Cleaning | None) -> tuple[DataFrame, DataFrame | None]:
-        """The cleaned rows of the short series, and those of the long series, if any, with their `_position`."""
+        """The cleaned rows of the short series, and those of the long series, if any, in sorted blocks."""
         short_series = rows if self.skew.is_even else rows.where(~self.skew.is_hot)
         if clean:
             short_series = clean(short_series.repartition(self.skew.tasks, *self.keys))
         if self.skew.is_even:
             return short_series, None
         long_series = rows.where(self.skew.is_hot)
-        return short_series, self._numbered(clean(long_series) if clean else long_series)
+        return short_series, self._in_blocks(clean(long_series) if clean else long_series)
 
-    def _numbered(self, rows: DataFrame) -> DataFrame:
-        """Add each row's 1-based `_position` in its series.
+    def _in_blocks(self, rows: DataFrame) -> DataFrame:
+        """Sort across tasks, and add each row's `_block` and a `_row` that counts up within it.
 
-        The sorted blocks are written out before they are counted, so that the numbers stay valid when
-        tasks are run again.
+        The blocks are written out, so that whatever is derived from them stays valid when tasks run again.
         """
         columns = (*self.keys, *self.order)
         blocks = materialize(
-            rows.repartitionByRange(*columns)
+            rows.repartitionByRange(self.skew.tasks, *columns)
             .sortWithinPartitions(*columns)
             .withColumns({"_block": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
         )
-        rows_before = F.sum("rows").over(so_far(Window.partitionBy("_key").orderBy("_block"))) - F.col("rows")
-        shifts = (
-            blocks.groupBy(self._key, "_block")
-            .agg(F.count("*").alias("rows"), F.min("_row").alias("first_row"))
-            .select("_key", "_block", (rows_before - F.col("first_row") + 1).alias("_shift"))
-        )
-        return (
-            blocks.select("*", self._key)
-            .join(materialize(shifts), ["_key", "_block"])
-            .select(*rows.columns, (F.col("_row") + F.col("_shift")).alias("_position"))
-        )
+        # As one struct, the keys join equal even where one of them is null.
+        return blocks.withColumn("_key", F.struct(*self.keys))
+
+
+def _with_carried(blocks: DataFrame, summaries: Mapping[str, Column], carried: Mapping[str, Column]) -> DataFrame:
+    """Summarize each block of a series, derive `carried` from the summaries, and add that to the block's rows."""
+    by_block = blocks.groupBy(*_BLOCK).agg(*(summary.alias(name) for name, summary in summaries.items()))
+    return blocks.join(materialize(by_block.withColumns(dict(carried)).select(*_BLOCK, *carried)), list(_BLOCK))
+
+
+def _earlier_blocks() -> WindowSpec:
+    return Window.partitionBy("_key").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _numbered(blocks: DataFrame) -> DataFrame:
+    """Add each row's 1-based `_position` in its series."""
+    sizes = {"rows": F.count("*"), "first_row": F.min("_row")}
+    shift = F.zeroifnull(F.sum("rows").over(_earlier_blocks())) - F.col("first_row") + 1
+    return _with_carried(blocks, sizes, {"_shift": shift}).withColumn("_position", F.expr("_row + _shift"))

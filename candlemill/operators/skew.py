@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 HOT_ROWS_SETTING = "spark.candlemill.minHotKeyRows"
 DEFAULT_HOT_ROWS = 50_000
 
-_MIN_TASK_ROWS = 10_000
+# Rows are spread thinly to occupy every core, but beyond that only if tasks would grow large.
+_SMALL_TASK_ROWS, _LARGE_TASK_ROWS = 10_000, 250_000
+
 _MAX_SHARES, _BUCKETS_PER_SHARE = 16_384, 16
 
 
@@ -42,8 +44,9 @@ def measure_skew(rows: DataFrame, keys: Sequence[str]) -> Skew:
     Keys are counted in a fixed number of hash buckets, which bounds both the shuffle and what is
     collected. The few small keys that share a hot key's bucket count as hot too.
     """
-    partitions = _shuffle_partitions(rows.sparkSession)
-    min_hot_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    spark = rows.sparkSession
+    partitions = _shuffle_partitions(spark)
+    min_hot_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
     shares = min(2 * partitions, _MAX_SHARES)
 
     bucket = f"pmod(xxhash64({', '.join(keys)}), {shares * _BUCKETS_PER_SHARE})"
@@ -51,8 +54,10 @@ def measure_skew(rows: DataFrame, keys: Sequence[str]) -> Skew:
     total = sum(sizes.values())
     hot_rows = max(total // shares, min_hot_rows)
     hot = ", ".join(str(number) for number, size in sorted(sizes.items()) if size > hot_rows)
+    cores = min(total // min(_SMALL_TASK_ROWS, min_hot_rows) + 2, spark.sparkContext.defaultParallelism)
+    waves = total // (cores * _LARGE_TASK_ROWS) + 1
     return Skew(
-        tasks=min(total // min(_MIN_TASK_ROWS, min_hot_rows) + 1, partitions),
+        tasks=min(cores * waves, partitions),
         hot_rows=hot_rows,
         is_hot=F.expr(f"{bucket} IN ({hot})") if hot else None,
     )
