@@ -7,15 +7,14 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from candlemill import defaults
 from candlemill.catalog import all_queries
-from candlemill.functions.times import moment
 from candlemill.history import snapshots
 from candlemill.history.retention import PRICE_ARCHIVE, archive_versions
 from candlemill.models.analytics import MODELS
 from candlemill.models.staging import RAW_PRICES, adopt_raw_prices
-from candlemill.plans.daily_load import newest_run, run_daily_load
+from candlemill.plans.daily_load import Source, newest_run, run_daily_load
 from candlemill.plans.daily_transform import require_rows, reset_histories, run_daily_transform, run_load_and_transform
 from candlemill.plans.manifest import run_manifest
 from candlemill.plans.run_log import RunLog
@@ -23,7 +22,8 @@ from candlemill.quality.checks import FailedChecksError, enforce
 from candlemill.quality.price_tests import audit_prices, recorded_results
 from candlemill.session import build_session
 from candlemill.sources import landing
-from candlemill.sources.live import CsvEndpoint, fetch_replies
+from candlemill.sources.live import named_source
+from candlemill.sources.requests import single_request
 from candlemill.sources.tables import read_table
 from candlemill.streaming.jobs import JOBS
 from candlemill.streaming.progress import ProgressLog
@@ -39,7 +39,10 @@ _OPTIONS = {
     "run-ts": {"type": datetime.fromisoformat, "help": "time of the run in UTC; default: the newest request, or now"},
     "models": {"nargs": "+", "choices": list(MODELS), "default": list(MODELS), "help": "analytics tables to build"},
     "retry-wait": {"type": float, "default": 300.0, "help": "seconds before a failed stage is tried again"},
-    "source-url": {"help": "fetch from this CSV address with {symbol}, {period} and {interval}, not stored replies"},
+    "symbols": {"help": "comma-separated symbols to load; default: the stored requests of --data"},
+    "period": {"default": defaults.LOOKBACK_PERIOD, "help": "look-back for --symbols; default: %(default)s"},
+    "interval": {"default": "1d", "help": "bar interval for --symbols; default: %(default)s"},
+    "source": {"type": named_source, "help": "a CSV address or module:function; default: the stored replies of --data"},
     "folder": {"help": "folder of delivered text files"},
     "drop-existing": {"action": "store_true", "help": "confirm that the stored histories are to be dropped"},
     "every": {"help": "keep running with a batch at this interval, such as '1 minute'; default: catch up and stop"},
@@ -76,15 +79,21 @@ def _conclude(warehouse: Warehouse, run_ts: datetime) -> None:
     enforce(recorded_results(warehouse, run_ts))
 
 
+def _load_inputs(spark: SparkSession, options: Options) -> tuple[DataFrame, Source, datetime]:
+    """What to ask for, whom to ask, and the time of the run."""
+    if not options.data and not (options.symbols and options.source):
+        raise SystemExit("give --data, or both --symbols and --source")
+    source = options.source or read_table(spark, options.data, "vendor_replies")
+    if options.symbols:
+        run_ts = _run_time(options)
+        return single_request(spark, run_ts, options.symbols, options.period, options.interval), source, run_ts
+    requests = read_table(spark, options.data, "load_requests")
+    return requests, source, options.run_ts or newest_run(requests)
+
+
 def load(spark: SparkSession, options: Options) -> None:
     """Replace the raw table with the bars delivered for one run."""
-    requests = read_table(spark, options.data, "load_requests")
-    run_ts = options.run_ts or newest_run(requests)
-    if options.source_url:
-        replies = fetch_replies(requests.where(F.col("run_ts") == moment(run_ts)), CsvEndpoint(options.source_url))
-    else:
-        replies = read_table(spark, options.data, "vendor_replies")
-    run_daily_load(Warehouse(spark, options.warehouse), requests, replies, run_ts)
+    run_daily_load(Warehouse(spark, options.warehouse), *_load_inputs(spark, options))
 
 
 def transform(spark: SparkSession, options: Options) -> None:
@@ -98,11 +107,10 @@ def transform(spark: SparkSession, options: Options) -> None:
 
 
 def daily(spark: SparkSession, options: Options) -> None:
-    """Load and transform, resuming at the first unfinished stage."""
-    warehouse, requests = Warehouse(spark, options.warehouse), read_table(spark, options.data, "load_requests")
-    run_ts = options.run_ts or newest_run(requests)
-    replies = read_table(spark, options.data, "vendor_replies")
-    run_load_and_transform(warehouse, requests, replies, run_ts, options.retry_wait)
+    """Load and transform. Started again for the same run, it resumes at the first unfinished stage."""
+    warehouse = Warehouse(spark, options.warehouse)
+    requests, source, run_ts = _load_inputs(spark, options)
+    run_load_and_transform(warehouse, requests, source, run_ts, options.retry_wait)
     _conclude(warehouse, run_ts)
 
 
@@ -193,9 +201,10 @@ def _parser() -> argparse.ArgumentParser:
         _add_options(command, required, optional)
         return command
 
-    add(load, ["data", "warehouse"], ["run-ts", "source-url"])
+    loading = ["data", "symbols", "period", "interval", "source", "run-ts"]
+    add(load, ["warehouse"], loading)
     add(transform, ["warehouse"], ["data", "run-ts", "models", "retry-wait"])
-    add(daily, ["data", "warehouse"], ["run-ts", "retry-wait"])
+    add(daily, ["warehouse"], [*loading, "retry-wait"])
     add(check, ["warehouse"], ["data", "run-ts"])
     add(land, ["folder", "warehouse"])
     add(archive, ["warehouse"], ["run-ts"])

@@ -10,6 +10,7 @@ from candlemill.functions.validity import BAR_VALUES
 from candlemill.models.staging import BAR_KEY, RAW_PRICES
 from candlemill.scratch import cached, materialize
 from candlemill.session import concurrently
+from candlemill.sources.live import PriceSource, fetch_replies
 from candlemill.sources.replies import request_outcomes, typed_bars
 from candlemill.sources.requests import split_requests
 from candlemill.warehouse import QUALITY, EmptyBatchError, Warehouse
@@ -17,6 +18,9 @@ from candlemill.warehouse import QUALITY, EmptyBatchError, Warehouse
 REJECTED_ROWS = (QUALITY, "rejected_rows")
 LOAD_SUMMARY = (QUALITY, "load_summary")
 
+# Either a table of stored replies, or a live source to ask.
+Source = DataFrame | PriceSource
+
 
 def newest_run(requests: DataFrame) -> datetime:
     """The time of the latest run that asked for anything."""
@@ -26,10 +30,12 @@ def newest_run(requests: DataFrame) -> datetime:
     return run_ts
 
 
-def _in_reach(replies: DataFrame, requests: DataFrame) -> DataFrame:
-    """The replies within the range of the requests' ids, so that the scan skips the files of other runs."""
+def _replies_to(requests: DataFrame, source: Source) -> DataFrame:
+    if not isinstance(source, DataFrame):
+        return fetch_replies(requests, source)
+    # The range of the requests' ids lets the scan skip the files of other runs.
     first, last = requests.agg(F.min("request_id"), F.max("request_id")).first()
-    return replies.where(F.col("request_id").between(F.lit(first), F.lit(last)))
+    return source.where(F.col("request_id").between(F.lit(first), F.lit(last)))
 
 
 def _summary(outcomes: DataFrame, bars: DataFrame) -> DataFrame:
@@ -40,7 +46,7 @@ def _summary(outcomes: DataFrame, bars: DataFrame) -> DataFrame:
     return outcomes.join(counts, ["request_id", "symbol"], "left").fillna(0, ["rows_loaded", "rows_quarantined"])
 
 
-def run_daily_load(warehouse: Warehouse, requests: DataFrame, replies: DataFrame, run_ts: datetime) -> None:
+def run_daily_load(warehouse: Warehouse, requests: DataFrame, source: Source, run_ts: datetime) -> None:
     """Replace the raw table, all or nothing, with the bars delivered for the run at `run_ts`.
 
     A symbol without a usable reply is skipped, and a row that cannot be typed is quarantined while the
@@ -48,7 +54,7 @@ def run_daily_load(warehouse: Warehouse, requests: DataFrame, replies: DataFrame
     the quarantine and the summary are still written, to show why.
     """
     requests = requests.where(F.col("run_ts") == moment(run_ts))
-    replies = _in_reach(replies, requests)
+    replies = _replies_to(requests, source)
     outcomes = materialize(request_outcomes(split_requests(requests), replies))
     with cached(typed_bars(replies.join(outcomes.select("reply_id"), "reply_id", "left_semi"))) as bars:
         loaded = bars.where("reason IS NULL").select(*BAR_KEY, *BAR_VALUES)

@@ -10,7 +10,7 @@ from candlemill.history.snapshots import PRICE_HISTORY, PRICE_TRACKING, SIGNAL_H
 from candlemill.models.analytics import MODELS, build_models, check_model_names
 from candlemill.models.indicators import daily_indicators
 from candlemill.models.staging import RAW_PRICES, define_staging_view, staged_bars
-from candlemill.plans.daily_load import run_daily_load
+from candlemill.plans.daily_load import Source, run_daily_load
 from candlemill.plans.run_log import RunLog
 from candlemill.quality.checks import examine, failures_by_label
 from candlemill.quality.price_tests import NOT_NULL_CHECKS, record_results, recorded_results
@@ -65,11 +65,11 @@ def run_daily_transform(
 
 
 def run_load_and_transform(
-    warehouse: Warehouse, requests: DataFrame, replies: DataFrame, run_ts: datetime, retry_wait: float = 0.0
+    warehouse: Warehouse, requests: DataFrame, source: Source, run_ts: datetime, retry_wait: float = 0.0
 ) -> bool:
     """Run both daily jobs. Started again after a stop, the run resumes at its first unfinished stage."""
     run_log = RunLog(warehouse, run_ts, resume=True, retry_wait=retry_wait)
-    run_log.run("load", lambda: run_daily_load(warehouse, requests, replies, run_ts))
+    run_log.run("load", lambda: run_daily_load(warehouse, requests, source, run_ts))
     return run_daily_transform(warehouse, run_ts, run_log=run_log)
 
 

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 from itertools import batched
+from pkgutil import resolve_name
 from typing import Any
 from urllib.parse import quote
 from urllib.request import urlopen
@@ -57,6 +58,11 @@ class CsvEndpoint:
                 return pd.DataFrame()
 
 
+def named_source(name: str) -> PriceSource:
+    """The source behind the URL of a `CsvEndpoint`, or behind the name of a function as `module:function`."""
+    return CsvEndpoint(name) if "://" in name else resolve_name(name)
+
+
 def _as_reply(frame: pd.DataFrame) -> dict[str, Any]:
     header = (column if isinstance(column, tuple) else (None, column) for column in frame.columns)
     rows = zip(frame.index, frame.to_numpy(dtype=float).tolist(), strict=True)

@@ -1,14 +1,23 @@
 """What the loader is asked to fetch."""
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.text import symbol_list
 from candlemill.functions.validity import is_too_long
+from candlemill.session import small_frame
+from candlemill.sources.tables import SCHEMAS
 
 _SETTINGS = ("run_ts", "time_period", "bar_interval")
 
 
+def single_request(spark: SparkSession, run_ts: datetime, symbols: str, period: str, interval: str) -> DataFrame:
+    """A request table for one run and one comma-separated list of symbols."""
+    return small_frame(spark, [(0, run_ts, symbols, period, interval)], SCHEMAS["load_requests"])
+
+
 def split_requests(requests: DataFrame) -> DataFrame:
     """One row per request and distinct symbol of its comma-separated list."""
     entries = requests.select("request_id", *_SETTINGS, F.posexplode(symbol_list("symbols")).alias("index", "symbol"))

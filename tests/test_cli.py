@@ -7,9 +7,9 @@ from tests.builders import at, bar, reply, series, tuples, write_tables
 
 
 def test_a_daily_run_can_be_queried_with_sql_archived_and_reset(spark, tmp_path, capsys):
-    tables = {"load_requests": [(1, at(2), "A", "5d", "1d")], "vendor_replies": [reply(1, "A", [10.0, 9.0])]}
-    data, warehouse = write_tables(tmp_path / "data", **tables), ["--warehouse", str(tmp_path / "warehouse")]
-    assert main(["daily", "--data", data, *warehouse]) == 0
+    warehouse, source = ["--warehouse", str(tmp_path / "warehouse")], f"{tmp_path.as_uri()}/{{symbol}}-{{period}}.csv"
+    (tmp_path / "A-5d.csv").write_text("Date,Open,High,Low,Close,Volume\n2025-01-06,9,10,9,10,1\n2025-01-07,9,9,9,9,1")
+    assert main(["daily", "--symbols", "A, UNKNOWN,", "--period", "5d", "--source", source, *warehouse]) == 0
 
     statement = """
         SELECT close, rsi_signal FROM analytics.technical_indicators
@@ -27,6 +27,14 @@ def test_a_daily_run_can_be_queried_with_sql_archived_and_reset(spark, tmp_path,
     assert "snapshots: price_history, price_history_archive, signal_history" in capsys.readouterr().out
 
 
+def test_a_load_takes_the_newest_stored_run(spark, warehouse, tmp_path):
+    requests = [(1, at(1), "A", "5d", "1d"), (2, at(2), "A", "5d", "1d")]
+    replies = [reply(1, "A", [1.0]), reply(2, "A", [2.0], request_id=2)]
+    data = write_tables(tmp_path / "data", load_requests=requests, vendor_replies=replies)
+    assert main(["load", "--data", data, "--warehouse", warehouse.root]) == 0
+    assert tuples(warehouse.table("raw", "raw_prices").read(), "close") == [(2.0,)]
+
+
 @pytest.mark.parametrize(("copies", "status"), [(1, 0), (2, 1), (0, 1)])
 def test_the_status_tells_whether_the_data_tests_passed(spark, tmp_path, copies, status):
     data = write_tables(tmp_path / "data", raw_prices=[bar("A", 0, 1.0)] * copies)
