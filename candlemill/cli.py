@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +59,7 @@ _READINGS = {
     date: {"type": date.fromisoformat},
     datetime: {"type": datetime.fromisoformat},
     datetime | None: {"type": datetime.fromisoformat},
+    Collection[str]: {"nargs": "+"},
     Sequence[datetime]: {"type": datetime.fromisoformat, "nargs": "+"},
 }
 

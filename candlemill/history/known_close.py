@@ -2,22 +2,27 @@
 
 A version is usable from the later of its `valid_from` and the midnight after its date, until its
 `valid_to`. At any moment hundreds of a symbol's versions are usable, and the newest date wins. Joining
-every trade to all of them would multiply the largest table, so the versions are first reduced to a few
+every trade to all of them would multiply the largest table, so the versions are first reduced to
 candidates per symbol and day: one winner among those usable all day, and those that start or end
-within the day and beat it. Versions start and end with runs, so a day's runs bound their number.
+within the day and beat it. Daily runs leave one or two. On a day crowded with more, the winner is
+looked up for each moment traded instead.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.numbers import percent_change
-from candlemill.functions.times import day_of, midnight
+from candlemill.functions.times import day_of, midnight, to_micros
 from candlemill.functions.validity import is_sound_trade
 from candlemill.history.revisions import usable_closes
 from candlemill.operators.spans import greatest_covering
 from candlemill.scratch import materialize
 
+# Up to this many candidates, trying each of them is cheaper than a look-up.
+MAX_TRIED_CANDIDATES = 32
+
 _SYMBOL_DAY = ["symbol", "day"]
+_TRADE = ("trade_id", "symbol", "ts", "price")
 
 
 def _day_number(ts: Column | str) -> Column:
@@ -36,40 +41,58 @@ def _candidates_by_day(versions: DataFrame, traded_days: DataFrame) -> DataFrame
     starts_within_day = F.col("start") > midnight(day_of("start"))
 
     whole_days = usable.withColumns({"first": start_day + starts_within_day.cast("int"), "last": end_day - 1})
-    all_day = greatest_covering(traded_days, whole_days, ["symbol"], point="day", value="version")
+    all_day = materialize(greatest_covering(traded_days, whole_days, ["symbol"], point="day", value="version"))
 
+    to_beat = traded_days.join(all_day.withColumnRenamed("version", "to_beat"), _SYMBOL_DAY, "left")
     part_of_day = (
         usable.withColumn("day", F.explode(F.array(F.when(starts_within_day, start_day), end_day)))
-        .join(traded_days, _SYMBOL_DAY, "left_semi")
+        .join(to_beat, _SYMBOL_DAY)
+        .where("to_beat IS NULL OR version > to_beat")
         .withColumn("start", F.when(start_day >= F.col("day"), F.col("start")))
         .withColumn("end", F.when(end_day <= F.col("day"), F.col("end")))
         .groupBy(*_SYMBOL_DAY, "start", "end")
         .agg(F.max("version").alias("version"))
     )
-    all_day_winner = F.max(F.when(F.expr("start IS NULL AND end IS NULL"), F.col("version")))
-    return (
-        part_of_day.unionByName(all_day, allowMissingColumns=True)
-        .withColumn("to_beat", all_day_winner.over(Window.partitionBy(*_SYMBOL_DAY)))
-        .where("to_beat IS NULL OR version >= to_beat")
-        .drop("to_beat")
-    )
+    return part_of_day.unionByName(all_day, allowMissingColumns=True)
+
+
+def _tried(deliveries: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each trade beside every candidate of its day that was usable at its time."""
+    renamed = candidates.withColumnsRenamed({"symbol": "for_symbol", "day": "for_day"})
+    applies = "symbol = for_symbol AND day = for_day AND (start IS NULL OR start <= ts) AND (end IS NULL OR ts < end)"
+    return deliveries.join(renamed, F.expr(applies), "left").select(*_TRADE, "version")
 
 
-def with_known_close(trades: DataFrame, versions: DataFrame) -> DataFrame:
+def _looked_up(deliveries: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each trade beside the winner at its time, at a cost that doesn't depend on the number of candidates."""
+    place = [*_SYMBOL_DAY, "moment"]
+    timed = deliveries.withColumn("moment", to_micros("ts"))
+    spans = candidates.withColumns({"first": to_micros("start"), "last": to_micros("end") - 1})
+    winners = greatest_covering(materialize(timed.select(*place).distinct()), spans, _SYMBOL_DAY, "moment", "version")
+    return timed.join(materialize(winners), place, "left").select(*_TRADE, "version")
+
+
+def with_known_close(trades: DataFrame, versions: DataFrame, max_tried: int = MAX_TRIED_CANDIDATES) -> DataFrame:
     """One row per sound trade with the newest earlier close in force at its time; null if there was none."""
-    trade = ("trade_id", "symbol", "ts", "price")
-    deliveries = trades.where(is_sound_trade()).select(*trade, _day_number("ts").alias("day"))
+    deliveries = trades.where(is_sound_trade()).select(*_TRADE, _day_number("ts").alias("day"))
     traded_days = materialize(deliveries.select(*_SYMBOL_DAY).distinct())
     candidates = materialize(_candidates_by_day(versions, traded_days))
-    candidates = candidates.withColumnsRenamed({"symbol": "for_symbol", "day": "for_day"})
-    applies = "symbol = for_symbol AND day = for_day AND (start IS NULL OR start <= ts) AND (end IS NULL OR ts < end)"
+
+    crowded_days = candidates.groupBy(*_SYMBOL_DAY).count().where(F.col("count") > max_tried)
+    if crowded_days.isEmpty():
+        matches = _tried(deliveries, candidates)
+    else:
+        crowded_days = materialize(crowded_days)
+        quiet = (rows.join(crowded_days, _SYMBOL_DAY, "left_anti") for rows in (deliveries, candidates))
+        crowded = (rows.join(crowded_days, _SYMBOL_DAY, "left_semi") for rows in (deliveries, candidates))
+        matches = _tried(*quiet).union(_looked_up(*crowded))
+
     # The shuffle that picks a trade's winner also folds its repeated deliveries into one row.
     return (
-        deliveries.join(candidates, F.expr(applies), "left")
-        .groupBy(*trade)
+        matches.groupBy(*_TRADE)
         .agg(F.max("version").alias("version"))
         .select(
-            *trade,
+            *_TRADE,
             F.col("version.date").alias("known_date"),
             F.col("version.close").alias("known_close"),
             F.col("version.scd_id").alias("scd_id"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def greatest_covering(points: DataFrame, spans: DataFrame, keys: Sequence[str], point: str, value: str) -> DataFrame:
     """For each key and integer `point`, the greatest `value` among the key's spans that cover the point.
 
-    A span runs from `first` through `last`, or without end if that is null. Points that no span covers
+    A span runs from `first` through `last`; a null leaves that side open. Points that no span covers
     have no row. `points` is read twice, so materialize it if it is costly.
 
     Each span is tiled with aligned blocks whose sizes are powers of two, and the spans of a block shrink
@@ -23,11 +23,11 @@ def greatest_covering(points: DataFrame, spans: DataFrame, keys: Sequence[str],
 
     # Positions count from the lowest point, and `stop` is the first one after the span. At each level,
     # `left` until `right` are the blocks wholly inside it; an outer one is needed if its sibling is not.
+    begin = F.greatest(F.col("first") - lowest, F.lit(0))
     stop = F.when(F.col("last") < highest, F.col("last") - lowest + 1).otherwise(1 << top_level)
     outer_blocks = F.expr("array(IF(left % 2 = 1, left, NULL), IF(right % 2 = 1, right - 1, NULL))")
     blocks = (
-        spans.where(F.col("first") <= highest)
-        .select(*keys, value, F.greatest(F.col("first") - lowest, F.lit(0)).alias("begin"), stop.alias("stop"))
+        spans.select(*keys, value, begin.alias("begin"), stop.alias("stop"))
         .where("begin < stop")
         .withColumn("level", levels)
         .withColumns({"left": F.expr("-shiftright(-begin, level)"), "right": F.expr("shiftright(stop, level)")})

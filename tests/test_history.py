@@ -5,8 +5,10 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from candlemill.crosscheck import statement
 from candlemill.functions.times import moment
 from candlemill.history import reads, snapshots
+from candlemill.history.known_close import with_known_close
 from candlemill.history.monitoring import integrity_violations
 from candlemill.history.repair import repaired_history
 from candlemill.history.retention import PRICE_ARCHIVE, archive_versions
@@ -15,7 +17,7 @@ from candlemill.sources.tables import read_table
 from candlemill.warehouse import SNAPSHOTS, Warehouse
 from candlemill.warehouse.progress import last_applied, run_times
 from tests.builders import NAN, at, bar, frame, tuples, version
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, duck
 from tests.faults import stopped_at
 
 RUNS = {
@@ -135,6 +137,13 @@ def test_a_repair_mends_a_damaged_history_and_leaves_a_sound_one(spark, awkward_
     assert_same_rows(repaired_history(history.read()), history.read())
 
 
+def test_known_closes_are_the_same_on_days_crowded_with_versions(spark, awkward_data):
+    trades, versions = (read_table(spark, awkward_data, name) for name in ("trades", "price_versions"))
+    expected = duck(awkward_data, statement("trades_with_known_close"))
+    for max_tried in (0, 1):
+        assert_same_rows(with_known_close(trades, versions, max_tried), expected)
+
+
 def test_days_valid_counts_midnights(spark):
     versions = frame(spark, "price_versions", [version("v", bar("A", 0, 1.0), at(1, 23, 59), at(2, 0, 1))])
     assert reads.expired_versions(versions).first().days_valid == 1
