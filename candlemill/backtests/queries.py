@@ -1,8 +1,12 @@
 """Ready-made studies of the signals."""
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.backtests import episodes, strategies
+from candlemill import defaults
+from candlemill.backtests import episodes, hindsight, strategies
 from candlemill.models.staging import read_sound_bars
 from candlemill.sources.tables import read_table
 
@@ -22,6 +26,13 @@ def signal_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return episodes.signal_restatements(read_table(spark, data_dir, "price_loads"))
 
 
+def signals_as_of(
+    spark: SparkSession, data_dir: str, *, moments: Sequence[datetime] = defaults.AUDIT_MOMENTS
+) -> DataFrame:
+    """Each symbol's latest indicators and signals as they were known at past moments, free of later corrections."""
+    return hindsight.signals_as_of(read_table(spark, data_dir, "price_versions"), moments)
+
+
 def signal_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The returns 1, 5 and 20 bars after each combination of RSI and trend signal."""
     return strategies.forward_returns(read_sound_bars(spark, data_dir))

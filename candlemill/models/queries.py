@@ -8,6 +8,7 @@ from candlemill import defaults
 from candlemill.models import levels, smoothing
 from candlemill.models.analytics import build_models, join_models
 from candlemill.models.incremental import maintain_indicators, upsert_loads
+from candlemill.models.oscillators import oscillators
 from candlemill.models.returns import market_betas
 from candlemill.models.staging import adopt_raw_prices, define_staging_view, read_sound_bars
 from candlemill.sources.tables import read_table
@@ -72,6 +73,11 @@ def support_resistance(spark: SparkSession, data_dir: str) -> DataFrame:
     return levels.support_and_resistance(read_sound_bars(spark, data_dir))
 
 
+def range_and_volume_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The average true range, the stochastic oscillator and the on-balance volume of every symbol and day."""
+    return oscillators(read_sound_bars(spark, data_dir))
+
+
 def exponential_macd(spark: SparkSession, data_dir: str) -> DataFrame:
     """The MACD from true exponential averages, with signal line and histogram."""
     return smoothing.exponential_macd(read_sound_bars(spark, data_dir))

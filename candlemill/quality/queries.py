@@ -9,6 +9,7 @@ from candlemill.models.staging import read_sound_bars
 from candlemill.quality import coverage, feed, quarantine
 from candlemill.quality.outliers import return_outliers
 from candlemill.quality.price_tests import audit_prices
+from candlemill.quality.standstills import MIN_STANDSTILL_BARS, standstills
 from candlemill.sources.tables import read_table
 from candlemill.warehouse import Warehouse
 
@@ -43,6 +44,11 @@ def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.missing_days(read_table(spark, data_dir, "raw_prices"), read_table(spark, data_dir, "trading_days"))
 
 
+def price_standstills(spark: SparkSession, data_dir: str, *, min_bars: int = MIN_STANDSTILL_BARS) -> DataFrame:
+    """Halts and frozen feeds: the stretches in which a symbol's price did not move at all."""
+    return standstills(read_sound_bars(spark, data_dir), min_bars)
+
+
 def clip_return_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bad prices that pass staging, found by repeatedly removing each symbol's extreme returns."""
     return return_outliers(read_sound_bars(spark, data_dir))

@@ -12,6 +12,7 @@ from candlemill.quality import quarantine
 from candlemill.quality.checks import FailedChecksError, Subject, enforce, examine
 from candlemill.quality.outliers import return_outliers
 from candlemill.quality.price_tests import TEST_FAILURES, TEST_RESULTS, audit_prices
+from candlemill.quality.standstills import standstills
 from candlemill.session import small_frame
 from candlemill.sources.tables import read_table
 from tests.builders import NAN, at, bar, day, frame, series, tuples
@@ -65,6 +66,15 @@ def test_every_row_is_either_quarantined_or_accepted(spark, warehouse, awkward_d
     assert_same_rows(suspect.select(*raw.columns).union(accepted), raw)
 
 
+def test_a_standstill_ends_with_any_move_and_is_a_halt_only_without_volume(spark):
+    halt = [bar("A", number, 7.0, volume=0.0) for number in (5, 6, 9)]
+    rows = [*series("A", [4, 4, 5, 5, 5]), *halt, bar("A", 10, 7.0, high=8.0), bar("A", 11, 7.0)]
+    assert tuples(standstills(frame(spark, "raw_prices", rows)), "start_date", "end_date", "price", "kind") == [
+        (day(2), day(4), 5.0, "frozen"),
+        (day(5), day(9), 7.0, "halt"),
+    ]
+
+
 def clip_one_by_one(closes):
     returns = {day(number): math.log(new / old) for number, (old, new) in enumerate(pairwise(closes), 1)}
     for round_no in count(1):
