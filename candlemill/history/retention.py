@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.times import moment, months_before
@@ -15,6 +16,13 @@ PRICE_ARCHIVE = (SNAPSHOTS, "price_history_archive")
 RETENTION_MONTHS = 12
 
 
+def _not_yet_in(archived: DataFrame, expired: DataFrame) -> DataFrame:
+    """Compare only with the part of the archive that was closed as late as `expired`."""
+    earliest = expired.agg(F.min("valid_to")).first()[0] or datetime.max
+    known = archived.where(F.col("valid_to") >= moment(earliest)).select("scd_id")
+    return expired.join(known, "scd_id", "left_anti").select(*expired.columns)
+
+
 def archive_versions(history: Table, archive: Table, run_ts: datetime, months: int = RETENTION_MONTHS) -> None:
     """Move the versions that were closed more than `months` before `run_ts`. Newer parts stay unread.
 
@@ -27,7 +35,5 @@ def archive_versions(history: Table, archive: Table, run_ts: datetime, months: i
     versions = history.read(parts)
 
     expired = versions.where(is_expired)
-    if archive.exists():
-        expired = expired.join(archive.read().select("scd_id"), "scd_id", "left_anti").select(*versions.columns)
-    archive.append(expired)
+    archive.append(_not_yet_in(archive.read(), expired) if archive.exists() else expired)
     history.update(versions.where(is_open() | ~is_expired), part=history_part(closed_since=cutoff), replacing=parts)

@@ -10,7 +10,8 @@ from candlemill.models.staging import BAR_KEY
 from candlemill.operators.dedupe import greatest_per_key
 from candlemill.session import concurrently
 from candlemill.sources.landing import bad_lines, good_lines, parse_lines
-from candlemill.streaming.sinks import Batch, batch_writer, parts_in
+from candlemill.streaming.parts import reach_by_value
+from candlemill.streaming.sinks import Batch, batch_writer
 from candlemill.warehouse import QUALITY, RAW, Warehouse
 
 LIVE_PRICES = (RAW, "live_prices")
@@ -31,7 +32,7 @@ def landing_upsert(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         bars, month = good_lines(batch.rows), month_of("date")
         concurrently(
             warehouse.spark,
-            lambda: batch.merge(warehouse.table(*LIVE_PRICES), bars, _latest_lines, month, parts_in(bars, month)),
+            lambda: batch.merge(warehouse.table(*LIVE_PRICES), bars, _latest_lines, reach_by_value(bars, month)),
             lambda: batch.append(warehouse.table(*LIVE_REJECTED_LINES), bad_lines(batch.rows), day_of("arrived_at")),
         )
 

@@ -13,7 +13,8 @@ from candlemill.intraday.indicators import within_sessions
 from candlemill.models.staging import BAR_RANKING
 from candlemill.operators.dedupe import greatest_per_key
 from candlemill.operators.series import Series
-from candlemill.streaming.sinks import Batch, batch_writer, parts_in, time_part
+from candlemill.streaming.parts import reach_by_time, reach_by_value
+from candlemill.streaming.sinks import Batch, batch_writer
 from candlemill.streaming.trades import is_on_time
 from candlemill.warehouse import QUALITY, SNAPSHOTS, Warehouse
 
@@ -46,12 +47,11 @@ def _versions(sendings: DataFrame) -> DataFrame:
     return series.apply(changes, _with_valid_to, lookahead=1)
 
 
-def bar_history(minute_bars: DataFrame, warehouse: Warehouse, part_interval: str = "1h") -> DataStreamWriter:
+def bar_history(minute_bars: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep a type-2 history of the source's corrections. The table is the only state, so none is too late."""
-    part = time_part("ts", part_interval)
 
     def write(batch: Batch) -> None:
-        batch.merge(warehouse.table(*MINUTE_BAR_HISTORY), batch.rows, _versions, part, parts_in(batch.rows, part))
+        batch.merge(warehouse.table(*MINUTE_BAR_HISTORY), batch.rows, _versions, reach_by_time(batch.rows, "ts"))
 
     sound = minute_bars.where(is_sound_bar("ts"))
     sendings = sound.select("symbol", "ts", *BAR_VALUES, F.col("received_at").alias("valid_from"))
@@ -96,7 +96,7 @@ def feed_gaps(minute_bars: DataFrame, warehouse: Warehouse, calendar: DataFrame)
             .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
             .drop("slot")
         )
-        batch.merge(table, stretches, _joined_stretches, F.col("date"), parts_in(batch.rows, F.col("date")))
+        batch.merge(table, stretches, _joined_stretches, reach_by_value(batch.rows, F.col("date")))
 
     heard = within_sessions(minute_bars.where(is_sound_bar("ts") & is_on_time()), calendar)
     return batch_writer(heard.select("symbol", "date", "ts"), warehouse, "feed_gaps", write)

@@ -12,13 +12,10 @@ from candlemill.streaming.jobs import JOBS
 from candlemill.streaming.quotes import quote_columns
 from candlemill.warehouse import Warehouse
 
-# A replayed batch spans days, so its tables are divided by day rather than by hour.
-_BY_DAY = "1d"
-
 
 def _replayed_trades(job: str, warehouse: Warehouse, data_dir: str) -> DataFrame:
     copies = measure_skew(read_table(warehouse.spark, data_dir, "trades"), ["trade_id"])
-    return JOBS[job].replay(warehouse, data_dir, part_interval=_BY_DAY, may_flood=not copies.is_even)
+    return JOBS[job].replay(warehouse, data_dir, may_flood=not copies.is_even)
 
 
 def stream_trade_bars(spark: SparkSession, data_dir: str, *, location: str | None = None) -> DataFrame:
@@ -45,7 +42,7 @@ def stream_landing_upsert(spark: SparkSession, data_dir: str, *, location: str |
 
 def stream_bar_history(spark: SparkSession, data_dir: str, *, location: str | None = None) -> DataFrame:
     """A type-2 history of one-minute bars as the source resends and corrects them."""
-    return JOBS["bar_history"].replay(Warehouse(spark, location), data_dir, part_interval=_BY_DAY)
+    return JOBS["bar_history"].replay(Warehouse(spark, location), data_dir)
 
 
 def stream_rsi_alerts(spark: SparkSession, data_dir: str, *, location: str | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Feeding a recorded table to a streaming job in the order it arrived, for backfills and rehearsals."""
+"""Feeding a recorded table to a streaming job in the order it arrived, as if it were live."""
 
 import math
 import uuid

@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from candlemill.functions.times import slot_number
-from candlemill.operators.candles import INTERVAL_SECONDS
 from candlemill.scratch import cached, short_lived_scratch
+from candlemill.streaming.parts import Reach
 from candlemill.warehouse import Table, Warehouse
 from candlemill.warehouse.table import Marks
 
@@ -45,33 +44,20 @@ class Batch:
             table.append(rows, part=part, marks=self.marks)
             table.compact(MAX_FOLDERS_PER_PART)
 
-    def merge(
-        self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], part: Column, touched: set[str]
-    ) -> None:
-        """Replace the `touched` parts of a table with `combine` of their stored rows and the new `rows`.
+    def merge(self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], reach: Reach) -> None:
+        """Replace the parts of a table within `reach` with `combine` of their stored rows and the new `rows`.
 
         The work of a batch thus depends on the time it spans, and not on how long the stream has run.
         """
-        if not self.is_new_to(table) or (table.exists() and not touched):
+        if not self.is_new_to(table) or (table.exists() and not reach.touched):
             return
-        if table.parts() & touched:
-            rows = table.read(touched).select(*rows.columns).union(rows)
+        if table.parts() & reach.touched:
+            rows = table.read(reach.touched).select(*rows.columns).union(rows)
         merged = combine(rows)
-        if len(touched) > _MAX_PARTS_PER_TASK:
+        if reach.width > _MAX_PARTS_PER_TASK:
             # A backlog spans many parts, and each task would write a small file into every one of them.
-            merged = merged.repartitionByRange(part, F.xxhash64(*merged.columns))
-        table.update(merged, part=part, replacing=touched, marks=self.marks)
-
-
-def time_part(ts: str, interval: str) -> Column:
-    """The part for a table divided by `interval`, such as `1h`: the number of the slot that holds `ts`."""
-    return slot_number(ts, INTERVAL_SECONDS[interval])
-
-
-def parts_in(rows: DataFrame, *parts: Column) -> set[str]:
-    """The distinct values of the `parts` expressions. They are spans of time, so there are few."""
-    names = rows.select(F.explode(F.array(*parts)).alias("part")).distinct().selectExpr("CAST(part AS string)")
-    return {row.part for row in names.collect()}
+            merged = merged.repartitionByRange(reach.part, F.xxhash64(*merged.columns))
+        table.update(merged, part=reach.part, replacing=reach.touched, marks=self.marks)
 
 
 def batch_writer(

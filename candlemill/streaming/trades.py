@@ -16,7 +16,8 @@ from candlemill.functions.validity import is_sound_trade
 from candlemill.operators import candles
 from candlemill.operators.dedupe import thin_out_copies
 from candlemill.session import concurrently
-from candlemill.streaming.sinks import Batch, batch_writer, parts_in, time_part
+from candlemill.streaming.parts import reach_by_time
+from candlemill.streaming.sinks import Batch, batch_writer
 from candlemill.warehouse import ANALYTICS, QUALITY, RAW, Warehouse
 
 LIVE_BARS = (RAW, "live_trade_bars")
@@ -55,20 +56,17 @@ def _combined_bars(partial_bars: DataFrame) -> DataFrame:
     return bars.select("symbol", "bar_start", *candles.bar_values(), "trade_count", "qty", "turnover", "first", "last")
 
 
-def trade_bars(
-    trades: DataFrame, warehouse: Warehouse, part_interval: str = "1h", may_flood: bool = True
-) -> DataStreamWriter:
+def trade_bars(trades: DataFrame, warehouse: Warehouse, may_flood: bool = True) -> DataStreamWriter:
     """Keep one-minute bars current, open minutes included, and set late trades aside."""
     as_bar = ("symbol", slot_start("ts", candles.MINUTE).alias("bar_start"), *candles.single_trade_totals())
-    part = time_part("bar_start", part_interval)
+    bars, late_trades = warehouse.table(*LIVE_BARS), warehouse.table(*LATE_TRADES)
 
     def write(batch: Batch) -> None:
         on_time, late = batch.rows.where(is_on_time()), batch.rows.where(~is_on_time())
-        bars, touched = on_time.select(*as_bar), parts_in(on_time, time_part("ts", part_interval))
         concurrently(
             warehouse.spark,
-            lambda: batch.merge(warehouse.table(*LIVE_BARS), bars, _combined_bars, part, touched),
-            lambda: batch.append(warehouse.table(*LATE_TRADES), late, day_of("received_at")),
+            lambda: batch.merge(bars, on_time.select(*as_bar), _combined_bars, reach_by_time(on_time, "bar_start")),
+            lambda: batch.append(late_trades, late, day_of("received_at")),
         )
 
     return batch_writer(first_deliveries(trades, may_flood), warehouse, "trade_bars", write)
@@ -80,9 +78,7 @@ def _combined_spans(partial_spans: DataFrame) -> DataFrame:
     return spans.selectExpr("*", f"span_start + {duration_sql(VWAP_SPAN)} AS span_end", "turnover / total_qty AS vwap")
 
 
-def sliding_vwap(
-    trades: DataFrame, warehouse: Warehouse, part_interval: str = "1h", may_flood: bool = True
-) -> DataStreamWriter:
+def sliding_vwap(trades: DataFrame, warehouse: Warehouse, may_flood: bool = True) -> DataStreamWriter:
     """Keep the volume-weighted price of overlapping spans current.
 
     Trades are summed once per step, and only those sums are copied to the spans that contain the step.
@@ -90,10 +86,8 @@ def sliding_vwap(
     span_starts = [f"step - {duration_sql(back * VWAP_STEP)}" for back in range(VWAP_SPAN // VWAP_STEP)]
 
     def write(batch: Batch) -> None:
-        stepped = batch.rows.withColumn("step", slot_start("ts", VWAP_STEP.seconds))
-        touched = parts_in(stepped.select("step").distinct(), *(time_part(ts, part_interval) for ts in span_starts))
         spans = (
-            stepped.groupBy("symbol", "step")
+            batch.rows.groupBy("symbol", slot_start("ts", VWAP_STEP.seconds).alias("step"))
             .agg(
                 F.count("*").alias("trade_count"),
                 F.sum("qty").alias("total_qty"),
@@ -102,7 +96,7 @@ def sliding_vwap(
             .withColumn("span_start", F.explode(F.array(*map(F.expr, span_starts))))
             .drop("step")
         )
-        part = time_part("span_start", part_interval)
-        batch.merge(warehouse.table(*SLIDING_VWAP), spans, _combined_spans, part, touched)
+        reach = reach_by_time(batch.rows, "span_start", earlier_by=VWAP_SPAN)
+        batch.merge(warehouse.table(*SLIDING_VWAP), spans, _combined_spans, reach)
 
     return batch_writer(first_deliveries(trades.where(is_on_time()), may_flood), warehouse, "sliding_vwap", write)

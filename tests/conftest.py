@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from candlemill.operators.skew import HOT_ROWS_SETTING
 from candlemill.session import build_session
+from candlemill.streaming.parts import PART_ROWS_SETTING
 from candlemill.warehouse import Warehouse
 from tests.awkward import write_awkward_tables
 from tests.builders import write_tables
@@ -40,6 +41,7 @@ def large_spark(spark):
     """A session in which small data takes the routes of large data, and whose time zone is not UTC."""
     session = spark.newSession()
     session.conf.set(HOT_ROWS_SETTING, "8")
+    session.conf.set(PART_ROWS_SETTING, "8")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
     session.conf.set("spark.sql.session.timeZone", "America/St_Johns")

@@ -4,9 +4,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from candlemill.crosscheck import statement
+from candlemill.session import temporary_settings
 from candlemill.sources.tables import table_path
 from candlemill.streaming import alerts, landing, trades
 from candlemill.streaming.jobs import JOBS
+from candlemill.streaming.parts import PART_ROWS_SETTING
 from tests.builders import arrow_table, at, bar, day, tuples
 from tests.compare import assert_same_rows, duck
 from tests.faults import stopped_at
@@ -62,12 +64,23 @@ def test_a_bar_takes_a_delayed_trade_but_no_copy_and_no_late_one(warehouse, deli
     assert tuples(warehouse.table(*trades.LATE_TRADES).read(), "trade_id") == [(3,)]
 
 
-def test_a_backlog_of_many_hours_is_not_scattered_into_tiny_files(warehouse, deliver):
-    hours = 20
-    deliver("trade_bars", [trade(minute, minute, 5.0) for minute in range(60 * hours)])
+def test_a_backlog_of_many_days_is_not_scattered_into_tiny_files(warehouse, deliver):
+    days = 20
+    deliver("trade_bars", [trade(hour, 60 * hour, 5.0) for hour in range(24 * days)])
     bars = warehouse.table(*trades.LIVE_BARS).read()
-    assert bars.count() == 60 * hours
-    assert len(bars.inputFiles()) < 2 * hours
+    assert bars.count() == 24 * days
+    assert len(bars.inputFiles()) < 2 * days
+
+
+def test_a_span_stays_one_row_when_the_length_of_the_parts_changes(spark, warehouse, deliver):
+    deliver("sliding_vwap", [trade(1, 0, 1.0)])
+    table = warehouse.table(*trades.SLIDING_VWAP)
+    with temporary_settings(spark, {PART_ROWS_SETTING: "1"}):
+        deliver("sliding_vwap", [trade(1, 0, 1.0), trade(2, 1, 2.0)])
+    assert len(table.parts()) == 2
+    deliver("sliding_vwap", [trade(3, 2, 6.0)])
+    assert len(table.parts()) == 1
+    assert tuples(table.read(), "span_start", "vwap") == [(at(0, 10, minute), 3.0) for minute in (-10, -5, 0)]
 
 
 def test_ids_leave_the_state_as_the_feed_moves_on(deliver):
