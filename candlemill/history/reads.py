@@ -11,6 +11,7 @@ from candlemill.functions.validity import BAR_VALUES
 from candlemill.models.staging import BAR_KEY
 from candlemill.operators.dedupe import greatest_per_key
 from candlemill.operators.series import Series
+from candlemill.operators.skew import colocate
 from candlemill.operators.versions import is_closed, is_in_force, is_open, status
 
 # The order of a bar's versions. The id settles equal start times, which only a damaged history has.
@@ -34,9 +35,13 @@ def expired_versions(versions: DataFrame) -> DataFrame:
 
 def prices_as_of(versions: DataFrame, moments: Sequence[datetime]) -> DataFrame:
     """The price table as it was known at each moment, from one pass over the history."""
-    known_by_then = versions.where(F.col("symbol").isNotNull() & (F.col("valid_from") <= moment(max(moments))))
+    began_in_time = F.col("valid_from") <= moment(max(moments))
+    lasted = is_open() | (F.col("valid_to") > moment(min(moments)))
+    # Shuffled first, a version travels once and not once per moment.
     in_force = (
-        known_by_then.withColumn("as_of", F.explode(F.array(*map(moment, moments))))
+        colocate(versions.where("symbol IS NOT NULL"), ["symbol"])
+        .where(began_in_time & lasted)
+        .withColumn("as_of", F.explode(F.array(*map(moment, moments))))
         .where(is_in_force(F.col("as_of")))
         .select("as_of", *BAR_KEY, *BAR_VALUES, "scd_id", "valid_from")
     )

@@ -17,6 +17,7 @@ from candlemill.functions.validity import BAR_VALUES, is_sound_bar
 from candlemill.models.indicators import LOOKBACK_BARS, SMA_COLUMNS, with_indicators
 from candlemill.models.staging import BAR_KEY, one_bar_per_key, sound_bars
 from candlemill.operators.rolling import daily_series, so_far
+from candlemill.operators.skew import colocate
 from candlemill.scratch import materialize
 from candlemill.warehouse import Table
 from candlemill.warehouse.progress import applied, in_steps, pending_runs
@@ -44,14 +45,14 @@ def _months_by_run(rows: DataFrame) -> dict[datetime, set[str]]:
 
 def changed_bars(stored: DataFrame, loads: DataFrame, values: Sequence[str]) -> DataFrame:
     """Each load's sound bars that are new, or whose `values` differ from what was known before that load."""
-    sightings = one_bar_per_key(loads.where(is_sound_bar()), [*BAR_KEY, "run_ts"]).select(*BAR_KEY, *values, "run_ts")
+    sightings = loads.where(is_sound_bar()).unionByName(stored.select(*BAR_KEY, *values), allowMissingColumns=True)
     state = F.struct(*values)
     known = F.lag(state).over(Window.partitionBy(*BAR_KEY).orderBy(F.asc_nulls_first("run_ts")))
     return (
-        sightings.unionByName(stored.select(*BAR_KEY, *values), allowMissingColumns=True)
+        one_bar_per_key(colocate(sightings, ["symbol"]), [*BAR_KEY, "run_ts"])
         .withColumn("is_known", state.eqNullSafe(known))
         .where("run_ts IS NOT NULL AND NOT is_known")
-        .drop("is_known")
+        .select(*BAR_KEY, *values, "run_ts")
     )
 
 

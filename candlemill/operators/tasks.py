@@ -1,6 +1,7 @@
 """Running NumPy and pandas code inside Spark tasks, for recursions that SQL cannot state."""
 
 from collections.abc import Callable, Iterator
+from itertools import batched
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -9,14 +10,14 @@ from pyspark.sql.types import StructType
 
 from candlemill.operators.rolling import daily_series
 
+_BATCHES_PER_FRAME = 8
+
 
 def whole_series(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Regroup batches that are sorted by symbol so that no symbol is divided between two of them."""
     unfinished = None
-    for batch in batches:
-        if batch.empty:
-            continue
-        batch = pd.concat([unfinished, batch], ignore_index=True)
+    for group in batched((batch for batch in batches if not batch.empty), _BATCHES_PER_FRAME):
+        batch = pd.concat([unfinished, *group], ignore_index=True)
         in_last_series = (batch["symbol"] == batch["symbol"].iloc[-1]).to_numpy()
         unfinished = batch[in_last_series]
         if not in_last_series.all():
@@ -29,7 +30,7 @@ def map_daily_series(bars: DataFrame, function: Callable[[pd.DataFrame], pd.Data
     """Call `function` on frames of complete series, sorted by symbol and date and numbered in `row_no`.
 
     `bars` must have one row per non-null symbol and date, so that the calendar bounds a series. A frame
-    holds as many symbols as fit into an Arrow batch, which spreads pandas' fixed cost per call over them.
+    holds the symbols of a few Arrow batches, which spreads pandas' fixed cost per call over them.
     """
     columns = StructType.fromDDL(schema).names
 

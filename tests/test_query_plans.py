@@ -48,6 +48,7 @@ def operators(plan, name):
         "chart_series",
         "volume_heatmap",
         "price_revisions",
+        "signals_as_of",
         "signal_restatements",
         "minute_indicators",
         "resample_minute_bars",
