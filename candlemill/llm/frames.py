@@ -1,10 +1,13 @@
 """DataFrame and column helpers that the corpus operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, StructType
 
 from candlemill.scratch import materialize
 from candlemill.sources.tables import table_path
@@ -13,6 +16,7 @@ BROADCAST_BYTES_SETTING = "spark.candlemill.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
 
 _ROW_OVERHEAD_BYTES = 32
+_ROWS_PER_STEP = 256
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -37,6 +41,22 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def map_rows(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> DataFrame:
+    """Stream each partition through a generator of tuples. They travel as Arrow batches and are unpacked bit by bit."""
+    row_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
+
+    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, _ROWS_PER_STEP):
+                yield from zip(*(column.to_pylist() for column in batch.slice(start, _ROWS_PER_STEP)), strict=True)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(function(unpacked(batches)), _ROWS_PER_STEP):
+            yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
+
+    return rows.mapInArrow(run, schema)
+
+
 def _bytes_of(field: StructField) -> Column:
     if isinstance(field.dataType, StringType | BinaryType):
         return F.coalesce(F.octet_length(field.name), F.lit(0)) + 8

@@ -1,14 +1,22 @@
 """Ready-made queries over the corpus tables of a data folder."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlemill.defaults import RUN_TS
 from candlemill.llm import recipes
 from candlemill.llm.boilerplate import remove_boilerplate
+from candlemill.llm.captures import capture_index
 from candlemill.llm.frames import read_corpus_table
+from candlemill.llm.licenses import scan_licenses
 from candlemill.llm.mixing import replicate, source_rates
 from candlemill.llm.near_duplicates import Matching, near_duplicate_groups
+from candlemill.llm.neighbours import build_index, search, usable_vectors
 from candlemill.llm.quality import score_quality
+from candlemill.llm.warc import read_archives, write_archives
+from candlemill.scratch import scratch_folder
 
 
 def near_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.85) -> DataFrame:
@@ -16,6 +24,13 @@ def near_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.85)
     return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), Matching(threshold))
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str, count: int = 20, query_every: int = 20) -> DataFrame:
+    """For every vector whose id is divisible by `query_every`, the others with the largest inner products."""
+    vectors = usable_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+    found = search(build_index(vectors), vectors.where(F.col("id") % query_every == 0), count)
+    return found.withColumnRenamed("id", "vec_id")
+
+
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of all documents, packed into sequences of 2,048 tokens."""
     return recipes.packed_pieces(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
@@ -32,12 +47,28 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names or quotes."""
+    return scan_licenses(read_corpus_table(spark, data_dir, "documents"))
+
+
 def cleaned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that five or more sources share, and how many it lost."""
     cleaned = remove_boilerplate(read_corpus_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "source", "text", F.length("text").cast("long").alias("n_chars"), "removed_lines")
 
 
+def archived_pages(
+    spark: SparkSession, data_dir: str, location: str | None = None, captured_at: datetime = RUN_TS
+) -> DataFrame:
+    """Archive all pages in the new folder `location`, read the archives back and return their capture index."""
+    folder = location or f"{scratch_folder(spark, 'archives')}/warc"
+    write_archives(read_corpus_table(spark, data_dir, "pages"), folder, F.lit(captured_at.isoformat()))
+    index = capture_index(read_archives(spark, folder, with_payloads=False))
+    leading = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return index.select(*leading, *(name for name in index.columns if name not in leading))
+
+
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """A shuffled mixture of the corpus's size in which each source weighs the root of its number of documents."""
     documents = read_corpus_table(spark, data_dir, "documents")
