@@ -13,6 +13,7 @@ from candlemill.llm.words import offsets_of, owners_of
 
 _BATCH_ROWS = 64
 _LEARNING_RATE = 0.1
+_PRIOR_PRECISION = 4
 
 # Keeps the steps of a feature small until it has been seen often, so that rare words cannot memorise their labels.
 _INITIAL_SQUARES = 1e-3
@@ -74,6 +75,7 @@ def fit_machine(
 ) -> FactorisationMachine:
     """Minimise the penalised log loss with AdaGrad on small batches.
 
+    A Gaussian prior adds to `penalty`; it matters for small samples, which interactions would otherwise memorise.
     If the labels are all 0, every probability is 0. If they are all 1, or there are none, it is 1.
     """
     parameters = np.zeros((rank + 1, n_features))
@@ -88,7 +90,7 @@ def fit_machine(
         batch = rows.take(chosen)
         errors = (machine.probabilities(batch) - labels[chosen]) / len(chosen)
         present, gradients = machine.gradients(batch, errors)
-        gradients += penalty * parameters[:, present]
+        gradients += (penalty + _PRIOR_PRECISION / len(labels)) * parameters[:, present]
         squares[:, present] += gradients**2
         parameters[:, present] -= _LEARNING_RATE * gradients / np.sqrt(squares[:, present])
         machine.bias -= errors.sum()
