@@ -109,10 +109,10 @@ def write_archives(
     A null html is empty, a null or empty URL is `about:blank` and a null time is the start of 1970. A page with a
     null id can revisit but never be revisited. Other columns are ignored, and no rows give archives without records.
     """
-    moment = F.coalesce(captured_at.cast("timestamp_ntz"), F.lit("1970-01-01").cast("timestamp_ntz"))
-    captures = pages.select(
-        F.col("page_id").cast("long"), "url", F.date_format(moment, "yyyy-MM-dd'T'HH:mm:ss'Z'"), utf8("html")
-    ).toDF("page_id", "url", "date", "payload")
+    # Unlike `date_format`, a cast does not pass through the session's time zone, in which the time may not exist.
+    moment = F.coalesce(captured_at.cast("timestamp_ntz").cast("string"), F.lit("1970-01-01 00:00:00"))
+    date = F.concat(F.translate(F.substring(moment, 1, len("yyyy-MM-dd HH:mm:ss")), " ", "T"), F.lit("Z"))
+    captures = pages.select(F.col("page_id").cast("long"), "url", date.alias("date"), utf8("html").alias("payload"))
 
     def compress(rows: Iterator[tuple]) -> Iterator[tuple]:
         return ((_unterminated_member(format_record(*row), compression_level),) for row in rows)

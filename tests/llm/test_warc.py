@@ -19,7 +19,8 @@ from candlemill.llm.warc import read_archives, write_archives
 from candlemill.session import small_frame
 from tests.llm.corpus import with_columns_named
 
-NOON = datetime(2024, 3, 10, 12)
+# North American clocks skip this time.
+SEEN = datetime(2024, 3, 10, 2, 30)
 
 
 def archived(spark, folder, rows, **options):
@@ -44,18 +45,18 @@ def test_pages_read_back_exactly_and_copies_revisit_the_largest_id(any_spark, tm
         (-4, nested, None),
         (None, "alone", None),
     ]
-    rows = [(page_id, f"http://example.org/{number}", html, NOON) for number, (page_id, html, _) in enumerate(cases)]
+    rows = [(page_id, f"http://example.org/{number}", html, SEEN) for number, (page_id, html, _) in enumerate(cases)]
     records = sorted(archived(any_spark, tmp_path / "warc", rows).collect(), key=lambda record: record.url)
     for record, (page_id, html, original) in zip(records, cases, strict=True):
         payload = (html or "").encode()
-        assert (record.page_id, record.refers_to, record.warc_date) == (page_id, original, "2024-03-10T12:00:00Z")
+        assert (record.page_id, record.refers_to, record.warc_date) == (page_id, original, "2024-03-10T02:30:00Z")
         assert (record.payload_bytes, record.payload_digest) == (len(payload), digest_of(html))
         assert (record.record_type, record.payload) == (("revisit", None) if original else ("response", payload))
 
 
 def test_files_are_plain_gzip_with_a_member_per_record(spark, tmp_path):
-    rows = [(1, "http://example.org/a b\r\nWARC-Type: x", "hi", None), (2, None, "hi", NOON)]
-    rows += [(3, "http://example.org/", "x" * 17_000_000, NOON)]
+    rows = [(1, "http://example.org/a b\r\nWARC-Type: x", "hi", None), (2, None, "hi", SEEN)]
+    rows += [(3, "http://example.org/", "x" * 17_000_000, SEEN)]
     records = sorted(archived(spark, tmp_path / "warc", rows, min_revisit_bytes=3).collect(), key=lambda r: r.page_id)
     assert [(record.record_type, record.payload_bytes) for record in records] == [
         ("response", size) for size in (2, 2, 17_000_000)
@@ -113,7 +114,7 @@ def test_the_index_is_in_global_order_though_one_address_spans_many_ranges(any_s
     paths = ["hot"] * 150 + [str(random.randrange(120)) for _ in range(250)]
     random.shuffle(paths)
     rows = [
-        (page_id, f"http://example.org/{path}", f"page {page_id % 300}", NOON + timedelta(hours=random.randrange(40)))
+        (page_id, f"http://example.org/{path}", f"page {page_id % 300}", SEEN + timedelta(hours=random.randrange(40)))
         for page_id, path in enumerate(paths)
     ]
     records = archived(any_spark, tmp_path / "warc", rows, records_per_file=30)
