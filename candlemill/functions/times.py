@@ -58,11 +58,6 @@ def to_micros(ts: str) -> Column:
     return F.expr(f"(({ts}) - {_EPOCH}) div {_MICROSECOND}")
 
 
-def as_instant(ts: str) -> Column:
-    """A zone-less timestamp read as UTC, which is the type that watermarks need."""
-    return F.timestamp_micros(to_micros(ts))
-
-
 def seconds_between(start: str, end: str) -> Column:
     """`end - start` in seconds, with fractions."""
     return F.expr(f"(({end}) - ({start})) div {_MICROSECOND} / 1e6")

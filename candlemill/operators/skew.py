@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,11 +39,24 @@ def _shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@lru_cache(maxsize=256)
+def _remembered(state: tuple) -> list[tuple[int, int, list[int]]]:
+    """The place for a measurement of one table state: empty at first, then its rows, hot size and hot buckets."""
+    return []
+
+
+def _state_of(counts: DataFrame, rows: DataFrame) -> tuple:
+    """What tells one counting query and the size of its input from others. A mistake could only cost time."""
+    size = str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    return rows.sparkSession.sparkContext.applicationId, counts.semanticHash(), size
+
+
 def measure_skew(rows: DataFrame, keys: Sequence[str]) -> Skew:
     """Find the keys that exceed half of a shuffle task's fair share, with a pass over the key columns only.
 
     Keys are counted in a fixed number of hash buckets, which bounds both the shuffle and what is
-    collected. The few small keys that share a hot key's bucket count as hot too.
+    collected. The few small keys that share a hot key's bucket count as hot too. The result only picks
+    a plan, so an application measures each state of a table once.
     """
     spark = rows.sparkSession
     partitions = _shuffle_partitions(spark)
@@ -50,10 +64,14 @@ def measure_skew(rows: DataFrame, keys: Sequence[str]) -> Skew:
     shares = min(2 * partitions, _MAX_SHARES)
 
     bucket = f"pmod(xxhash64({', '.join(keys)}), {shares * _BUCKETS_PER_SHARE})"
-    sizes = dict(rows.groupBy(F.expr(bucket)).count().collect())
-    total = sum(sizes.values())
-    hot_rows = max(total // shares, min_hot_rows)
-    hot = ", ".join(str(number) for number, size in sorted(sizes.items()) if size > hot_rows)
+    counts = rows.groupBy(F.expr(bucket)).count()
+    measured = _remembered((*_state_of(counts, rows), min_hot_rows))
+    if not measured:
+        sizes = dict(counts.collect())
+        limit = max(sum(sizes.values()) // shares, min_hot_rows)
+        measured.append((sum(sizes.values()), limit, sorted(number for number, size in sizes.items() if size > limit)))
+    total, hot_rows, hot_buckets = measured[0]
+    hot = ", ".join(map(str, hot_buckets))
     cores = min(total // min(_SMALL_TASK_ROWS, min_hot_rows) + 2, spark.sparkContext.defaultParallelism)
     waves = total // (cores * _LARGE_TASK_ROWS) + 1
     return Skew(

@@ -6,20 +6,26 @@ from pyspark.sql.types import StructType
 from candlemill.files import Files
 
 _VALUES = "open double, high double, low double, close double, volume double"
+_VALIDITY = "updated_at timestamp_ntz, valid_from timestamp_ntz, valid_to timestamp_ntz"
+_REQUESTS = "request_id bigint, run_ts timestamp_ntz, symbols string, time_period string, bar_interval string"
+_REPLIES = (
+    "reply_id bigint, request_id bigint, symbol string, attempt int, fetched_at timestamp_ntz, error_text string, "
+    "frame_header array<struct<ticker: string, field: string>>, "
+    "frame_rows array<struct<index_text: string, cells: array<double>>>"
+)
 
 SCHEMAS = {
     "raw_prices": f"symbol string, date date, {_VALUES}",
     "price_loads": f"run_ts timestamp_ntz, symbol string, date date, {_VALUES}",
-    "price_versions": (
-        f"scd_id string, symbol string, date date, {_VALUES}, "
-        "updated_at timestamp_ntz, valid_from timestamp_ntz, valid_to timestamp_ntz"
-    ),
-    "load_requests": "request_id bigint, run_ts timestamp_ntz, symbols string, time_period string, bar_interval string",
-    "vendor_replies": (
-        "reply_id bigint, request_id bigint, symbol string, attempt int, fetched_at timestamp_ntz, error_text string, "
-        "frame_header array<struct<ticker: string, field: string>>, "
-        "frame_rows array<struct<index_text: string, cells: array<double>>>"
+    "price_versions": f"scd_id string, symbol string, date date, {_VALUES}, {_VALIDITY}",
+    "signal_versions": (
+        "scd_id bigint, symbol string, date date, close double, price_change double, rsi_14 double, "
+        f"rsi_signal string, {_VALIDITY}"
     ),
+    "load_requests": _REQUESTS,
+    "vendor_replies": _REPLIES,
+    "intraday_requests": _REQUESTS,
+    "intraday_replies": _REPLIES,
     "landing_lines": "file_name string, line_no int, arrived_at timestamp_ntz, line string",
     "minute_bars": f"symbol string, ts timestamp_ntz, {_VALUES}, received_at timestamp_ntz",
     "trades": "trade_id bigint, symbol string, ts timestamp_ntz, price double, qty bigint, received_at timestamp_ntz",
@@ -37,9 +43,16 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int) -> DataFrame:
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return Files(spark, data_dir).exists(table_path(data_dir, name))
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int | None = None) -> DataFrame:
     """An input table as a stream of its files, those there now and those still to come, oldest first."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_batch_bytes)
+    # By default, Spark passes over a file that is a week older than the newest it has seen.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
+    if max_batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     path = table_path(data_dir, name)
     # A file stream refuses the plain path of a single file, but takes it as a pattern.
     return reader.parquet(table_path(data_dir, f"{{{name}}}") if Files(spark, path).is_file(path) else path)

@@ -2,6 +2,9 @@
 
 The state is a table of each symbol's last 15 bars. A batch continues them with ordinary windows, so a
 symbol that floods the feed is split over tasks, which a per-key state function could not do.
+
+Within a batch, rows may lie in any order. A row that belongs before a bar of an earlier batch would change alerts that
+are out already, so the job stops with `FeedOrderError` rather than pass over it.
 """
 
 from pyspark.sql import DataFrame, WindowSpec
@@ -26,8 +29,12 @@ KEPT_BARS = RSI_BARS + 1
 _BAR = ("symbol", "ts", "close")
 
 
+class FeedOrderError(ValueError):
+    """A row came in a later batch than bars that arrived after it."""
+
+
 def _first_sendings(sendings: DataFrame) -> DataFrame:
-    first = F.min(F.struct("received_at", "close")).alias("first")
+    first = F.min(F.struct("received_at", "close", "is_new")).alias("first")
     return sendings.groupBy("symbol", "ts").agg(first).select("symbol", "ts", "first.*")
 
 
@@ -42,7 +49,7 @@ def _with_zones(bars: DataFrame, window: WindowSpec) -> DataFrame:
 
 
 def _continued_series(sendings: DataFrame) -> DataFrame:
-    """The sendings that extend their symbol's series, with their zones. Known bars have no `received_at`.
+    """The sendings that extend their symbol's series, with their zones.
 
     An alert is never withdrawn, so a row counts only if it is newer than all that arrived before it.
     """
@@ -52,6 +59,17 @@ def _continued_series(sendings: DataFrame) -> DataFrame:
     return series.apply(bars, _with_zones, lookback=KEPT_BARS, lookahead=KEPT_BARS)
 
 
+def _require_order(bars: DataFrame, known: DataFrame) -> None:
+    """Raise if a new bar sorts before its symbol's last known one. Resends of known bars make no bars, so they pass."""
+    place = F.struct("received_at", "ts", "close")
+    ends = known.groupBy("symbol").agg(F.max(place).alias("end"))
+    if straggler := bars.where("is_new").join(ends, "symbol").where(place < F.col("end")).first():
+        raise FeedOrderError(
+            f"a bar of {straggler.symbol} that arrived at {straggler.received_at} was delivered after one that arrived "
+            f"at {straggler.end.received_at}; start the job on a new warehouse to take the whole feed in order"
+        )
+
+
 def rsi_alerts(minute_bars: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append each bar, from a symbol's 15th on, whose RSI signal differs from that of the bar before."""
     alerts, recent = warehouse.table(*RSI_ALERTS), warehouse.table(*RECENT_BARS)
@@ -59,12 +77,16 @@ def rsi_alerts(minute_bars: DataFrame, warehouse: Warehouse) -> DataStreamWriter
     def write(batch: Batch) -> None:
         if not batch.is_new_to(recent):
             return
-        sendings = batch.rows.unionByName(recent.read(), allowMissingColumns=True) if recent.exists() else batch.rows
+        sendings = batch.rows.withColumn("is_new", F.lit(True))
+        if recent.exists():
+            sendings = sendings.union(recent.read().withColumn("is_new", F.lit(False)))
         with cached(_continued_series(sendings)) as bars:
-            changes = bars.where("received_at IS NOT NULL AND is_warmed_up AND rsi_signal <> previous_signal")
+            if recent.exists():
+                _require_order(bars, recent.read())
+            changes = bars.where("is_new AND is_warmed_up AND rsi_signal <> previous_signal")
             # The state is written second: a repeated batch must start from the same bars.
             batch.append(alerts, changes.select(*_BAR, "rsi_14", "rsi_signal", "previous_signal"), day_of("ts"))
-            recent.replace(bars.where("is_recent").select(*_BAR), marks=batch.marks)
+            recent.replace(bars.where("is_recent").select(*_BAR, "received_at"), marks=batch.marks)
 
     sound = minute_bars.where(is_sound_bar("ts")).select(*_BAR, "received_at")
     return batch_writer(sound, warehouse, "rsi_alerts", write)

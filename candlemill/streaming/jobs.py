@@ -1,60 +1,48 @@
-"""The streaming jobs by name, and the two ways to run one: on a live folder or over a recorded table."""
+"""The streaming jobs by name, each following the files of its input table."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from candlemill.sources.tables import read_table, stream_table
 from candlemill.streaming import alerts, landing, minute_bars, quotes, trades
-from candlemill.streaming.replay import replay
 from candlemill.warehouse import Warehouse
 
-# A live job takes in at most this much per batch and core, so that a backlog cannot swell its state.
-BATCH_BYTES_PER_CORE = 16 << 20
-
-_ARRIVAL = {"trades": "received_at", "minute_bars": "received_at", "landing_lines": "arrived_at"}
-
 
 @dataclass(frozen=True)
 class StreamingJob:
-    """A job with the input table that is its `feed` and the warehouse table that holds its `result`."""
+    """A job with the input table that is its `feed` and the warehouse table that holds its `result`.
+
+    A job that `needs_order` sorts each batch by arrival. It always takes a backlog as one batch, since a cut
+    between files need not be one in time. The others give the same result for any order and any batches.
+    """
 
     feed: str
     writer: Callable[..., DataStreamWriter]
     result: tuple[str, str]
     needs_calendar: bool = False
+    needs_order: bool = False
 
-    def start(self, warehouse: Warehouse, data_dir: str, every: str | None = None) -> StreamingQuery:
-        """Follow the Parquet files that arrive in the feed's folder. Without `every`, stop once caught up."""
+    def start(
+        self, warehouse: Warehouse, data_dir: str, every: str | None = None, max_batch_bytes: int | None = None
+    ) -> StreamingQuery:
+        """Follow the Parquet files that arrive in the feed's folder. Without `every`, stop once caught up.
+
+        With `max_batch_bytes`, a backlog is committed in steps, so that a stop loses less work.
+        """
         spark = warehouse.spark
-        stream = stream_table(spark, data_dir, self.feed, BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
-        writer = self._writer_for(stream, warehouse, data_dir)
+        stream = stream_table(spark, data_dir, self.feed, None if self.needs_order else max_batch_bytes)
+        calendar = [read_table(spark, data_dir, "trading_days")] if self.needs_calendar else []
+        writer = self.writer(stream, warehouse, *calendar)
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
-    def catch_up(self, warehouse: Warehouse, data_dir: str) -> DataFrame:
+    def catch_up(self, warehouse: Warehouse, data_dir: str, max_batch_bytes: int | None = None) -> DataFrame:
         """Take in the feed's files that are there now, and return the result."""
-        self.start(warehouse, data_dir).awaitTermination()
+        self.start(warehouse, data_dir, max_batch_bytes=max_batch_bytes).awaitTermination()
         return warehouse.table(*self.result).read()
 
-    def replay(self, warehouse: Warehouse, data_dir: str, deliveries: int | None = None, **options: Any) -> DataFrame:
-        """Run over the whole recorded feed in the order it arrived, and return the result."""
-        layer, name = self.result
-        replay(
-            read_table(warehouse.spark, data_dir, self.feed),
-            _ARRIVAL[self.feed],
-            lambda stream: self._writer_for(stream, warehouse, data_dir, **options),
-            f"{warehouse.root}/_replays/{name}",
-            deliveries,
-        )
-        return warehouse.table(layer, name).read()
-
-    def _writer_for(self, stream: DataFrame, warehouse: Warehouse, data_dir: str, **options: Any) -> DataStreamWriter:
-        calendar = [read_table(warehouse.spark, data_dir, "trading_days")] if self.needs_calendar else []
-        return self.writer(stream, warehouse, *calendar, **options)
-
 
 JOBS = {
     "trade_bars": StreamingJob("trades", trades.trade_bars, trades.LIVE_BARS),
@@ -62,6 +50,6 @@ JOBS = {
     "latest_quotes": StreamingJob("trades", quotes.latest_quotes, quotes.LATEST_QUOTES),
     "landing_upsert": StreamingJob("landing_lines", landing.landing_upsert, landing.LIVE_PRICES),
     "bar_history": StreamingJob("minute_bars", minute_bars.bar_history, minute_bars.MINUTE_BAR_HISTORY),
-    "rsi_alerts": StreamingJob("minute_bars", alerts.rsi_alerts, alerts.RSI_ALERTS),
+    "rsi_alerts": StreamingJob("minute_bars", alerts.rsi_alerts, alerts.RSI_ALERTS, needs_order=True),
     "feed_gaps": StreamingJob("minute_bars", minute_bars.feed_gaps, minute_bars.FEED_GAPS, needs_calendar=True),
 }

@@ -1,5 +1,6 @@
 """Watching the feed of one-minute bars: its corrections and its silences."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window, WindowSpec
@@ -18,12 +19,14 @@ from candlemill.streaming.sinks import Batch, batch_writer
 from candlemill.streaming.trades import is_on_time
 from candlemill.warehouse import QUALITY, SNAPSHOTS, Warehouse
 
+MINUTE_BAR_SENDINGS = (SNAPSHOTS, "minute_bar_sendings")
 MINUTE_BAR_HISTORY = (SNAPSHOTS, "minute_bar_history")
 FEED_STRETCHES = (QUALITY, "feed_stretches")
 FEED_GAPS = (QUALITY, "feed_gaps")
 
 LONGEST_PAUSE = timedelta(minutes=2)
 
+_HISTORY_QUERY = f"SELECT symbol, ts, {', '.join(BAR_VALUES)}, valid_from, valid_to FROM {{source}} WHERE is_change"
 _GAPS_QUERY = "SELECT symbol, last_ts, next_ts, silent_minutes FROM {source} WHERE next_ts IS NOT NULL"
 
 
@@ -36,22 +39,28 @@ def _with_state_before(sendings: DataFrame, window: WindowSpec) -> DataFrame:
 
 
 def _with_valid_to(versions: DataFrame, window: WindowSpec) -> DataFrame:
-    return versions.withColumn("valid_to", F.lead("valid_from").over(window))
+    return versions.withColumn("valid_to", F.when(F.col("is_change"), F.lead("valid_from").over(window)))
 
 
-def _versions(sendings: DataFrame) -> DataFrame:
-    """Keep the sendings that changed their bar, each valid until the next such one."""
+def _with_versions(sendings: DataFrame) -> DataFrame:
+    """Mark the sendings that changed their bar, each valid until the next such one."""
     series = Series.measure(sendings, ["symbol", "ts"], ["valid_from"])
     compared = series.apply(sendings, _with_state_before, clean=_one_per_arrival, lookback=1)
-    changes = compared.where(~PRICE_TRACKING.agrees_with("state_before")).drop("state_before")
-    return series.apply(changes, _with_valid_to, lookahead=1)
+    marked = compared.withColumn("is_change", ~PRICE_TRACKING.agrees_with("state_before")).drop("state_before")
+    return replace(series, keys=[*series.keys, "is_change"]).apply(marked, _with_valid_to, lookahead=1)
 
 
 def bar_history(minute_bars: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep a type-2 history of the source's corrections. The table is the only state, so none is too late."""
+    """Keep a type-2 history of the source's corrections. The table is the only state, so none is too late.
+
+    Unchanged resends are stored too, though the history does not show them: one of them starts a version if a
+    different sending from before it is read later.
+    """
+    table = warehouse.table(*MINUTE_BAR_SENDINGS)
+    warehouse.table(*MINUTE_BAR_HISTORY).define_view(_HISTORY_QUERY, source=table)
 
     def write(batch: Batch) -> None:
-        batch.merge(warehouse.table(*MINUTE_BAR_HISTORY), batch.rows, _versions, reach_by_time(batch.rows, "ts"))
+        batch.merge(table, batch.rows, _with_versions, reach_by_time(batch.rows, "ts"))
 
     sound = minute_bars.where(is_sound_bar("ts"))
     sendings = sound.select("symbol", "ts", *BAR_VALUES, F.col("received_at").alias("valid_from"))

@@ -15,6 +15,7 @@ PART_ROWS_SETTING = "spark.candlemill.minPartRows"
 DEFAULT_PART_ROWS = 200_000
 
 _SLOT = 10 * MINUTE
+_MAX_PARTS_PER_TASK = 8
 
 # The lengths that a part can have, longest first, each with the number of its slots in which a market trades.
 _BUSY_SLOTS = {DAY: 40, HOUR: 6, _SLOT: 1}
@@ -27,6 +28,12 @@ class Reach(NamedTuple):
     part: Column
     width: int
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Keep each task of a backlog from writing a small file into every part. Spark splits a part that is large."""
+        if self.width <= _MAX_PARTS_PER_TASK:
+            return rows
+        return rows.withColumn("_part", self.part).hint("rebalance", "_part").drop("_part")
+
 
 def reach_by_value(rows: DataFrame, part: Column) -> Reach:
     """For a table divided by a value of which a batch has few, such as a date."""
@@ -34,13 +41,13 @@ def reach_by_value(rows: DataFrame, part: Column) -> Reach:
     return Reach(touched, part, len(touched))
 
 
-def reach_by_time(rows: DataFrame, key: str, earlier_by: timedelta = timedelta(0)) -> Reach:
-    """For a table divided by its timestamp `key`, which lies at most `earlier_by` before the minute of a row's `ts`.
+def reach_by_time(rows: DataFrame, key: str, earlier_by: timedelta = timedelta(0), time: str = "ts") -> Reach:
+    """For a table divided by its timestamp `key`, which lies at most `earlier_by` before the minute of its `time`.
 
     The denser the feed, the shorter the parts, so that a batch doesn't rewrite many times its own size.
     Earlier batches may have chosen another length, so the parts of every length count as touched.
     """
-    counts = dict(rows.groupBy(slot_number("ts", _SLOT)).count().collect())
+    counts = dict(rows.groupBy(slot_number(time, _SLOT)).count().collect())
     affordable = max(sum(counts.values()), int(rows.sparkSession.conf.get(PART_ROWS_SETTING, str(DEFAULT_PART_ROWS))))
     densest = max(counts.values(), default=0)
     length = next((length for length, busy in _BUSY_SLOTS.items() if busy * densest <= affordable), _SLOT)

@@ -9,16 +9,14 @@ log = logging.getLogger(__name__)
 
 
 class ProgressLog(StreamingQueryListener):
-    """Logs each batch, and warns if the feed strayed so far from its order of arrival that rows were dropped."""
+    """Logs the start and the end of a stream, and each of its batches."""
 
     def onQueryStarted(self, event: QueryStartedEvent) -> None:
         log.info("stream %s started", event.id)
 
     def onQueryProgress(self, event: QueryProgressEvent) -> None:
         batch = event.progress
-        log.info("batch %s took in %s rows in %s ms", batch.batchId, batch.numInputRows, batch.batchDuration)
-        if dropped := sum(state.numRowsDroppedByWatermark for state in batch.stateOperators):
-            log.warning("batch %s dropped %s rows that came behind the watermark", batch.batchId, dropped)
+        log.info("batch %s took %s ms", batch.batchId, batch.batchDuration)
 
     def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
         log.info("stream %s ended", event.id)

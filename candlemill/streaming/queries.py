@@ -1,32 +1,22 @@
-"""The streaming jobs run over a data folder's recorded feeds. Each returns its table once the feed has ended.
-
-Jobs that rely on the order of arrival get the feed replayed in that order. The others read its files as they lie.
-"""
+"""The streaming jobs, run until they have caught up with a data folder's feed. Each then returns its table."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.functions.validity import BAR_VALUES
-from candlemill.operators.skew import measure_skew
-from candlemill.sources.tables import read_table
 from candlemill.streaming.jobs import JOBS
 from candlemill.streaming.quotes import quote_columns
 from candlemill.warehouse import Warehouse
 
 
-def _replayed_trades(job: str, warehouse: Warehouse, data_dir: str) -> DataFrame:
-    copies = measure_skew(read_table(warehouse.spark, data_dir, "trades"), ["trade_id"])
-    return JOBS[job].replay(warehouse, data_dir, may_flood=not copies.is_even)
-
-
 def stream_trade_bars(spark: SparkSession, data_dir: str, *, location: str | None = None) -> DataFrame:
     """One-minute bars from the trade feed, without redeliveries and with late trades set aside."""
-    bars = _replayed_trades("trade_bars", Warehouse(spark, location), data_dir)
+    bars = JOBS["trade_bars"].catch_up(Warehouse(spark, location), data_dir)
     return bars.select("symbol", "bar_start", *BAR_VALUES, "trade_count")
 
 
 def stream_sliding_vwap(spark: SparkSession, data_dir: str, *, location: str | None = None) -> DataFrame:
     """Each symbol's volume-weighted average price over 15 minutes, every 5 minutes."""
-    spans = _replayed_trades("sliding_vwap", Warehouse(spark, location), data_dir)
+    spans = JOBS["sliding_vwap"].catch_up(Warehouse(spark, location), data_dir)
     return spans.select("symbol", "span_start", "span_end", "trade_count", "total_qty", "vwap")
 
 
@@ -42,14 +32,14 @@ def stream_landing_upsert(spark: SparkSession, data_dir: str, *, location: str |
 
 def stream_bar_history(spark: SparkSession, data_dir: str, *, location: str | None = None) -> DataFrame:
     """A type-2 history of one-minute bars as the source resends and corrects them."""
-    return JOBS["bar_history"].replay(Warehouse(spark, location), data_dir)
+    return JOBS["bar_history"].catch_up(Warehouse(spark, location), data_dir)
 
 
 def stream_rsi_alerts(spark: SparkSession, data_dir: str, *, location: str | None = None) -> DataFrame:
     """An alert whenever a symbol's RSI on one-minute bars enters or leaves the overbought or oversold zone."""
-    return JOBS["rsi_alerts"].replay(Warehouse(spark, location), data_dir)
+    return JOBS["rsi_alerts"].catch_up(Warehouse(spark, location), data_dir)
 
 
 def stream_feed_gaps(spark: SparkSession, data_dir: str, *, location: str | None = None) -> DataFrame:
     """Each silence in a symbol's one-minute bars during a session."""
-    return JOBS["feed_gaps"].replay(Warehouse(spark, location), data_dir)
+    return JOBS["feed_gaps"].catch_up(Warehouse(spark, location), data_dir)

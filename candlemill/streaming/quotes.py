@@ -1,21 +1,18 @@
 """A live table of each symbol's last trade and its running bar for that day."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from candlemill.functions.numbers import percent_change
-from candlemill.functions.times import day_of, moment
-from candlemill.functions.validity import is_sound_trade
+from candlemill.functions.times import day_of
 from candlemill.operators import candles
 from candlemill.operators.dedupe import greatest_per_key
-from candlemill.streaming.sinks import Batch, batch_writer
-from candlemill.warehouse import ANALYTICS, STAGING, Table, Warehouse
+from candlemill.streaming.redeliveries import first_delivery_writer
+from candlemill.streaming.sinks import Batch
+from candlemill.warehouse import ANALYTICS, Warehouse
 
 LATEST_QUOTES = (ANALYTICS, "latest_quotes")
-QUOTED_TRADES = (STAGING, "quoted_trades")
 
 
 def quote_columns() -> dict[str, Column]:
@@ -38,37 +35,16 @@ def _newest_days(day_bars: DataFrame) -> DataFrame:
     return greatest_per_key(days, ["symbol"], ["day"]).withColumns(quote_columns())
 
 
-def _unquoted(trades: DataFrame, quoted: Table) -> DataFrame:
-    """Each trade once, unless an earlier batch had it. Copies share their arrival time, which narrows the search."""
-    if not quoted.exists():
-        return trades.distinct()
-    earliest, latest = trades.agg(F.min("received_at"), F.max("received_at")).first()
-    if earliest is None:
-        return trades
-    days = {day for day in quoted.parts() if earliest.date() <= date.fromisoformat(day) <= latest.date()}
-    known = quoted.read(days).where(F.col("received_at").between(moment(earliest), moment(latest)))
-    return trades.distinct().join(known.select("trade_id").distinct(), "trade_id", "left_anti")
-
-
 def latest_quotes(trades: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Update the quotes after every batch, whatever order the trades come in.
-
-    No trade is too late here, so no watermark could ever expire an id. The ids are therefore kept in a
-    table divided by day of arrival rather than in the stream's state.
-    """
-    quotes, quoted = warehouse.table(*LATEST_QUOTES), warehouse.table(*QUOTED_TRADES)
+    """Update the quotes after every batch, whatever order the trades come in. No trade is too late."""
+    quotes = warehouse.table(*LATEST_QUOTES)
 
-    def update_quotes(batch: Batch) -> None:
-        day_bars = _unquoted(batch.rows, quoted).groupBy("symbol", day_of("ts").alias("day"))
-        totals = day_bars.agg(*candles.trade_aggregates())
+    def write(batch: Batch) -> None:
+        if not batch.is_new_to(quotes):
+            return
+        totals = batch.rows.groupBy("symbol", day_of("ts").alias("day")).agg(*candles.trade_aggregates())
         if quotes.exists():
             totals = quotes.read().select(*totals.columns).union(totals)
         quotes.replace(_newest_days(totals), marks=batch.marks)
 
-    def write(batch: Batch) -> None:
-        # The ids are recorded second: a repeated batch must not find its own trades among the known ones.
-        if batch.is_new_to(quotes):
-            update_quotes(batch)
-        batch.append(quoted, batch.rows.select("trade_id", "received_at"), part=day_of("received_at"))
-
-    return batch_writer(trades.where(is_sound_trade()), warehouse, "latest_quotes", write)
+    return first_delivery_writer(trades, warehouse, "latest_quotes", write)

@@ -8,17 +8,15 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from candlemill.scratch import cached, short_lived_scratch
+from candlemill.scratch import short_lived_scratch
 from candlemill.streaming.parts import Reach
 from candlemill.warehouse import Table, Warehouse
 from candlemill.warehouse.table import Marks
 
 MAX_FOLDERS_PER_PART = 64
 
-_MAX_PARTS_PER_TASK = 8
 _LAST_BATCH = "last_batch"
 
 
@@ -53,11 +51,7 @@ class Batch:
             return
         if table.parts() & reach.touched:
             rows = table.read(reach.touched).select(*rows.columns).union(rows)
-        merged = combine(rows)
-        if reach.width > _MAX_PARTS_PER_TASK:
-            # A backlog spans many parts, and each task would write a small file into every one of them.
-            merged = merged.repartitionByRange(reach.part, F.xxhash64(*merged.columns))
-        table.update(merged, part=reach.part, replacing=reach.touched, marks=self.marks)
+        table.update(reach.gathered(combine(rows)), part=reach.part, replacing=reach.touched, marks=self.marks)
 
 
 def batch_writer(
@@ -66,7 +60,7 @@ def batch_writer(
     """A writer that hands each batch to `write`. Its checkpoint lies in the warehouse, with the tables it describes."""
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        with short_lived_scratch(), cached(rows):
+        with short_lived_scratch():
             write(Batch(rows, number))
 
     checkpoint = f"{warehouse.root}/_streams/{name}"

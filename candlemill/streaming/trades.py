@@ -1,8 +1,7 @@
 """Live bars and a sliding volume-weighted price from the trade feed.
 
-Whether a trade is late is decided by its own two timestamps, not by the watermark, so the results don't
-depend on where batches end. The watermark follows the arrival time and only bounds the memory of trade
-ids. One on `ts` would let a single trade with a wrong clock make every following trade late.
+Whether a trade is late is decided by its own two timestamps, so the results depend neither on the order of the
+files nor on where batches end. A watermark on `ts` would let one wrong clock make every following trade late.
 """
 
 from datetime import timedelta
@@ -11,13 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from candlemill.functions.times import as_instant, day_of, duration_sql, slot_start
-from candlemill.functions.validity import is_sound_trade
+from candlemill.functions.times import day_of, duration_sql, slot_start
 from candlemill.operators import candles
-from candlemill.operators.dedupe import thin_out_copies
-from candlemill.session import concurrently
 from candlemill.streaming.parts import reach_by_time
-from candlemill.streaming.sinks import Batch, batch_writer
+from candlemill.streaming.redeliveries import first_delivery_writer
+from candlemill.streaming.sinks import Batch
 from candlemill.warehouse import ANALYTICS, QUALITY, RAW, Warehouse
 
 LIVE_BARS = (RAW, "live_trade_bars")
@@ -27,49 +24,30 @@ SLIDING_VWAP = (ANALYTICS, "sliding_vwap")
 ALLOWED_DELAY = timedelta(minutes=10)
 VWAP_SPAN, VWAP_STEP = timedelta(minutes=15), timedelta(minutes=5)
 
-# How far the feed may stray from the order of `received_at`.
-ARRIVAL_DISORDER = "10 minutes"
-
 
 def is_on_time() -> Column:
     """True for a row that arrived within the allowed delay after its own time."""
     return F.expr(f"received_at <= ts + {duration_sql(ALLOWED_DELAY)}")
 
 
-def first_deliveries(trades: DataFrame, may_flood: bool = True) -> DataFrame:
-    """Each sound trade of a stream once. A redelivery repeats the first arrival time, so ids can expire.
-
-    Turning off `may_flood` saves a step where no trade comes in more copies than one task can take.
-    """
-    sound = trades.where(is_sound_trade())
-    return (
-        (thin_out_copies(sound, "trade_id") if may_flood else sound)
-        .withColumn("arrival", as_instant("received_at"))
-        .withWatermark("arrival", ARRIVAL_DISORDER)
-        .dropDuplicates(["trade_id", "arrival"])
-        .drop("arrival")
-    )
-
-
 def _combined_bars(partial_bars: DataFrame) -> DataFrame:
     bars = partial_bars.groupBy("bar_start", "symbol").agg(*candles.combined_aggregates())
     return bars.select("symbol", "bar_start", *candles.bar_values(), "trade_count", "qty", "turnover", "first", "last")
 
 
-def trade_bars(trades: DataFrame, warehouse: Warehouse, may_flood: bool = True) -> DataStreamWriter:
-    """Keep one-minute bars current, open minutes included, and set late trades aside."""
+def trade_bars(trades: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Keep one-minute bars current, open minutes included. Each sound trade enters a bar or the late trades."""
     as_bar = ("symbol", slot_start("ts", candles.MINUTE).alias("bar_start"), *candles.single_trade_totals())
     bars, late_trades = warehouse.table(*LIVE_BARS), warehouse.table(*LATE_TRADES)
 
-    def write(batch: Batch) -> None:
-        on_time, late = batch.rows.where(is_on_time()), batch.rows.where(~is_on_time())
-        concurrently(
-            warehouse.spark,
-            lambda: batch.merge(bars, on_time.select(*as_bar), _combined_bars, reach_by_time(on_time, "bar_start")),
-            lambda: batch.append(late_trades, late, day_of("received_at")),
-        )
+    def update_bars(batch: Batch) -> None:
+        on_time = batch.rows.where(is_on_time())
+        batch.merge(bars, on_time.select(*as_bar), _combined_bars, reach_by_time(on_time, "bar_start"))
+
+    def set_aside(batch: Batch) -> None:
+        batch.append(late_trades, batch.rows.where(~is_on_time()), day_of("received_at"))
 
-    return batch_writer(first_deliveries(trades, may_flood), warehouse, "trade_bars", write)
+    return first_delivery_writer(trades, warehouse, "trade_bars", update_bars, set_aside)
 
 
 def _combined_spans(partial_spans: DataFrame) -> DataFrame:
@@ -78,7 +56,7 @@ def _combined_spans(partial_spans: DataFrame) -> DataFrame:
     return spans.selectExpr("*", f"span_start + {duration_sql(VWAP_SPAN)} AS span_end", "turnover / total_qty AS vwap")
 
 
-def sliding_vwap(trades: DataFrame, warehouse: Warehouse, may_flood: bool = True) -> DataStreamWriter:
+def sliding_vwap(trades: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the volume-weighted price of overlapping spans current.
 
     Trades are summed once per step, and only those sums are copied to the spans that contain the step.
@@ -99,4 +77,4 @@ def sliding_vwap(trades: DataFrame, warehouse: Warehouse, may_flood: bool = True
         reach = reach_by_time(batch.rows, "span_start", earlier_by=VWAP_SPAN)
         batch.merge(warehouse.table(*SLIDING_VWAP), spans, _combined_spans, reach)
 
-    return batch_writer(first_deliveries(trades.where(is_on_time()), may_flood), warehouse, "sliding_vwap", write)
+    return first_delivery_writer(trades.where(is_on_time()), warehouse, "sliding_vwap", write)

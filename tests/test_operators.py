@@ -8,13 +8,13 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from candlemill.operators.dedupe import thin_out_copies
 from candlemill.operators.percentiles import exact_percentile
 from candlemill.operators.series import Series
 from candlemill.operators.skew import measure_skew
 from candlemill.operators.spans import greatest_covering
 from candlemill.session import small_frame
 from tests.builders import tuples
+from tests.jobs import counted_jobs
 
 SIZES = {"hot": 400, None: 150, "cold": 9, "single": 1}
 VALUES = {key: Random(size).choices([-3e9, -1.0, 0.0, 1e-9, *range(100, 140)], k=size) for key, size in SIZES.items()}
@@ -65,9 +65,16 @@ def test_numbers_hold_when_every_task_fails_once(rows):
     assert by_key(numbered, "place") == {key: list(range(1, size + 1)) for key, size in SIZES.items()}
 
 
-def test_a_flood_of_copies_is_thinned_out_and_no_key_is_lost(spark):
-    thinned = thin_out_copies(spark.range(3_000, numPartitions=2).selectExpr("IF(id % 3 = 0, 0, id) AS id"), "id")
-    assert (thinned.count(), thinned.distinct().count()) == (2_002, 2_001)
+def test_each_state_of_a_table_is_measured_once(large_spark, tmp_path):
+    def measured():
+        with counted_jobs(large_spark) as jobs:
+            skew = measure_skew(large_spark.read.schema("id long").parquet(str(tmp_path)), ["id"])
+        return skew.is_even, bool(jobs)
+
+    large_spark.range(8).write.mode("append").parquet(str(tmp_path))
+    assert [measured(), measured()] == [(True, True), (True, False)]
+    large_spark.range(100).selectExpr("0L AS id").write.mode("append").parquet(str(tmp_path))
+    assert measured() == (False, True)
 
 
 @pytest.mark.parametrize("percent", [1, 50, 99])

@@ -1,5 +1,10 @@
 """The streaming jobs across stops, other batch boundaries and files that arrive while they run."""
 
+import shutil
+from contextlib import nullcontext
+from unittest.mock import patch
+
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -9,28 +14,63 @@ from candlemill.sources.tables import table_path
 from candlemill.streaming import alerts, landing, trades
 from candlemill.streaming.jobs import JOBS
 from candlemill.streaming.parts import PART_ROWS_SETTING
+from candlemill.streaming.redeliveries import seen_trades
+from candlemill.warehouse import Table
 from tests.builders import arrow_table, at, bar, day, tuples
 from tests.compare import assert_same_rows, duck
 from tests.faults import stopped_at
 
-# Each job is stopped at the last table that it writes, so that others have the repeated batch already.
-LAST_TABLES = {
+# Each job is stopped at one of the tables that it writes, while its others have the repeated batch already.
+STOPPED_TABLES = {
     "trade_bars": "late_trades",
     "sliding_vwap": "sliding_vwap",
-    "latest_quotes": "quoted_trades",
+    "latest_quotes": "latest_quotes_trade_ids",
     "landing_upsert": "live_rejected_lines",
-    "bar_history": "minute_bar_history",
+    "bar_history": "minute_bar_sendings",
     "rsi_alerts": "recent_minute_bars",
     "feed_gaps": "feed_stretches",
 }
 
 
+@pytest.fixture
+def feed(awkward_data, tmp_path, name):
+    """A job's recorded feed, and an empty folder for its files in a data folder that has the calendar."""
+    folder = tmp_path / "data" / f"{JOBS[name].feed}.parquet"
+    folder.mkdir(parents=True)
+    shutil.copy(table_path(awkward_data, "trading_days"), folder.parent)
+    return pq.read_table(table_path(awkward_data, JOBS[name].feed)), folder
+
+
+def assert_whole_result(rows, data_dir, name):
+    expected = duck(data_dir, statement(f"stream_{name}"))
+    assert_same_rows(rows.select(*expected.column_names), expected)
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_a_stopped_job_resumes_without_losing_or_repeating_rows(warehouse, awkward_data, name):
-    with stopped_at(LAST_TABLES[name], commit=2):
-        JOBS[name].replay(warehouse, awkward_data, deliveries=4)
-    expected = duck(awkward_data, statement(f"stream_{name}"))
-    assert_same_rows(JOBS[name].replay(warehouse, awkward_data).select(*expected.column_names), expected)
+def test_a_stopped_job_resumes_without_losing_or_repeating_rows(warehouse, awkward_data, feed, name):
+    recorded, folder = feed
+    arrival = recorded["arrived_at" if name == "landing_upsert" else "received_at"]
+    thirds = (pc.rank(arrival, tiebreaker="min").to_numpy() - 1) * 3 // len(recorded)
+    for number in range(3):
+        pq.write_table(recorded.filter(thirds == number), folder / f"{number}.parquet")
+        with stopped_at(STOPPED_TABLES[name]) if number == 2 else nullcontext():
+            JOBS[name].catch_up(warehouse, str(folder.parent))
+    assert_whole_result(JOBS[name].catch_up(warehouse, str(folder.parent)), awkward_data, name)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_interleaved_files_under_a_tiny_batch_limit_give_the_whole_result(warehouse, awkward_data, feed, name):
+    recorded, folder = feed
+    for number in range(3):
+        pq.write_table(recorded[number::3], folder / f"{number}.parquet")
+    query = JOBS[name].start(warehouse, str(folder.parent), max_batch_bytes=1)
+    query.awaitTermination()
+    assert query.lastProgress["batchId"] == (0 if JOBS[name].needs_order else 2)
+    result = warehouse.table(*JOBS[name].result).read()
+    assert_whole_result(result, awkward_data, name)
+    if name == "trade_bars":
+        in_bars, late = result.groupBy().sum("trade_count").first()[0], warehouse.table(*trades.LATE_TRADES).read()
+        assert in_bars + late.count() == len(duck(awkward_data, statement("sound_trades")))
 
 
 @pytest.fixture
@@ -83,9 +123,29 @@ def test_a_span_stays_one_row_when_the_length_of_the_parts_changes(spark, wareho
     assert tuples(table.read(), "span_start", "vwap") == [(at(0, 10, minute), 3.0) for minute in (-10, -5, 0)]
 
 
-def test_ids_leave_the_state_as_the_feed_moves_on(deliver):
-    query = deliver("sliding_vwap", [trade(minute, minute, 5.0) for minute in range(100)])
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 11
+def test_a_batch_keeps_no_state_and_reads_only_the_ids_of_its_own_time(warehouse, deliver):
+    deliver("latest_quotes", [trade(number, 1_440 * number, 5.0) for number in range(10)])
+    seen = seen_trades(warehouse, "latest_quotes")
+    with patch.object(Table, "read", autospec=True, side_effect=Table.read) as read:
+        query = deliver("latest_quotes", [trade(0, 0, 5.0), trade(9, 1_440 * 9, 5.0)])
+    [parts] = [call.args[1] for call in read.call_args_list if call.args[0].path == seen.path]
+    assert tuples(seen.read(parts), "trade_id") == [(0,), (9,)]
+    assert query.lastProgress["stateOperators"] == []
+
+
+def test_a_resend_starts_a_version_once_the_correction_before_it_is_read(warehouse, deliver):
+    def sent(close, received):
+        return "A", at(0, 10, 0), *bar("A", 0, close)[2:], at(0, 10, received)
+
+    history = warehouse.table(*JOBS["bar_history"].result)
+    deliver("bar_history", [sent(1.0, 1), sent(1.0, 3)])
+    assert tuples(history.read(), "close", "valid_to") == [(1.0, None)]
+    deliver("bar_history", [sent(2.0, 2)])
+    assert tuples(history.read(), "valid_from", "close", "valid_to") == [
+        (at(0, 10, 1), 1.0, at(0, 10, 2)),
+        (at(0, 10, 2), 2.0, at(0, 10, 3)),
+        (at(0, 10, 3), 1.0, None),
+    ]
 
 
 def test_an_old_trade_joins_its_day_but_never_displaces_the_quote(warehouse, deliver):
@@ -106,7 +166,7 @@ def test_a_bar_that_comes_out_of_order_but_in_time_splits_a_gap(warehouse, deliv
     assert tuples(gaps.read(), "last_ts", "silent_minutes") == [(at(0, 10, 2), 7.0)]
 
 
-def test_an_alert_draws_on_earlier_batches_through_a_bounded_state(warehouse, deliver):
+def test_an_alert_draws_on_earlier_batches_through_a_bounded_state_and_refuses_a_straggler(warehouse, deliver):
     def sent(minute, close, received):
         return "A", at(0, 10, minute), *bar("A", 0, close)[2:], at(0, 10, received)
 
@@ -116,6 +176,11 @@ def test_an_alert_draws_on_earlier_batches_through_a_bounded_state(warehouse, de
     assert tuples(raised, "ts", "previous_signal", "rsi_signal") == [(at(0, 10, 41), "Overbought", "Oversold")]
     assert warehouse.table(*alerts.RECENT_BARS).read().count() == alerts.KEPT_BARS
 
+    deliver("rsi_alerts", [sent(41, 49.0, 42)])
+    with pytest.raises(Exception, match="FeedOrderError"):
+        deliver("rsi_alerts", [sent(40, 99.0, 41)])
+    assert warehouse.table(*alerts.RSI_ALERTS).read().count() == 1
+
 
 def test_a_bad_or_older_line_never_replaces_a_good_one(warehouse, deliver):
     # The broken lines are made up for the test.
