@@ -20,7 +20,6 @@ _COORDINATES = tuple(f"z_{name}" for name in TRAITS)
 # The histogram's cells widen away from the mean. Each axis has at most 2 * _LAST_CELL + 1 of them.
 _CELLS_PER_UNIT, _LAST_CELL = 5, 16
 _STARTS = 40
-_MAX_ITERATIONS = 30
 _MIN_IMPROVEMENT = 2e-3
 
 
@@ -66,13 +65,12 @@ def _weighted_k_means(cells: np.ndarray, weights: np.ndarray, count: int, seed:
     while len(centres) < count and odds.any():
         centres = np.vstack([centres, random.choice(cells, p=odds / odds.sum())])
         odds = weights * distances(centres).min(axis=1)
-    for _ in range(_MAX_ITERATIONS):
+    previous_cost = np.inf
+    while (cost := weights @ distances(centres).min(axis=1)) < previous_cost:
         nearest = distances(centres).argmin(axis=1)
         shares = weights * (nearest == np.unique(nearest)[:, None])
-        centres, before = shares @ cells / shares.sum(axis=1, keepdims=True), centres
-        if np.array_equal(centres, before):
-            break
-    return weights @ distances(centres).min(axis=1), centres
+        centres, previous_cost = shares @ cells / shares.sum(axis=1, keepdims=True), cost
+    return cost, centres
 
 
 def _starting_centres(points: DataFrame, count: int) -> list[list[float]]:
@@ -99,11 +97,14 @@ def _assigned(points: DataFrame, centres: list[list[float]]) -> DataFrame:
 
 
 def _settled_centres(points: DataFrame, count: int) -> list[list[float]]:
-    """Run Lloyd's iterations until the cost stops falling. An unused cluster takes the farthest symbol."""
+    """Run Lloyd's iterations until the cost stops falling, however many that takes.
+
+    An unused cluster takes the farthest symbol, which lowers the cost too, so the loop always ends.
+    """
     centres, previous_cost = _starting_centres(points, count), float("inf")
     farthest = F.max(F.struct("distance", F.array(*_COORDINATES).alias("point")))
     summary = (_centre().alias("centre"), F.sum("distance").alias("cost"), farthest.alias("farthest"))
-    for _ in range(_MAX_ITERATIONS):
+    while True:
         centres = sorted(centres)
         clusters = sorted(_assigned(points, centres).groupBy("cluster_id").agg(*summary).collect())
         cost = sum(cluster.cost for cluster in clusters)
