@@ -1,21 +1,60 @@
-"""Mending a history that fails its integrity test."""
+"""Mending a history that fails its integrity test, without losing a version."""
 
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from candlemill.functions.labels import first_label
 from candlemill.history.reads import version_series
+from candlemill.history.snapshots import history_part
+from candlemill.scratch import materialize
+from candlemill.warehouse import QUALITY, Table
 
+QUARANTINED_VERSIONS = (QUALITY, "quarantined_versions")
 
-def _ended_by_successor(versions: DataFrame, window: WindowSpec) -> DataFrame:
-    return versions.withColumn("valid_to", F.least("valid_to", F.lead("valid_from").over(window)))
+CUT_SHORT = "cut_short"
+
+_UNUSABLE = {"no_symbol": "symbol IS NULL", "never_in_force": "valid_to <= valid_from"}
+_OVERLAPPING = {
+    "superseded_at_once": "successor_from = valid_from",
+    CUT_SHORT: "successor_from IS NOT NULL AND (valid_to <= successor_from) IS NOT TRUE",
+}
+
+
+def _with_successor(versions: DataFrame, window: WindowSpec) -> DataFrame:
+    return versions.withColumn("successor_from", F.lead("valid_from").over(window))
+
+
+def diagnosed(versions: DataFrame) -> DataFrame:
+    """Every version with the `reason` why it cannot stay as it is, if any, and when its usable successor starts."""
+    flaw = first_label(_UNUSABLE)
+    usable = versions.where(flaw.isNull())
+    ordered = version_series(usable).apply(usable, _with_successor, lookahead=1)
+    unusable = versions.where(flaw.isNotNull()).withColumn("reason", flaw)
+    return ordered.withColumn("reason", first_label(_OVERLAPPING)).unionByName(unusable, allowMissingColumns=True)
+
+
+def _mended(diagnoses: DataFrame) -> DataFrame:
+    lasting = diagnoses.where(F.col("reason").isNull() | (F.col("reason") == CUT_SHORT))
+    return lasting.withColumn("valid_to", F.least("valid_to", "successor_from")).drop("successor_from", "reason")
 
 
 def repaired_history(versions: DataFrame) -> DataFrame:
     """The history with at most one version of a bar in force at any moment. A sound one stays as it is.
 
-    Every version ends no later than its successor starts. Versions without a symbol, and those that were
-    never in force, are left out.
+    Every version ends no later than its successor starts; of versions that start together, the one with the
+    greatest id lasts. The others are left out, as are those without a symbol and those that were never in force.
+    """
+    return _mended(diagnosed(versions))
+
+
+def repair_history(history: Table, quarantine: Table) -> None:
+    """Replace a history with its repair. Each version that is left out or cut short is first quarantined as it was.
+
+    The quarantine takes no id twice for one reason, so a job that stops between the two commits can be repeated.
     """
-    lasts = "(valid_to <= valid_from) IS NOT TRUE"
-    usable = versions.where("symbol IS NOT NULL").where(lasts)
-    return version_series(usable).apply(usable, _ended_by_successor, lookahead=1).where(lasts)
+    diagnoses = materialize(diagnosed(history.read()))
+    flawed = diagnoses.where("reason IS NOT NULL").drop("successor_from")
+    if quarantine.exists():
+        flawed = flawed.join(quarantine.read(), ["scd_id", "reason"], "left_anti").select(*flawed.columns)
+    quarantine.append(flawed)
+    history.replace(_mended(diagnoses), part=history_part())

@@ -5,7 +5,7 @@ never change again, so a run only adds to those, and it reads and rewrites nothi
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,13 +14,21 @@ from pyspark.sql import functions as F
 from candlemill.functions.signals import is_extreme
 from candlemill.functions.ties import TIE
 from candlemill.functions.times import moment
-from candlemill.functions.validity import passes_staging
+from candlemill.functions.validity import BAR_VALUES, passes_staging
 from candlemill.models.indicators import with_rsi
 from candlemill.models.staging import BAR_KEY, one_bar_per_key, staged_bars, with_day_measures
 from candlemill.operators.versions import Tracking, continue_history, first_versions, is_open, versions_of_runs
-from candlemill.sources.tables import schema_of, table_path
+from candlemill.sources.tables import read_table, schema_of, table_path
 from candlemill.warehouse import SNAPSHOTS, Table, Warehouse
-from candlemill.warehouse.progress import LOADS_PER_PASS, applied, in_steps, last_applied, pending_runs, run_times
+from candlemill.warehouse.progress import (
+    LOADS_PER_PASS,
+    applied,
+    applied_runs,
+    in_steps,
+    marks_of_runs,
+    pending_in_turn,
+    run_times,
+)
 from candlemill.warehouse.table import UNDIVIDED
 
 log = logging.getLogger(__name__)
@@ -58,9 +66,23 @@ def adopt_price_history(warehouse: Warehouse, data_dir: str) -> Table:
     return table
 
 
+def import_signal_history(warehouse: Warehouse, data_dir: str) -> Table:
+    """The warehouse's signal history. A new one starts from the data folder's versions, with their ids as text."""
+    table = warehouse.table(*SIGNAL_HISTORY)
+    if not table.exists():
+        versions = read_table(warehouse.spark, data_dir, "signal_versions")
+        table.replace(versions.withColumn("scd_id", F.col("scd_id").cast("string")), part=history_part())
+    return table
+
+
+def records_of_bars(bars: DataFrame, run_ts: datetime) -> DataFrame:
+    """The price history's records for bars that are staged and have one row per key."""
+    return with_day_measures(bars.select(*BAR_KEY, *BAR_VALUES)).withColumn("loaded_at", moment(run_ts))
+
+
 def price_records(raw: DataFrame, run_ts: datetime) -> DataFrame:
     """What one run gives the price history: a staged bar per symbol and date."""
-    return with_day_measures(one_bar_per_key(raw.where(passes_staging()))).withColumn("loaded_at", moment(run_ts))
+    return records_of_bars(one_bar_per_key(raw.where(passes_staging())), run_ts)
 
 
 def signal_records(rsi: DataFrame) -> DataFrame:
@@ -84,19 +106,22 @@ def signal_records_by_load(loads: DataFrame) -> DataFrame:
     return rsi.where(is_extreme()).select(*SIGNAL_COLUMNS, "run_ts")
 
 
-def _extend(table: Table, versions: DataFrame, tracking: Tracking, first_run: datetime, last_run: datetime) -> None:
+def _extend(table: Table, versions: DataFrame, tracking: Tracking, runs: Sequence[datetime]) -> None:
     if table.exists():
-        versions = continue_history(table.read(_CHANGEABLE), versions, tracking, since=first_run)
-    part = history_part() if UNDIVIDED in table.parts() else history_part(closed_since=first_run)
-    table.update(versions, part=part, replacing=_CHANGEABLE, marks=applied(last_run))
+        versions = continue_history(table.read(_CHANGEABLE), versions, tracking, since=runs[0])
+    part = history_part() if UNDIVIDED in table.parts() else history_part(closed_since=runs[0])
+    table.update(versions, part=part, replacing=_CHANGEABLE, marks=applied(table, *runs))
 
 
 def snapshot(table: Table, records: DataFrame, tracking: Tracking, run_ts: datetime) -> None:
-    """Merge one run's records into a history, all or nothing. A run that it has taken in is skipped."""
-    if pending_runs(table, [run_ts]):
-        _extend(table, first_versions(records, tracking, run_ts), tracking, run_ts, run_ts)
+    """Merge one run's records into a history, all or nothing. A run that it has taken in is skipped.
+
+    A history tells what was known when, so a new run that is older than its newest raises `LateLoadError`.
+    """
+    if pending_in_turn(table, [run_ts]):
+        _extend(table, first_versions(records, tracking, run_ts), tracking, [run_ts])
     else:
-        log.warning("%s holds the runs through %s; skipping that of %s", table.path, last_applied(table), run_ts)
+        log.info("%s holds the run of %s already", table.path, run_ts)
 
 
 def replay(
@@ -107,8 +132,8 @@ def replay(
     loads_per_commit: int = LOADS_PER_PASS,
 ) -> None:
     """Bring a history up to date with the loads it lacks; the result equals a `snapshot` of each in turn."""
-    for runs, rows in in_steps(loads, pending_runs(table, run_times(loads)), loads_per_commit):
-        _extend(table, versions_of_runs(records_by_load(rows), tracking, runs), tracking, runs[0], runs[-1])
+    for runs, rows in in_steps(loads, pending_in_turn(table, run_times(loads)), loads_per_commit):
+        _extend(table, versions_of_runs(records_by_load(rows), tracking, runs), tracking, runs)
     if not table.exists():
         table.replace(versions_of_runs(records_by_load(loads), tracking, []), part=history_part())
 
@@ -120,4 +145,5 @@ def reset(table: Table, records: DataFrame, tracking: Tracking, run_ts: datetime
     """
     if table.exists() and not drop_existing:
         raise FileExistsError(f"{table.path} holds a history; ask explicitly to drop it")
-    table.replace(first_versions(records, tracking, run_ts), part=F.lit(OPEN), marks=applied(run_ts))
+    settled = marks_of_runs([*(run for run in applied_runs(table) if run < run_ts), run_ts])
+    table.replace(first_versions(records, tracking, run_ts), part=F.lit(OPEN), marks=settled)

@@ -4,14 +4,19 @@ A load repeats mostly what is known, so it is first reduced to the bars that cha
 to the table rows that they affect. For a backlog, one pass works these out for every load. Each load is
 then one commit, which rewrites only the months that hold its rows and also records the load, so a
 stopped job resumes at the first load not yet applied.
+
+A load may come after newer ones. A side table therefore notes which keys each load told: the late load's bars count
+where no newer load told them, so the result is that of applying all loads in time order.
 """
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlemill.files import Files
 from candlemill.functions.times import moment, month_of
 from candlemill.functions.validity import BAR_VALUES, is_sound_bar
 from candlemill.models.indicators import LOOKBACK_BARS, SMA_COLUMNS, with_indicators
@@ -19,8 +24,9 @@ from candlemill.models.staging import BAR_KEY, one_bar_per_key, sound_bars
 from candlemill.operators.rolling import daily_series, so_far
 from candlemill.operators.skew import colocate
 from candlemill.scratch import materialize
+from candlemill.session import concurrently
 from candlemill.warehouse import Table
-from candlemill.warehouse.progress import applied, in_steps, pending_runs
+from candlemill.warehouse.progress import applied, applied_runs, in_steps, last_applied, pending_runs, run_label
 
 _INPUTS = ("close", "volume")
 _INDICATORS = (*BAR_KEY, *_INPUTS, *SMA_COLUMNS, "avg_volume_20", "macd", "rsi_14")
@@ -59,21 +65,65 @@ def changed_bars(stored: DataFrame, loads: DataFrame, values: Sequence[str]) ->
 def _commit_load(table: Table, rows: DataFrame, months: set[str], run_ts: datetime) -> None:
     stored = table.read(months)
     upserted = stored.join(rows, list(BAR_KEY), "left_anti").union(rows.select(*stored.columns))
-    table.update(upserted, part=month_of("date"), replacing=months, marks=applied(run_ts))
+    table.update(upserted, part=month_of("date"), replacing=months, marks=applied(table, run_ts))
+
+
+def _told_keys(table: Table) -> Table:
+    """The keys of every load's sound bars, in parts named after the newest load they hold."""
+    return Table(table.spark, f"{table.path}_told_keys", Files(table.spark, table.path))
+
+
+def _retold(table: Table, run_ts: datetime) -> DataFrame:
+    """The keys that applied loads told after `run_ts`, with the first of those loads as `retold_at`."""
+    keys, newer = _told_keys(table), [moment(run) for run in applied_runs(table) if run > run_ts]
+    told = keys.read({part for part in keys.parts() if part > run_label(run_ts)}).where(F.col("run_ts").isin(newer))
+    return told.groupBy(*BAR_KEY).agg(F.min("run_ts").alias("retold_at"))
+
+
+def _redated(stored: DataFrame, overtaken: DataFrame) -> DataFrame:
+    """The stored bars whose values stand, but whose last change a late load moves.
+
+    If the late load told other values, the load that retold the bar changed them back. If it told the same, a change
+    that was credited to that load happened earlier.
+    """
+    told = overtaken.select(*BAR_KEY, "run_ts", "retold_at", F.struct(*BAR_VALUES).alias("told"))
+    changed_at = (
+        F.when(F.expr("changed_at > retold_at"), F.col("changed_at"))
+        .when(F.col("told") != F.struct(*BAR_VALUES), F.col("retold_at"))
+        .when(F.expr("changed_at = retold_at"), F.col("run_ts"))
+        .otherwise(F.col("changed_at"))
+    )
+    moved = stored.join(told, list(BAR_KEY)).where(~changed_at.eqNullSafe(F.col("changed_at")))
+    return moved.select(*BAR_KEY, *BAR_VALUES, "run_ts", changed_at.alias("changed_at"))
+
+
+def _apply(table: Table, runs: Sequence[datetime], loads: DataFrame, updates: DataFrame) -> None:
+    """Note the keys of `loads`, then commit the `updates` of each of their `runs`."""
+    told = loads.where(is_sound_bar()).select(*BAR_KEY, "run_ts")
+    note_keys = partial(_told_keys(table).append, told, part=F.lit(run_label(runs[-1])))
+    updates, _ = concurrently(table.spark, partial(materialize, _gathered_by_month(updates)), note_keys)
+    months = _months_by_run(updates)
+    for run_ts in runs:
+        if run_ts in months:
+            _commit_load(table, updates.where(F.col("run_ts") == moment(run_ts)), months[run_ts], run_ts)
+        else:
+            table.record(applied(table, run_ts))
 
 
 def _take_in(table: Table, loads: DataFrame, values: Sequence[str], affected: Callable[[DataFrame], DataFrame]) -> None:
     """Apply the pending loads. `affected` turns their `changed_bars` into the rows that each `run_ts` upserts."""
     reach = _months_by_run(loads)
-    for runs, pending in in_steps(loads, pending_runs(table, list(reach))):
+    pending, newest = pending_runs(table, reach), last_applied(table) or datetime.min
+    for (run_ts,), late in in_steps(loads, [run for run in pending if run < newest], 1):
+        stored, retold = table.read(reach[run_ts]), materialize(_retold(table, run_ts))
+        updates = affected(changed_bars(stored, late.join(retold, list(BAR_KEY), "left_anti"), values))
+        if "changed_at" in stored.columns:
+            overtaken = sound_bars(late, [*BAR_KEY, "run_ts"]).join(retold, list(BAR_KEY))
+            updates = updates.unionByName(_redated(stored, overtaken))
+        _apply(table, [run_ts], late, updates)
+    for runs, rows in in_steps(loads, [run for run in pending if run >= newest]):
         stored = table.read(set().union(*(reach[run_ts] for run_ts in runs)))
-        updates = materialize(_gathered_by_month(affected(changed_bars(stored, pending, values))))
-        months = _months_by_run(updates)
-        for run_ts in runs:
-            if run_ts in months:
-                _commit_load(table, updates.where(F.col("run_ts") == moment(run_ts)), months[run_ts], run_ts)
-            else:
-                table.record(applied(run_ts))
+        _apply(table, runs, rows, affected(changed_bars(stored, rows, values)))
 
 
 def upsert_loads(table: Table, raw: DataFrame, loads: DataFrame) -> None:

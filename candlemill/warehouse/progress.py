@@ -1,6 +1,6 @@
 """Remembering which loads a table has taken in, so that a stopped job resumes and a repeated one does nothing."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -12,29 +12,49 @@ from candlemill.warehouse.table import Marks, Table
 # A backlog of loads is worked off this many at a time, with one pass over the data for all of them.
 LOADS_PER_PASS = 32
 
-_APPLIED = "applied_through"
+_APPLIED = "applied_runs"
+
+
+class LateLoadError(ValueError):
+    """A load is older than one that has been applied, and the table cannot take it in out of turn."""
 
 
 def run_label(run_ts: datetime) -> str:
-    """A run's time in a form that can name a folder."""
+    """A run's time in a form that can name a folder. Labels sort by time."""
     return f"{run_ts:%Y%m%dT%H%M%S%f}"
 
 
-def applied(run_ts: datetime) -> Marks:
-    """The marks to commit together with the rows of the run at `run_ts`."""
-    return {_APPLIED: run_ts.isoformat()}
+def applied_runs(table: Table) -> list[datetime]:
+    """The runs that the table has taken in, oldest first."""
+    return [datetime.fromisoformat(mark) for mark in table.mark(_APPLIED, [])]
 
 
 def last_applied(table: Table) -> datetime | None:
-    """The newest run that the table has taken in. Runs are applied in time order, so all earlier ones are too."""
-    mark = table.mark(_APPLIED)
-    return datetime.fromisoformat(mark) if mark else None
+    """The newest run that the table has taken in."""
+    return max(applied_runs(table), default=None)
+
+
+def marks_of_runs(runs: Iterable[datetime]) -> Marks:
+    """The marks of a table that holds exactly these runs."""
+    return {_APPLIED: [run.isoformat() for run in sorted(set(runs))]}
+
+
+def applied(table: Table, *runs: datetime) -> Marks:
+    """The marks to commit together with the rows of further `runs`."""
+    return marks_of_runs([*applied_runs(table), *runs])
+
+
+def pending_runs(table: Table, runs: Iterable[datetime]) -> list[datetime]:
+    """Those of `runs` that the table has yet to take in, oldest first. Some may be older than runs it has."""
+    return sorted(set(runs) - set(applied_runs(table)))
 
 
-def pending_runs(table: Table, runs: Sequence[datetime]) -> list[datetime]:
-    """Those of `runs` that the table has yet to take in, oldest first."""
-    done = last_applied(table)
-    return sorted(run for run in runs if done is None or run > done)
+def pending_in_turn(table: Table, runs: Iterable[datetime]) -> list[datetime]:
+    """The `pending_runs` of a table that records what was known when, and therefore refuses a late one."""
+    pending, newest = pending_runs(table, runs), last_applied(table)
+    if pending and newest and pending[0] < newest:
+        raise LateLoadError(f"{table.path} has taken in the run of {newest}; the run of {pending[0]} comes too late")
+    return pending
 
 
 def run_times(loads: DataFrame) -> list[datetime]:

@@ -1,6 +1,6 @@
 """Small tables for tests. All symbols and prices are made up."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -35,6 +35,11 @@ def series(symbol: str | None, closes: Iterable[float]) -> list[tuple]:
     return [bar(symbol, number, float(close)) for number, close in enumerate(closes)]
 
 
+def loads_of(rows_by_day: Mapping[int, Iterable[tuple]]) -> list[tuple]:
+    """The rows of `price_loads` for the evening runs of the numbered days."""
+    return [(at(number), *row) for number, rows in rows_by_day.items() for row in rows]
+
+
 def version(scd_id: str, row: tuple, valid_from: datetime, valid_to: datetime | None = None) -> tuple:
     return scd_id, *row, valid_from, valid_from, valid_to
 

@@ -10,12 +10,12 @@ from candlemill.functions.times import moment
 from candlemill.history import reads, snapshots
 from candlemill.history.known_close import with_known_close
 from candlemill.history.monitoring import integrity_violations
-from candlemill.history.repair import repaired_history
+from candlemill.history.repair import QUARANTINED_VERSIONS, repair_history, repaired_history
 from candlemill.history.retention import PRICE_ARCHIVE, archive_versions
 from candlemill.history.snapshots import OPEN, PRICE_HISTORY, PRICE_TRACKING, SIGNAL_TRACKING, closed_part
 from candlemill.sources.tables import read_table
 from candlemill.warehouse import SNAPSHOTS, Warehouse
-from candlemill.warehouse.progress import last_applied, run_times
+from candlemill.warehouse.progress import LateLoadError, last_applied, run_times
 from tests.builders import NAN, at, bar, frame, tuples, version
 from tests.compare import assert_same_rows, duck
 from tests.faults import stopped_at
@@ -58,9 +58,11 @@ def test_a_past_moment_shows_what_its_run_had(history):
     assert tuples(known, "as_of", "symbol", "close") == [(at(1), "A", 195.0), (at(1), "C", 5.0), (at(2), "A", 195.0)]
 
 
-def test_an_old_run_is_not_applied_again(history):
+def test_an_old_run_is_not_applied_again_and_a_late_one_is_refused(history):
     files = history.read().inputFiles()
     take_snapshot(history, [bar("Z", 0, 1.0)], at(4))
+    with pytest.raises(LateLoadError):
+        take_snapshot(history, [bar("Z", 0, 1.0)], at(0))
     assert history.read().inputFiles() == files
 
 
@@ -79,7 +81,7 @@ def test_replaying_all_loads_at_once_equals_one_snapshot_each(spark, warehouse,
     [(snapshots.price_records_by_load, PRICE_TRACKING), (snapshots.signal_records_by_load, SIGNAL_TRACKING)],
     ids=["prices", "signals"],
 )
-def test_a_stopped_replay_resumes(spark, warehouse, awkward_data, records, tracking):
+def test_a_stopped_replay_resumes_and_a_late_load_is_refused(spark, warehouse, awkward_data, records, tracking):
     loads = read_table(spark, awkward_data, "price_loads")
     unbroken, resumed = warehouse.table(SNAPSHOTS, "unbroken"), warehouse.table(SNAPSHOTS, "resumed")
     snapshots.replay(unbroken, loads, records, tracking)
@@ -90,6 +92,10 @@ def test_a_stopped_replay_resumes(spark, warehouse, awkward_data, records, track
         snapshots.replay(resumed, loads, records, tracking)
         assert_same_rows(resumed.read(), unbroken.read())
 
+    late = loads.withColumn("run_ts", F.expr("run_ts - INTERVAL 1 HOUR"))
+    with pytest.raises(LateLoadError):
+        snapshots.replay(resumed, loads.union(late), records, tracking)
+
 
 @pytest.mark.parametrize("stop", [PRICE_ARCHIVE, PRICE_HISTORY], ids=["before the archive", "after the archive"])
 def test_a_stopped_archive_run_neither_loses_nor_doubles_versions(spark, warehouse, stop):
@@ -137,6 +143,28 @@ def test_a_repair_mends_a_damaged_history_and_leaves_a_sound_one(spark, awkward_
     assert_same_rows(repaired_history(history.read()), history.read())
 
 
+def test_a_stopped_repair_quarantines_each_flawed_version_once_and_as_it_was(spark, warehouse):
+    versions = [
+        version("stray", bar("A", 0, 1.0), at(1)),
+        version("twin a", bar("A", 0, 2.0), at(2)),
+        version("twin b", bar("A", 0, 3.0), at(2)),
+        version("reversed", bar("A", 0, 4.0), at(4), at(3)),
+        version("nameless", bar(None, 0, 5.0), at(1)),
+    ]
+    history, quarantine = warehouse.table(*PRICE_HISTORY), warehouse.table(*QUARANTINED_VERSIONS)
+    history.replace(frame(spark, "price_versions", versions))
+    with stopped_at("price_history"):
+        repair_history(history, quarantine)
+    repair_history(history, quarantine)
+    assert tuples(history.read(), "scd_id", "valid_to") == [("stray", at(2)), ("twin b", None)]
+    assert tuples(quarantine.read(), "scd_id", "reason", "valid_to") == [
+        ("nameless", "no_symbol", None),
+        ("reversed", "never_in_force", at(3)),
+        ("stray", "cut_short", None),
+        ("twin a", "superseded_at_once", None),
+    ]
+
+
 def test_known_closes_are_the_same_on_days_crowded_with_versions(spark, awkward_data):
     trades, versions = (read_table(spark, awkward_data, name) for name in ("trades", "price_versions"))
     expected = duck(awkward_data, statement("trades_with_known_close"))

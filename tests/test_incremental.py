@@ -1,12 +1,14 @@
 """Tables that are kept current load by load."""
 
+from itertools import product
+
 import pytest
 
 from candlemill.models.incremental import affected_indicators, changed_bars, maintain_indicators, upsert_loads
 from candlemill.models.indicators import daily_indicators
 from candlemill.warehouse import ANALYTICS
-from candlemill.warehouse.progress import last_applied
-from tests.builders import at, bar, day, frame, series, tuples
+from candlemill.warehouse.progress import applied_runs, last_applied
+from tests.builders import at, bar, day, frame, loads_of, series, tuples
 from tests.compare import assert_same_rows
 from tests.faults import stopped_at
 
@@ -55,3 +57,21 @@ def test_a_stopped_job_resumes_and_ends_like_a_full_rebuild(spark, warehouse, ra
 
     job(table, raw, loads)
     assert table.read().inputFiles() == stored.inputFiles()
+
+
+@pytest.mark.parametrize("job", [upsert_loads, maintain_indicators])
+def test_a_late_load_gives_what_all_loads_in_order_give(spark, warehouse, job):
+    # Every way in which the raw table and four loads can tell one of two closes for a day, or leave it out.
+    fates = list(product((None, 1.0, 2.0), repeat=5))
+    raw, *loads = ([bar("A", n, fate[told]) for n, fate in enumerate(fates) if fate[told]] for told in range(5))
+
+    def offer(table, *numbers):
+        offered = frame(spark, "price_loads", loads_of({300 + number: loads[number] for number in numbers}))
+        job(table, frame(spark, "raw_prices", raw), offered)
+
+    in_order, out_of_order = warehouse.table(ANALYTICS, "in_order"), warehouse.table(ANALYTICS, "out_of_order")
+    offer(in_order, 0, 1, 2, 3)
+    offer(out_of_order, 0, 2, 3)
+    offer(out_of_order, 1)
+    assert applied_runs(out_of_order) == applied_runs(in_order)
+    assert_same_rows(out_of_order.read(), in_order.read())
