@@ -1,11 +1,12 @@
 """Building the three tables of the analytics layer."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from contextlib import nullcontext
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from candlemill.functions.validity import passes_staging
 from candlemill.models.indicators import (
@@ -17,7 +18,7 @@ from candlemill.models.indicators import (
 )
 from candlemill.models.staging import BAR_KEY, one_bar_per_key, staged_bars_in_order
 from candlemill.scratch import cached
-from candlemill.session import concurrently
+from candlemill.session import concurrently, totals_of
 from candlemill.warehouse import ANALYTICS, Warehouse
 
 MODELS = {
@@ -26,6 +27,9 @@ MODELS = {
     "technical_indicators": indicator_model,
 }
 
+# The values of a bar on which each narrow table's indicators depend.
+_NARROW_INPUTS = {"moving_averages": ("close", "volume"), "rsi_signals": ("close",)}
+
 
 def check_model_names(models: Collection[str]) -> None:
     """Raise `ValueError` for a name that is not one of `MODELS`."""
@@ -48,10 +52,27 @@ def build_models(warehouse: Warehouse, raw: DataFrame, run_ts: datetime, models:
         concurrently(warehouse.spark, *(partial(build, name) for name in set(models)))
 
 
+def _checksum(columns: Sequence[str]) -> Column:
+    """An aggregate that tells sets of bars apart by their keys and these columns, whatever the order of the rows."""
+    return F.sum(F.xxhash64(*BAR_KEY, *columns).cast("decimal(20,0)"))
+
+
+def stale_models(warehouse: Warehouse, bars: DataFrame) -> list[str]:
+    """The narrow tables that are missing or were built from other bars.
+
+    Each table repeats the inputs of its indicators, so it is current exactly if these equal those of `bars`.
+    """
+    stored = {name: table for name in _NARROW_INPUTS if (table := warehouse.table(ANALYTICS, name)).exists()}
+    checksums = {name: _checksum(_NARROW_INPUTS[name]) for name in stored}
+    wanted = dict(zip(stored, totals_of(bars, *checksums.values()) if stored else [], strict=True))
+    current = {name for name, table in stored.items() if totals_of(table.read(), checksums[name]) == [wanted[name]]}
+    return [name for name in _NARROW_INPUTS if name not in current]
+
+
 def join_models(warehouse: Warehouse, raw: DataFrame, run_ts: datetime) -> DataFrame:
-    """The wide table's rows from the stored moving-average and RSI tables, which are built first if missing."""
-    tables = {name: warehouse.table(ANALYTICS, name) for name in ("moving_averages", "rsi_signals")}
-    if missing := [name for name, table in tables.items() if not table.exists()]:
-        build_models(warehouse, raw, run_ts, missing)
-    averages, rsi = (table.read() for table in tables.values())
-    return indicator_model_from_tables(one_bar_per_key(raw.where(passes_staging())), averages, rsi, run_ts)
+    """The wide table's rows from the stored moving-average and RSI tables, which are rebuilt first if stale."""
+    bars = one_bar_per_key(raw.where(passes_staging()))
+    if stale := stale_models(warehouse, bars):
+        build_models(warehouse, raw, run_ts, stale)
+    averages, rsi = (warehouse.table(ANALYTICS, name).read() for name in _NARROW_INPUTS)
+    return indicator_model_from_tables(bars, averages, rsi, run_ts)

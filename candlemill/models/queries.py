@@ -54,7 +54,7 @@ def technical_indicators(
 def joined_indicators(
     spark: SparkSession, data_dir: str, *, run_ts: datetime = defaults.RUN_TS, location: str | None = None
 ) -> DataFrame:
-    """The wide indicator rows joined from the stored narrow tables, without computing their windows again."""
+    """The wide indicator rows joined from the stored narrow tables, which are rebuilt only if they are stale."""
     return join_models(Warehouse(spark, location), read_table(spark, data_dir, "raw_prices"), run_ts)
 
 
@@ -84,7 +84,7 @@ def exponential_macd(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wilder_rsi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The RSI with the standard recursive smoothing, as charting tools show it."""
+    """The RSI with the standard recursive smoothing, as charting tools show it, beside the plain-mean one."""
     return smoothing.wilder_rsi(read_sound_bars(spark, data_dir))
 
 

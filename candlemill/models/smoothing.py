@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions import signals
+from candlemill.models.indicators import with_rsi
 from candlemill.models.staging import BAR_KEY
 from candlemill.operators.rolling import daily_series, so_far
 from candlemill.operators.tasks import map_daily_series
@@ -39,9 +40,12 @@ def _with_smoothed_moves(series: pd.DataFrame) -> pd.DataFrame:
 
 
 def wilder_rsi(bars: DataFrame) -> DataFrame:
-    """The RSI as charting tools show it: seeded with the means of the first 14 moves, then smoothed by 1/14."""
+    """The RSI as charting tools show it: seeded with the means of the first 14 moves, then smoothed by 1/14.
+
+    The model's plain-mean `rsi_14` stands beside it; the signal follows the smoothed index alone.
+    """
     window = daily_series()
-    moves = bars.withColumns(
+    moves = with_rsi(bars, window).withColumns(
         {"change": F.col("close") - F.lag("close").over(window), "move_no": F.row_number().over(window) - 1}
     )
     seeded = (
@@ -50,9 +54,10 @@ def wilder_rsi(bars: DataFrame) -> DataFrame:
         .alias(name)
         for name, move in {"avg_gain": signals.gain("change"), "avg_loss": signals.loss("change")}.items()
     )
-    schema = f"{_CLOSES}, avg_gain double, avg_loss double"
+    schema = f"{_CLOSES}, avg_gain double, avg_loss double, rsi_14 double"
     return (
-        map_daily_series(moves.select(*BAR_KEY, "close", *seeded), _with_smoothed_moves, schema)
+        map_daily_series(moves.select(*BAR_KEY, "close", *seeded, "rsi_14"), _with_smoothed_moves, schema)
         .withColumn("rsi_wilder", signals.rsi("avg_gain", "avg_loss"))
         .withColumn("rsi_signal", signals.rsi_signal("rsi_wilder"))
+        .select(*BAR_KEY, "close", "avg_gain", "avg_loss", "rsi_wilder", "rsi_signal", "rsi_14")
     )

@@ -1,12 +1,12 @@
 """The data behind the usual screens and charts."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.labels import first_label
 from candlemill.functions.numbers import percent_change
 from candlemill.functions.signals import OVERBOUGHT_LEVEL, OVERSOLD_LEVEL, is_extreme
-from candlemill.models.indicators import LOOKBACK_BARS, SMA_COLUMNS, daily_indicators, with_averages, with_rsi
+from candlemill.models.indicators import LOOKBACK_BARS, SMA_COLUMNS, daily_indicators
 from candlemill.models.staging import BAR_KEY
 from candlemill.operators.rolling import daily_series
 
@@ -18,33 +18,37 @@ CHARTS = {
 }
 
 
-def newest_averages(bars: DataFrame, symbol: str, count: int) -> DataFrame:
-    """One symbol's latest bars with their moving averages, newest first. The scan reads only that symbol."""
-    averages = with_averages(bars.where(F.col("symbol") == symbol), daily_series())
-    return averages.orderBy(F.desc("date")).limit(count)
+def newest_days(rows: DataFrame, symbol: str, count: int) -> DataFrame:
+    """One symbol's latest rows, newest first. The scan reads only that symbol, also below windows by symbol."""
+    return rows.where(F.col("symbol") == symbol).orderBy(F.desc("date")).limit(count)
+
+
+def _age() -> Column:
+    return F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("date")))
+
+
+def newest_per_symbol(rows: DataFrame, count: int) -> DataFrame:
+    """Each symbol's latest rows of a stored table. Every task drops its older rows before the shuffle."""
+    return rows.where("symbol IS NOT NULL").withColumn("age", _age()).where(F.col("age") <= count).drop("age")
 
 
 def newest_indicators(bars: DataFrame, count: int) -> DataFrame:
     """Each symbol's latest bars with all indicators. Bars too old to affect them are dropped before the windows."""
-    age = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("date")))
-    recent = bars.withColumn("age", age).where(F.col("age") <= count + LOOKBACK_BARS)
+    recent = bars.withColumn("age", _age()).where(F.col("age") <= count + LOOKBACK_BARS)
     return daily_indicators(recent).where(F.col("age") <= count).drop("age")
 
 
-def extreme_days(bars: DataFrame) -> DataFrame:
+def extreme_days(rsi: DataFrame) -> DataFrame:
     """All overbought and oversold bars, newest first."""
-    extreme = with_rsi(bars, daily_series()).where(is_extreme())
+    extreme = rsi.where(is_extreme())
     return extreme.select(*BAR_KEY, "close", "rsi_14", "rsi_signal").orderBy(F.desc("date"), "symbol")
 
 
-def chart_series(bars: DataFrame) -> DataFrame:
+def chart_series(indicators: DataFrame) -> DataFrame:
     """The indicators as a long table, with one row per bar and line of a chart."""
     lines = [f"'{series}', '{chart}', {series}" for chart, all_series in CHARTS.items() for series in all_series]
-    return (
-        daily_indicators(bars)
-        .withColumns({"upper_band": F.lit(OVERBOUGHT_LEVEL), "lower_band": F.lit(OVERSOLD_LEVEL)})
-        .selectExpr(*BAR_KEY, f"stack({len(lines)}, {', '.join(lines)}) AS (series, chart, value)")
-    )
+    banded = indicators.withColumns({"upper_band": F.lit(OVERBOUGHT_LEVEL), "lower_band": F.lit(OVERSOLD_LEVEL)})
+    return banded.selectExpr(*BAR_KEY, f"stack({len(lines)}, {', '.join(lines)}) AS (series, chart, value)")
 
 
 def daily_candles(bars: DataFrame) -> DataFrame:

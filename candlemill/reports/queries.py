@@ -1,46 +1,85 @@
-"""Ready-made look-ups, chart data and summary tables."""
+"""Ready-made look-ups, chart data and summary tables.
+
+A query that can do without `data_dir` reads the models that the warehouse at `location` has published in `layer`, if
+it is given one, and else computes them from the data folder's raw prices.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill import defaults
 from candlemill.functions.validity import passes_staging
-from candlemill.models.indicators import SIGNAL_COLUMNS, SMA_COLUMNS
+from candlemill.models.indicators import SIGNAL_COLUMNS, SMA_COLUMNS, daily_indicators, with_averages, with_rsi
 from candlemill.models.staging import BAR_KEY, one_bar_per_key, read_named_bars, read_sound_bars, staged_bars
+from candlemill.operators.rolling import daily_series
 from candlemill.reports import dashboards, sketches, summaries
 from candlemill.sources.tables import read_table
 from candlemill.warehouse import ANALYTICS, Warehouse
 
 
+def _published(spark: SparkSession, location: str, layer: str, model: str) -> DataFrame:
+    return Warehouse(spark, location).table(layer, model).read()
+
+
+def _newest(spark: SparkSession, data_dir: str | None, location: str | None, layer: str, count: int) -> DataFrame:
+    if location:
+        return dashboards.newest_per_symbol(_published(spark, location, layer, "technical_indicators"), count)
+    return dashboards.newest_indicators(read_named_bars(spark, data_dir), count)
+
+
 def newest_moving_averages(
-    spark: SparkSession, data_dir: str, *, symbol: str = defaults.SYMBOL, count: int = 10
+    spark: SparkSession,
+    data_dir: str | None,
+    *,
+    symbol: str = defaults.SYMBOL,
+    count: int = 10,
+    location: str | None = None,
+    layer: str = ANALYTICS,
 ) -> DataFrame:
     """One symbol's ten newest days with moving averages and MACD, newest first."""
-    bars = one_bar_per_key(read_table(spark, data_dir, "raw_prices").where(passes_staging()))
-    newest = dashboards.newest_averages(bars, symbol, count)
+    if location:
+        averages = _published(spark, location, layer, "moving_averages")
+    else:
+        bars = one_bar_per_key(read_table(spark, data_dir, "raw_prices").where(passes_staging()))
+        averages = with_averages(bars, daily_series())
+    newest = dashboards.newest_days(averages, symbol, count)
     return newest.select(*BAR_KEY, "close", "sma_7", "sma_20", "sma_50", "macd")
 
 
-def extreme_rsi_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def extreme_rsi_days(
+    spark: SparkSession, data_dir: str | None, *, location: str | None = None, layer: str = ANALYTICS
+) -> DataFrame:
     """A screen of all symbols for overbought and oversold days, newest first."""
-    return dashboards.extreme_days(staged_bars(read_table(spark, data_dir, "raw_prices")))
+    if location:
+        return dashboards.extreme_days(_published(spark, location, layer, "rsi_signals"))
+    return dashboards.extreme_days(with_rsi(staged_bars(read_table(spark, data_dir, "raw_prices")), daily_series()))
 
 
-def newest_indicators(spark: SparkSession, data_dir: str, *, count: int = 20) -> DataFrame:
+def newest_indicators(
+    spark: SparkSession, data_dir: str | None, *, count: int = 20, location: str | None = None, layer: str = ANALYTICS
+) -> DataFrame:
     """Each symbol's twenty newest days with the combined indicators and signals."""
-    newest = dashboards.newest_indicators(read_named_bars(spark, data_dir), count)
+    newest = _newest(spark, data_dir, location, layer, count)
     return newest.select(*BAR_KEY, "close", "sma_20", "rsi_14", *SIGNAL_COLUMNS)
 
 
-def latest_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_signals(
+    spark: SparkSession, data_dir: str | None, *, location: str | None = None, layer: str = ANALYTICS
+) -> DataFrame:
     """The performance table: one row per symbol with its latest close, indicators and signals."""
     indicators = (*SMA_COLUMNS, "macd", "avg_volume_20", "rsi_14", *SIGNAL_COLUMNS)
-    latest = dashboards.newest_indicators(read_named_bars(spark, data_dir), 1)
+    latest = _newest(spark, data_dir, location, layer, 1)
     return latest.select(*BAR_KEY, "close", "volume", "daily_return_pct", *indicators)
 
 
-def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def chart_series(
+    spark: SparkSession, data_dir: str | None, *, location: str | None = None, layer: str = ANALYTICS
+) -> DataFrame:
     """One long table of named series that feeds the price, volume, MACD and RSI charts."""
-    return dashboards.chart_series(read_named_bars(spark, data_dir))
+    if location:
+        indicators = _published(spark, location, layer, "technical_indicators").where("symbol IS NOT NULL")
+    else:
+        indicators = daily_indicators(read_named_bars(spark, data_dir))
+    return dashboards.chart_series(indicators)
 
 
 def daily_candles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +99,7 @@ def period_candles(spark: SparkSession, data_dir: str, *, location: str | None =
 
 
 def daily_market_summary(spark: SparkSession, data_dir: str, *, location: str | None = None) -> DataFrame:
-    """Publish each day's summary across all symbols: breadth, turnover, mean return and the most traded."""
+    """Publish each day's summary across all symbols: breadth, turnover, mean return and the top mover."""
     summary = summaries.market_summary(read_sound_bars(spark, data_dir))
     return Warehouse(spark, location).publish(ANALYTICS, "daily_market_summary", summary)
 

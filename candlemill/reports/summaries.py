@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.numbers import percent_change
+from candlemill.functions.ties import exceeds
 from candlemill.operators.candles import bar_aggregates
 from candlemill.operators.rolling import across_days, daily_series, so_far
 
@@ -27,10 +28,17 @@ def period_candles(bars: DataFrame, grains: Sequence[str] = ("week", "month")) -
 
 
 def market_summary(bars: DataFrame) -> DataFrame:
-    """Per date: breadth, volume, turnover, the mean return, the most traded symbol and the advance-decline line."""
+    """Per date: breadth, volume, turnover, the mean return, the most traded, the advance-decline line and top mover.
+
+    Near ties for the top mover are judged against each day's largest move, a broadcast of one row per date.
+    """
+    moves = bars.withColumn("return_pct", percent_change("close", "open")).withColumn("move", F.abs("return_pct"))
+    largest = moves.groupBy("date").agg(F.max("move").alias("largest_move"))
+    contender = F.when(~F.expr(exceeds("largest_move", "move")), F.struct("symbol", "return_pct"))
     busiest_first = F.struct((-F.col("volume")).alias("rank"), "symbol")
     return (
-        bars.withColumn("previous_close", F.lag("close").over(daily_series()))
+        moves.withColumn("previous_close", F.lag("close").over(daily_series()))
+        .join(F.broadcast(largest), "date")
         .groupBy("date")
         .agg(
             F.count("*").alias("symbols"),
@@ -39,10 +47,13 @@ def market_summary(bars: DataFrame) -> DataFrame:
             F.count_if(F.expr("close = previous_close")).alias("unchanged"),
             F.sum("volume").alias("total_volume"),
             F.sum(F.expr("close * volume")).alias("turnover"),
-            F.avg(percent_change("close", "open")).alias("mean_return_pct"),
+            F.avg("return_pct").alias("mean_return_pct"),
             F.min(busiest_first)["symbol"].alias("most_traded"),
+            F.min(contender).alias("top"),
         )
         .withColumn("advance_decline_line", F.sum(F.expr("advancers - decliners")).over(across_days("date")))
+        .withColumns({"top_mover": F.col("top.symbol"), "top_mover_return_pct": F.col("top.return_pct")})
+        .drop("top")
     )
 
 

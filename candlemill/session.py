@@ -7,7 +7,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -67,6 +67,14 @@ def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     return [future.result() for future in futures]
 
 
+def totals_of(rows: DataFrame, *aggregates: Column) -> list:
+    """The values of aggregates over all rows. The tasks report them as they scan, which saves a shuffle and a job."""
+    observation, names = Observation(), [f"total_{number}" for number in range(len(aggregates))]
+    observed = rows.observe(observation, *(total.alias(name) for total, name in zip(aggregates, names, strict=True)))
+    observed.write.format("noop").mode("overwrite").save()
+    return [observation.get[name] for name in names]
+
+
 def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A frame of a few literal rows. Unlike with a plain list, Spark knows its size and starts no Python worker."""
     struct = StructType.fromDDL(schema)

@@ -7,11 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from candlemill.models import indicators
-from candlemill.models.analytics import build_models
+from candlemill.models.analytics import build_models, join_models
 from candlemill.models.staging import stage, staged_bars
 from candlemill.sources.tables import read_table
 from candlemill.warehouse import ANALYTICS, Warehouse
-from tests.builders import NAN, at, bar, column, frame, series
+from tests.builders import NAN, at, bar, column, frame, series, tuples
 from tests.compare import assert_same_rows
 
 ROWS = [
@@ -111,6 +111,20 @@ def test_the_wide_table_equals_a_join_of_the_narrow_ones(built, awkward_data):
     assert_same_rows(indicators.indicator_model_from_tables(bars, averages, rsi, at(0)), wide)
 
 
+def test_a_join_rebuilds_exactly_the_tables_that_are_stale(spark, warehouse):
+    def joined(rows):
+        result = join_models(warehouse, frame(spark, "raw_prices", rows), at(0))
+        files = [warehouse.table(ANALYTICS, name).read().inputFiles() for name in ("moving_averages", "rsi_signals")]
+        return tuples(result, "date", "sma_7", "rsi_signal", "volume_signal")[-1][1:], *files
+
+    joined(series("A", [4]))
+    longer = joined(series("A", [4, 2]))
+    assert longer[0] == (3, "Oversold", "Normal Volume")
+    assert joined(series("A", [4, 2])) == longer
+    busier, _, rsi_files = joined([bar("A", 0, 4.0), bar("A", 1, 2.0, volume=500.0)])
+    assert (busier, rsi_files) == ((3, "Oversold", "High Volume"), longer[2])
+
+
 def test_tables_are_stored_in_order_across_their_files(built):
     for name in built.tables(ANALYTICS):
         files = sorted(urlparse(uri).path for uri in built.table(ANALYTICS, name).read().inputFiles())
