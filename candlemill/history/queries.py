@@ -1,4 +1,8 @@
-"""Ready-made jobs and queries on the price and signal histories."""
+"""Ready-made jobs and queries on the price and signal histories.
+
+A query that can do without `data_dir` reads the history that the warehouse at `location` has published, if it is
+given one, and else the data folder's.
+"""
 
 import logging
 from collections.abc import Sequence
@@ -9,24 +13,33 @@ from pyspark.sql import functions as F
 
 from candlemill import defaults
 from candlemill.functions.validity import BAR_VALUES
-from candlemill.history import monitoring, reads, revisions, snapshots
+from candlemill.history import adjustments, monitoring, reads, revisions, snapshots
 from candlemill.history.known_close import with_known_close
-from candlemill.history.repair import repaired_history
+from candlemill.history.repair import QUARANTINED_VERSIONS, repair_history
 from candlemill.history.retention import PRICE_ARCHIVE, archive_versions
 from candlemill.history.snapshots import PRICE_HISTORY, PRICE_TRACKING, SIGNAL_HISTORY, SIGNAL_TRACKING
-from candlemill.models.staging import BAR_KEY
+from candlemill.models.indicators import daily_indicators
+from candlemill.models.staging import BAR_KEY, read_named_bars
 from candlemill.operators.versions import status, versions_of_runs
+from candlemill.scratch import materialize
 from candlemill.sources.tables import read_table
-from candlemill.warehouse import QUALITY, SNAPSHOTS, Warehouse
+from candlemill.warehouse import ANALYTICS, QUALITY, SNAPSHOTS, Warehouse
 from candlemill.warehouse.progress import run_times
 
 log = logging.getLogger(__name__)
 
 
-def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def _versions(spark: SparkSession, data_dir: str | None, location: str | None = None) -> DataFrame:
+    if location:
+        return Warehouse(spark, location).table(*PRICE_HISTORY).read()
     return read_table(spark, data_dir, "price_versions")
 
 
+def _loaded_versions(spark: SparkSession, data_dir: str, raw_ts: datetime) -> DataFrame:
+    raw, loads = read_table(spark, data_dir, "raw_prices"), read_table(spark, data_dir, "price_loads")
+    return materialize(adjustments.loads_as_versions(raw, raw_ts, loads))
+
+
 def merge_price_history(
     spark: SparkSession, data_dir: str, *, run_ts: datetime = defaults.RUN_TS, location: str | None = None
 ) -> DataFrame:
@@ -37,6 +50,16 @@ def merge_price_history(
     return table.read()
 
 
+def merge_signal_history(
+    spark: SparkSession, data_dir: str, *, run_ts: datetime = defaults.RUN_TS, location: str | None = None
+) -> DataFrame:
+    """Merge today's overbought and oversold bars into the signal history, closing changed and ended signals."""
+    table = snapshots.import_signal_history(Warehouse(spark, location), data_dir)
+    records = snapshots.signal_records(daily_indicators(read_named_bars(spark, data_dir)))
+    snapshots.snapshot(table, records, SIGNAL_TRACKING, run_ts)
+    return table.read()
+
+
 def replay_price_history(spark: SparkSession, data_dir: str, *, location: str | None = None) -> DataFrame:
     """Build or continue the price history from a series of daily loads."""
     table = Warehouse(spark, location).table(*PRICE_HISTORY)
@@ -73,70 +96,96 @@ def reset_price_history(spark: SparkSession, data_dir: str, *, run_ts: datetime
     return table.read()
 
 
-def current_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_prices(spark: SparkSession, data_dir: str | None, *, location: str | None = None) -> DataFrame:
     """The current version of every bar."""
-    current = reads.current_versions(_versions(spark, data_dir))
+    current = reads.current_versions(_versions(spark, data_dir, location))
     return current.select("scd_id", *BAR_KEY, "close", "volume", "valid_from", "updated_at")
 
 
-def expired_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def expired_versions(spark: SparkSession, data_dir: str | None, *, location: str | None = None) -> DataFrame:
     """The superseded and deleted versions in order, with the number of days each was valid."""
-    expired = reads.expired_versions(_versions(spark, data_dir))
+    expired = reads.expired_versions(_versions(spark, data_dir, location))
     columns = ("scd_id", *BAR_KEY, "close", "valid_from", "valid_to", "days_valid")
     return expired.select(*columns).orderBy(*BAR_KEY, "valid_from")
 
 
-def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_revisions(spark: SparkSession, data_dir: str | None, *, location: str | None = None) -> DataFrame:
     """The audit trail: every version with the close it replaced and the size of the adjustment."""
-    return reads.audit_trail(_versions(spark, data_dir))
+    return reads.audit_trail(_versions(spark, data_dir, location))
 
 
 def newest_price_revisions(
-    spark: SparkSession, data_dir: str, *, symbol: str = defaults.SYMBOL, count: int = 20
+    spark: SparkSession,
+    data_dir: str | None,
+    *,
+    symbol: str = defaults.SYMBOL,
+    count: int = 20,
+    location: str | None = None,
 ) -> DataFrame:
     """The top of one symbol's audit trail, newest first."""
-    trail = reads.audit_trail(_versions(spark, data_dir).where(F.col("symbol") == symbol))
+    trail = reads.audit_trail(_versions(spark, data_dir, location).where(F.col("symbol") == symbol))
     return reads.newest_first(trail, count)
 
 
 def newest_signal_versions(
-    spark: SparkSession, data_dir: str, *, symbol: str = defaults.SYMBOL, count: int = 20
+    spark: SparkSession,
+    data_dir: str | None,
+    *,
+    symbol: str = defaults.SYMBOL,
+    count: int = 20,
+    location: str | None = None,
 ) -> DataFrame:
     """The top of one symbol's signal history over the daily loads, newest first and labelled by status."""
-    loads = read_table(spark, data_dir, "price_loads")
-    records = snapshots.signal_records_by_load(loads.where(F.col("symbol") == symbol))
-    newest = reads.newest_first(versions_of_runs(records, SIGNAL_TRACKING, run_times(loads)), count)
+    if location:
+        versions = Warehouse(spark, location).table(*SIGNAL_HISTORY).read().where(F.col("symbol") == symbol)
+    else:
+        loads = read_table(spark, data_dir, "price_loads")
+        records = snapshots.signal_records_by_load(loads.where(F.col("symbol") == symbol))
+        versions = versions_of_runs(records, SIGNAL_TRACKING, run_times(loads))
+    newest = reads.newest_first(versions, count)
     return newest.select(*BAR_KEY, "rsi_14", "rsi_signal", "valid_from", "valid_to", status().alias("status"))
 
 
 def preview_symbol_history(
-    spark: SparkSession, data_dir: str, *, symbol: str = defaults.SYMBOL, count: int = 10
+    spark: SparkSession,
+    data_dir: str | None,
+    *,
+    symbol: str = defaults.SYMBOL,
+    count: int = 10,
+    location: str | None = None,
 ) -> DataFrame:
     """Any ten current versions of one symbol, as a spot check that needs no sort."""
-    current = reads.current_versions(_versions(spark, data_dir)).where(F.col("symbol") == symbol)
+    current = reads.current_versions(_versions(spark, data_dir, location)).where(F.col("symbol") == symbol)
     return current.select("scd_id", *BAR_KEY, *BAR_VALUES, "valid_from").limit(count)
 
 
 def prices_as_of(
-    spark: SparkSession, data_dir: str, *, moments: Sequence[datetime] = defaults.AUDIT_MOMENTS
+    spark: SparkSession,
+    data_dir: str | None,
+    *,
+    moments: Sequence[datetime] = defaults.AUDIT_MOMENTS,
+    location: str | None = None,
 ) -> DataFrame:
     """The price table exactly as it was known at past moments, for audits and backtests."""
-    return reads.prices_as_of(_versions(spark, data_dir), moments)
+    return reads.prices_as_of(_versions(spark, data_dir, location), moments)
 
 
-def history_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_integrity(spark: SparkSession, data_dir: str | None, *, location: str | None = None) -> DataFrame:
     """The versions that break the history's rules: full keys, forward intervals, no overlaps, one open per bar."""
-    return monitoring.integrity_violations(_versions(spark, data_dir))
+    return monitoring.integrity_violations(_versions(spark, data_dir, location))
 
 
-def repair_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price history with overlaps cut and stray open versions closed, so that it passes the integrity test."""
-    return repaired_history(_versions(spark, data_dir))
+def repair_price_history(spark: SparkSession, data_dir: str | None, *, location: str | None = None) -> DataFrame:
+    """Publish the price history with overlaps cut and stray open versions closed; flawed versions are quarantined."""
+    warehouse = Warehouse(spark, location)
+    history = snapshots.adopt_price_history(warehouse, data_dir) if data_dir else warehouse.table(*PRICE_HISTORY)
+    repair_history(history, warehouse.table(*QUARANTINED_VERSIONS))
+    return history.read()
 
 
-def history_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_growth(spark: SparkSession, data_dir: str | None, *, location: str | None = None) -> DataFrame:
     """Versions written and closed per day, with running totals."""
-    return monitoring.growth_by_day(_versions(spark, data_dir))
+    return monitoring.growth_by_day(_versions(spark, data_dir, location))
 
 
 def load_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,14 +193,14 @@ def load_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.changes_between_loads(read_table(spark, data_dir, "price_loads"))
 
 
-def revision_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+def revision_patterns(spark: SparkSession, data_dir: str | None, *, location: str | None = None) -> DataFrame:
     """Per symbol, how long after the trading day bars get revised, in which values and by how much."""
-    return revisions.revision_patterns(_versions(spark, data_dir))
+    return revisions.revision_patterns(_versions(spark, data_dir, location))
 
 
-def detect_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_splits(spark: SparkSession, data_dir: str | None, *, location: str | None = None) -> DataFrame:
     """Splits and dividend adjustments: runs that restated many of a symbol's closes at once."""
-    return revisions.splits_and_adjustments(_versions(spark, data_dir))
+    return revisions.splits_and_adjustments(_versions(spark, data_dir, location))
 
 
 def unexpected_revisions(spark: SparkSession, data_dir: str, *, location: str | None = None) -> DataFrame:
@@ -160,11 +209,25 @@ def unexpected_revisions(spark: SparkSession, data_dir: str, *, location: str |
     return Warehouse(spark, location).publish(QUALITY, "revision_alerts", alerts)
 
 
-def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def revision_impact(spark: SparkSession, data_dir: str | None, *, location: str | None = None) -> DataFrame:
     """How later adjustments move the 20-bar mean: first-reported closes against last-reported ones."""
-    return revisions.revision_impact(_versions(spark, data_dir))
+    return revisions.revision_impact(_versions(spark, data_dir, location))
 
 
 def trades_with_known_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trade with the previous daily close as it was known at that moment, free of later corrections."""
     return with_known_close(read_table(spark, data_dir, "trades"), _versions(spark, data_dir))
+
+
+def adjust_trades_for_splits(spark: SparkSession, data_dir: str, *, raw_ts: datetime = defaults.RUN_TS) -> DataFrame:
+    """Traded prices and quantities restated by the splits and dividend adjustments detected since each trade."""
+    versions = adjustments.continued_closes(_versions(spark, data_dir), _loaded_versions(spark, data_dir, raw_ts))
+    return adjustments.adjusted_trades(read_table(spark, data_dir, "trades"), versions)
+
+
+def back_adjust_prices(
+    spark: SparkSession, data_dir: str, *, raw_ts: datetime = defaults.RUN_TS, location: str | None = None
+) -> DataFrame:
+    """Publish the accumulated prices with splits and adjustments carried back to days that loads no longer cover."""
+    adjusted = adjustments.back_adjusted_bars(_loaded_versions(spark, data_dir, raw_ts))
+    return Warehouse(spark, location).publish(ANALYTICS, "adjusted_prices", adjusted)
