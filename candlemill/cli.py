@@ -13,10 +13,13 @@ from candlemill.catalog import all_queries
 from candlemill.history import snapshots
 from candlemill.history.retention import PRICE_ARCHIVE, archive_versions
 from candlemill.models.analytics import MODELS
-from candlemill.models.staging import RAW_PRICES, adopt_raw_prices
+from candlemill.models.staging import RAW_PRICES
+from candlemill.operators.candles import INTERVAL_SECONDS, INTRADAY_INTERVALS
 from candlemill.plans.daily_load import Source, newest_run, run_daily_load
-from candlemill.plans.daily_transform import require_rows, reset_histories, run_daily_transform, run_load_and_transform
+from candlemill.plans.daily_transform import adopt_inputs, reset_histories, run_daily_transform, run_load_and_transform
+from candlemill.plans.intraday_load import run_intraday_load
 from candlemill.plans.manifest import run_manifest
+from candlemill.plans.relocation import copy_layer
 from candlemill.plans.run_log import RunLog
 from candlemill.quality.checks import FailedChecksError, enforce
 from candlemill.quality.price_tests import audit_prices, recorded_results
@@ -28,6 +31,7 @@ from candlemill.sources.tables import read_table
 from candlemill.streaming.jobs import JOBS
 from candlemill.streaming.progress import ProgressLog
 from candlemill.warehouse import EmptyBatchError, MissingTableError, Warehouse
+from candlemill.warehouse.progress import LateLoadError
 
 log = logging.getLogger(__name__)
 
@@ -41,11 +45,14 @@ _OPTIONS = {
     "retry-wait": {"type": float, "default": 300.0, "help": "seconds before a failed stage is tried again"},
     "symbols": {"help": "comma-separated symbols to load; default: the stored requests of --data"},
     "period": {"default": defaults.LOOKBACK_PERIOD, "help": "look-back for --symbols; default: %(default)s"},
-    "interval": {"default": "1d", "help": "bar interval for --symbols; default: %(default)s"},
+    "interval": {"choices": list(INTERVAL_SECONDS), "default": "1d", "help": "shorter bars also give the daily ones"},
     "source": {"type": named_source, "help": "a CSV address or module:function; default: the stored replies of --data"},
     "folder": {"help": "folder of delivered text files"},
     "drop-existing": {"action": "store_true", "help": "confirm that the stored histories are to be dropped"},
     "every": {"help": "keep running with a batch at this interval, such as '1 minute'; default: catch up and stop"},
+    "max-batch-bytes": {"type": int, "help": "commit a backlog in steps of this size; default: all at once"},
+    "from-layer": {"help": "layer whose tables are copied"},
+    "to-layer": {"help": "layer that gets the copies; it is created if it is missing"},
     "output": {"help": "new folder for the result; default: show the first rows"},
     "format": {"choices": ["parquet", "csv", "json"], "default": "parquet", "help": "file format of --output"},
     "hours": {"type": float, "default": 24.0, "help": "longer than any job or reader runs; default: %(default)s"},
@@ -84,25 +91,29 @@ def _load_inputs(spark: SparkSession, options: Options) -> tuple[DataFrame, Sour
     """What to ask for, whom to ask, and the time of the run."""
     if not options.data and not (options.symbols and options.source):
         raise SystemExit("give --data, or both --symbols and --source")
-    source = options.source or read_table(spark, options.data, "vendor_replies")
+    is_intraday = options.interval in INTRADAY_INTERVALS
+    source = options.source or read_table(spark, options.data, "intraday_replies" if is_intraday else "vendor_replies")
     if options.symbols:
         run_ts = _run_time(options)
         return single_request(spark, run_ts, options.symbols, options.period, options.interval), source, run_ts
-    requests = read_table(spark, options.data, "load_requests")
-    return requests, source, options.run_ts or newest_run(requests)
+    requests = read_table(spark, options.data, "intraday_requests" if is_intraday else "load_requests")
+    return requests, source, options.run_ts or newest_run(requests).run_ts
+
+
+def _loader(options: Options) -> Callable[[Warehouse, DataFrame, Source, datetime], None]:
+    return run_intraday_load if options.interval in INTRADAY_INTERVALS else run_daily_load
 
 
 def load(spark: SparkSession, options: Options) -> None:
     """Replace the raw table with the bars delivered for one run."""
-    run_daily_load(Warehouse(spark, options.warehouse), *_load_inputs(spark, options))
+    _loader(options)(Warehouse(spark, options.warehouse), *_load_inputs(spark, options))
 
 
 def transform(spark: SparkSession, options: Options) -> None:
-    """Build the models, update the histories and run the tests, from the raw table or that of --data."""
+    """Build the models, update the histories and run the tests, from the raw table or the tables of --data."""
     warehouse, run_ts = Warehouse(spark, options.warehouse), _run_time(options)
     if options.data:
-        require_rows(read_table(spark, options.data, "raw_prices"))
-        adopt_raw_prices(warehouse, options.data)
+        adopt_inputs(warehouse, options.data, run_ts)
     run_daily_transform(warehouse, run_ts, options.models, RunLog(warehouse, run_ts, retry_wait=options.retry_wait))
     _conclude(warehouse, run_ts)
 
@@ -111,7 +122,7 @@ def daily(spark: SparkSession, options: Options) -> None:
     """Load and transform. Started again for the same run, it resumes at the first unfinished stage."""
     warehouse = Warehouse(spark, options.warehouse)
     requests, source, run_ts = _load_inputs(spark, options)
-    run_load_and_transform(warehouse, requests, source, run_ts, options.retry_wait)
+    run_load_and_transform(warehouse, requests, source, run_ts, options.retry_wait, _loader(options))
     _conclude(warehouse, run_ts)
 
 
@@ -141,6 +152,11 @@ def reset(spark: SparkSession, options: Options) -> None:
     tables(spark, options)
 
 
+def copy(spark: SparkSession, options: Options) -> None:
+    """Copy the tables of one layer to another and verify the copies."""
+    copy_layer(Warehouse(spark, options.warehouse), options.from_layer, options.to_layer).show(truncate=False)
+
+
 def tables(spark: SparkSession, options: Options) -> None:
     """List the layers and their tables."""
     for layer, names in Warehouse(spark, options.warehouse).listing().items():
@@ -160,16 +176,24 @@ def sql(spark: SparkSession, options: Options) -> None:
 
 
 def query(spark: SparkSession, options: Options) -> None:
-    """Run a ready-made query. One that publishes tables keeps them if --warehouse is given."""
+    """Run a ready-made query. With --warehouse, it publishes its tables there, or reads those published there."""
+    if not (options.data or options.location):
+        raise SystemExit("give --data or --warehouse")
     parameters = inspect.signature(options.function).parameters
     arguments = {name: value for name, value in vars(options).items() if name in parameters}
-    _deliver(options.function(spark, options.data, **arguments), options)
+    result = options.function(spark, options.data, **arguments)
+    _deliver(result, options)
+    if {"test_name", "passed"} <= set(result.columns):
+        enforce(result)
+    if "failed_tests" in result.columns and not result.where("failed_tests > 0").isEmpty():
+        raise FailedChecksError("the run has failed data tests")
 
 
 def stream(spark: SparkSession, options: Options) -> None:
     """Run a streaming job on the Parquet files that arrive in its input table's folder."""
     spark.streams.addListener(ProgressLog())
-    JOBS[options.name].start(Warehouse(spark, options.warehouse), options.data, options.every).awaitTermination()
+    warehouse = Warehouse(spark, options.warehouse)
+    JOBS[options.name].start(warehouse, options.data, options.every, options.max_batch_bytes).awaitTermination()
 
 
 def _add_options(parser: argparse.ArgumentParser, required: Sequence[str], optional: Sequence[str]) -> None:
@@ -183,7 +207,8 @@ def _add_queries(command: argparse.ArgumentParser) -> None:
     for name, function in all_queries().items():
         parser = subcommands.add_parser(name, help=function.__doc__, description=function.__doc__)
         parser.set_defaults(function=function)
-        _add_options(parser, ["data"], ["output", "format"])
+        parser.add_argument("--data", required=function.__annotations__["data_dir"] is str, **_OPTIONS["data"])
+        _add_options(parser, [], ["output", "format"])
         for keyword, default in (function.__kwdefaults__ or {}).items():
             if keyword == "location":
                 parser.add_argument("--warehouse", dest=keyword, **_OPTIONS["warehouse"])
@@ -210,11 +235,12 @@ def _parser() -> argparse.ArgumentParser:
     add(land, ["folder", "warehouse"])
     add(archive, ["warehouse"], ["run-ts"])
     add(reset, ["warehouse"], ["run-ts", "drop-existing"])
+    add(copy, ["warehouse", "from-layer", "to-layer"])
     add(tables, ["warehouse"])
     add(unused, ["warehouse"], ["hours"])
     add(sql, ["warehouse"], ["output", "format"]).add_argument("statement")
     _add_queries(add(query))
-    add(stream, ["data", "warehouse"], ["every"]).add_argument("name", choices=list(JOBS))
+    add(stream, ["data", "warehouse"], ["every", "max-batch-bytes"]).add_argument("name", choices=list(JOBS))
     return parser
 
 
@@ -225,7 +251,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("candlemill").setLevel(logging.INFO)
     try:
         options.action(build_session(), options)
-    except (EmptyBatchError, FailedChecksError, FileExistsError, MissingTableError) as error:
+    except (EmptyBatchError, FailedChecksError, FileExistsError, LateLoadError, MissingTableError) as error:
         log.error("%s", error)
         return 1
     return 0

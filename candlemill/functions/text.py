@@ -6,6 +6,11 @@ from pyspark.sql import functions as F
 from candlemill.functions.numbers import as_column
 
 _DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_INSTANT = (
+    r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+    r"([+-]((0[0-9]|1[0-7]):[0-5][0-9]|18:00))?\z"
+)
+_TIME_LENGTH = len("yyyy-MM-dd HH:mm:ss")
 _NUMBER = r"\A[+-]?[0-9]++(\.[0-9]++)?([eE][+-]?[0-9]++)?\z"
 
 
@@ -25,3 +30,13 @@ def parse_number(text: Column | str) -> Column:
     """The value of a plain decimal or scientific number; words such as NaN are not numbers."""
     text = as_column(text)
     return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+
+
+def parse_instant(text: Column | str) -> Column:
+    """The UTC time of exactly a real yyyy-MM-dd HH:mm:ss, alone or followed by an offset of up to 18:00."""
+    text = as_column(text)
+    local = F.substring(text, 1, _TIME_LENGTH).try_cast("timestamp_ntz")
+    offset = F.substring(F.concat(text, F.lit("+00:00")), _TIME_LENGTH + 1, len("+00:00"))
+    minutes = F.substring(offset, 2, 2).try_cast("int") * 60 + F.substring(offset, 5, 2).try_cast("int")
+    ahead = F.when(offset.startswith("-"), -minutes).otherwise(minutes) * F.expr("INTERVAL 1 MINUTE")
+    return F.when(text.rlike(_INSTANT), local - ahead)

@@ -7,6 +7,7 @@ MINUTE, HOUR, DAY = 60, 3_600, 86_400
 
 # The bar intervals that the loader offers, in seconds.
 INTERVAL_SECONDS = {"1m": MINUTE, "5m": 5 * MINUTE, "1h": HOUR, "1d": DAY}
+INTRADAY_INTERVALS = tuple(name for name, seconds in INTERVAL_SECONDS.items() if seconds < DAY)
 
 # What a bar keeps of its trades: each column's value for a single trade, and the function that combines
 # several. `first` and `last` are whole trades, so two bars of one slot can still be combined later.

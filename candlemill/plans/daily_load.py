@@ -1,6 +1,7 @@
 """The daily load: from the source's replies to a new raw price table."""
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,11 +9,11 @@ from pyspark.sql import functions as F
 from candlemill.functions.times import moment
 from candlemill.functions.validity import BAR_VALUES
 from candlemill.models.staging import BAR_KEY, RAW_PRICES
-from candlemill.scratch import cached, materialize
-from candlemill.session import concurrently
+from candlemill.scratch import materialize
+from candlemill.session import concurrently, totals_of
 from candlemill.sources.live import PriceSource, fetch_replies
 from candlemill.sources.replies import request_outcomes, typed_bars
-from candlemill.sources.requests import split_requests
+from candlemill.sources.requests import wanted_symbols
 from candlemill.warehouse import QUALITY, EmptyBatchError, Warehouse
 
 REJECTED_ROWS = (QUALITY, "rejected_rows")
@@ -22,45 +23,58 @@ LOAD_SUMMARY = (QUALITY, "load_summary")
 Source = DataFrame | PriceSource
 
 
-def newest_run(requests: DataFrame) -> datetime:
-    """The time of the latest run that asked for anything."""
-    run_ts = requests.agg(F.max("run_ts")).first()[0]
-    if run_ts is None:
+class Run(NamedTuple):
+    """A run of the loader and the range of its requests' ids."""
+
+    run_ts: datetime
+    first_request: int
+    last_request: int
+
+
+def newest_run(requests: DataFrame) -> Run:
+    """The latest run that asked for anything, from one pass over the requests."""
+    first = F.max_by("request_id", F.struct("run_ts", F.bitwise_not("request_id")))
+    run = Run(*totals_of(requests, F.max("run_ts"), first, F.max_by("request_id", F.struct("run_ts", "request_id"))))
+    if run.run_ts is None:
         raise EmptyBatchError("there are no load requests")
-    return run_ts
+    return run
 
 
-def _replies_to(requests: DataFrame, source: Source) -> DataFrame:
-    if not isinstance(source, DataFrame):
-        return fetch_replies(requests, source)
-    # The range of the requests' ids lets the scan skip the files of other runs.
-    first, last = requests.agg(F.min("request_id"), F.max("request_id")).first()
-    return source.where(F.col("request_id").between(F.lit(first), F.lit(last)))
+def delivery(requests: DataFrame, source: Source, run_ts: datetime | None) -> tuple[DataFrame, DataFrame]:
+    """What came of each symbol of a run, by default the newest, and the replies to load, with their interval."""
+    run = newest_run(requests.where(F.col("run_ts") == moment(run_ts)) if run_ts else requests)
+    requests = requests.where(F.col("run_ts") == moment(run.run_ts))
+    if isinstance(source, DataFrame):
+        # The range of the ids lets the scan skip the files of other runs.
+        replies = source.where(F.col("request_id").between(run.first_request, run.last_request))
+    else:
+        replies = fetch_replies(requests, source)
+    outcomes = materialize(request_outcomes(wanted_symbols(requests), replies))
+    return outcomes, replies.join(outcomes.select("reply_id", "bar_interval"), "reply_id")
 
 
-def _summary(outcomes: DataFrame, bars: DataFrame) -> DataFrame:
-    """Every requested symbol with its outcome and the rows that were loaded and quarantined."""
-    counts = bars.groupBy("request_id", "symbol").agg(
-        F.count_if(F.col("reason").isNull()).alias("rows_loaded"), F.count("reason").alias("rows_quarantined")
-    )
-    return outcomes.join(counts, ["request_id", "symbol"], "left").fillna(0, ["rows_loaded", "rows_quarantined"])
+def _summary(outcomes: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Every requested symbol with its outcome and the rows that were quarantined and loaded."""
+    keys = ("request_id", "symbol")
+    details = (F.any_value(name, True).alias(name) for name in outcomes.columns if name not in keys)
+    both = outcomes.unionByName(rejected.select(*keys, "reason"), allowMissingColumns=True)
+    counted = both.groupBy(*keys).agg(*details, F.count("reason").alias("rows_quarantined"))
+    return counted.withColumn("rows_loaded", F.expr("greatest(rows_delivered - rows_quarantined, 0)"))
 
 
-def run_daily_load(warehouse: Warehouse, requests: DataFrame, source: Source, run_ts: datetime) -> None:
-    """Replace the raw table, all or nothing, with the bars delivered for the run at `run_ts`.
+def run_daily_load(warehouse: Warehouse, requests: DataFrame, source: Source, run_ts: datetime | None = None) -> None:
+    """Replace the raw table, all or nothing, with the daily bars delivered for a run, by default the newest.
 
     A symbol without a usable reply is skipped, and a row that cannot be typed is quarantined while the
     symbol's other rows load. If no row is left, the old table stays and `EmptyBatchError` is raised;
-    the quarantine and the summary are still written, to show why.
+    the quarantine and the summary are still written, to show why. Shorter bars need `run_intraday_load`.
     """
-    requests = requests.where(F.col("run_ts") == moment(run_ts))
-    replies = _replies_to(requests, source)
-    outcomes = materialize(request_outcomes(split_requests(requests), replies))
-    with cached(typed_bars(replies.join(outcomes.select("reply_id"), "reply_id", "left_semi"))) as bars:
-        loaded = bars.where("reason IS NULL").select(*BAR_KEY, *BAR_VALUES)
-        concurrently(
-            warehouse.spark,
-            lambda: warehouse.table(*REJECTED_ROWS).replace(bars.where("reason IS NOT NULL")),
-            lambda: warehouse.table(*LOAD_SUMMARY).replace(_summary(outcomes, bars)),
-        )
-        warehouse.table(*RAW_PRICES).replace(loaded, allow_empty=False)
+    outcomes, replies = delivery(requests, source, run_ts)
+    bars = typed_bars(replies)
+
+    def report() -> None:
+        rejected = warehouse.publish(*REJECTED_ROWS, bars.where("reason IS NOT NULL"))
+        warehouse.table(*LOAD_SUMMARY).replace(_summary(outcomes, rejected))
+
+    loaded = bars.where("reason IS NULL").select(*BAR_KEY, *BAR_VALUES)
+    concurrently(warehouse.spark, report, lambda: warehouse.table(*RAW_PRICES).replace(loaded, allow_empty=False))

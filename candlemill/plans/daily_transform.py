@@ -1,6 +1,6 @@
 """The daily transform: from the raw table to the indicator tables, the histories and the test results."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,13 +9,15 @@ from candlemill.history import snapshots
 from candlemill.history.snapshots import PRICE_HISTORY, PRICE_TRACKING, SIGNAL_HISTORY, SIGNAL_TRACKING
 from candlemill.models.analytics import MODELS, build_models, check_model_names
 from candlemill.models.indicators import daily_indicators
-from candlemill.models.staging import RAW_PRICES, define_staging_view, staged_bars
+from candlemill.models.staging import RAW_PRICES, adopt_raw_prices, define_staging_view, staged_bars
 from candlemill.plans.daily_load import Source, run_daily_load
 from candlemill.plans.run_log import RunLog
 from candlemill.quality.checks import examine, failures_by_label
 from candlemill.quality.price_tests import NOT_NULL_CHECKS, record_results, recorded_results
 from candlemill.session import concurrently
+from candlemill.sources.tables import has_table, read_table
 from candlemill.warehouse import ANALYTICS, QUALITY, SNAPSHOTS, STAGING, EmptyBatchError, Warehouse
+from candlemill.warehouse.progress import pending_in_turn
 
 
 def require_rows(raw: DataFrame) -> None:
@@ -24,22 +26,41 @@ def require_rows(raw: DataFrame) -> None:
         raise EmptyBatchError("the raw price table is empty; run the daily load first")
 
 
+def refuse_late_run(warehouse: Warehouse, run_ts: datetime) -> None:
+    """Raise `LateLoadError`, before anything is replaced, if a history has gone past a run that it lacks."""
+    for history in (PRICE_HISTORY, SIGNAL_HISTORY):
+        pending_in_turn(warehouse.table(*history), [run_ts])
+
+
+def adopt_inputs(warehouse: Warehouse, data_dir: str, run_ts: datetime) -> None:
+    """Make a data folder's prices the raw table, and its versions, if it has any, the start of a new price history."""
+    require_rows(read_table(warehouse.spark, data_dir, "raw_prices"))
+    refuse_late_run(warehouse, run_ts)
+    adopt_raw_prices(warehouse, data_dir)
+    if has_table(warehouse.spark, data_dir, "price_versions"):
+        snapshots.adopt_price_history(warehouse, data_dir)
+
+
 def _prepare_layers(warehouse: Warehouse, run_ts: datetime) -> None:
     for layer in (STAGING, ANALYTICS, SNAPSHOTS, QUALITY):
         warehouse.create_layer(layer)
     define_staging_view(warehouse, run_ts)
 
 
-def _update_histories(warehouse: Warehouse, raw: DataFrame, run_ts: datetime, with_signals: bool) -> None:
+def _update_histories(warehouse: Warehouse, raw: DataFrame, run_ts: datetime, models: Collection[str]) -> None:
     def prices() -> None:
-        records = snapshots.price_records(raw, run_ts)
+        if "technical_indicators" in models:
+            # The wide table holds the run's bars with their repeated keys settled.
+            records = snapshots.records_of_bars(warehouse.table(ANALYTICS, "technical_indicators").read(), run_ts)
+        else:
+            records = snapshots.price_records(raw, run_ts)
         snapshots.snapshot(warehouse.table(*PRICE_HISTORY), records, PRICE_TRACKING, run_ts)
 
     def signals() -> None:
         records = snapshots.signal_records(warehouse.table(ANALYTICS, "rsi_signals").read())
         snapshots.snapshot(warehouse.table(*SIGNAL_HISTORY), records, SIGNAL_TRACKING, run_ts)
 
-    concurrently(warehouse.spark, prices, *([signals] if with_signals else []))
+    concurrently(warehouse.spark, prices, *([signals] if "rsi_signals" in models else []))
 
 
 def run_daily_transform(
@@ -51,13 +72,14 @@ def run_daily_transform(
     table. Failed tests mark the run as failed, and make the result False, but undo nothing.
     """
     check_model_names(models)
+    refuse_late_run(warehouse, run_ts)
     raw = warehouse.table(*RAW_PRICES).read()
     require_rows(raw)
 
     run_log = run_log or RunLog(warehouse, run_ts)
     run_log.run("staging", lambda: _prepare_layers(warehouse, run_ts))
     run_log.run("models", lambda: build_models(warehouse, raw, run_ts, models))
-    run_log.run("histories", lambda: _update_histories(warehouse, raw, run_ts, "rsi_signals" in models))
+    run_log.run("histories", lambda: _update_histories(warehouse, raw, run_ts, models))
     run_log.run("tests", lambda: record_results(warehouse, examine(raw, NOT_NULL_CHECKS).report, run_ts))
     succeeded = not failures_by_label(recorded_results(warehouse, run_ts))
     run_log.conclude(succeeded)
@@ -65,11 +87,17 @@ def run_daily_transform(
 
 
 def run_load_and_transform(
-    warehouse: Warehouse, requests: DataFrame, source: Source, run_ts: datetime, retry_wait: float = 0.0
+    warehouse: Warehouse,
+    requests: DataFrame,
+    source: Source,
+    run_ts: datetime,
+    retry_wait: float = 0.0,
+    load: Callable[[Warehouse, DataFrame, Source, datetime], None] = run_daily_load,
 ) -> bool:
     """Run both daily jobs. Started again after a stop, the run resumes at its first unfinished stage."""
+    refuse_late_run(warehouse, run_ts)
     run_log = RunLog(warehouse, run_ts, resume=True, retry_wait=retry_wait)
-    run_log.run("load", lambda: run_daily_load(warehouse, requests, source, run_ts))
+    run_log.run("load", lambda: load(warehouse, requests, source, run_ts))
     return run_daily_transform(warehouse, run_ts, run_log=run_log)
 
 

@@ -8,11 +8,12 @@ from types import MappingProxyType
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill import defaults
-from candlemill.history.snapshots import adopt_price_history
 from candlemill.models.analytics import MODELS
-from candlemill.models.staging import RAW_PRICES, adopt_raw_prices
+from candlemill.models.staging import RAW_PRICES
 from candlemill.plans.daily_load import newest_run, run_daily_load
-from candlemill.plans.daily_transform import require_rows, run_daily_transform, run_load_and_transform
+from candlemill.plans.daily_runs import run_day_after_day
+from candlemill.plans.daily_transform import adopt_inputs, run_daily_transform, run_load_and_transform
+from candlemill.plans.intraday_load import published_bars, run_intraday_load
 from candlemill.plans.manifest import run_manifest
 from candlemill.plans.relocation import Copy, copy_tables
 from candlemill.sources.tables import read_table, table_path
@@ -29,10 +30,20 @@ def load_raw_prices(
     """The daily load: type the replies of a run, by default the newest, and replace the raw price table."""
     warehouse = Warehouse(spark, location)
     requests, replies = read_table(spark, data_dir, "load_requests"), read_table(spark, data_dir, "vendor_replies")
-    run_daily_load(warehouse, requests, replies, run_ts or newest_run(requests))
+    run_daily_load(warehouse, requests, replies, run_ts)
     return warehouse.table(*RAW_PRICES).read()
 
 
+def load_intraday_prices(
+    spark: SparkSession, data_dir: str, *, run_ts: datetime | None = None, location: str | None = None
+) -> DataFrame:
+    """The intraday load: publish a run's 1m, 5m and 1h bars with their times, and the daily bars they add up to."""
+    warehouse = Warehouse(spark, location)
+    requests, replies = (read_table(spark, data_dir, name) for name in ("intraday_requests", "intraday_replies"))
+    run_intraday_load(warehouse, requests, replies, run_ts)
+    return published_bars(warehouse)
+
+
 def daily_transform_run(
     spark: SparkSession,
     data_dir: str,
@@ -42,10 +53,8 @@ def daily_transform_run(
     models: Collection[str] = tuple(MODELS),
 ) -> DataFrame:
     """The daily transform: staging, the indicator tables, both histories and the tests; returns the manifest."""
-    require_rows(read_table(spark, data_dir, "raw_prices"))
     warehouse = Warehouse(spark, location)
-    adopt_raw_prices(warehouse, data_dir)
-    adopt_price_history(warehouse, data_dir)
+    adopt_inputs(warehouse, data_dir, run_ts)
     run_daily_transform(warehouse, run_ts, models)
     return run_manifest(warehouse, run_ts)
 
@@ -56,10 +65,17 @@ def load_and_transform_run(
     """Both daily jobs in a chain that resumes after a stop; returns the published indicator table."""
     warehouse = Warehouse(spark, location)
     requests, replies = read_table(spark, data_dir, "load_requests"), read_table(spark, data_dir, "vendor_replies")
-    run_load_and_transform(warehouse, requests, replies, run_ts or newest_run(requests))
+    run_load_and_transform(warehouse, requests, replies, run_ts or newest_run(requests).run_ts)
     return warehouse.table(ANALYTICS, "technical_indicators").read()
 
 
+def consecutive_daily_runs(
+    spark: SparkSession, data_dir: str, *, layer: str = ANALYTICS, location: str | None = None
+) -> DataFrame:
+    """The daily transform for one load after another; returns each run's latest signals and state of the histories."""
+    return run_day_after_day(Warehouse(spark, location), read_table(spark, data_dir, "price_loads"), layer)
+
+
 def copy_layer_tables(
     spark: SparkSession,
     data_dir: str,

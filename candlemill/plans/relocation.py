@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from candlemill.session import concurrently, small_frame
-from candlemill.warehouse import Warehouse
+from candlemill.warehouse import MissingTableError, Warehouse
 
 _REPORT = (
     "table_name string, layer string, row_count bigint, column_count int, symbol_count bigint, rows_differing bigint"
@@ -16,7 +16,7 @@ _REPORT = (
 
 
 class Copy(NamedTuple):
-    """Store `source`, a table with a `symbol` column, as `name` in `layer`; None is the default layer."""
+    """Store `source` as `name` in `layer`; None is the default layer."""
 
     source: DataFrame
     name: str
@@ -27,7 +27,8 @@ def _summary(table: DataFrame) -> Row:
     """A table's rows, its symbols and a checksum that ignores row order. Only one row per symbol is shuffled."""
     # The hash passes over nulls, so their places are hashed too.
     digest = F.xxhash64(*table.columns, *map(F.isnull, table.columns)).cast("decimal(20,0)")
-    by_symbol = table.groupBy("symbol").agg(F.count("*").alias("rows"), F.sum(digest).alias("checksum"))
+    symbol = "symbol" if "symbol" in table.columns else F.lit(None).cast("string").alias("symbol")
+    by_symbol = table.groupBy(symbol).agg(F.count("*").alias("rows"), F.sum(digest).alias("checksum"))
     return by_symbol.selectExpr("coalesce(sum(rows), 0) AS rows", "count(symbol) AS symbols", "sum(checksum)").first()
 
 
@@ -53,3 +54,11 @@ def copy_tables(warehouse: Warehouse, copies: Sequence[Copy]) -> DataFrame:
     """
     reports = concurrently(warehouse.spark, *(partial(_copy_table, warehouse, copy) for copy in copies))
     return small_frame(warehouse.spark, reports, _REPORT)
+
+
+def copy_layer(warehouse: Warehouse, source: str, target: str | None) -> DataFrame:
+    """Copy every table of one layer of the warehouse to another, and report as `copy_tables` does."""
+    copies = [Copy(warehouse.table(source, name).read(), name, target) for name in warehouse.tables(source)]
+    if not copies:
+        raise MissingTableError(f"the layer {source} has no tables")
+    return copy_tables(warehouse, copies)

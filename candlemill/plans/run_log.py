@@ -4,6 +4,7 @@ import logging
 import time
 from collections.abc import Callable
 from datetime import datetime
+from itertools import takewhile
 
 from candlemill.warehouse import EmptyBatchError, Warehouse
 from candlemill.warehouse.journal import Journal
@@ -46,7 +47,8 @@ class RunLog:
             log.exception("stage %s failed; trying once more in %s seconds", stage, self._retry_wait)
             time.sleep(self._retry_wait)
             action()
-        self._note(stages=[*(name for name in self.finished_stages() if name != stage), stage], status=None)
+        # Stages that once followed this one were built on its old result.
+        self._note(stages=[*takewhile(lambda name: name != stage, self.finished_stages()), stage], status=None)
         log.info("stage %s finished", stage)
 
     def conclude(self, succeeded: bool) -> None:

@@ -16,6 +16,7 @@ from typing import Any
 from urllib.parse import quote
 from urllib.request import urlopen
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,20 +24,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from candlemill.functions.times import day_of
 from candlemill.scratch import materialize
 from candlemill.sources.replies import MAX_ATTEMPTS, typed_bars
-from candlemill.sources.requests import split_requests
+from candlemill.sources.requests import wanted_symbols
 from candlemill.sources.tables import schema_of
 
 # Called with symbol, period and interval. Returns a frame indexed by time, whose columns are fields or
 # (ticker, field) pairs; an empty frame means that there is no data, an exception that the call failed.
-PriceSource = Callable[[str, str, str], pd.DataFrame]
+PriceSource = Callable[..., pd.DataFrame]
+
+# What one call asks for. The requests of a run that want the same share the call.
+ORDER = ("run_ts", "symbol", "time_period", "bar_interval")
 
 # Seconds before the second attempt; each further wait is twice the one before.
 FIRST_WAIT = 2.0
 
 _ORDERS_PER_BATCH = 256
 
+# A task works through this many orders before it retries those that failed, which bounds what it holds.
+_ORDERS_PER_WAIT = 4_096
+
 
 @dataclass(frozen=True)
 class CsvEndpoint:
@@ -64,18 +72,21 @@ def named_source(name: str) -> PriceSource:
 
 
 def _as_reply(frame: pd.DataFrame) -> dict[str, Any]:
+    """A frame as a reply's header and rows. A cell that is None stays null, which is not the same as NaN."""
     header = (column if isinstance(column, tuple) else (None, column) for column in frame.columns)
-    rows = zip(frame.index, frame.to_numpy(dtype=float).tolist(), strict=True)
+    cells = np.where(frame.map(lambda cell: cell is None), None, frame.to_numpy(dtype=float))
+    rows = zip(frame.index, cells.tolist(), strict=True)
     return {
         "frame_header": [{"ticker": ticker, "field": str(field)} for ticker, field in header],
         "frame_rows": [{"index_text": str(index), "cells": cells} for index, cells in rows],
     }
 
 
-def _ask(source: PriceSource, attempt: int, order: dict[str, str]) -> dict[str, Any]:
+def _ask(source: PriceSource, attempt: int, call: dict[str, Any]) -> dict[str, Any]:
     """Call the source once. Whatever it raises is recorded, so that one symbol cannot fail the load."""
+    order, arguments = call["order"], {name: value for name, value in call.items() if name != "order"}
     try:
-        answer = _as_reply(source(order["symbol"], order["time_period"], order["bar_interval"]))
+        answer = _as_reply(source(order["symbol"], order["time_period"], order["bar_interval"], **arguments))
     except Exception as error:
         answer = {"error_text": f"{type(error).__name__}: {error}"}
     return {"order": order, "attempt": attempt, "fetched_at": datetime.now(UTC).replace(tzinfo=None), **answer}
@@ -87,7 +98,7 @@ def _answers(source: PriceSource, orders: Iterable[dict], pool: Executor, attemp
         failed = []
         for batch in batched(orders, _ORDERS_PER_BATCH):
             answers = list(pool.map(partial(_ask, source, attempt), batch))
-            failed += [answer["order"] for answer in answers if "error_text" in answer]
+            failed += [call for call, answer in zip(batch, answers, strict=True) if "error_text" in answer]
             yield answers
         if not failed or attempt == attempts:
             return
@@ -99,6 +110,7 @@ def fetch_replies(
     requests: DataFrame,
     source: PriceSource,
     *,
+    arguments: DataFrame | None = None,
     attempts: int = MAX_ATTEMPTS,
     first_wait: float = FIRST_WAIT,
     tasks: int | None = None,
@@ -106,32 +118,41 @@ def fetch_replies(
 ) -> DataFrame:
     """Ask `source` for every requested symbol and return one row per request, symbol and attempt.
 
-    A symbol that several requests want for the same period is fetched once. A failed call is repeated
-    after a wait, which all failures of a task share; an empty answer is final. At most
+    A symbol that several requests of one run want for the same period is fetched once. A failed call is
+    repeated after a wait, which a task's failures share; an empty answer is final. At most
     `tasks * connections_per_task` calls are open at a time. The answers are stored before they are
     returned, so that reading them again never calls the source again.
+
+    `arguments` is a table keyed by some of the `ORDER` columns, such as each symbol's exchange. Its other
+    columns reach the source as keyword arguments, None where it has no row.
     """
     reply = schema_of("vendor_replies")
-    wanted = split_requests(requests).select(
-        "request_id", "symbol", F.struct("symbol", "time_period", "bar_interval").alias("order")
-    )
+    wanted = wanted_symbols(requests).select("request_id", "symbol", "run_ts", F.struct(*ORDER).alias("order"))
+    calls = wanted.select("order").distinct()
+    if arguments is not None:
+        keys = [name for name in ORDER if name in arguments.columns]
+        calls = calls.join(arguments, [F.expr(f"order.{name} <=> {name}") for name in keys], "left").drop(*keys)
     answer_columns = ("attempt", "fetched_at", "error_text", "frame_header", "frame_rows")
     schema = StructType([wanted.schema["order"], *(reply[name] for name in answer_columns)])
     arrow_schema = to_arrow_schema(schema)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        orders = (order for batch in batches for order in batch["order"].to_pylist())
+        orders = (call for batch in batches for call in batch.to_struct_array())
         with ThreadPoolExecutor(connections_per_task) as pool:
-            for answers in _answers(source, orders, pool, attempts, first_wait):
-                yield pa.RecordBatch.from_pylist(answers, arrow_schema)
+            for some in batched(orders, _ORDERS_PER_WAIT):
+                for answers in _answers(source, (call.as_py() for call in some), pool, attempts, first_wait):
+                    yield pa.RecordBatch.from_pylist(answers, arrow_schema)
 
     tasks = tasks or requests.sparkSession.sparkContext.defaultParallelism
-    answers = wanted.select("order").distinct().repartition(tasks).mapInArrow(fetch, schema)
+    answers = calls.repartition(tasks, "order").mapInArrow(fetch, schema)
     replies = wanted.join(answers, "order").withColumn("reply_id", F.monotonically_increasing_id())
-    return materialize(replies.select(*reply.names))
+    return materialize(replies.select(*reply.names, "run_ts"))
 
 
 def fetch_bars(requests: DataFrame, source: PriceSource, **options: Any) -> DataFrame:
-    """The readable bars that `fetch_replies` brings for each request. Symbols without data have no rows."""
-    answered = fetch_replies(requests, source, **options).where("error_text IS NULL")
-    return typed_bars(answered).where("reason IS NULL").drop("reason")
+    """Every daily bar that `fetch_replies` brings for each request. Symbols without data have no rows.
+
+    A row that cannot be typed has a `reason`. So has one dated after its run, as when a past run is fetched again.
+    """
+    bars = typed_bars(fetch_replies(requests, source, **options).where("error_text IS NULL"))
+    return bars.withColumn("reason", F.coalesce("reason", F.when(F.col("date") > day_of("run_ts"), "after_run")))

@@ -8,7 +8,7 @@ from candlemill import defaults
 from candlemill.sources import landing
 from candlemill.sources.periods import within_period
 from candlemill.sources.replies import flatten_frames, request_outcomes
-from candlemill.sources.requests import split_requests
+from candlemill.sources.requests import split_requests, wanted_symbols
 from candlemill.sources.tables import read_table
 from candlemill.warehouse import Warehouse
 
@@ -21,7 +21,8 @@ def requested_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every run and requested symbol: whether data came, after how many attempts, and if not, why."""
     replies = read_table(spark, data_dir, "vendor_replies")
-    return request_outcomes(requested_symbols(spark, data_dir), replies).drop("reply_id")
+    wanted = wanted_symbols(read_table(spark, data_dir, "load_requests"))
+    return request_outcomes(wanted, replies).drop("bar_interval", "reply_id")
 
 
 def flatten_wide_frames(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,9 @@ A null ticker, as in a one-level header, stands for the symbol that was asked fo
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.text import parse_day
-from candlemill.functions.validity import BAR_VALUES, is_too_long, lacks_a_value
+from candlemill.functions.text import parse_day, parse_instant
+from candlemill.functions.validity import BAR_VALUES, has_sound_values, is_too_long, lacks_a_value
+from candlemill.operators.candles import INTRADAY_INTERVALS
 
 # How often the loader asks for a symbol, and the source's names for the five values of a bar.
 MAX_ATTEMPTS = 2
@@ -16,6 +17,9 @@ FIELDS = {"open": "Open", "high": "High", "low": "Low", "close": "Close", "volum
 
 _DAY_LENGTH = len("yyyy-MM-dd")
 
+# The columns of a reply, or of its request if joined to it, that its bars carry along.
+_ORIGIN = ("request_id", "reply_id", "run_ts", "bar_interval")
+
 
 def _fields_of(ticker: str) -> Column:
     """The header's field names, with null in the places that belong to other tickers."""
@@ -26,14 +30,13 @@ def _fields_of(ticker: str) -> Column:
 
 def _bars_of(frames: DataFrame, ticker: str) -> DataFrame:
     """One row per frame row with the ticker's values. The header is searched once per frame, not per row."""
-    fields = _fields_of(ticker)
+    fields, origin = _fields_of(ticker), [name for name in _ORIGIN if name in frames.columns]
     places = ((F.array_position(fields, field) - 1).cast("int").alias(name) for name, field in FIELDS.items())
     return (
         frames.withColumn("place", F.struct(*places))
-        .select("request_id", "reply_id", ticker, "place", F.posexplode("frame_rows").alias("index", "row"))
+        .select(*origin, ticker, "place", F.posexplode("frame_rows").alias("index", "row"))
         .select(
-            "request_id",
-            "reply_id",
+            *origin,
             (F.col("index") + 1).alias("row_no"),
             F.col("row.index_text").alias("index_text"),
             F.col(ticker).alias("symbol"),
@@ -56,11 +59,24 @@ def typed_bars(replies: DataFrame) -> DataFrame:
     return _bars_of(replies, "symbol").withColumn("reason", reason)
 
 
+def timed_bars(replies: DataFrame) -> DataFrame:
+    """The bars of replies with an intraday `bar_interval`, with their `ts` in UTC and a `reason` on unsound ones."""
+    reason = (
+        F.when(is_too_long(), "symbol")
+        .when(F.col("bar_interval").isNull() | ~F.col("bar_interval").isin(*INTRADAY_INTERVALS), "interval")
+        .when(F.col("ts").isNull(), "time")
+        .when(lacks_a_value(), "missing")
+        .when(~has_sound_values(), "implausible")
+    )
+    timed = _bars_of(replies, "symbol").drop("date").withColumn("ts", parse_instant("index_text"))
+    return timed.withColumn("reason", reason)
+
+
 def request_outcomes(requested: DataFrame, replies: DataFrame) -> DataFrame:
     """For each requested symbol: what came of it, after how many attempts, and which `reply_id` to load.
 
     The reply to load is the first without an error. Frames are reduced to their size and the state of
-    their header before anything is shuffled.
+    their header, and meet the requests in a single shuffle.
     """
     has_all_fields = F.size(F.array_except(F.lit(list(FIELDS.values())), _fields_of("symbol"))) == 0
     summary = F.struct(
@@ -69,11 +85,15 @@ def request_outcomes(requested: DataFrame, replies: DataFrame) -> DataFrame:
         F.coalesce(F.array_size("frame_rows.index_text"), F.lit(0)).cast("long").alias("rows"),
         F.coalesce(has_all_fields, F.lit(False)).alias("has_all_fields"),
     )
-    answers = (
-        replies.where(F.col("attempt").between(1, MAX_ATTEMPTS))
-        .select("request_id", "symbol", "attempt", F.when(F.col("error_text").isNull(), summary).alias("success"))
+    answers = replies.where(F.col("attempt").between(1, MAX_ATTEMPTS)).select(
+        "request_id", "symbol", "attempt", F.when(F.col("error_text").isNull(), summary).alias("success")
+    )
+    settings = (F.max(name).alias(name) for name in ("run_ts", "bar_interval"))
+    answered = (
+        requested.unionByName(answers, allowMissingColumns=True)
         .groupBy("request_id", "symbol")
-        .agg(F.min("success").alias("used"), F.max("attempt").alias("last_attempt"))
+        .agg(*settings, F.min("success").alias("used"), F.max("attempt").alias("last_attempt"))
+        .where("run_ts IS NOT NULL")
     )
     outcome = (
         F.when(F.col("last_attempt").isNull(), "no_reply")
@@ -82,10 +102,11 @@ def request_outcomes(requested: DataFrame, replies: DataFrame) -> DataFrame:
         .when(~F.col("used.has_all_fields"), "bad_header")
         .otherwise("delivered")
     )
-    return requested.join(answers, ["request_id", "symbol"], "left").select(
+    return answered.select(
         "request_id",
         "symbol",
         "run_ts",
+        "bar_interval",
         outcome.alias("outcome"),
         F.coalesce("used.attempt", "last_attempt", F.lit(0)).alias("attempts"),
         F.when(outcome == "delivered", F.col("used.rows")).otherwise(0).alias("rows_delivered"),

@@ -18,8 +18,14 @@ def single_request(spark: SparkSession, run_ts: datetime, symbols: str, period:
     return small_frame(spark, [(0, run_ts, symbols, period, interval)], SCHEMAS["load_requests"])
 
 
+def wanted_symbols(requests: DataFrame) -> DataFrame:
+    """One row per request and distinct symbol of its comma-separated list, without a shuffle."""
+    symbols = F.array_distinct(symbol_list("symbols"))
+    return requests.select("request_id", F.explode(symbols).alias("symbol"), *_SETTINGS)
+
+
 def split_requests(requests: DataFrame) -> DataFrame:
-    """One row per request and distinct symbol of its comma-separated list."""
+    """The `wanted_symbols`, each with where and how often its list has it."""
     entries = requests.select("request_id", *_SETTINGS, F.posexplode(symbol_list("symbols")).alias("index", "symbol"))
     return (
         entries.groupBy("request_id", "symbol", *_SETTINGS)

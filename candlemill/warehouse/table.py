@@ -12,7 +12,7 @@ from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime, timedelta
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -94,8 +94,9 @@ class Table:
     ) -> None:
         """Make `rows` the whole table, divided by the value of `part`."""
         number, before = self._head()
-        parts = self._write(rows, part)
-        if not allow_empty and self._scan(rows.schema, parts).isEmpty():
+        written = Observation()
+        parts = self._write(rows if allow_empty else rows.observe(written, F.count("*").alias("rows")), part)
+        if not allow_empty and not written.get["rows"]:
             raise EmptyBatchError(f"refusing to replace {self.path} with an empty batch")
         self._commit(number, Manifest(rows.schema.jsonValue(), parts, marks={**before.marks, **(marks or {})}))
 

@@ -16,6 +16,8 @@ _ODD_NUMBERS = (None, NAN, INF, -INF, 0.0, -1.0)
 # Days 60 to 64 enclose 9 March 2025, when North American clocks skip an hour.
 _FEED_DAYS = range(60, 65)
 
+_OFFSETS = ("", "+03:00", "-04:30", "+18:00", "-18:01")
+
 
 def _values(random: Random, close: float) -> list[float]:
     opening = round(close + random.choice((-0.25, 0, 0.25)), 2)
@@ -55,6 +57,8 @@ def _price_loads(random: Random) -> list[tuple]:
             present = [number for number in list(known)[run : run + 24] if random.random() > 0.05]
             copies = 4 if symbol == SYMBOL else 1
             rows += [(at(180 + run), symbol, day(n), *_spoiled(random, known[n], 0.005)) for n in present * copies]
+    for run, close in ((0, 25.0), (2, 24.5), (5, 98.0)):
+        rows += [(at(180 + run), *bar("ab", number, close)) for number in range(150 + 2 * run, 175)]
     return [*rows, (at(183), *bar("AB", 170, -1.0)), (at(184), *bar("AB", -140, 7.0)), (at(185), *bar("AB", 100, 9.0))]
 
 
@@ -74,6 +78,15 @@ def _price_versions(random: Random, raw: list[tuple]) -> list[tuple]:
     return [version(f"v{number}", *row) for number, row in zip(ids, rows, strict=True)]
 
 
+def _signal_versions(random: Random) -> list[tuple]:
+    rows = []
+    for scd_id in range(-5, 300):
+        key = random.choice((SYMBOL, "FLAT", "FLAT", None, "")), day(random.choice((0, 0, random.randrange(60))))
+        signal = random.choice((100.0, 100 - 1e-10, 99.9, NAN, None)), random.choice(("Overbought", "overbought", None))
+        rows.append((scd_id, *key, NAN, None, *signal, at(170), at(170), random.choice((None, None, at(169), at(171)))))
+    return rows
+
+
 def _delay(random: Random) -> timedelta:
     usual = random.random() > 0.15
     return timedelta(seconds=60 if usual else random.choice((-4e5, -5, 0.25, 300, 600, 600.000001, 3601, 150_000)))
@@ -126,17 +139,16 @@ def _landing_lines(random: Random) -> list[tuple]:
     return rows
 
 
-def _load_requests() -> list[tuple]:
+def _load_requests(intervals: tuple[str | None, ...]) -> list[tuple]:
     lists = (None, " , ,", f"{SYMBOL},\tAB\r\n,,ab, AB ,ELEVENCHARS", "AB,SILENT", ",".join(f"S{n}" for n in range(30)))
-    return [(10 * run + n, at(run), text, "180d", None) for run in (0, 1) for n, text in enumerate(lists)]
+    return [(10 * run + n, at(run), text, "180d", intervals[n]) for run in (0, 1) for n, text in enumerate(lists)]
 
 
-def _frame(random: Random, symbol: str) -> tuple[list | None, list | None]:
+def _frame(random: Random, symbol: str, index: list[str]) -> tuple[list | None, list | None]:
     tickers = random.choice(([None], [symbol], [symbol], ["OTHER", symbol], [None, symbol], ["OTHER"]))
     fields = random.sample((*FIELDS, "Adj Close"), random.choice((5, 6, 6, 6)))
     header = [(ticker, field) for ticker in tickers for field in fields] + random.choice(([], [None]))
-    texts = [f"{day(n)}{random.choice(('', ' 00:00:00-04:00'))}" for n in (*range(18), 17)]
-    texts += [None, "NaT", "2025-13-01"]
+    texts = [*index, index[-1], None, "NaT", "2025-13-01"]
     rows = []
     for text, close in zip(texts, _walk(random, len(texts)), strict=True):
         cells = _spoiled(random, [close] * (len(header) + random.choice((0, 0, 0, 0, 0, 1, -3))), 0.01)
@@ -144,7 +156,7 @@ def _frame(random: Random, symbol: str) -> tuple[list | None, list | None]:
     return random.choice([(header, [*rows, None, ("2025-03-03", None)])] * 8 + [(header, []), (None, rows), ([], None)])
 
 
-def _vendor_replies(random: Random) -> list[tuple]:
+def _vendor_replies(random: Random, index: list[str]) -> list[tuple]:
     rows = []
     many = [f"S{n}" for n in range(30)]
     asked = {2: (SYMBOL, "AB", "ab", "ELEVENCHARS", "UNASKED"), 3: ("AB",), 4: many, 99: ("AB",)}
@@ -152,7 +164,8 @@ def _vendor_replies(random: Random) -> list[tuple]:
         for run_request in (request_id, request_id + 10):
             for symbol in symbols:
                 for attempt in random.choice(((1,), (1, 1), (1, 2), (2, 1, 3), (3,), (0, 2))):
-                    answer = ("timed out", None, None) if random.random() < 0.25 else (None, *_frame(random, symbol))
+                    failed = random.random() < 0.25
+                    answer = ("timed out", None, None) if failed else (None, *_frame(random, symbol, index))
                     rows.append((run_request, symbol, attempt, at(0), *answer))
     return [(number, *row) for number, row in zip(random.sample(range(10_000), len(rows)), rows, strict=True)]
 
@@ -168,8 +181,11 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
         "trades": _trades(random),
         "minute_bars": _minute_bars(random),
         "landing_lines": _landing_lines(random),
-        "load_requests": _load_requests(),
-        "vendor_replies": _vendor_replies(random),
+        "load_requests": _load_requests((None,) * 5),
+        "vendor_replies": _vendor_replies(random, [f"{day(n)}{' 00:00:00-04:00' * (n % 2)}" for n in range(18)]),
+        "intraday_requests": _load_requests(("1m", None, "1h", "5m", "1m")),
+        "intraday_replies": _vendor_replies(random, [f"{at(61, 3 * n)}{_OFFSETS[n % 5]}" for n in range(25)]),
+        "signal_versions": _signal_versions(random),
         "trading_days": trading_days,
     }
     return write_tables(folder, **{name: random.sample(rows, len(rows)) for name, rows in tables.items()})

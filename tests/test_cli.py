@@ -3,7 +3,10 @@
 import pytest
 
 from candlemill.cli import main
-from tests.builders import at, bar, reply, series, tuples, write_tables
+from candlemill.plans.manifest import run_manifest
+from candlemill.plans.queries import daily_transform_run
+from tests.builders import at, bar, reply, series, tuples, version, write_tables
+from tests.compare import assert_same_rows
 
 
 def test_a_daily_run_can_be_queried_with_sql_archived_and_reset(spark, tmp_path, capsys):
@@ -51,3 +54,34 @@ def test_a_query_takes_its_keyword_arguments_as_options(spark, tmp_path):
     options = ["--symbol", "A", "--count", "2", "--output", result, "--format", "csv"]
     assert main(["query", "newest_moving_averages", "--data", data, *options]) == 0
     assert tuples(spark.read.csv(result, header=True), "close", "sma_7") == [("2.0", "1.5"), ("3.0", "2.0")]
+
+
+def test_an_intraday_run_keeps_its_times_and_publishes_the_true_daily_bar(spark, warehouse, tmp_path):
+    lines = [f"{at(0, 9, 30 + 5 * n)},{100 + n},{101 + n},{99 + n},{100 + n},{10 if n else 1000}" for n in range(78)]
+    (tmp_path / "A-5m.csv").write_text("\n".join(["Datetime,Open,High,Low,Close,Volume", *lines]))
+    options = ["--symbols", "A", "--interval", "5m", "--source", f"{tmp_path.as_uri()}/{{symbol}}-{{interval}}.csv"]
+    assert main(["daily", *options, "--warehouse", warehouse.root]) == 0
+    assert warehouse.table("raw", "intraday_prices").read().select("ts").distinct().count() == 78
+
+    assert main(["copy", "--from-layer", "analytics", "--to-layer", "serving", "--warehouse", warehouse.root]) == 0
+    result = str(tmp_path / "result")
+    options = ["--warehouse", warehouse.root, "--layer", "serving", "--output", result]
+    assert main(["query", "latest_signals", *options]) == 0
+    assert tuples(spark.read.parquet(result), "close", "volume", "daily_return_pct") == [(177.0, 1770.0, 77.0)]
+
+
+def test_the_transform_continues_the_history_of_its_data_folder_as_the_query_does(spark, warehouse, tmp_path):
+    versions = [version("stored", bar("A", 0, 1.0), at(0))]
+    data = write_tables(tmp_path / "data", raw_prices=[bar("A", 0, 2.0)], price_versions=versions)
+    assert main(["transform", "--data", data, "--run-ts", at(1).isoformat(), "--warehouse", warehouse.root]) == 0
+    history = warehouse.table("snapshots", "price_history").read()
+    assert tuples(history, "close", "valid_to") == [(1.0, at(1)), (2.0, None)]
+    assert_same_rows(run_manifest(warehouse, at(1)), daily_transform_run(spark, data, run_ts=at(1)))
+    assert main(["transform", "--data", data, "--run-ts", at(0).isoformat(), "--warehouse", warehouse.root]) == 1
+
+
+@pytest.mark.parametrize(
+    ("name", "symbol", "status"), [("data_tests", "A", 0), ("data_tests", None, 1), ("daily_transform_run", None, 1)]
+)
+def test_a_query_fails_with_its_data_tests(spark, tmp_path, name, symbol, status):
+    assert main(["query", name, "--data", write_tables(tmp_path, raw_prices=[bar(symbol, 0, 1.0)])]) == status

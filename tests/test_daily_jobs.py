@@ -7,12 +7,13 @@ from candlemill.models.staging import RAW_PRICES
 from candlemill.plans.daily_load import LOAD_SUMMARY, REJECTED_ROWS, run_daily_load
 from candlemill.plans.daily_transform import run_daily_transform, run_load_and_transform
 from candlemill.plans.manifest import TABLES
-from candlemill.plans.queries import daily_transform_run
+from candlemill.plans.queries import daily_transform_run, load_raw_prices
 from candlemill.plans.run_log import RunLog
 from candlemill.warehouse import ANALYTICS, SNAPSHOTS, EmptyBatchError, Warehouse
 from tests.builders import at, bar, frame, reply, series, tuples
 from tests.compare import assert_same_rows
 from tests.faults import failing_commits, stopped_at
+from tests.jobs import counted_jobs
 
 RUN = at(3)
 REPLIES = [
@@ -74,6 +75,12 @@ def test_loading_again_gives_the_same_table(unbroken, requests, replies):
     assert_same_rows(unbroken.table(*RAW_PRICES).read(), before)
 
 
+def test_a_load_needs_few_jobs(spark, small_data):
+    with counted_jobs(spark) as jobs:
+        load_raw_prices(spark, small_data)
+    assert len(jobs) <= 9
+
+
 def test_a_run_stopped_in_each_stage_ends_like_an_unbroken_one(warehouse, unbroken, requests, replies):
     stages = {
         "load": "raw_prices",

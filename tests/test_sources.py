@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from candlemill.models.queries import stage_prices
+from candlemill.session import small_frame
 from candlemill.sources import landing
 from candlemill.sources.live import CsvEndpoint, fetch_bars, fetch_replies
 from candlemill.sources.periods import period_start
@@ -55,6 +56,17 @@ def test_a_csv_address_serves_as_a_source(spark, tmp_path):
     assert tuples(bars, "symbol", "date", "open", "close", "volume") == [("^IX", day(0), 1.5, 2.0, 10.0)]
 
 
+def test_each_run_is_fetched_with_its_arguments_and_rejected_rows_are_kept(spark):
+    def source(symbol, period, interval, price):
+        return pd.DataFrame([[price] * 5] * 3, ["2025-01-06", "2025-01-07", "NaT"], list(FIELDS))
+
+    requests = frame(spark, "load_requests", [(1, at(0), "A", "5d", "1d"), (2, at(1), "A,B", "5d", "1d")])
+    arguments = small_frame(spark, [("A", 1.5)], "symbol string, price double")
+    bars = fetch_bars(requests, source, arguments=arguments, tasks=1)
+    assert tuples(bars.where("reason IS NULL"), "request_id", "date") == [(1, day(0)), (2, day(0)), (2, day(1))]
+    assert tuples(bars.where("reason != 'date'"), "symbol", "reason") == [("A", "after_run"), *[("B", "missing")] * 2]
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_by_many_tasks(large_spark, tmp_path):
     session = large_spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "200")
