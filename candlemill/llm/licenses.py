@@ -34,7 +34,7 @@ class Catalogue:
     def __init__(self, phrases: Sequence[tuple[str, str]] = PHRASES, notices: Sequence[tuple[str, str]] = NOTICES):
         self.labels = [label for label, _ in (*phrases, *notices)]
         words = split_words([text.encode() for _, text in (*phrases, *notices)], SEPARATORS)
-        self._numbers = {word: number for number, word in enumerate(words.vocabulary)}
+        self._numbers = {word: number for number, word in enumerate(words.vocabulary.to_pylist())}
         texts = np.split(words.codes.astype(np.int64), words.offsets[1:-1])
         if min(map(len, texts)) < 2:
             raise ValueError("every phrase and notice needs at least two words")
@@ -53,7 +53,7 @@ class Catalogue:
 
     def numbered(self, words: Words) -> np.ndarray:
         """Each word's number in the catalogue, or -1."""
-        return np.fromiter((self._numbers.get(word, -1) for word in words.vocabulary), np.int32)[words.codes]
+        return words.mapped(lambda word: self._numbers.get(word, -1), np.int32)
 
     def places(self, numbers: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
         """Per text, the `word` at which each occurrence of a `phrase` starts."""

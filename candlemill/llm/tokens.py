@@ -3,7 +3,7 @@
 import os
 from collections.abc import Sequence
 from functools import cached_property
-from itertools import batched, islice
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -11,14 +11,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from candlemill.llm.words import split_words
+from candlemill.llm.words import offsets_of, split_words
 
 TOKEN_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 600_000
-_TEXTS_PER_CALL = 4_096
+_REMEMBERED_BYTES = 96 << 20
+_WORDS_PER_CALL = 256
 
-_SPACING_PROBE = " It's one,  two\n\nor\t3 4 . \r\n"
+_SPACING_PROBE = b" It's one,  two\n\nor\t3 4 . \r\n"
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -35,7 +35,7 @@ class Encoder:
 
     def __init__(self, path: str):
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._known: dict[bytes, bytes] = {}
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -48,25 +48,43 @@ class Encoder:
 
     @cached_property
     def _drops_white_space(self) -> bool:
-        probe = _SPACING_PROBE.encode()
-        return self._encode_each([probe]) == [b"".join(self._encode_each(probe.split()))]
-
-    def _encode_each(self, texts: Sequence[bytes]) -> list[bytes]:
-        return [
-            np.array(encoding.ids, TOKEN_TYPE).tobytes()
-            for some in batched((text.decode(errors="replace") for text in texts), _TEXTS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
-        ]
+        return self._encode_whole(_SPACING_PROBE) == b"".join(map(self._encode_whole, _SPACING_PROBE.split()))
+
+    def _encode_whole(self, text: bytes) -> bytes:
+        [encoding] = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+        return np.array(encoding.ids, TOKEN_TYPE).tobytes()
+
+    def _encode_words(self, words: Sequence[bytes]) -> pa.Array:
+        """The ids of each word. One call encodes them all as a text, whose tokens are then told apart by offset."""
+        spaced = [f" {word.decode(errors='replace')}" for word in words]
+        encoding = self._tokenizer.encode("".join(spaced), add_special_tokens=False)
+        bounds = np.searchsorted([start for start, _ in encoding.offsets], offsets_of([len(word) for word in spaced]))
+        buffers = [None, pa.py_buffer(bounds * TOKEN_TYPE.itemsize), pa.py_buffer(np.array(encoding.ids, TOKEN_TYPE))]
+        return pa.Array.from_buffers(pa.large_binary(), len(words), buffers)
+
+    def _ids_of(self, vocabulary: pa.Array) -> pa.Array:
+        """The ids of distinct words, of which only those are encoded that are not remembered."""
+        while self._known_words.nbytes + self._known_ids.nbytes > _REMEMBERED_BYTES:
+            # Frequent words are met early, so the older half is the one worth keeping.
+            half = len(self._known_words) // 2
+            self._known_words, self._known_ids = self._known_words[:half], self._known_ids[:half]
+        wanted_as = pc.index_in(self._known_words, value_set=vocabulary)
+        places = np.full(len(vocabulary), -1)
+        places[wanted_as.drop_null().to_numpy()] = np.flatnonzero(wanted_as.is_valid())
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._known_words) + np.arange(len(new))
+        new_words = vocabulary.take(new)
+        encoded = map(self._encode_words, batched(new_words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL))
+        self._known_ids = pa.concat_arrays([self._known_ids, *encoded])
+        self._known_words = pa.concat_arrays([self._known_words, new_words])
+        return self._known_ids.take(places)
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text as little-endian 32-bit numbers, with no special tokens added."""
+        if not any(texts):
+            return list(texts)
         if not self._drops_white_space:
-            return self._encode_each(texts)
+            return [self._encode_whole(text) for text in texts]
         words = split_words(texts, lower=False)
-        if len(self._known) > _REMEMBERED_WORDS:
-            # Frequent words are met early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS // 2))
-        new = [word for word in words.vocabulary if word not in self._known]
-        self._known.update(zip(new, self._encode_each(new), strict=True))
-        ids = pa.array([self._known[word] for word in words.vocabulary], pa.large_binary()).take(words.codes)
+        ids = self._ids_of(words.vocabulary).take(words.codes)
         return pc.binary_join(pa.LargeListArray.from_arrays(words.offsets, ids), pa.scalar(b"", ids.type)).to_pylist()

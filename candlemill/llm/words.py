@@ -1,6 +1,6 @@
 """Splitting many texts into words at once, inside a task."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -57,13 +57,17 @@ def list_column(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListAr
 class Words:
     """The words of text i are `vocabulary[code]` for the codes in `codes[offsets[i]:offsets[i + 1]]`."""
 
-    vocabulary: list[bytes]
+    vocabulary: pa.LargeBinaryArray
     codes: np.ndarray
     offsets: np.ndarray
 
+    def mapped(self, function: Callable[[bytes], int], dtype: type) -> np.ndarray:
+        """The value of `function` for every word of the texts. It is called once per distinct word."""
+        return np.fromiter(map(function, self.vocabulary.to_numpy(zero_copy_only=False)), dtype)[self.codes]
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash for every word of the texts, the same in any chunk."""
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, self.vocabulary), np.uint64)[self.codes]
+        return self.mapped(xxhash.xxh3_64_intdigest, np.uint64)
 
 
 def split_words(texts: Sequence[bytes], separators: bytes = WHITE_SPACE, lower: bool = True) -> Words:
@@ -77,7 +81,7 @@ def split_words(texts: Sequence[bytes], separators: bytes = WHITE_SPACE, lower:
     buffers = [None, pa.py_buffer(offsets_of(ends - starts)), pa.py_buffer(joined.translate(None, separators))]
     encoded = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
     return Words(
-        vocabulary=encoded.dictionary.to_numpy(zero_copy_only=False).tolist(),
+        vocabulary=encoded.dictionary,
         codes=encoded.indices.to_numpy(),
         offsets=np.searchsorted(starts, offsets_of([len(text) + 1 for text in texts])),
     )

@@ -14,7 +14,7 @@ def test_words_are_those_of_a_plain_split(texts):
     words = split_words(encoded)
     for number, text in enumerate(encoded):
         codes = words.codes[words.offsets[number] : words.offsets[number + 1]]
-        assert [words.vocabulary[code] for code in codes] == re.findall(rb"[^\x20\x09-\x0d]+", text.lower())
+        assert words.vocabulary.take(codes).to_pylist() == re.findall(rb"[^\x20\x09-\x0d]+", text.lower())
 
 
 def test_chunks_are_small_and_hold_every_row_once():
