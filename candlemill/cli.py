@@ -67,6 +67,7 @@ _READINGS = {
     datetime: {"type": datetime.fromisoformat},
     datetime | None: {"type": datetime.fromisoformat},
     Collection[str]: {"nargs": "+"},
+    Sequence[int]: {"type": int, "nargs": "+"},
     Sequence[datetime]: {"type": datetime.fromisoformat, "nargs": "+"},
 }
 

@@ -1,12 +1,14 @@
 """For each symbol, the others whose daily returns move most like its own.
 
-Symbols are gathered into cells around pivot symbols, and a large cell is divided into blocks that fit a
-task. Each symbol first searches its own block. It then visits only the cells that, by the triangle
-inequality on angles, could hold a peer clearly better than those it has. A visit is a matrix product
-inside a task, from which only the best few peers per symbol come out; pairs are never rows.
-
-The number of visits is not capped, so the result keeps its guarantee on any data. The more closely
-symbols move in groups, the fewer visits there are; among unrelated symbols none can be ruled out.
+Symbols are gathered into cells around well-spread pivot symbols. Those near no pivot form one cell of
+strays, so that they widen no other, and a large cell is divided into blocks that fit a task. Each symbol
+first searches its own block. It then visits only the cells that, by the triangle inequality on angles,
+could hold a peer clearly better than those it has. A visit is a matrix product inside a task, from which
+only the best few peers per symbol come out; pairs are never rows.
+
+The number of visits is not capped, so the result keeps its guarantee on any data. Where symbols move in
+tight groups, the work grows with about n to the power 1.5. Where a symbol's best peers stand out little
+from all others, no bound can rule a stray out, and every block of strays is visited.
 """
 
 import math
@@ -30,7 +32,11 @@ TOLERANCE = 0.04
 _MIN_BLOCK_ROWS, _MAX_BLOCK_ROWS = 128, 8_192
 
 # The most numbers that the pivots, which every task receives, may hold together.
-_MAX_PIVOT_CELLS = 1 << 22
+_MAX_PIVOT_CELLS = 1 << 20
+_SAMPLE_PER_PIVOT = 4
+
+# A cell that is wider than this could hardly ever be ruled out.
+_WIDEST_ANGLE = math.pi / 4
 
 _VECTOR = "symbol string, days array<int>, values array<double>"
 _PAIR = "symbol string, peer string, similarity double"
@@ -49,30 +55,45 @@ def _angles(matrix: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.arccos(np.clip(matrix @ pivots.T, -1, 1))
 
 
-def _place(vectors: ReturnVectors, block_rows: int) -> tuple[DataFrame, _Cells]:
-    """Give every vector the `block` that it belongs to."""
-    axis = vectors.axis
-    wanted = min(math.ceil(vectors.count / block_rows), max(_MAX_PIVOT_CELLS // len(axis), 1))
-    chosen = vectors.rows.orderBy(F.xxhash64("symbol"), "symbol").limit(wanted).toArrow()
-    pivots = np.vstack([matrix for _, matrix in in_matrices(chosen.to_batches(), axis)])
+def _spread_pivots(vectors: ReturnVectors) -> np.ndarray:
+    """About twice the root of the number of symbols, from a sample, each as far as possible from the earlier ones."""
+    wanted = min(2 * math.isqrt(vectors.count), max(_MAX_PIVOT_CELLS // len(vectors.axis), 1), vectors.count)
+    sample = vectors.rows.orderBy(F.xxhash64("symbol"), "symbol").limit(wanted * _SAMPLE_PER_PIVOT).toArrow()
+    candidates = np.vstack([matrix for _, matrix in in_matrices(sample.to_batches(), vectors.axis)])
+    nearness, chosen = np.full(len(candidates), -np.inf), []
+    for _ in range(wanted):
+        chosen.append(nearness.argmin())
+        nearness = np.maximum(nearness, candidates @ candidates[chosen[-1]])
+    return candidates[chosen]
+
+
+def _place(vectors: ReturnVectors, block_rows: int, count: int) -> tuple[DataFrame, _Cells]:
+    """Give every vector the `block` that it belongs to. A cell too small to supply `count` peers joins the strays."""
+    axis, pivots = vectors.axis, _spread_pivots(vectors)
+    strays = len(pivots)
 
     def nearest_pivot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, matrix in in_matrices(batches, axis):
             angles = _angles(matrix, pivots)
-            cells, nearest = pa.array(angles.argmin(axis=1), pa.int32()), pa.array(angles.min(axis=1))
-            yield rows.append_column("cell", cells).append_column("angle", nearest)
+            nearest = angles.min(axis=1)
+            cells = np.where(nearest > _WIDEST_ANGLE, strays, angles.argmin(axis=1))
+            yield rows.append_column("cell", pa.array(cells, pa.int32())).append_column("angle", pa.array(nearest))
 
     placed = materialize(vectors.rows.mapInArrow(nearest_pivot, f"{_VECTOR}, cell int, angle double"))
-    radius, blocks = np.zeros(len(pivots)), np.zeros(len(pivots), dtype=int)
+    home, radius, sizes = np.full(strays + 1, strays), np.full(strays + 1, math.pi), np.zeros(strays + 1, dtype=int)
     for cell, widest, size in placed.groupBy("cell").agg(F.max("angle"), F.count("*")).collect():
-        radius[cell], blocks[cell] = widest, math.ceil(size / block_rows)
+        if cell != strays and size > count:
+            home[cell], radius[cell] = cell, widest
+        sizes[home[cell]] += size
+    blocks = -(-sizes // block_rows)
 
-    layout = zip(range(len(blocks)), (np.cumsum(blocks) - blocks).tolist(), blocks.tolist(), strict=True)
+    layout = zip(range(strays + 1), (np.cumsum(blocks) - blocks)[home].tolist(), blocks[home].tolist(), strict=True)
     cells = small_frame(placed.sparkSession, layout, "cell int, first_block bigint, blocks bigint")
     members = placed.join(F.broadcast(cells), "cell").selectExpr(
         "symbol", "days", "values", "first_block + pmod(xxhash64(symbol), blocks) AS block"
     )
-    return members, _Cells(pivots, radius, blocks)
+    # The strays may lie at any angle, so any pivot will do for them.
+    return members, _Cells(np.vstack([pivots, pivots[:1]]), radius, blocks)
 
 
 def _visits(seekers: DataFrame, cells: _Cells, axis: np.ndarray) -> DataFrame:
@@ -133,7 +154,7 @@ def correlated_peers(
     if vectors.count == 0:
         return _ranked(small_frame(spark, [], _PAIR), count)
     per_core = vectors.count // spark.sparkContext.defaultParallelism
-    members, cells = _place(vectors, block_rows or min(max(per_core, _MIN_BLOCK_ROWS), _MAX_BLOCK_ROWS))
+    members, cells = _place(vectors, block_rows or min(max(per_core, _MIN_BLOCK_ROWS), _MAX_BLOCK_ROWS), count)
 
     at_home = materialize(_ranked(_search(members, members, cells, vectors.axis, count), count))
     goals = at_home.where(F.col("peer_rank") == count).select("symbol", (F.col("similarity") + tolerance).alias("goal"))

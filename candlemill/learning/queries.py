@@ -1,5 +1,6 @@
 """Ready-made models on the daily bars."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,13 +41,14 @@ def score_suspect_bars(
     data_dir: str,
     *,
     run_date: date = defaults.RUN_DATE,
+    observed_ages: Sequence[int] = suspects.OBSERVED_AGES,
     retrain: bool = True,
     location: str | None = None,
 ) -> DataFrame:
     """Learn from past corrections which of today's bars the source is likely to revise, and rank them for review."""
     warehouse = Warehouse(spark, location)
     if retrain:
-        suspects.train(warehouse, read_table(spark, data_dir, "price_versions"), run_date)
+        suspects.train(warehouse, read_table(spark, data_dir, "price_versions"), run_date, observed_ages)
     return suspects.rank_for_review(warehouse, read_sound_bars(spark, data_dir), run_date)
 
 

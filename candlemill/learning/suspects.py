@@ -6,6 +6,7 @@ restate every bar of a symbol and say nothing about one bar, so they don't count
 """
 
 import logging
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -31,6 +32,8 @@ REVISION_EVALUATION = (QUALITY, "revision_evaluation")
 
 HORIZON = timedelta(days=30)
 HELD_OUT = timedelta(days=60)
+
+# The ages in days at which a bar is looked at. Each gives at most one labelled example per bar.
 OBSERVED_AGES = (0, 5, 90)
 
 _SHAPE = {
@@ -86,11 +89,11 @@ def first_reports(versions: DataFrame) -> DataFrame:
     )
 
 
-def revision_examples(versions: DataFrame) -> DataFrame:
+def revision_examples(versions: DataFrame, ages: Sequence[int] = OBSERVED_AGES) -> DataFrame:
     """One example per bar and observed age, with the day it was `observed_on` and whether it was `corrected`."""
     observations = (
         _with_shape(first_reports(versions))
-        .withColumn("age", F.explode(F.lit(list(OBSERVED_AGES))))
+        .withColumn("age", F.explode(F.lit(list(ages))))
         .withColumn("observed_on", F.date_add("date", "age"))
         .where("reported_on <= observed_on AND (changed_on IS NULL OR changed_on > observed_on)")
         .withColumn("corrected", F.expr(f"is_correction AND datediff(changed_on, observed_on) <= {HORIZON.days}"))
@@ -98,10 +101,10 @@ def revision_examples(versions: DataFrame) -> DataFrame:
     return _with_features(observations, _AGE).select("observed_on", "corrected", *FEATURES)
 
 
-def train(warehouse: Warehouse, versions: DataFrame, run_date: date) -> LinearModel:
+def train(warehouse: Warehouse, versions: DataFrame, run_date: date, ages: Sequence[int] = OBSERVED_AGES) -> None:
     """Fit and store the model. The latest examples whose outcome is known are held out to evaluate it."""
     last_known = run_date - HORIZON
-    examples = materialize(revision_examples(versions).where(F.col("observed_on") < last_known))
+    examples = materialize(revision_examples(versions, ages).where(F.col("observed_on") < last_known))
     is_held_out = F.col("observed_on") >= last_known - HELD_OUT
     model, evaluation = fit_classifier(examples.where(~is_held_out), examples.where(is_held_out), FEATURES, "corrected")
     model.save(warehouse.table(*REVISION_MODEL))

@@ -1,5 +1,6 @@
 """The statistical models, against brute force on one machine or by their accuracy on held-out days."""
 
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -69,6 +70,27 @@ def test_peers_are_found_across_blocks_although_a_third_of_the_symbols_are_alike
     assert_best_peers(found, pd.DataFrame(units @ units.T, names, names), tolerance)
 
 
+def test_among_symbols_that_move_in_groups_comparisons_grow_well_below_all_pairs(spark, monkeypatch):
+    search, comparisons = peers._search, Counter()
+
+    def counting_search(members, visitors, cells, *rest):
+        sizes = dict(members.groupBy("block").count().collect())
+        visits = visitors.groupBy("block").count().collect()
+        symbols = sum(sizes.values())
+        comparisons[symbols] += symbols * len(cells.pivots) + sum(sizes[block] * number for block, number in visits)
+        return search(members, visitors, cells, *rest)
+
+    monkeypatch.setattr(peers, "_search", counting_search)
+    random = np.random.default_rng(1)
+    for groups in (30, 60):
+        moves = 0.01 * (np.tile(random.normal(size=(groups, 60)), (groups, 1)) + random.normal(0, 0.3, (groups**2, 60)))
+        units, names = moves / np.linalg.norm(moves, axis=1, keepdims=True), [f"S{n:03}" for n in range(groups**2)]
+        found = peers.correlated_peers(bars_with_moves(spark, moves))
+        assert_best_peers(found, pd.DataFrame(units @ units.T, names, names), peers.TOLERANCE)
+    assert comparisons[3_600] < 3_600**2 / 8
+    assert comparisons[3_600] / comparisons[900] < 4**1.6
+
+
 @pytest.mark.parametrize("max_cells", [factor.MAX_CELLS, 3_000], ids=["one pass", "iterated"])
 def test_the_factor_is_the_leading_eigenvector(setting, max_cells):
     found = in_order(factor.market_factor(read_sound_bars(*setting), max_cells), "symbol")
