@@ -15,7 +15,7 @@ from candlemill.history.retention import PRICE_ARCHIVE, archive_versions
 from candlemill.models.analytics import MODELS
 from candlemill.models.staging import RAW_PRICES
 from candlemill.operators.candles import INTERVAL_SECONDS, INTRADAY_INTERVALS
-from candlemill.plans.daily_load import Source, newest_run, run_daily_load
+from candlemill.plans.daily_load import Source, WrongIntervalError, newest_run, refuse_intraday, run_daily_load
 from candlemill.plans.daily_transform import adopt_inputs, reset_histories, run_daily_transform, run_load_and_transform
 from candlemill.plans.intraday_load import run_intraday_load
 from candlemill.plans.manifest import run_manifest
@@ -37,6 +37,9 @@ log = logging.getLogger(__name__)
 
 Options = argparse.Namespace
 
+# Failures that their message explains without a traceback.
+_REFUSALS = (EmptyBatchError, FailedChecksError, FileExistsError, LateLoadError, MissingTableError, WrongIntervalError)
+
 _OPTIONS = {
     "data": {"help": "folder that holds the input tables as NAME.parquet"},
     "warehouse": {"help": "folder of the layers and tables"},
@@ -98,6 +101,8 @@ def _load_inputs(spark: SparkSession, options: Options) -> tuple[DataFrame, Sour
         run_ts = _run_time(options)
         return single_request(spark, run_ts, options.symbols, options.period, options.interval), source, run_ts
     requests = read_table(spark, options.data, "intraday_requests" if is_intraday else "load_requests")
+    if not is_intraday:
+        refuse_intraday(requests)
     return requests, source, options.run_ts or newest_run(requests).run_ts
 
 
@@ -252,7 +257,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("candlemill").setLevel(logging.INFO)
     try:
         options.action(build_session(), options)
-    except (EmptyBatchError, FailedChecksError, FileExistsError, LateLoadError, MissingTableError) as error:
+    except _REFUSALS as error:
         log.error("%s", error)
         return 1
     return 0

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.times import moment
 from candlemill.functions.validity import BAR_VALUES
 from candlemill.models.staging import BAR_KEY, RAW_PRICES
+from candlemill.operators.candles import INTRADAY_INTERVALS
 from candlemill.scratch import materialize
 from candlemill.session import concurrently, totals_of
 from candlemill.sources.live import PriceSource, fetch_replies
@@ -23,6 +24,10 @@ LOAD_SUMMARY = (QUALITY, "load_summary")
 Source = DataFrame | PriceSource
 
 
+class WrongIntervalError(ValueError):
+    """The daily load was asked for shorter bars."""
+
+
 class Run(NamedTuple):
     """A run of the loader and the range of its requests' ids."""
 
@@ -40,6 +45,12 @@ def newest_run(requests: DataFrame) -> Run:
     return run
 
 
+def refuse_intraday(requests: DataFrame) -> None:
+    """Raise `WrongIntervalError` for requests whose bars, cut to their day, would pass for daily ones."""
+    if request := requests.where(F.col("bar_interval").isin(*INTRADAY_INTERVALS)).first():
+        raise WrongIntervalError(f"request {request.request_id} wants {request.bar_interval} bars; load it as intraday")
+
+
 def delivery(requests: DataFrame, source: Source, run_ts: datetime | None) -> tuple[DataFrame, DataFrame]:
     """What came of each symbol of a run, by default the newest, and the replies to load, with their interval."""
     run = newest_run(requests.where(F.col("run_ts") == moment(run_ts)) if run_ts else requests)
@@ -69,6 +80,8 @@ def run_daily_load(warehouse: Warehouse, requests: DataFrame, source: Source, ru
     symbol's other rows load. If no row is left, the old table stays and `EmptyBatchError` is raised;
     the quarantine and the summary are still written, to show why. Shorter bars need `run_intraday_load`.
     """
+    if not isinstance(source, DataFrame):
+        refuse_intraday(requests)
     outcomes, replies = delivery(requests, source, run_ts)
     bars = typed_bars(replies)
 

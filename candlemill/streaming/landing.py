@@ -8,6 +8,7 @@ from candlemill.functions.times import day_of, month_of
 from candlemill.functions.validity import has_sound_values
 from candlemill.models.staging import BAR_KEY
 from candlemill.operators.dedupe import greatest_per_key
+from candlemill.scratch import cached
 from candlemill.session import concurrently
 from candlemill.sources.landing import bad_lines, good_lines, parse_lines
 from candlemill.streaming.parts import reach_by_value
@@ -27,14 +28,16 @@ def landing_upsert(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
     Stored bars carry their origin, so a file that is read out of turn cannot displace a newer one.
     """
+    prices, rejected = warehouse.table(*LIVE_PRICES), warehouse.table(*LIVE_REJECTED_LINES)
 
     def write(batch: Batch) -> None:
         bars, month = good_lines(batch.rows), month_of("date")
-        concurrently(
-            warehouse.spark,
-            lambda: batch.merge(warehouse.table(*LIVE_PRICES), bars, _latest_lines, reach_by_value(bars, month)),
-            lambda: batch.append(warehouse.table(*LIVE_REJECTED_LINES), bad_lines(batch.rows), day_of("arrived_at")),
-        )
+        with cached(batch.rows):
+            concurrently(
+                warehouse.spark,
+                lambda: batch.merge(prices, bars, _latest_lines, reach_by_value(bars, month)),
+                lambda: batch.append(rejected, bad_lines(batch.rows), day_of("arrived_at")),
+            )
 
     checked = parse_lines(lines).withColumn("reason", F.coalesce("reason", F.when(~has_sound_values(), "implausible")))
     return batch_writer(checked, warehouse, "landing_upsert", write)

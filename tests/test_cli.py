@@ -38,6 +38,12 @@ def test_a_load_takes_the_newest_stored_run(spark, warehouse, tmp_path):
     assert tuples(warehouse.table("raw", "raw_prices").read(), "close") == [(2.0,)]
 
 
+def test_the_daily_load_refuses_requests_for_shorter_bars(spark, warehouse, tmp_path):
+    tables = {"load_requests": [(1, at(1), "A", "5d", "5m")], "vendor_replies": [reply(1, "A", [1.0])]}
+    assert main(["load", "--data", write_tables(tmp_path / "data", **tables), "--warehouse", warehouse.root]) == 1
+    assert not warehouse.layers()
+
+
 @pytest.mark.parametrize(("copies", "status"), [(1, 0), (2, 1), (0, 1)])
 def test_the_status_tells_whether_the_data_tests_passed(spark, tmp_path, copies, status):
     data = write_tables(tmp_path / "data", raw_prices=[bar("A", 0, 1.0)] * copies)

@@ -9,11 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from candlemill.crosscheck import statement
-from candlemill.session import temporary_settings
 from candlemill.sources.tables import table_path
 from candlemill.streaming import alerts, landing, trades
 from candlemill.streaming.jobs import JOBS
-from candlemill.streaming.parts import PART_ROWS_SETTING
 from candlemill.streaming.redeliveries import seen_trades
 from candlemill.warehouse import Table
 from tests.builders import arrow_table, at, bar, day, tuples
@@ -112,10 +110,10 @@ def test_a_backlog_of_many_days_is_not_scattered_into_tiny_files(warehouse, deli
     assert len(bars.inputFiles()) < 2 * days
 
 
-def test_a_span_stays_one_row_when_the_length_of_the_parts_changes(spark, warehouse, deliver):
+def test_a_span_stays_one_row_when_the_length_of_the_parts_changes(warehouse, deliver):
     deliver("sliding_vwap", [trade(1, 0, 1.0)])
     table = warehouse.table(*trades.SLIDING_VWAP)
-    with temporary_settings(spark, {PART_ROWS_SETTING: "1"}):
+    with patch("candlemill.streaming.parts.DEFAULT_PART_ROWS", 1):
         deliver("sliding_vwap", [trade(1, 0, 1.0), trade(2, 1, 2.0)])
     assert len(table.parts()) == 2
     deliver("sliding_vwap", [trade(3, 2, 6.0)])
