@@ -14,7 +14,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.llm.frames import lookup_table, map_rows, text_or_empty
+from candlemill.llm.frames import lookup_table, text_or_empty
+from candlemill.llm.workers import map_rows
 from candlemill.scratch import materialize
 from candlemill.session import small_frame
 

@@ -14,8 +14,9 @@ from operator import itemgetter
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.llm.frames import map_rows, text_or_empty
+from candlemill.llm.frames import text_or_empty
 from candlemill.llm.templates import TURN_NAMES, compile_template
+from candlemill.llm.workers import map_rows
 
 PART_SCHEMA = (
     "conv_id long, first_turn long, n_turns long, is_whole boolean, text string, "

@@ -7,7 +7,7 @@ the threshold's share of the template's tokens, and every such pair is found.
 
 import math
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from fractions import Fraction
 
 import numpy as np
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from candlemill.llm.license_texts import NOTICES, PHRASES
 from candlemill.llm.words import Words, chunks, list_column, run_starts, split_words, utf8
+from candlemill.llm.workers import Batches, map_batches
 from candlemill.scratch import materialize
 from candlemill.session import small_frame
 
@@ -89,7 +90,7 @@ class Catalogue:
 def scan_texts(documents: DataFrame, catalogue: Catalogue, id_column: str, text_column: str) -> DataFrame:
     """The one pass over the texts, stored: per `row` its `id`, `n_words`, phrase `places` and `blocks`."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         for chunk in chunks(batches, "text"):
             words = split_words(chunk["text"].to_pylist(), SEPARATORS)
             numbers = catalogue.numbered(words)
@@ -103,7 +104,7 @@ def scan_texts(documents: DataFrame, catalogue: Catalogue, id_column: str, text_
             )
 
     texts = documents.select(F.col(id_column).cast("long").alias("id"), utf8(text_column).alias("text"))
-    return materialize(texts.mapInArrow(run, _SCAN_SCHEMA).withColumn("row", F.monotonically_increasing_id()))
+    return materialize(map_batches(texts, run, _SCAN_SCHEMA).withColumn("row", F.monotonically_increasing_id()))
 
 
 def _token_ranks(blocks: DataFrame, n_tokens: int) -> list[int]:

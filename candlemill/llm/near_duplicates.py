@@ -10,7 +10,6 @@ No list of candidate pairs is ever made, since one group of copies may hold a la
    for the rest: no bucket is capped.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -24,6 +23,7 @@ from candlemill.llm import hyperminhash
 from candlemill.llm.components import connected_components
 from candlemill.llm.frames import lookup_table
 from candlemill.llm.words import chunks, list_column, offsets_of, split_words, utf8
+from candlemill.llm.workers import Batches, map_batches
 from candlemill.scratch import materialize
 
 _SKETCH_SCHEMA = "id long, n_shingles long, digest binary, bands array<long>"
@@ -53,7 +53,7 @@ def _sketches(texts: DataFrame, matching: Matching, with_sets: bool) -> DataFram
     """Each text's set size, set digest and band keys; `with_sets` adds its registers and its full set."""
     width = hyperminhash.band_width(matching.threshold, matching.miss_rate)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         for chunk in chunks(batches, "text"):
             sets = hyperminhash.shingle_sets(split_words(chunk["text"].to_pylist()), matching.shingle_words)
             sizes = np.array([len(members) for members in sets])
@@ -72,7 +72,7 @@ def _sketches(texts: DataFrame, matching: Matching, with_sets: bool) -> DataFram
                 columns["shingles"] = [members.tobytes() for members in sets]
             yield pa.record_batch(columns)
 
-    return texts.mapInArrow(run, _SKETCH_SCHEMA + (", registers binary, shingles binary" if with_sets else ""))
+    return map_batches(texts, run, _SKETCH_SCHEMA + (", registers binary, shingles binary" if with_sets else ""))
 
 
 def _link_tile(tile: pa.Table, threshold: float) -> np.ndarray:

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from candlemill.llm.tokens import TOKEN_TYPE, Encoder
 from candlemill.llm.words import chunks, utf8
+from candlemill.llm.workers import Batches, map_batches
 
 TOKEN_BYTES = TOKEN_TYPE.itemsize
 
@@ -161,23 +162,24 @@ def pack_examples(
     row_type = pa.struct(to_arrow_schema(StructType.fromDDL(SEQUENCE_SCHEMA)))
     ending = np.array([end_id], TOKEN_TYPE).tobytes()
 
-    def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
+    def tokenized(batches: Batches) -> Iterator[Piece]:
         for chunk in chunks(batches, "prompt", "text"):
             prompts, texts = (encoder.value.encode(chunk[name].to_pylist()) for name in ("prompt", "text"))
             for example_id, prompt, text in zip(chunk["id"].to_pylist(), prompts, texts, strict=True):
                 token_ids = prompt + text + ending
                 yield Piece(example_id, token_ids, len(prompt) // TOKEN_BYTES, 0, len(token_ids) // TOKEN_BYTES)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         sequences = fill_sequences(tokenized(batches), limits, cut_to_fill, pool_size)
         for some in batched(enumerate(sequences, TaskContext.get().partitionId() << 32), _SEQUENCES_PER_BATCH):
             yield pa.RecordBatch.from_struct_array(pa.array([_sequence_row(*one) for one in some], row_type))
 
-    return examples.select(
+    encoded = examples.select(
         F.col(id_column).cast("long").alias("id"),
         utf8(prompt_column or F.lit("")).alias("prompt"),
         utf8(text_column).alias("text"),
-    ).mapInArrow(run, SEQUENCE_SCHEMA)
+    )
+    return map_batches(encoded, run, SEQUENCE_SCHEMA)
 
 
 def sequence_pieces(sequences: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from candlemill.llm.factorisation import FactorisationMachine, SparseRows, fit_machine
 from candlemill.llm.words import chunks, list_column, offsets_of, owners_of, run_starts, split_words, utf8
+from candlemill.llm.workers import Batches, limit_batches, map_batches, release_memory
 from candlemill.scratch import materialize
 
 MAX_EXAMPLES = 10_000
@@ -112,7 +113,7 @@ def _metadata_slots(metadata: Sequence[str]) -> Column:
 def _collect_examples(examples: DataFrame, n_metadata: int, max_examples: int) -> tuple[_Described, np.ndarray]:
     """Describe the sampled texts on the executors, and fetch only their features, in a fixed order."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         for chunk in chunks(batches, "text"):
             described = _describe(chunk, n_metadata)
             words = described.words
@@ -128,7 +129,7 @@ def _collect_examples(examples: DataFrame, n_metadata: int, max_examples: int) -
     schema = (
         "ticket long, label int, metadata array<int>, statistics array<double>, slots array<int>, weights array<float>"
     )
-    described = materialize(examples.mapInArrow(run, schema).dropDuplicates(["ticket"]))
+    described = materialize(map_batches(examples, run, schema).dropDuplicates(["ticket"]))
     # Documents that share an id could exceed the bound that the sample of ids has set.
     last = described.select("ticket").orderBy("ticket").limit(max_examples).agg(F.max("ticket")).first()[0]
     table = described.where(F.col("ticket") <= last).toArrow().sort_by("ticket")
@@ -181,13 +182,14 @@ def score_quality(
     rows get equal scores. Other columns pass through, except one named like `score_column`; no rows give no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
+    limit_batches(documents.sparkSession)
 
     @F.arrow_udf("double")
-    def probability(texts: pa.Array, metadata: pa.Array) -> pa.Array:
+    def probability(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         fitted = shared.value
-        batch = pa.record_batch({"text": texts, "metadata": metadata})
-        described = (_describe(chunk, len(fitted.metadata)) for chunk in chunks([batch], "text"))
-        scores = [fitted.machine.probabilities(some.features(fitted.centre, fitted.spread)) for some in described]
-        return pa.array(np.concatenate([[], *scores]))
+        for chunk in chunks((pa.record_batch(list(both), ["text", "metadata"]) for both in columns), "text"):
+            features = _describe(chunk, len(fitted.metadata)).features(fitted.centre, fitted.spread)
+            yield pa.array(fitted.machine.probabilities(features))
+        release_memory()
 
     return documents.withColumn(score_column, probability(utf8(text_column), _metadata_slots(model.metadata)))

@@ -15,7 +15,7 @@ from candlemill.llm.words import offsets_of, split_words
 
 TOKEN_TYPE = np.dtype("<u4")
 
-_REMEMBERED_BYTES = 96 << 20
+_REMEMBERED_BYTES = 64 << 20
 _WORDS_PER_CALL = 256
 
 _SPACING_PROBE = b" It's one,  two\n\nor\t3 4 . \r\n"

@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.files import Files
-from candlemill.llm.frames import lookup_table, map_rows
+from candlemill.llm.frames import lookup_table
 from candlemill.llm.words import utf8
+from candlemill.llm.workers import map_rows
 
 RECORD_SCHEMA = (
     "file string, offset long, length long, page_id long, record_type string, url string, warc_date string, "
