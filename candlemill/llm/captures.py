@@ -73,16 +73,18 @@ def merge_runs(runs: Sequence[Iterable[tuple]]) -> Iterator[tuple]:
 
 def _merge_range(rows: Iterator[tuple]) -> Iterator[tuple]:
     """Merge the slices of the runs that fall into this task's range, and number the result."""
-    slices = [[(row[: len(_KEY)], row) for row in run] for _, run in groupby(rows, itemgetter(_KEY.index("file")))]
+    runs = groupby(rows, itemgetter(-1, _KEY.index("file")))
+    slices = [[(row[: len(_KEY)], row) for row in run] for _, run in runs]
     range_no = TaskContext.get().partitionId()
     return ((*row, range_no, rank) for rank, (_, row) in enumerate(merge_runs(slices)))
 
 
 def _sorted_runs(records: DataFrame) -> DataFrame:
-    """The index entries with their `run_rank`. A file's records are in one partition, so a local sort will do."""
+    """The index entries with their `run_rank`. What one task, the `sorter`, holds of one file is a run."""
     timestamp = F.substring(F.regexp_replace(text_or_empty("warc_date"), r"\D", ""), 1, 14)
     entries = records.withColumns({"url_key": url_key("url"), "timestamp": timestamp}).select(*_KEY, *_DETAILS)
-    return entries.sortWithinPartitions("file", *_KEY).withColumn("run_rank", F.monotonically_increasing_id())
+    numbers = {"sorter": F.spark_partition_id(), "run_rank": F.monotonically_increasing_id()}
+    return entries.sortWithinPartitions("file", *_KEY).withColumns(numbers)
 
 
 def capture_index(records: DataFrame, range_entries: int = 50_000) -> DataFrame:

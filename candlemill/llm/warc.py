@@ -99,7 +99,7 @@ def write_archives(
     folder: str,
     captured_at: Column,
     min_revisit_bytes: int = 0,
-    records_per_file: int = 2_000,
+    records_per_file: int = 20_000,
     compression_level: int = 3,
 ) -> None:
     """Write a record for every row of `page_id`, `url` and `html` into `.warc.gz` files in a new folder.
