@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from candlemill.llm.frames import lookup_table, spare_name
 from candlemill.scratch import materialize
-from candlemill.session import small_frame
 
 
 def _uniform(hashed: Column) -> Column:
@@ -39,6 +38,12 @@ def poisson_quantile(mean: Column, level: Column) -> Column:
     return F.aggregate(counts, start, step)["count"]
 
 
+def _named_weight(weights: Mapping[str | None, float]) -> Column:
+    pairs = (F.lit(item) for name, weight in weights.items() if name is not None for item in (name, float(weight)))
+    named = F.try_element_at(F.create_map(*pairs).cast("map<string, double>"), F.col("source"))
+    return F.when(F.col("source").isNull(), float(weights.get(None, 0))).otherwise(named)
+
+
 def source_rates(
     documents: DataFrame,
     weights: Mapping[str | None, float] | None = None,
@@ -59,16 +64,12 @@ def source_rates(
     amount = F.lit(1.0) if size is None else F.greatest(size.cast("double"), F.lit(0.0))
     amounts = documents.select(F.col(source_column).cast("string").alias("source"), amount.alias("size"))
     sources = amounts.groupBy("source").agg(F.sum("size").alias("size")).where("size > 0")
-    if weights is None:
-        weighted = sources.withColumn("weight", F.pow("size", 1 / temperature))
-    else:
-        named = small_frame(documents.sparkSession, weights.items(), "name string, weight double")
-        weighted = sources.join(named, F.col("source").eqNullSafe(F.col("name"))).where("weight > 0")
-    weighted = materialize(weighted)
-    total_size = (weighted if weights is None else sources).agg(F.sum("size")).first()[0]
-    share = F.col("weight") / F.lit(weighted.agg(F.sum("weight")).first()[0])
+    weight = F.pow("size", 1 / temperature) if weights is None else _named_weight(weights)
+    weighted = materialize(sources.withColumn("weight", weight))
+    total_size, total_weight = weighted.agg(F.sum("size"), F.sum("weight")).first()
+    share = F.col("weight") / F.lit(total_weight)
     rate = share * F.lit(total_size) * epochs / F.col("size")
-    return weighted.select("source", "size", share.alias("target_share"), rate.alias("rate"))
+    return weighted.where("weight > 0").select("source", "size", share.alias("target_share"), rate.alias("rate"))
 
 
 def replicate(
