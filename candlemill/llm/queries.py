@@ -32,8 +32,8 @@ def nearest_neighbours(spark: SparkSession, data_dir: str, count: int = 20, quer
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """The pieces of all documents, packed into sequences of 2,048 tokens."""
-    return recipes.packed_pieces(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
+    """Where the pieces of all documents lie in sequences of 2,048 tokens, with checksums in place of their ids."""
+    return recipes.packed_pieces(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir).drop("token_ids")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

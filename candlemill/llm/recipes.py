@@ -30,7 +30,7 @@ def corpus_quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
 
 
 def packed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack documents into full sequences, and tell for each piece where it lies and the checksum of its ids there."""
+    """Pack documents into full sequences, and give each piece with its place, its ids there and their checksum."""
     vocabulary = vocabulary_path(VOCABULARY, tokenizer_dir)
     sequences = pack_examples(documents, vocabulary, END_OF_DOCUMENT, SEQUENCE_LIMITS, cut_to_fill=True)
     return sequence_pieces(sequences).select(
@@ -41,4 +41,5 @@ def packed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> Dat
         F.col("example_tokens").alias("doc_tokens"),
         "sequence_id",
         "offset",
+        "token_ids",
     )
