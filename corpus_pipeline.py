@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before it kept and the
 return the columns they were given, whatever these are called, and give no rows for no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from candlemill.llm.mixing import replicate, source_rates
 from candlemill.llm.near_duplicates import drop_near_duplicates
 from candlemill.llm.quality import score_quality
 from candlemill.scratch import materialize
+from candlemill.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +50,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, and so every copy, into sequences of 2,048 tokens; one row per piece. A null text is empty."""
+    """Pack every row, and so every copy, into sequences of 2,048 tokens. A null text is empty.
+
+    There is one row per piece: ordered by `offset`, the `token_ids` of a `sequence_id` are its training sequence.
+    """
     return recipes.packed_pieces(docs)
 
 
@@ -66,3 +72,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
