@@ -1,5 +1,6 @@
 import zlib
 from collections import defaultdict
+from itertools import batched
 from random import Random
 
 import numpy as np
@@ -27,12 +28,13 @@ def pieces_of(shapes):
 
 
 @pytest.mark.parametrize("name", [VOCABULARY, "byte_bpe_50k.json"])
-def test_remembered_words_give_the_ids_of_whole_texts(name):
+def test_remembered_and_forgotten_words_give_the_ids_of_whole_texts(name, monkeypatch):
+    monkeypatch.setattr("candlemill.llm.tokens._REMEMBERED_BYTES", 100_000)
     random = Random(0)
     alphabet = [*"aAΣİß'sdt1.-\u0344\u0323\u0301\u00a0\u2003\x85\x1c😀 \t\n\x0b\x0c\r", "<|endoftext|>", "'ll"]
     texts = ["".join(random.choices(alphabet, k=random.randint(0, 20))) for _ in range(2_000)]
     encoder, plain = Encoder(vocabulary_path(name)), plain_encoder(name)
-    for some in (texts[:900], texts[900:], [""], [" "], []):
+    for some in (*batched(texts, 300), texts[:5], [""], [" "], []):
         encoded = encoder.encode([text.encode() for text in some])
         assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == [plain(text) for text in some]
 
