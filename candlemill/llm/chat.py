@@ -6,9 +6,9 @@ over tasks by its turn numbers and comes out in several parts.
 
 import hashlib
 import re
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 from pyspark.sql import DataFrame, Window
@@ -18,13 +18,9 @@ from candlemill.llm.frames import text_or_empty
 from candlemill.llm.templates import TURN_NAMES, compile_template
 from candlemill.llm.workers import map_rows
 
-PART_SCHEMA = (
-    "conv_id long, first_turn long, n_turns long, is_whole boolean, text string, "
-    "loss_spans array<struct<start: long, end: long>>"
-)
-AUDIT_SCHEMA = (
-    "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-)
+_RENDERED = "text string, loss_spans array<struct<start: long, end: long>>"
+PART_SCHEMA = f"conv_id long, first_turn long, n_turns long, is_whole boolean, {_RENDERED}"
+_AUDIT = "struct<n_turns: long, turns_sha256: string, loss_chars: long, loss_sha256: string, formatted_chars: long>"
 
 TAGGED_TEMPLATE = """\
 {{ begin }}{% for message in messages -%}
@@ -52,19 +48,25 @@ class ChatFormat:
     )
 
 
+def _escaped(character: str) -> str:
+    return f"\\{ord(character):x};"
+
+
 def escaper(control_strings: Sequence[str]) -> Callable[[str], str]:
     """A function that writes backslashes, and the first character of every control string, as `\\hex;`.
 
     A text's beginning and end are escaped too where a neighbouring text could complete them to a control string.
     """
-    dangers = [r"\\"]
-    for control in control_strings:
-        dangers.append(re.escape(control))
-        for cut in range(1, len(control)):
-            dangers += [re.escape(control[:cut]) + r"\Z", r"\A" + re.escape(control[cut:])]
-    first_characters = re.escape("\\" + "".join(control[0] for control in control_strings))
-    pattern = re.compile(rf"(?=\A|[{first_characters}])(?={'|'.join(dangers)}).", re.DOTALL)
-    return lambda text: pattern.sub(lambda match: f"\\{ord(match[0]):x};", text)
+    cuts = [(control[:cut], control[cut:]) for control in control_strings for cut in range(1, len(control))]
+    dangers = [r"\\", *(f"{re.escape(control[0])}(?={re.escape(control[1:])})" for control in control_strings)]
+    dangers += [rf"{re.escape(head[0])}(?={re.escape(head[1:])}\Z)" for head, _ in cuts]
+    pattern, tails = re.compile("|".join(dangers)), tuple(tail for _, tail in cuts)
+
+    def escape(text: str) -> str:
+        start = int(text.startswith(tails))
+        return "".join(map(_escaped, text[:start])) + pattern.sub(lambda match: _escaped(match[0]), text[start:])
+
+    return escape
 
 
 def unescape(text: str) -> str:
@@ -138,29 +140,38 @@ def read_turns(text: str) -> list[tuple[str, str]]:
     return [(unescape(role), unescape(content)) for role, content in _TAGGED_TURN.findall(text)]
 
 
-def _audit(parts: Iterator[tuple]) -> Iterator[tuple]:
-    for conv_id, own in groupby(parts, itemgetter(0)):
-        turns, loss, n_turns, loss_chars, formatted_chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
-        for _, text, spans in own:
-            read = read_turns(text)
-            masked = "".join(unescape(text[span["start"] : span["end"]]) for span in spans)
-            turns.update("".join(f"{role}\n{content}\n" for role, content in read).encode())
-            loss.update(masked.encode())
-            n_turns += len(read)
-            loss_chars += len(masked)
-            formatted_chars += len(text)
-        yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
+def _audit(parts: Iterable[tuple]) -> tuple:
+    """Digest one conversation's parts, which end in their text and their spans."""
+    turns, loss, n_turns, loss_chars, formatted_chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
+    for *_, text, spans in parts:
+        read = read_turns(text)
+        masked = "".join(unescape(text[span["start"] : span["end"]]) for span in spans)
+        turns.update("".join(f"{role}\n{content}\n" for role, content in read).encode())
+        loss.update(masked.encode())
+        n_turns += len(read)
+        loss_chars += len(masked)
+        formatted_chars += len(text)
+    return n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
+
+
+def _audit_whole(parts: Iterator[tuple]) -> Iterator[tuple]:
+    for conv_id, first_turn, is_whole, *rendered in parts:
+        yield conv_id, first_turn, *((_audit([rendered]), None, None) if is_whole else (None, *rendered))
+
+
+def _audit_divided(rows: Iterator[tuple]) -> Iterator[tuple]:
+    for conv_id, own in groupby(rows, itemgetter(0)):
+        _, _, audit, *rendered = next(own)
+        yield conv_id, tuple(audit.values()) if audit else _audit(chain([rendered], own))
 
 
 def audit_conversations(parts: DataFrame) -> DataFrame:
     """Read conversations in the default format back: the digests of their turns and of the text under the loss mask.
 
-    Whole conversations are read where they are. Only the others are shuffled, and their parts stream through the
-    digests in order.
+    Whole conversations are read where they are. Only the texts of the others are shuffled, and their parts stream
+    through the digests in order.
     """
-    divided = parts.where("NOT is_whole").repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
-    audits = [
-        map_rows(some.select("conv_id", "text", "loss_spans"), _audit, AUDIT_SCHEMA)
-        for some in (parts.where("is_whole"), divided)
-    ]
-    return audits[0].union(audits[1])
+    needed = parts.select("conv_id", "first_turn", "is_whole", "text", "loss_spans")
+    partly_read = map_rows(needed, _audit_whole, f"conv_id long, first_turn long, audit {_AUDIT}, {_RENDERED}")
+    in_order = partly_read.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    return map_rows(in_order, _audit_divided, f"conv_id long, audit {_AUDIT}").select("conv_id", "audit.*")
