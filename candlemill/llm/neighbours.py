@@ -16,12 +16,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.llm.words import list_column, offsets_of
+from candlemill.llm.words import list_column, offsets_of, owners_of
 from candlemill.scratch import materialize
 
 _SAMPLE_PER_PIVOT = 4
-_QUERIES_PER_BLOCK = 2_048
-_QUERIES_PER_PASS = 256
+_QUERIES_PER_BLOCK = 4_096
+_MAX_LENGTH = 255
 
 # Each shard first scores this many candidates per neighbour wanted.
 _FIRST_DEPTH = 32
@@ -88,6 +88,8 @@ def build_index(
     A permutation has `length` pivots, or proportionally fewer if there are fewer vectors than pivots. Vectors
     shorter than the longest are padded with zeros.
     """
+    if not 0 < length <= min(n_pivots, _MAX_LENGTH):
+        raise ValueError(f"a permutation holds between 1 and {_MAX_LENGTH} of the pivots")
     count, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
     sample = vectors.orderBy(F.xxhash64("id"), "id").limit(n_pivots * _SAMPLE_PER_PIVOT).toArrow()
     pivots = _spread_pivots(_matrix(sample["vector"], width or 1), n_pivots)
@@ -119,23 +121,20 @@ class _Shard:
         self.ids = array("ids")
         self.vectors = array("vectors").reshape(len(self.ids), -1)
         self._norms = np.linalg.norm(self.vectors, axis=1)
-        self._offsets, self._rows, self._positions = map(array, ("file_offsets", "posted_rows", "posted_positions"))
+        # Each pivot's file, unpacked: how far ahead of a permutation's end every vector has that pivot.
+        self._files = np.zeros((len(pivots), len(self.ids)), np.uint8)
+        self._files[owners_of(array("file_offsets")), array("posted_rows")] = length - array("posted_positions")
 
-    def footrule_distances(self, queries: np.ndarray) -> np.ndarray:
-        """Each query's distance to each vector, from the files of the query's own pivots alone.
+    def footrule_distances(self, queries: np.ndarray) -> Iterator[np.ndarray]:
+        """Each query's distance to every vector, from the files of the query's own pivots alone.
 
         A pivot that a permutation lacks counts as lying just behind its end. Permutations without a common pivot are
         then length * (length + 1) apart, and each common one saves twice the way from its later position to the end.
         """
-        permutations = _permutations(queries, self._pivots, self._length)
-        offsets, askers, asked_positions = _inverted_files(permutations, len(self._pivots))
-        distances = np.full((len(queries), len(self.ids)), self._length * (self._length + 1), np.int32)
-        for pivot in np.flatnonzero(np.diff(offsets)):
-            posted, asked = slice(*self._offsets[pivot : pivot + 2]), slice(*offsets[pivot : pivot + 2])
-            savings = np.zeros(len(self.ids), np.int16)
-            savings[self._rows[posted]] = 2 * (self._length - self._positions[posted])
-            distances[askers[asked]] -= np.minimum(savings, 2 * (self._length - asked_positions[asked, None]))
-        return distances
+        ahead = np.arange(self._length, 0, -1, dtype=np.uint8).repeat(len(self.ids)).reshape(self._length, -1)
+        for permutation in _permutations(queries, self._pivots, self._length):
+            saved = np.minimum(self._files[permutation], ahead).sum(axis=0, dtype=np.uint16)
+            yield self._length * (self._length + 1) - 2 * saved
 
     def rankings(self, queries: np.ndarray) -> Iterator[np.ndarray]:
         """For each query, the shard's rows by rising footrule distance.
@@ -145,9 +144,7 @@ class _Shard:
         """
         length = self._length
         unrelated = length * (length + 1) * (1 - (2 * length + 1) / (3 * len(self._pivots)))
-        for start in range(0, len(queries), _QUERIES_PER_PASS):
-            for distances in self.footrule_distances(queries[start : start + _QUERIES_PER_PASS]):
-                yield np.argsort((distances - unrelated) * self._norms)
+        return (np.argsort((distances - unrelated) * self._norms) for distances in self.footrule_distances(queries))
 
     def rerank(self, query: np.ndarray, ranking: np.ndarray, count: int, depth: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and exact scores of the best among the first `depth` candidates, or among more.
@@ -156,7 +153,7 @@ class _Shard:
         """
         scores = np.empty(0)
         while True:
-            scores = np.append(scores, (self.vectors[ranking[len(scores) : depth]] * query).sum(axis=1))
+            scores = np.append(scores, np.einsum("ij,j->i", self.vectors[ranking[len(scores) : depth]], query))
             leading = np.flatnonzero(scores >= np.sort(scores)[-count:].min(initial=np.inf))
             if depth >= len(ranking) or (len(leading) == count and 20 * np.sum(leading >= depth // 2) <= count):
                 best = leading[np.lexsort((self.ids[ranking[leading]], -scores[leading]))[:count]]

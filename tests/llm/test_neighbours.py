@@ -52,7 +52,7 @@ def test_the_inverted_files_give_the_footrule_distance(spark):
     matrix = np.random.default_rng(1).normal(size=(60, 8))
     index = build_index(vector_frame(spark, enumerate(matrix.tolist())), n_pivots=20, length=6)
     positions = np.minimum(np.argsort(np.argsort(-matrix @ index.pivots.T)), 6)
-    distances = neighbours._Shard(index.shards.toArrow(), index.pivots, 6).footrule_distances(matrix)
+    distances = list(neighbours._Shard(index.shards.toArrow(), index.pivots, 6).footrule_distances(matrix))
     assert (distances == np.abs(positions[:, None] - positions).sum(axis=2)).all()
 
 
