@@ -6,8 +6,10 @@ No list of candidate pairs is ever made, since one group of copies may hold a la
 2. A document that shares a band joins the *family* of the smallest id in its buckets. Families are dealt into
    blocks of bounded size, and a task links the documents of one block. The family's most central document, its
    *hub*, sits in all of its blocks, so that a group of any size is connected with linear work.
-3. Whatever shares a band and is not yet connected then meets in a *tile* of two blocks. This is the exact way
-   for the rest: no bucket is capped.
+3. In large families, the shingles that only one document has are counted. They prove most documents that merely
+   share a passage to be too different, again with linear work.
+4. Whatever else shares a band and is not yet connected then meets in a *tile* of two blocks. This is the exact
+   way for the rest: no bucket is capped.
 """
 
 from dataclasses import dataclass
@@ -49,6 +51,11 @@ class Matching:
             raise ValueError("the threshold must lie in (0, 1], and a shingle needs at least one word")
 
 
+def _ratio(threshold: float) -> tuple[int, int]:
+    """The threshold as a fraction, so that a pair right at it is decided without rounding."""
+    return Fraction(threshold).limit_denominator().as_integer_ratio()
+
+
 def _sketches(texts: DataFrame, matching: Matching, with_sets: bool) -> DataFrame:
     """Each text's set size, set digest and band keys; `with_sets` adds its registers and its full set."""
     width = hyperminhash.band_width(matching.threshold, matching.miss_rate)
@@ -69,10 +76,10 @@ def _sketches(texts: DataFrame, matching: Matching, with_sets: bool) -> DataFram
             }
             if with_sets:
                 columns["registers"] = [row.tobytes() for row in registers]
-                columns["shingles"] = [members.tobytes() for members in sets]
+                columns["shingles"] = list_column(offsets_of(sizes), np.concatenate(sets).view(np.int64))
             yield pa.record_batch(columns)
 
-    return map_batches(texts, run, _SKETCH_SCHEMA + (", registers binary, shingles binary" if with_sets else ""))
+    return map_batches(texts, run, _SKETCH_SCHEMA + (", registers binary, shingles array<long>" if with_sets else ""))
 
 
 def _link_tile(tile: pa.Table, threshold: float) -> np.ndarray:
@@ -91,12 +98,12 @@ def _link_tile(tile: pa.Table, threshold: float) -> np.ndarray:
     sizes = tile["n_shingles"].to_numpy()
     bands = tile["bands"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
     registers = np.frombuffer(b"".join(tile["registers"].to_pylist()), np.uint16).reshape(len(tile), -1)
-    shingles = np.frombuffer(b"".join(tile["shingles"].to_pylist()), np.uint64)
+    shingles = tile["shingles"].combine_chunks().flatten().to_numpy()
     _, codes, holders = np.unique(shingles, return_inverse=True, return_counts=True)
     offsets = offsets_of(sizes)
     sets = np.split(codes, offsets[1:-1])
     most_shared = np.add.reduceat(holders[codes] > 1, offsets[:-1], dtype=np.int64)
-    numerator, denominator = Fraction(threshold).limit_denominator(1_000_000).as_integer_ratio()
+    numerator, denominator = _ratio(threshold)
     floor = hyperminhash.estimate_floor(threshold)
     held = np.zeros(len(holders), bool)
 
@@ -182,30 +189,59 @@ def _home_visits(families: DataFrame) -> DataFrame:
     return visits.withColumn("other", F.col("block"))
 
 
-def _open_visits(members: DataFrame, families: DataFrame, home_links: DataFrame) -> DataFrame:
-    """The visits by which all documents meet that share a band, have not met at home and are not yet connected.
+def _allowances(sets: DataFrame, threshold: float) -> DataFrame:
+    """Per id, its `private` shingles, which no other of these sets has, and the `allowance` left for a partner's.
+
+    Private shingles of either document are in a pair's union but not in its intersection, so together they may be at
+    most (1 - threshold) / threshold of what the two can have in common.
+    """
+    numerator, denominator = _ratio(threshold)
+    owned = sets.withColumn("owner", F.xxhash64("digest"))
+    holders = owned.select("owner", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    sole = holders.agg(F.min("owner").alias("owner"), F.max("owner").alias("last")).where("owner = last")
+    counted = owned.select("id", "owner", "n_shingles").join(sole.groupBy("owner").count(), "owner", "left").fillna(0)
+    allowance = F.expr(f"(n_shingles - count) * {denominator - numerator} DIV {numerator} - count")
+    return counted.groupBy("id").agg(F.min("count").alias("private"), F.max(allowance).alias("allowance"))
+
+
+def _camps(families: DataFrame, home_links: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Each candidate with its `camp` and its `label`, which it shares with those it is connected with so far.
 
-    A family of several blocks is dealt anew as two *camps*: those connected with the hub, who need not meet each
-    other, and the rest. A document visits the blocks of each camp that has a stranger in one of its buckets.
+    A family of one block is one camp. One that is `divided` into several makes two: those connected with the hub, who
+    need not meet each other, and the rest. Only the documents of such families get `_allowances`.
     """
     labelled = families.join(home_links, "id", "left").select(
         "id", "family", "hub", "load", F.coalesce("root", "id").alias("label"), (F.col("blocks") > 1).alias("divided")
     )
     with_hub = F.col("divided") & (F.col("label") == F.col("hub"))
-    labelled = materialize(labelled.withColumn("camp", F.xxhash64("family", with_hub)).drop("family", "hub"))
-    camps = lookup_table(labelled.groupBy("camp").agg(F.ceil(F.sum("load")).alias("blocks")))
+    camps = labelled.withColumn("camp", F.xxhash64("family", with_hub)).drop("family", "hub")
+    crowded = sets.join(lookup_table(families.where("blocks > 1").select("id")), "id", "semi")
+    return materialize(camps.join(_allowances(crowded, threshold), "id", "left"))
+
+
+def _open_visits(members: DataFrame, camps: DataFrame) -> DataFrame:
+    """The visits by which all documents meet that share a band, have not met at home and could still be linked.
 
-    seated = materialize(members.select("bucket", "id").join(labelled.drop("load"), "id"))
+    A document visits each camp that has a possible partner in one of its buckets. Only such visitors are dealt into
+    the camps' blocks.
+    """
+    seated = materialize(members.select("bucket", "id").join(camps, "id"))
     present = seated.groupBy("bucket", F.col("camp").alias("host")).agg(
-        F.min("label").alias("lowest"), F.max("label").alias("highest")
+        F.min("label").alias("lowest"),
+        F.max("label").alias("highest"),
+        F.min("private").alias("least_private"),
+        F.max("allowance").alias("most_allowed"),
+    )
+    trips = (
+        seated.join(materialize(present), "bucket")
+        .where("(host != camp OR divided) AND (lowest != label OR highest != label)")
+        .where("(least_private <= allowance AND private <= most_allowed) IS NOT FALSE")
     )
-    has_stranger = (F.col("lowest") != F.col("label")) | (F.col("highest") != F.col("label"))
-    not_met = (F.col("host") != F.col("camp")) | F.col("divided")
-    trips = seated.join(materialize(present), "bucket").where(has_stranger & not_met)
-    trips = trips.select("id", "label", "camp", "host").distinct()
+    trips = materialize(trips.select("id", "label", "load", "camp", "host").distinct())
+    sizes = lookup_table(trips.drop("host").distinct().groupBy("camp").agg(F.ceil(F.sum("load")).alias("blocks")))
     return (
-        trips.join(camps, "camp")
-        .join(camps.toDF("host", "host_blocks"), "host")
+        trips.join(sizes, "camp")
+        .join(sizes.toDF("host", "host_blocks"), "host")
         .select(
             "id",
             "label",
@@ -236,9 +272,10 @@ def near_duplicate_groups(
     members = _bucket_members(with_root.where("root IS NULL OR root = id"))
     families = _families(members, matching)
     candidate_texts = texts.join(lookup_table(families.select("id")), "id", "semi")
-    sets = materialize(_sketches(candidate_texts, matching, with_sets=True).where("size(bands) > 0").drop("digest"))
+    sets = materialize(_sketches(candidate_texts, matching, with_sets=True).where("size(bands) > 0"))
     home_links = _links(_home_visits(families), sets, matching.threshold)
-    open_links = _links(_open_visits(members, families, home_links), sets, matching.threshold)
+    camps = _camps(families, home_links, sets, matching.threshold)
+    open_links = _links(_open_visits(members, camps), sets, matching.threshold)
 
     components = connected_components(materialize(copy_links.union(home_links).union(open_links).distinct()))
     component = F.coalesce("component", "id")

@@ -65,21 +65,37 @@ def test_the_query_equals_brute_force(spark, small_data):
     assert sorted(queries.near_duplicates(spark, small_data).collect()) == brute_force(rows, 0.85)
 
 
-def test_a_large_group_of_near_copies_costs_about_one_visit_per_document(spark, monkeypatch):
-    random, visits, links = Random(1), [], near_duplicates._links
-    base = made_up_words(random, 400)
+@pytest.fixture
+def visits(monkeypatch):
+    """How many sets are sent to tiles, at home and afterwards."""
+    counts, links = [], near_duplicates._links
 
     def counting_links(own_visits, *rest):
-        visits.append(own_visits.count())
+        counts.append(own_visits.count())
         return links(own_visits, *rest)
 
     monkeypatch.setattr(near_duplicates, "_links", counting_links)
+    return counts
+
+
+def test_a_large_group_of_near_copies_costs_about_one_visit_per_document(spark, visits):
+    random = Random(1)
+    base = made_up_words(random, 400)
     documents = text_frame(spark, [(doc_id, " ".join(edited(random, base, 1))) for doc_id in range(1_000)])
     groups = near_duplicate_groups(documents, Matching(block_documents=20))
     assert groups.select("component_id").distinct().collect() == [(0,)]
     assert sum(visits) < 1_200
 
 
+def test_documents_that_only_share_a_passage_are_told_apart_without_all_blocks_meeting(spark, visits):
+    random = Random(1)
+    passage = made_up_words(random, 60)
+    texts = [" ".join(passage + made_up_words(random, random.randint(9, 20))) for _ in range(3_000)]
+    groups = near_duplicate_groups(text_frame(spark, enumerate(texts)), Matching(block_documents=20))
+    assert groups.where("kept").count() == 3_000
+    assert sum(visits) < 5 * 3_000
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     words = made_up_words(Random(2), 24)
     exactly_at_threshold, just_below = " ".join(words[:20]), " ".join(words[5:])
