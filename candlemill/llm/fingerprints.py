@@ -2,6 +2,7 @@
 
 A paragraph is a line. A section ends after a blank line, or after a paragraph whose digest marks it as an end, one
 in eight. Ends thus depend on content and not on position, so an insertion leaves all other sections as they were.
+The leaves under a paragraph are its sentences, so that a text without line breaks is not all or nothing.
 Everything here is DataFrame operations, with work linear in the length of a text.
 """
 
@@ -9,18 +10,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.llm.frames import let, text_or_empty
+from candlemill.scratch import materialize
 
 _DIGEST_CHARS = 64
 _SECTION_END_BELOW = "2"
 
+# Exactly one space after a sentence's last mark, so that the sentences determine their paragraph.
+_SENTENCE_GAP = " (?<=[.!?] )"
+
 
 def _digest(level: str, content: Column) -> Column:
-    """The level is hashed too, so that no paragraph can pose as a section or a root."""
+    """The level is hashed too, so that no sentence can pose as a node above it."""
     return F.sha2(F.concat(F.lit(f"{level}:"), content), 256)
 
 
+def _digest_above(level: str, children: Column) -> Column:
+    return _digest(level, F.array_join(children["digest"], ""))
+
+
+def _sentence(text: Column) -> Column:
+    return F.struct(_digest("sentence", text).alias("digest"), F.length(text).alias("n_chars"))
+
+
 def _paragraph(line: Column) -> Column:
-    return F.struct(_digest("paragraph", line).alias("digest"), F.length(line).alias("n_chars"))
+    def above(sentences: Column) -> Column:
+        digest = _digest_above("paragraph", sentences)
+        return F.struct(digest.alias("digest"), F.length(line).alias("n_chars"), sentences.alias("sentences"))
+
+    return let(F.transform(F.split(line, _SENTENCE_GAP), _sentence), above)
 
 
 def _sections(paragraphs: Column) -> Column:
@@ -30,7 +47,7 @@ def _sections(paragraphs: Column) -> Column:
 
     def section(start: Column, end: Column) -> Column:
         members = F.slice(paragraphs, start + 1, end - start)
-        digest = _digest("section", F.array_join(members["digest"], ""))
+        digest = _digest_above("section", members)
         return F.struct(digest.alias("digest"), start.alias("first_paragraph"), members.alias("paragraphs"))
 
     def between(ends: Column) -> Column:
@@ -40,17 +57,17 @@ def _sections(paragraphs: Column) -> Column:
 
 
 def _rooted(sections: Column) -> Column:
-    return F.struct(_digest("root", F.array_join(sections["digest"], "")).alias("root"), sections.alias("sections"))
+    return F.struct(_digest_above("root", sections).alias("root"), sections.alias("sections"))
 
 
 def merkle_tree(text: Column | str) -> Column:
-    """A text's `root` and `sections`, each with its `digest`, `first_paragraph` and `paragraphs`. Null is empty."""
+    """A text's `root` over `sections`, their `paragraphs` and `sentences`, each with a `digest`. Null is empty."""
     return let(let(F.transform(F.split(text_or_empty(text), "\n"), _paragraph), _sections), _rooted)
 
 
 def _weighted_nodes(tree: Column) -> Column:
     """The root and the leaves, each as its digest followed by its weight: strings, which set functions can hash."""
-    leaves = F.flatten(tree["sections"]["paragraphs"])
+    leaves = F.flatten(F.flatten(tree["sections"]["paragraphs"])["sentences"])
     weighted = F.transform(leaves, lambda leaf: F.concat(leaf["digest"], (leaf["n_chars"] + 1).cast("string")))
     return F.array_append(weighted, F.concat(tree["root"], F.lit("1")))
 
@@ -61,7 +78,7 @@ def _weight(nodes: Column) -> Column:
 
 
 def likeness(tree: Column, other: Column) -> Column:
-    """The share of two trees' distinct paragraphs that both have, weighted by length. Only equal texts reach 1."""
+    """The share of two trees' distinct sentences that both have, weighted by length. Only equal texts reach 1."""
     return let(
         F.transform(F.array(tree, other), _weighted_nodes),
         lambda both: _weight(F.array_intersect(both[0], both[1])) / _weight(F.array_union(both[0], both[1])),
@@ -83,12 +100,22 @@ def _one_sided(nodes: DataFrame) -> DataFrame:
     return nodes.join(counterparts, ["id", "digest", "is_new"], "anti")
 
 
-def locate_edits(old: DataFrame, new: DataFrame, id_column: str = "doc_id", tree_column: str = "tree") -> DataFrame:
+def _opened(nodes: DataFrame, level: str, *kept: str) -> DataFrame:
+    """The differing children of differing nodes, numbered in the column `level`."""
+    children = materialize(nodes).select("id", "is_new", *kept, F.posexplode(f"{level}s").alias(level, "child"))
+    return _one_sided(children.select("id", "is_new", *kept, level, "child.*"))
+
+
+def locate_edits(
+    old: DataFrame, new: DataFrame, id_column: str = "doc_id", tree_column: str = "tree", by_sentence: bool = False
+) -> DataFrame:
     """The paragraphs `removed` and `added` between two fingerprinted versions of a corpus; the texts are not needed.
 
     Only documents whose roots differ are opened, and in them only the sections that the other version lacks.
     Sections and paragraphs count from 0 within their own version. A document in one version only is removed or
     added as a whole. Paragraphs that merely moved are not listed, and rows with a null id are ignored.
+
+    `by_sentence` goes one level down: each row is then a `sentence`, counted from 0 within its paragraph.
     """
 
     def version(rows: DataFrame, is_new: bool) -> DataFrame:
@@ -97,10 +124,9 @@ def locate_edits(old: DataFrame, new: DataFrame, id_column: str = "doc_id", tree
         return rows.select(*named).toDF("id", "is_new", "digest", "sections").where("id IS NOT NULL")
 
     roots = _one_sided(version(old, False).union(version(new, True)))
-    sections = roots.select("id", "is_new", F.posexplode("sections").alias("section", "node"))
-    sections = _one_sided(sections.select("id", "is_new", "section", "node.*"))
-    paragraphs = sections.select("id", "is_new", "section", "first_paragraph", F.posexplode("paragraphs"))
-    number = (F.col("first_paragraph") + F.col("pos")).alias("paragraph")
+    paragraphs = _opened(_opened(roots, "section"), "paragraph", "section", "first_paragraph")
+    edits, place = paragraphs.withColumn("paragraph", F.expr("first_paragraph + paragraph")), ["section", "paragraph"]
+    if by_sentence:
+        edits, place = _opened(edits, "sentence", *place), [*place, "sentence"]
     change = F.when(F.col("is_new"), "added").otherwise("removed").alias("change")
-    edits = _one_sided(paragraphs.select("id", "is_new", "section", number, "col.*"))
-    return edits.select(F.col("id").alias(id_column), change, "section", "paragraph", "n_chars")
+    return edits.select(F.col("id").alias(id_column), change, *place, "n_chars")

@@ -1,4 +1,5 @@
 import hashlib
+import re
 from random import Random
 
 import pytest
@@ -15,15 +16,16 @@ def plain_root(text):
 
     sections, open_section = [], ""
     for line in (text or "").split("\n"):
-        leaf = digest("paragraph", line)
-        open_section += leaf
-        if not line or leaf[0] in "01":
+        node = digest("paragraph", "".join(digest("sentence", part) for part in re.split(r"(?<=[.!?]) ", line)))
+        open_section += node
+        if not line or node[0] in "01":
             sections, open_section = [*sections, open_section], ""
     return digest("root", "".join(digest("section", section) for section in [*sections, open_section] if section))
 
 
 def test_roots_equal_a_plain_computation_without_python_or_shuffles(spark):
     texts = [*ODD_TEXTS, "one", prose(Random(1), 40), prose(Random(2), 20_000, 3)]
+    texts += ["A. B! C? 3.5 d.  E. ", ". . .", texts[-1].replace("\n", " ")]
     documents = with_columns_named(text_frame(spark, ((None, text) for text in texts)), "tree", "root", "digest")
     trees = fingerprint_documents(documents)
     rows = trees.select("text", "root", F.col("tree.root").alias("found")).collect()
@@ -31,12 +33,25 @@ def test_roots_equal_a_plain_computation_without_python_or_shuffles(spark):
     assert not runs_python(trees) and "Exchange" not in physical_plan(trees)
 
 
-def test_likeness_is_the_weighted_share_of_common_paragraphs(spark):
+def test_likeness_is_the_weighted_share_of_common_leaves(spark):
     pairs = [("aaaa\nbb", "aaaa\nbb"), ("aaaa\nbb", "aaaa\nc"), ("aaaa\nbb", "bb\naaaa"), ("a", "b"), (None, "")]
     found = small_frame(spark, pairs, "a string, b string").select(likeness(merkle_tree("a"), merkle_tree("b")))
     assert [row[0] for row in found.collect()] == pytest.approx([1, 5 / 12, 8 / 10, 0, 1])
 
 
+def test_an_edit_within_a_paragraph_keeps_the_likeness_of_its_other_sentences(spark):
+    pairs = [("One. Two! Six?", "One. Two! Ten?"), ("One. Two.", "One.\nTwo."), ("One. Two.", "One.  Two.")]
+    found = small_frame(spark, pairs, "a string, b string").select(likeness(merkle_tree("a"), merkle_tree("b")))
+    assert [row[0] for row in found.collect()] == pytest.approx([10 / 22, 10 / 12, 5 / 18])
+
+
+def test_edits_are_located_down_to_the_sentence(spark):
+    old = fingerprint_documents(text_frame(spark, [(1, "Title\n\nOne. Two. Three."), (2, "Left. Right.")]))
+    new = fingerprint_documents(text_frame(spark, [(1, "Title\n\nZero! One. Three."), (2, "Right. Left.")]))
+    edits = locate_edits(old, new, by_sentence=True).select("doc_id", "change", "paragraph", "sentence", "n_chars")
+    assert sorted(edits.collect()) == [(1, "added", 2, 0, 5), (1, "removed", 2, 1, 4)]
+
+
 def test_edits_are_located_and_leave_other_sections_alone(spark):
     lines = prose(Random(3), 200).split("\n")
     changed = [*lines[:20], "Inserted.", *lines[20:150], "Replaced!!", *lines[151:]]
