@@ -5,7 +5,7 @@ dot-product heuristic (Panigrahy et al., "Heuristics for Vector Bin Packing"): o
 the next is the one whose demand has the largest dot product with the room left, both as shares of the limits.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import astuple, dataclass
 from itertools import batched, islice
 from typing import NamedTuple
@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -186,3 +186,36 @@ def sequence_pieces(sequences: DataFrame) -> DataFrame:
     """One row per segment of packed sequences, with the `token_ids` that the sequence holds there."""
     own_ids = F.substring("token_ids", F.col("offset") * TOKEN_BYTES + 1, F.col("length") * TOKEN_BYTES)
     return sequences.select("sequence_id", "token_ids", F.inline("segments")).withColumn("token_ids", own_ids)
+
+
+def pad_sequences(sequences: DataFrame, length: int = Limits.tokens, pad_id: int = 0) -> DataFrame:
+    """Packed sequences as a trainer takes them: `token_ids`, and per token `segment_ids`, `positions` and `loss_mask`.
+
+    Each is filled up to `length` with `pad_id`, unless its own length is a power of two, which batches well as it is.
+    A longer one is never cut. Segments count from 1 and positions from 0 within each, so that attention can be kept
+    inside an example. Padding is segment 0 and bears no loss. No rows give no rows.
+    """
+    size = F.col("n_tokens")
+    padding = F.when((F.bit_count(size) == 1) | (size > length), 0).otherwise(length - size).cast("int")
+
+    def per_token(of_segment: Callable[[Column, Column], Column], filler: int | bool) -> Column:
+        return F.concat(F.flatten(F.transform("segments", of_segment)), F.array_repeat(F.lit(filler), padding))
+
+    def numbers(segment: Column, number: Column) -> Column:
+        return F.array_repeat(number + 1, segment["length"].cast("int"))
+
+    def positions(segment: Column, _: Column) -> Column:
+        return F.sequence(F.lit(0), segment["length"].cast("int") - 1)
+
+    def mask(segment: Column, number: Column) -> Column:
+        return F.transform(positions(segment, number), lambda at: at >= segment["length"] - segment["loss_tokens"])
+
+    pad_bytes = F.lit(np.array([pad_id], TOKEN_TYPE).tobytes())
+    return sequences.select(
+        "sequence_id",
+        "n_tokens",
+        F.rpad("token_ids", ((size + padding) * TOKEN_BYTES).cast("int"), pad_bytes).alias("token_ids"),
+        per_token(numbers, 0).alias("segment_ids"),
+        per_token(positions, 0).alias("positions"),
+        per_token(mask, False).alias("loss_mask"),
+    )

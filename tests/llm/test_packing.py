@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from candlemill.llm import queries
-from candlemill.llm.packing import Limits, Piece, fill_sequences, pack_examples, sequence_pieces
+from candlemill.llm.packing import Limits, Piece, fill_sequences, pack_examples, pad_sequences, sequence_pieces
 from candlemill.llm.recipes import VOCABULARY
 from candlemill.llm.tokens import Encoder, vocabulary_path
 from candlemill.session import small_frame
@@ -72,6 +72,25 @@ def test_only_responses_bear_loss(spark):
     assert layout == [[(2, 3, 3), (3, 3, 1)], [(1, 6, 2)]]
 
 
+def test_sequences_are_padded_and_masked_unless_their_length_is_a_power_of_two(spark):
+    # Made-up instructions.
+    rows = [(1, "add two and two for me", "four"), (2, None, "hello there"), (3, "say nothing", None)]
+    examples = small_frame(spark, rows, "doc_id long, question string, text string").coalesce(1)
+    packed = pack_examples(examples, vocabulary_path(VOCABULARY), 1, Limits(10, 8, 4), prompt_column="question")
+    short, exact = sorted(pad_sequences(packed, 10, pad_id=70_000).collect(), key=lambda row: row.n_tokens)
+    plain = plain_encoder(VOCABULARY)
+
+    ids = [*plain("hello there"), 1, *plain("say nothing"), 1]
+    assert np.frombuffer(short.token_ids, "<u4").tolist() == ids + [70_000] * 4
+    assert short.segment_ids == [1, 1, 1, 2, 2, 2, 0, 0, 0, 0]
+    assert short.positions == [0, 1, 2, 0, 1, 2, 0, 0, 0, 0]
+    assert short.loss_mask == [True, True, True, False, False, True] + [False] * 4
+    assert np.frombuffer(exact.token_ids, "<u4").tolist() == [*plain("add two and two for me four"), 1]
+    assert exact.loss_mask == [False] * 6 + [True] * 2
+    assert sorted(len(row.positions) for row in pad_sequences(packed, 5).collect()) == [6, 8]
+    assert pad_sequences(packed.limit(0)).collect() == []
+
+
 def test_odd_and_repeated_rows_come_back_whole_without_a_shuffle(shuffling_spark):
     rows = [*enumerate([*ODD_TEXTS, prose(Random(1), 3_000)]), (None, "no id"), (3, "one")]
     documents = with_columns_named(text_frame(shuffling_spark, rows), "id", "prompt", "offset")
