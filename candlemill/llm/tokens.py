@@ -16,6 +16,7 @@ from candlemill.llm.words import offsets_of, split_words
 TOKEN_TYPE = np.dtype("<u4")
 
 _REMEMBERED_BYTES = 64 << 20
+_PAGES = 64
 _WORDS_PER_CALL = 256
 
 _SPACING_PROBE = b" It's one,  two\n\nor\t3 4 . \r\n"
@@ -26,6 +27,30 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class _Memory:
+    """Words and their ids, up to a fixed size. They lie in pages, so that adding some does not copy all the others."""
+
+    _SCHEMA = pa.schema({"word": pa.large_binary(), "ids": pa.large_binary()})
+
+    def __init__(self) -> None:
+        self._pages: list[pa.RecordBatch] = []
+
+    def recall(self, vocabulary: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """The places in `vocabulary` of the remembered words, and their ids."""
+        known = pa.Table.from_batches(self._pages, self._SCHEMA)
+        places = pc.index_in(known["word"], value_set=vocabulary)
+        return places.drop_null().to_numpy(), known["ids"].filter(places.is_valid()).combine_chunks()
+
+    def add(self, words: pa.Array, ids: pa.Array) -> None:
+        page = pa.record_batch([words, ids], self._SCHEMA)
+        if self._pages and self._pages[-1].nbytes < _REMEMBERED_BYTES // _PAGES:
+            page = pa.concat_batches([self._pages.pop(), page])
+        self._pages.append(page)
+        while sum(page.nbytes for page in self._pages) > _REMEMBERED_BYTES:
+            # Frequent words are met early, so the older half is the one worth keeping.
+            del self._pages[len(self._pages) // 2 :]
+
+
 class Encoder:
     """A tokenizer that can be broadcast, so that only the submitting machine needs its file.
 
@@ -35,7 +60,7 @@ class Encoder:
 
     def __init__(self, path: str):
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._known_words = self._known_ids = pa.array([], pa.large_binary())
+        self._memory = _Memory()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -64,20 +89,13 @@ class Encoder:
 
     def _ids_of(self, vocabulary: pa.Array) -> pa.Array:
         """The ids of distinct words, of which only those are encoded that are not remembered."""
-        while self._known_words.nbytes + self._known_ids.nbytes > _REMEMBERED_BYTES:
-            # Frequent words are met early, so the older half is the one worth keeping.
-            half = len(self._known_words) // 2
-            self._known_words, self._known_ids = self._known_words[:half], self._known_ids[:half]
-        wanted_as = pc.index_in(self._known_words, value_set=vocabulary)
-        places = np.full(len(vocabulary), -1)
-        places[wanted_as.drop_null().to_numpy()] = np.flatnonzero(wanted_as.is_valid())
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self._known_words) + np.arange(len(new))
+        known, known_ids = self._memory.recall(vocabulary)
+        new = np.delete(np.arange(len(vocabulary)), known)
         new_words = vocabulary.take(new)
         encoded = map(self._encode_words, batched(new_words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL))
-        self._known_ids = pa.concat_arrays([self._known_ids, *encoded])
-        self._known_words = pa.concat_arrays([self._known_words, new_words])
-        return self._known_ids.take(places)
+        new_ids = pa.chunked_array(encoded, known_ids.type).combine_chunks()
+        self._memory.add(new_words, new_ids)
+        return pa.concat_arrays([known_ids, new_ids]).take(np.argsort(np.concatenate([known, new])))
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text as little-endian 32-bit numbers, with no special tokens added."""
