@@ -9,6 +9,9 @@ brace strips the white space on that side.
 Expressions are literals, names, comparisons, `+`, `-`, `%`, `and`, `or`, `not`, `a if b else c` and calls of `trim`,
 `upper`, `lower`, `capitalize` and `length`. That is the whole sandbox: nothing is passed to `eval`, no attribute of
 any object is read, and a turn's work is bounded by the sizes of the template and the turn.
+
+A turn's values are escaped when printed. The template's own strings are not, also where `+` joins them to such a
+value or `if` chooses between them, so `{{ '<|' + message['role'] + '|>' }}` prints a marker.
 """
 
 import ast
@@ -16,6 +19,7 @@ import operator
 import re
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial, reduce
 from typing import Any
 
 TURN_NAMES = ("message.role", "message.content", "loop.index0", "loop.length", "loop.first", "loop.last")
@@ -43,7 +47,23 @@ class Apply:
     arguments: tuple["Expression", ...]
 
 
-Expression = Constant | Name | Apply
+@dataclass(frozen=True)
+class Conditional:
+    condition: "Expression"
+    chosen: "Expression"
+    otherwise: "Expression"
+
+
+@dataclass(frozen=True)
+class Logical:
+    """`left` if its truth is the `decisive` one, which is true for `or` and false for `and`; only else `right`."""
+
+    decisive: bool
+    left: "Expression"
+    right: "Expression"
+
+
+Expression = Constant | Name | Apply | Conditional | Logical
 
 
 @dataclass(frozen=True)
@@ -78,8 +98,6 @@ _OPERATORS = {
     ast.GtE: operator.ge,
     ast.In: lambda left, right: left in right,
     ast.NotIn: lambda left, right: left not in right,
-    ast.And: lambda *values: next((value for value in values if not value), values[-1]),
-    ast.Or: lambda *values: next((value for value in values if value), values[-1]),
 }
 
 _TAG = re.compile(r"(\{\{.*?\}\}|\{%.*?%\})", re.DOTALL)
@@ -97,18 +115,18 @@ def _expression(node: ast.expr) -> Expression:
             return Constant(value)
         case ast.Name(name):
             return Name(name)
-        case ast.Attribute(ast.Name(owner), field):
+        case ast.Attribute(ast.Name(owner), field) | ast.Subscript(ast.Name(owner), ast.Constant(str() as field)):
             return Name(f"{owner}.{field}")
         case ast.List(items) | ast.Tuple(items):
             return apply(lambda *values: values, *items)
         case ast.BinOp(left, sign, right) | ast.Compare(left, [sign], [right]) if type(sign) in _OPERATORS:
             return apply(_OPERATORS[type(sign)], left, right)
         case ast.BoolOp(sign, operands):
-            return apply(_OPERATORS[type(sign)], *operands)
+            return reduce(partial(Logical, isinstance(sign, ast.Or)), map(_expression, operands))
         case ast.UnaryOp(ast.Not(), operand):
             return apply(operator.not_, operand)
         case ast.IfExp(condition, chosen, otherwise):
-            return apply(lambda test, yes, no: yes if test else no, condition, chosen, otherwise)
+            return Conditional(*map(_expression, (condition, chosen, otherwise)))
         case ast.Call(ast.Name(name), [argument], []) if name in _FUNCTIONS:
             return apply(_FUNCTIONS[name], argument)
     raise TemplateError(f"not allowed in a template: {ast.unparse(node)}")
@@ -178,13 +196,45 @@ def _fold_expression(expression: Expression, scope: Mapping[str, Expression]) ->
             if all(isinstance(argument, Constant) for argument in folded):
                 return Constant(function(*(argument.value for argument in folded)))
             return Apply(function, folded)
+        case Conditional(condition, chosen, otherwise):
+            condition, chosen, otherwise = (_fold_expression(part, scope) for part in (condition, chosen, otherwise))
+            if isinstance(condition, Constant):
+                return chosen if condition.value else otherwise
+            return Conditional(condition, chosen, otherwise)
+        case Logical(decisive, left, right):
+            left, right = _fold_expression(left, scope), _fold_expression(right, scope)
+            if isinstance(left, Constant):
+                return left if bool(left.value) == decisive else right
+            return Logical(decisive, left, right)
     return expression
 
 
+def _has_own_text(expression: Expression) -> bool:
+    """Whether a string of the template can reach the expression's value unchanged."""
+    match expression:
+        case Constant(str()):
+            return True
+        case Apply(operator.add, (left, right)) | Conditional(_, left, right) | Logical(_, left, right):
+            return _has_own_text(left) or _has_own_text(right)
+    return False
+
+
+def _printed(expression: Expression) -> tuple[Statement, ...]:
+    """Statements that print a folded expression, with the template's own strings apart from the turn's values."""
+    match expression:
+        case Apply(operator.add, (left, right)) if _has_own_text(expression):
+            return _printed(left) + _printed(right)
+        case Conditional(condition, chosen, otherwise):
+            return (Choice(condition, _printed(chosen), _printed(otherwise)),)
+        case Logical(decisive, left, right):
+            return _printed(Conditional(left, left, right) if decisive else Conditional(left, right, left))
+    return (Output(expression),)
+
+
 def _fold_statement(statement: Statement, scope: Mapping[str, Expression]) -> tuple[Statement, ...]:
     match statement:
         case Output(expression):
-            return (Output(_fold_expression(expression, scope)),)
+            return _printed(_fold_expression(expression, scope))
         case Generation(body):
             return (Generation(fold(body, scope)),)
         case Choice(condition, body, otherwise):
@@ -217,6 +267,12 @@ def _evaluator(expression: Expression) -> Callable[[Mapping[str, Any]], Any]:
         case Apply(function, arguments):
             evaluators = tuple(map(_evaluator, arguments))
             return lambda values: function(*[evaluate(values) for evaluate in evaluators])
+        case Conditional(condition, chosen, otherwise):
+            holds, yes, no = map(_evaluator, (condition, chosen, otherwise))
+            return lambda values: (yes if holds(values) else no)(values)
+        case Logical(decisive, left, right):
+            first, second = _evaluator(left), _evaluator(right)
+            return lambda values: value if bool(value := first(values)) == decisive else second(values)
 
 
 def _statement_renderer(statement: Statement, escape: Callable[[str], str], bears_loss: bool) -> Renderer:

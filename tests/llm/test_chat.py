@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from candlemill.llm.chat import ChatFormat, audit_conversations, escaper, format_conversations, unescape
 from candlemill.llm.frames import read_corpus_table
-from candlemill.llm.templates import Constant, Name, Output, TemplateError, compile_template, fold, parse
+from candlemill.llm.templates import TURN_NAMES, Constant, Name, Output, TemplateError, compile_template, fold, parse
 from candlemill.session import small_frame
 from tests.llm.corpus import ODD_TEXTS, with_columns_named
 
@@ -72,6 +72,24 @@ def test_the_parts_of_a_divided_conversation_add_up_to_the_whole(spark):
     assert "".join(part.text for part in parts) == "[" + ",".join(f"{turn}/12AB" for turn in range(1, 13)) + "]"
 
 
+@pytest.mark.parametrize(
+    ("expression", "printed"),
+    [
+        ("'<|' + message['role'] + '|>' + trim(message.content) + end", "<|user|>\\3c;|x<|end|>"),
+        ("'<|bot|>' if message.role == 'assistant' else '<|you|>' + trim(message.content)", "<|you|>\\3c;|x"),
+        ("loop.first and '<|first|>' or message.content", "<|first|>"),
+        ("loop.last and end or message.content", " \\3c;|x"),
+        ("7 % loop.index0 if loop.index0 else loop.index0 + 1", "1"),
+        ("length('ab' if loop.index0 == 0 or 7 % loop.index0 else '')", "2"),
+    ],
+)
+def test_only_a_turns_values_are_escaped_and_only_the_chosen_branch_is_evaluated(expression, printed):
+    _, turn, _ = compile_template(looped("{{ " + expression + " }}"), {"end": "<|end|>"}, escaper(["<|"]))
+    fragments = []
+    turn(dict(zip(TURN_NAMES, ("user", " <|x", 0, 2, True, False), strict=True)), fragments)
+    assert "".join(text for text, _ in fragments) == printed
+
+
 def test_no_turns_give_no_conversations(spark):
     assert audited(format_conversations(turn_frame(spark, []))) == {}
 
