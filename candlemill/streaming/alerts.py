@@ -17,7 +17,7 @@ from candlemill.functions.validity import is_sound_bar
 from candlemill.models.indicators import with_rsi
 from candlemill.operators.series import Series
 from candlemill.scratch import cached
-from candlemill.streaming.sinks import Batch, batch_writer
+from candlemill.streaming.sinks import Batch, FeedOrderError, batch_writer
 from candlemill.warehouse import ANALYTICS, STAGING, Warehouse
 
 RSI_ALERTS = (ANALYTICS, "rsi_alerts")
@@ -29,10 +29,6 @@ KEPT_BARS = RSI_BARS + 1
 _BAR = ("symbol", "ts", "close")
 
 
-class FeedOrderError(ValueError):
-    """A row came in a later batch than bars that arrived after it."""
-
-
 def _first_sendings(sendings: DataFrame) -> DataFrame:
     first = F.min(F.struct("received_at", "close", "is_new")).alias("first")
     return sendings.groupBy("symbol", "ts").agg(first).select("symbol", "ts", "first.*")

@@ -57,3 +57,9 @@ def reach_by_time(rows: DataFrame, key: str, earlier_by: timedelta = timedelta(0
     names = {each: {f"{each}s-{start // each}" for start in starts} for each in _BUSY_SLOTS}
     part = F.concat_ws("-", F.lit(f"{length}s"), slot_number(key, length))
     return Reach(set().union(*names.values()), part, len(names[length]))
+
+
+def day_of_part(name: str) -> int:
+    """The number of the day in which a part of `reach_by_time` lies."""
+    length, _, number = name.partition("s-")
+    return int(length) * int(number) // DAY

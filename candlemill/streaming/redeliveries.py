@@ -3,6 +3,9 @@
 No watermark decides which rows count, and the stream has no state. The ids that a job has seen are a table divided
 by time of arrival. A redelivery repeats its trade's first arrival time, so a batch reads the ids of its own
 stretches of time only: its work does not grow as the stream goes on.
+
+A job can also bound the table, by keeping the latest days of arrival only. A trade from a forgotten day cannot be
+told from a copy, so that job stops with `FeedOrderError` rather than lose it or count it twice.
 """
 
 from collections.abc import Callable
@@ -15,24 +18,52 @@ from pyspark.sql.streaming import DataStreamWriter
 from candlemill.functions.validity import is_sound_trade
 from candlemill.scratch import cached
 from candlemill.session import concurrently
-from candlemill.streaming.parts import reach_by_time
-from candlemill.streaming.sinks import Batch, batch_writer
+from candlemill.streaming.parts import Reach, day_of_part, reach_by_time
+from candlemill.streaming.sinks import Batch, FeedOrderError, batch_writer
 from candlemill.warehouse import STAGING, Table, Warehouse
 
+# Only days on which trades arrived are counted, so a wrong clock displaces one day and not all of them.
+REMEMBERED_DAYS_SETTING = "spark.candlemill.rememberedArrivalDays"
+DEFAULT_REMEMBERED_DAYS = 30
+
+_FORGOTTEN_DAY = "last_forgotten_day"
+
 
 def seen_trades(warehouse: Warehouse, job: str) -> Table:
     """The ids that a job has taken in, with the batch that brought them."""
     return warehouse.table(STAGING, f"{job}_trade_ids")
 
 
+def _forget_old_days(seen: Table, reach: Reach) -> None:
+    """Drop the ids of all but the latest days. Those from the batch's first day on stay, so that it can be repeated."""
+    if not reach.touched:
+        return
+    first_day, forgotten = min(map(day_of_part, reach.touched)), seen.mark(_FORGOTTEN_DAY)
+    if forgotten is not None and first_day <= forgotten:
+        raise FeedOrderError(
+            f"trades were delivered for a day of arrival that {seen.path} has forgotten; "
+            f"start the job on a new warehouse, with a larger {REMEMBERED_DAYS_SETTING}"
+        )
+    remembered = int(seen.spark.conf.get(REMEMBERED_DAYS_SETTING, str(DEFAULT_REMEMBERED_DAYS)))
+    days = {name: day_of_part(name) for name in seen.parts()}
+    if old_days := [day for day in sorted(set(days.values()), reverse=True)[remembered:] if day < first_day]:
+        old = [name for name, day in days.items() if day <= old_days[0]]
+        seen.update(seen.read(old).limit(0), part=reach.part, replacing=old, marks={_FORGOTTEN_DAY: old_days[0]})
+
+
 def first_delivery_writer(
-    trades: DataFrame, warehouse: Warehouse, job: str, *writes: Callable[[Batch], None]
+    trades: DataFrame, warehouse: Warehouse, job: str, *writes: Callable[[Batch], None], forgets: bool = False
 ) -> DataStreamWriter:
-    """A writer that hands each of `writes`, side by side, the sound trades that no earlier batch had."""
+    """A writer that hands each of `writes`, side by side, the sound trades that no earlier batch had.
+
+    A job that `forgets` keeps the ids of `spark.candlemill.rememberedArrivalDays` days; any other keeps them all.
+    """
     seen = seen_trades(warehouse, job)
 
     def write_all(batch: Batch) -> None:
         reach = reach_by_time(batch.rows, "received_at", time="received_at")
+        if forgets:
+            _forget_old_days(seen, reach)
         fresh = batch.rows.distinct()
         if seen.parts() & reach.touched:
             # A batch that is repeated after a stop must not take its own trades for copies.

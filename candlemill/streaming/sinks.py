@@ -20,6 +20,10 @@ MAX_FOLDERS_PER_PART = 64
 _LAST_BATCH = "last_batch"
 
 
+class FeedOrderError(ValueError):
+    """A row was delivered after rows that arrived later, and the job can no longer take it in rightly."""
+
+
 @dataclass(frozen=True)
 class Batch:
     """One micro-batch of a stream."""

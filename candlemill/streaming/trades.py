@@ -47,7 +47,7 @@ def trade_bars(trades: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     def set_aside(batch: Batch) -> None:
         batch.append(late_trades, batch.rows.where(~is_on_time()), day_of("received_at"))
 
-    return first_delivery_writer(trades, warehouse, "trade_bars", update_bars, set_aside)
+    return first_delivery_writer(trades, warehouse, "trade_bars", update_bars, set_aside, forgets=True)
 
 
 def _combined_spans(partial_spans: DataFrame) -> DataFrame:
@@ -77,4 +77,4 @@ def sliding_vwap(trades: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         reach = reach_by_time(batch.rows, "span_start", earlier_by=VWAP_SPAN)
         batch.merge(warehouse.table(*SLIDING_VWAP), spans, _combined_spans, reach)
 
-    return first_delivery_writer(trades.where(is_on_time()), warehouse, "sliding_vwap", write)
+    return first_delivery_writer(trades.where(is_on_time()), warehouse, "sliding_vwap", write, forgets=True)

@@ -131,6 +131,23 @@ def test_a_batch_keeps_no_state_and_reads_only_the_ids_of_its_own_time(warehouse
     assert query.lastProgress["stateOperators"] == []
 
 
+def test_old_trade_ids_are_forgotten_and_a_trade_from_then_is_refused(warehouse, deliver, monkeypatch):
+    def on_days(*numbers):
+        return [trade(number, 1_440 * number, 5.0) for number in numbers]
+
+    monkeypatch.setattr("candlemill.streaming.redeliveries.DEFAULT_REMEMBERED_DAYS", 3)
+    seen, bars = seen_trades(warehouse, "trade_bars"), warehouse.table(*trades.LIVE_BARS)
+    deliver("trade_bars", on_days(0, 1, 2, 3, 4, 9_000))
+    with stopped_at("live_trade_bars"):
+        deliver("trade_bars", on_days(1, 5))
+    assert tuples(seen.read(), "trade_id") == [(number,) for number in (1, 2, 3, 4, 5, 9_000)]
+    deliver("trade_bars", on_days(5, 6))
+    assert tuples(seen.read(), "trade_id") == [(number,) for number in (4, 5, 6, 9_000)]
+    with pytest.raises(Exception, match="FeedOrderError"):
+        deliver("trade_bars", on_days(3))
+    assert tuples(bars.read(), "trade_count") == [(1,)] * 8
+
+
 def test_a_resend_starts_a_version_once_the_correction_before_it_is_read(warehouse, deliver):
     def sent(close, received):
         return "A", at(0, 10, 0), *bar("A", 0, close)[2:], at(0, 10, received)
