@@ -16,20 +16,25 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.llm.words import list_column, offsets_of, owners_of
+from candlemill.llm.words import offsets_of, owners_of
 from candlemill.scratch import materialize
 
 _SAMPLE_PER_PIVOT = 4
 _QUERIES_PER_BLOCK = 4_096
-_MAX_LENGTH = 255
+_MAX_LENGTH = 254
+
+# Footrule distances are taken for this many vectors and queries at a time, which stay in the processor's cache.
+_TILE_ROWS, _TILE_QUERIES = 2_048, 256
+
+# The last bits of a ranking key give way to the number of its row, since sorting values is faster than `argsort`.
+_ROW_MASK = (1 << 31) - 1
 
 # Each shard first scores this many candidates per neighbour wanted.
 _FIRST_DEPTH = 32
 
-_SHARD_SCHEMA = (
-    "shard long, ids array<long>, vectors array<double>, file_offsets array<long>, "
-    "posted_rows array<int>, posted_positions array<short>"
-)
+# A shard's arrays are stored as bytes, which Spark copies in one piece instead of number by number.
+_SHARD_ARRAYS = {"ids": "<i8", "vectors": "<f8", "file_offsets": "<i8", "posted_rows": "<i4", "posted_positions": "u1"}
+_SHARD_SCHEMA = ", ".join(["shard long", *(f"{name} binary" for name in _SHARD_ARRAYS)])
 
 
 @dataclass(frozen=True, eq=False)
@@ -77,7 +82,7 @@ def _inverted_files(permutations: np.ndarray, n_pivots: int) -> tuple[np.ndarray
     """Where each pivot's file begins, and for every posting its row and the pivot's position in that row."""
     pivots = permutations.ravel()
     rows, positions = np.divmod(np.argsort(pivots, kind="stable"), permutations.shape[1])
-    return offsets_of(np.bincount(pivots, minlength=n_pivots)), rows.astype(np.int32), positions.astype(np.int16)
+    return offsets_of(np.bincount(pivots, minlength=n_pivots)), rows, positions
 
 
 def build_index(
@@ -100,30 +105,43 @@ def build_index(
         rows = rows.sort_by("id")
         matrix = _matrix(rows["vector"], width)
         files = _inverted_files(_permutations(matrix, pivots, length), len(pivots))
-        names = ("ids", "vectors", "file_offsets", "posted_rows", "posted_positions")
-        arrays = (rows["id"].to_numpy(), matrix.ravel(), *files)
-        lists = [list_column(offsets_of([len(array)]), array) for array in arrays]
-        return pa.table([rows["shard"][:1], *lists], ["shard", *names])
+        arrays = zip((rows["id"].to_numpy(), matrix, *files), _SHARD_ARRAYS.values(), strict=True)
+        packed = [[array.astype(kind).tobytes()] for array, kind in arrays]
+        return pa.table([rows["shard"][:1], *packed], ["shard", *_SHARD_ARRAYS])
 
     dealt = vectors.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(n_shards)))
     shards = materialize(dealt.groupBy("shard").applyInArrow(build_shard, _SHARD_SCHEMA))
     return PermutationIndex(pivots, length, n_shards, shards)
 
 
+def _overlaps(files: np.ndarray, permutations: np.ndarray) -> np.ndarray:
+    """Per permutation and vector, the sum over their common pivots of the way from the later position to the end."""
+    length, n_rows = permutations.shape[1], files.shape[1]
+    ahead = np.arange(length, 0, -1, dtype=np.uint8).repeat(n_rows).reshape(length, n_rows)
+    ways, overlaps = np.empty_like(ahead), np.empty((len(permutations), n_rows), np.uint16)
+    early, late = np.array_split(ways, 2)
+    for permutation, overlap in zip(permutations, overlaps, strict=True):
+        np.minimum(files.take(permutation, axis=0, out=ways, mode="clip"), ahead, out=ways)
+        # The ways of mirrored positions still fit a byte together, which halves the slower sum in 16 bits.
+        early[: len(late)] += late[::-1]
+        early.sum(axis=0, dtype=np.uint16, out=overlap)
+    return overlaps
+
+
 class _Shard:
     """One row of the index table, opened in a task."""
 
     def __init__(self, row: pa.Table, pivots: np.ndarray, length: int):
-        def array(name: str) -> np.ndarray:
-            return row[name][0].values.to_numpy()
-
+        arrays = {name: np.frombuffer(row[name][0].as_py(), kind) for name, kind in _SHARD_ARRAYS.items()}
         self._pivots, self._length = pivots, length
-        self.ids = array("ids")
-        self.vectors = array("vectors").reshape(len(self.ids), -1)
-        self._norms = np.linalg.norm(self.vectors, axis=1)
+        self.ids = arrays["ids"]
+        self.vectors = arrays["vectors"].reshape(len(self.ids), -1)
+        self._norms = np.linalg.norm(self.vectors / np.abs(self.vectors).max(), axis=1)
+        self._rows = np.arange(len(self.ids))
         # Each pivot's file, unpacked: how far ahead of a permutation's end every vector has that pivot.
-        self._files = np.zeros((len(pivots), len(self.ids)), np.uint8)
-        self._files[owners_of(array("file_offsets")), array("posted_rows")] = length - array("posted_positions")
+        files = np.zeros((len(pivots), len(self.ids)), np.uint8)
+        files[owners_of(arrays["file_offsets"]), arrays["posted_rows"]] = length - arrays["posted_positions"]
+        self._tiles = [tile.copy() for tile in np.array_split(files, math.ceil(len(self.ids) / _TILE_ROWS), axis=1)]
 
     def footrule_distances(self, queries: np.ndarray) -> Iterator[np.ndarray]:
         """Each query's distance to every vector, from the files of the query's own pivots alone.
@@ -131,20 +149,22 @@ class _Shard:
         A pivot that a permutation lacks counts as lying just behind its end. Permutations without a common pivot are
         then length * (length + 1) apart, and each common one saves twice the way from its later position to the end.
         """
-        ahead = np.arange(self._length, 0, -1, dtype=np.uint8).repeat(len(self.ids)).reshape(self._length, -1)
-        for permutation in _permutations(queries, self._pivots, self._length):
-            saved = np.minimum(self._files[permutation], ahead).sum(axis=0, dtype=np.uint16)
-            yield self._length * (self._length + 1) - 2 * saved
+        for start in range(0, len(queries), _TILE_QUERIES):
+            permutations = _permutations(queries[start : start + _TILE_QUERIES], self._pivots, self._length)
+            overlaps = np.hstack([_overlaps(tile, permutations) for tile in self._tiles])
+            yield from self._length * (self._length + 1) - 2 * overlaps
 
-    def rankings(self, queries: np.ndarray) -> Iterator[np.ndarray]:
-        """For each query, the shard's rows by rising footrule distance.
+    def ranking(self, distances: np.ndarray, query_id: int) -> np.ndarray:
+        """The shard's rows by rising footrule distance, without the query's own.
 
         The distance tells only the angle. Taken from its mean between unrelated permutations, it is therefore scaled
         by the vector's norm, which leaves the order of equally long vectors as it is.
         """
         length = self._length
         unrelated = length * (length + 1) * (1 - (2 * length + 1) / (3 * len(self._pivots)))
-        return (np.argsort((distances - unrelated) * self._norms) for distances in self.footrule_distances(queries))
+        keys = ((distances - unrelated) * self._norms).view(np.int64) & ~_ROW_MASK | self._rows
+        own = slice(self.ids.searchsorted(query_id), self.ids.searchsorted(query_id, "right"))
+        return np.sort(np.delete(keys, own).view(np.float64)).view(np.int64) & _ROW_MASK
 
     def rerank(self, query: np.ndarray, ranking: np.ndarray, count: int, depth: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and exact scores of the best among the first `depth` candidates, or among more.
@@ -153,7 +173,8 @@ class _Shard:
         """
         scores = np.empty(0)
         while True:
-            scores = np.append(scores, np.einsum("ij,j->i", self.vectors[ranking[len(scores) : depth]], query))
+            candidates = self.vectors.take(ranking[len(scores) : depth], axis=0)
+            scores = np.append(scores, np.einsum("ij,j->i", candidates, query))
             leading = np.flatnonzero(scores >= np.sort(scores)[-count:].min(initial=np.inf))
             if depth >= len(ranking) or (len(leading) == count and 20 * np.sum(leading >= depth // 2) <= count):
                 best = leading[np.lexsort((self.ids[ranking[leading]], -scores[leading]))[:count]]
@@ -180,8 +201,9 @@ def search(index: PermutationIndex, queries: DataFrame, count: int, exhaustive:
         if len(row) and len(block):
             shard, vectors = _Shard(row, pivots, length), _matrix(block["vector"], pivots.shape[1])
             depth = len(shard.ids) if exhaustive else count * _FIRST_DEPTH
-            for query_id, vector, ranking in zip(block["id"].to_numpy(), vectors, shard.rankings(vectors), strict=True):
-                ids, scores = shard.rerank(vector, ranking[shard.ids[ranking] != query_id], count, depth)
+            asked = zip(block["id"].to_numpy(), vectors, shard.footrule_distances(vectors), strict=True)
+            for query_id, vector, distances in asked:
+                ids, scores = shard.rerank(vector, shard.ranking(distances, query_id), count, depth)
                 found.append((np.full(len(ids), query_id), ids, scores))
         return pa.table([np.concatenate(column) for column in zip(*found, strict=True)], ["query_id", "id", "score"])
 

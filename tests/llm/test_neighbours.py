@@ -48,11 +48,13 @@ def test_the_query_finds_the_neighbours_of_every_twentieth_vector(spark, medium_
     assert recall_of(found.collect(), np.array(table["embedding"].to_pylist()), range(0, len(table), 20), 20) >= 0.95
 
 
-def test_the_inverted_files_give_the_footrule_distance(spark):
-    matrix = np.random.default_rng(1).normal(size=(60, 8))
-    index = build_index(vector_frame(spark, enumerate(matrix.tolist())), n_pivots=20, length=6)
-    positions = np.minimum(np.argsort(np.argsort(-matrix @ index.pivots.T)), 6)
-    distances = list(neighbours._Shard(index.shards.toArrow(), index.pivots, 6).footrule_distances(matrix))
+@pytest.mark.parametrize(("n_pivots", "length"), [(20, 1), (20, 6), (20, 7), (260, 254)])
+def test_the_inverted_files_give_the_footrule_distance(spark, monkeypatch, n_pivots, length):
+    monkeypatch.setattr(neighbours, "_TILE_ROWS", 64)
+    matrix = np.random.default_rng(1).normal(size=(270, 8))
+    index = build_index(vector_frame(spark, enumerate(matrix.tolist())), n_pivots, length)
+    positions = np.minimum(np.argsort(np.argsort(-matrix @ index.pivots.T)), length).astype(np.int16)
+    distances = list(neighbours._Shard(index.shards.toArrow(), index.pivots, length).footrule_distances(matrix))
     assert (distances == np.abs(positions[:, None] - positions).sum(axis=2)).all()
 
 
