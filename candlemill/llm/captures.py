@@ -99,10 +99,10 @@ def capture_index(records: DataFrame, range_entries: int = 50_000) -> DataFrame:
     slices = ranges.sortWithinPartitions("run_rank").drop("run_rank")
     merged = materialize(map_rows(slices, _merge_range, f"{slices.schema.toDDL()}, range_no int, rank long"))
 
-    # One row per merging task.
+    # One row per merging task. Spark knows the size of that frame, and broadcasts it only while it is small.
     sizes = dict(sorted(merged.groupBy("range_no").count().collect()))
     starts = zip(sizes, accumulate(sizes.values(), initial=0), strict=False)
-    placed = merged.join(F.broadcast(small_frame(records.sparkSession, starts, "range_no int, start long")), "range_no")
+    placed = merged.join(small_frame(records.sparkSession, starts, "range_no int, start long"), "range_no")
     placed = placed.select(*_KEY, *_DETAILS, (F.col("start") + F.col("rank")).alias("position"))
 
     histories = placed.groupBy("url_key").agg(F.min("position").alias("first"), F.count("*").alias("count"))

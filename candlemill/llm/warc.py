@@ -9,7 +9,8 @@ import gzip
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +33,7 @@ _URL_PUNCTUATION = "%:/?#[]@!$&'()*+,;="
 _PAGE_RECORD = re.compile(r"<urn:page:(-?\d+)>")
 
 _INFLATE_STEP = 1 << 13
+_RENAMES_AT_ONCE = 32
 
 
 def _payload_digest(payload: bytes) -> str:
@@ -73,13 +75,33 @@ def format_record(page_id: int | None, url: str | None, date: str, payload: byte
     return _head("WARC/1.1", {**fields, "Content-Length": len(block)}) + block + _BLANK_LINE
 
 
-def _unterminated_member(record: bytes, level: int) -> bytes:
-    """A gzip member without its final zero byte, which Spark's text writer restores as the row separator.
+def _archives(members: Iterable[bytes], file_bytes: int) -> Iterator[bytearray]:
+    """Gather gzip members into files of at most `file_bytes`. A member that is larger is a file by itself."""
+    archive = bytearray()
+    for member in members:
+        if archive and len(archive) + len(member) > file_bytes:
+            yield archive
+            archive = bytearray()
+        archive += member
+    if archive:
+        yield archive
 
-    That byte is the highest of the record's size. A record of 16 MB or more is followed by an empty member for it.
+
+def _member(record: bytes, level: int) -> bytes:
+    """A record as gzip that ends in a zero byte, which Spark's text writer can then supply as its row separator.
+
+    A member's last byte is the highest of its record's size. A record of 16 MB or more is followed by an empty member.
     """
     member = gzip.compress(record, level, mtime=0)
-    return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
+    return member + gzip.compress(b"", mtime=0) if member[-1] else member
+
+
+def _name_as_archives(spark: SparkSession, folder: str) -> None:
+    """Rename the files that Spark has written, many at a time, since each takes a round trip to the storage."""
+    files = Files(spark, folder)
+    written = [f"{folder}/{name}" for name in files.names(folder)]
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(lambda path: files.move(path, f"{path.removesuffix('.txt')}.warc.gz"), written))
 
 
 def _with_originals(captures: DataFrame, min_revisit_bytes: int) -> DataFrame:
@@ -99,13 +121,14 @@ def write_archives(
     folder: str,
     captured_at: Column,
     min_revisit_bytes: int = 0,
-    records_per_file: int = 20_000,
+    file_bytes: int = 32 << 20,
     compression_level: int = 3,
 ) -> None:
     """Write a record for every row of `page_id`, `url` and `html` into `.warc.gz` files in a new folder.
 
     Of pages with equal payloads of at least `min_revisit_bytes`, the one with the largest id is a response and the
     others revisit it; rows that repeat that id are responses too. `captured_at` is a time in UTC, without a zone.
+    Writing and reading tasks hold a file in memory, so none exceeds `file_bytes` unless a single record does.
 
     A null html is empty, a null or empty URL is `about:blank` and a null time is the start of 1970. A page with a
     null id can revisit but never be revisited. Other columns are ignored, and no rows give archives without records.
@@ -116,14 +139,13 @@ def write_archives(
     captures = pages.select(F.col("page_id").cast("long"), "url", date.alias("date"), utf8("html").alias("payload"))
 
     def compress(rows: Iterator[tuple]) -> Iterator[tuple]:
-        return ((_unterminated_member(format_record(*row), compression_level),) for row in rows)
+        members = (_member(format_record(*row), compression_level) for row in rows)
+        return ((memoryview(archive)[:-1],) for archive in _archives(members, file_bytes))
 
-    members = map_rows(_with_originals(captures, min_revisit_bytes), compress, "member binary")
-    writer = members.select(F.col("member").cast("string")).write.option("maxRecordsPerFile", records_per_file)
+    archives = map_rows(_with_originals(captures, min_revisit_bytes), compress, "archive binary", results_per_batch=1)
+    writer = archives.select(F.col("archive").cast("string")).write.option("maxRecordsPerFile", 1)
     writer.text(folder, compression="none", lineSep="\0")
-    files = Files(pages.sparkSession, folder)
-    for name in files.names(folder):
-        files.move(f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
+    _name_as_archives(pages.sparkSession, folder)
 
 
 def _members(archive: bytes) -> Iterator[tuple[int, int, bytes]]:
@@ -175,8 +197,8 @@ def parse_record(record: bytes) -> tuple:
 def read_archives(spark: SparkSession, folder: str, with_payloads: bool = True) -> DataFrame:
     """One row per record in a folder's `.warc.gz` files, with the `file`, `offset` and `length` to find it by.
 
-    A revisit has the size and digest of the full payload, but a null `payload`. A task holds the files of one input
-    partition in memory. A damaged file fails the job with its name, rather than losing records.
+    A revisit has the size and digest of the full payload, but a null `payload`. A task reads its files one by one,
+    each as a whole. A damaged file fails the job with its name, rather than losing records.
     """
 
     def parse(archives: Iterator[tuple]) -> Iterator[tuple]:

@@ -43,7 +43,12 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     return rows.mapInArrow(run, schema)
 
 
-def map_rows(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> DataFrame:
+def map_rows(
+    rows: DataFrame,
+    function: Callable[[Iterator[tuple]], Iterator[tuple]],
+    schema: str,
+    results_per_batch: int = _ROWS_PER_STEP,
+) -> DataFrame:
     """Stream each partition through a generator of tuples. They travel as Arrow batches and are unpacked bit by bit."""
     row_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
 
@@ -53,7 +58,7 @@ def map_rows(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterator[tup
                 yield from zip(*(column.to_pylist() for column in batch.slice(start, _ROWS_PER_STEP)), strict=True)
 
     def run(batches: Batches) -> Batches:
-        for some in batched(function(unpacked(batches)), _ROWS_PER_STEP):
+        for some in batched(function(unpacked(batches)), results_per_batch):
             yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
 
     return map_batches(rows, run, schema)

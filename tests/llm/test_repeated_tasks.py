@@ -39,6 +39,6 @@ def test_mixing_and_packing_give_the_same_sequences(documents):
 
 def test_archives_hold_each_page_once(documents, tmp_path):
     pages = failing_once(documents).selectExpr("doc_id AS page_id", "source AS url", "text AS html")
-    write_archives(pages, str(tmp_path / "warc"), F.lit(None), records_per_file=100)
+    write_archives(pages, str(tmp_path / "warc"), F.lit(None), file_bytes=50_000)
     records = read_archives(documents.sparkSession, str(tmp_path / "warc"))
     assert sorted(records.selectExpr("page_id", "string(payload)").collect()) == documents.drop("source").collect()

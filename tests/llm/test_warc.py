@@ -84,6 +84,17 @@ def test_files_are_plain_gzip_with_a_member_per_record(spark, tmp_path):
     ]
 
 
+def test_only_a_single_record_makes_a_file_exceed_its_size(spark, tmp_path):
+    random = Random(4)
+    htmls = [random.randbytes(random.choice([10, 300, 2_000, 9_000])).hex() for _ in range(120)]
+    rows = [(page_id, "http://example.org/", html, SEEN) for page_id, html in enumerate(htmls)]
+    records = archived(spark, tmp_path / "warc", rows, file_bytes=8_000).collect()
+    assert sorted((record.page_id, record.payload.decode()) for record in records) == list(enumerate(htmls))
+    held = Counter(record.file for record in records)
+    too_large = {path.name for path in (tmp_path / "warc").glob("*.warc.gz") if path.stat().st_size > 8_000}
+    assert {held[name] for name in too_large} == {1} and max(held.values()) > 3
+
+
 def test_a_damaged_archive_fails_with_its_name(spark, tmp_path):
     # Deliberately cut off.
     (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(b"WARC/1.1\r\nContent-Length: 0\r\n\r\n\r\n\r\n")[:-9])
@@ -117,7 +128,7 @@ def test_the_index_is_in_global_order_though_one_address_spans_many_ranges(any_s
         (page_id, f"http://example.org/{path}", f"page {page_id % 300}", SEEN + timedelta(hours=random.randrange(40)))
         for page_id, path in enumerate(paths)
     ]
-    records = archived(any_spark, tmp_path / "warc", rows, records_per_file=30)
+    records = archived(any_spark, tmp_path / "warc", rows, file_bytes=9_000)
     index = capture_index(with_columns_named(records, "position", "rank"), range_entries=40).collect()
     index.sort(key=lambda row: (row.url_key, row.timestamp, row.file, row.offset))
     assert [row.position for row in index] == sorted(row.page_id for row in index) == list(range(400))
