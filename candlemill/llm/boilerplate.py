@@ -53,7 +53,9 @@ def widespread_lines(occurrences: DataFrame, min_sites: int = MIN_SITES, sketch_
     is_certain = F.col("estimate") > min_sites + margin
 
     doubtful = occurrences.join(lookup_table(plausible.where(~is_certain).drop("estimate")), "line_hash")
-    counted = doubtful.groupBy("line_hash", "first_id").agg(F.count_distinct("site").alias("n_sites"))
+    # Grouping by the plain columns would rely on the join's partitions, and Spark could then not split a hot line's.
+    sightings = doubtful.select(F.struct("line_hash", "first_id", "site").alias("sighting")).distinct()
+    counted = sightings.select("sighting.*").groupBy("line_hash", "first_id").agg(F.count("site").alias("n_sites"))
     confirmed = counted.where(F.col("n_sites") >= min_sites)
     return plausible.where(is_certain).drop("estimate").union(confirmed.drop("n_sites"))
 

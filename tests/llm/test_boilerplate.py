@@ -4,10 +4,10 @@ from random import Random
 import pytest
 
 from candlemill.llm import queries
-from candlemill.llm.boilerplate import line_occurrences, remove_boilerplate, site_sketches
-from candlemill.llm.frames import read_corpus_table
+from candlemill.llm.boilerplate import line_occurrences, remove_boilerplate, site_sketches, widespread_lines
+from candlemill.llm.frames import BROADCAST_BYTES_SETTING, read_corpus_table
 from candlemill.session import small_frame
-from tests.llm.corpus import ODD_TEXTS, prose, runs_python, with_columns_named
+from tests.llm.corpus import ODD_TEXTS, physical_plan, prose, runs_python, with_columns_named
 
 BLANKS = " \t\v\f\r"
 
@@ -57,6 +57,20 @@ def test_lines_near_the_threshold_are_decided_exactly_though_the_sketch_errs(spa
     assert not runs_python(sketches) and not runs_python(cleaned)
 
 
+def test_a_frequent_line_near_the_threshold_is_counted_by_several_tasks(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES_SETTING, "-1")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    line = "CASE WHEN id < 4 THEN 'on four sites' WHEN id < 100 THEN string(id) ELSE 'footer' END AS line_hash"
+    occurrences = session.range(0, 200_000, 1, 4).selectExpr("id", "nullif(id % 6, 5) AS site", line)
+    widespread = widespread_lines(occurrences, min_sites=5)
+    assert widespread.collect() == [("footer", 100)]
+    assert "skew=true" in physical_plan(widespread)
+
+
 def test_the_query_equals_brute_force(spark, medium_data):
     rows = read_corpus_table(spark, medium_data, "documents").select("doc_id", "source", "text").collect()
     assert Counter(queries.cleaned_documents(spark, medium_data).drop("n_chars").collect()) == brute_force(rows, 5)
